@@ -1,0 +1,69 @@
+"""What all live tables share: following a stream, and merging a batch into partitions."""
+
+from __future__ import annotations
+
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from signalloom.functions.instants import DAY, floor_div
+from signalloom.sources.table import PartitionedTable
+
+
+class LiveTable(ABC):
+    """A result at ``path`` that a stream keeps current. The stream's progress is saved there too."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    @abstractmethod
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        """Work one micro-batch in. Must be safe to repeat, also after it stopped halfway."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The result as of the last batch."""
+
+    def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start from the saved progress. Runs until caught up or, with ``every='1 minute'``, for good."""
+        writer = stream.writeStream.foreachBatch(self.absorb).option("checkpointLocation", f"{self.path}/progress")
+        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Work in all that has arrived since the last time, and return the result."""
+        self.follow(stream).awaitTermination()
+        return self.read()
+
+    def table(self, name: str, *partition_by: str) -> PartitionedTable:
+        """One of the tables under this path, by default partitioned by UTC ``day``."""
+        return PartitionedTable(self.spark, f"{self.path}/{name}", partition_by or ["day"])
+
+
+def day_of(ts: Column | str) -> Column:
+    """The partition column ``day``: whole days since 1970."""
+    return floor_div(F.col(ts) if isinstance(ts, str) else ts, DAY).alias("day")
+
+
+def partitions_of(rows: DataFrame, partition: Column | str) -> list[int]:
+    """The partitions that these rows fall into; a list of folders, however many rows there are."""
+    return [row[0] for row in rows.select(partition).distinct().collect()]
+
+
+def rewrite(table: PartitionedTable, rows: DataFrame, partitions: Iterable[int], batch_id: int) -> None:
+    """Replace partitions by these rows. Spark splits large partitions over tasks and packs small ones."""
+    table.write(rows.hint("rebalance", *table.partition_by), replace=partitions, batch_id=batch_id)
+
+
+def upsert(table: PartitionedTable, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
+    """Merge changes into the partitions that they touch, unless this batch is in the table already.
+
+    ``merge`` gets the stored and the new rows together, and returns one row per key.
+    """
+    if table.has_batch(batch_id):
+        return
+    touched = partitions_of(changes, table.partition_by[0])
+    rewrite(table, merge(changes.unionByName(table.read(touched, like=changes))), touched, batch_id)
