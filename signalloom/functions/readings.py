@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, StructType
 
+from signalloom.functions.names import named
+
 SIGNAL = ("system_name", "variable_name")
 DEVICE = ("system_name", "device")
 
@@ -20,6 +24,12 @@ def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
+def present(table: DataFrame, name: str) -> Column:
+    """A table's column with NaN turned into null, so that there is one way to be missing."""
+    value = named(name)
+    return F.when(~F.isnan(value), value) if isinstance(table.schema[name].dataType, DoubleType | FloatType) else value
+
+
 def is_usable(value: Column, data_type: DataType) -> Column:
     """True for a finite scalar, a non-empty vector, and any integer or text, also an empty one."""
     if isinstance(data_type, DoubleType | FloatType):
@@ -39,6 +49,11 @@ def first_logged(value: Column) -> Column:
     return F.min_by(value, F.when(value.isNotNull(), F.col("logged_at")))
 
 
+def first_logged_cells(columns: Iterable[str]) -> dict[str, Column]:
+    """Aggregates that give each column its own first-logged value."""
+    return {name: first_logged(named(name)) for name in columns}
+
+
 def earliest(value: Column) -> Column:
     """Aggregate: the non-null value at the smallest instant, the first-logged if there are several."""
     return F.min_by(value, F.when(value.isNotNull(), F.struct("ts_ns", "logged_at")))

@@ -4,39 +4,37 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, FloatType, NumericType
+from pyspark.sql.types import ArrayType, NumericType
 
 from signalloom.functions.instants import Duration, Instant, duration_ns, to_ns
-from signalloom.functions.names import named
-from signalloom.functions.readings import SIGNAL, is_usable, newest, on_line, stamped, unwrap
+from signalloom.functions.readings import SIGNAL, is_usable, newest, on_line, present, stamped, unwrap
 from signalloom.operators.intervals import join_windows
-from signalloom.operators.series import Series, at_or_after, at_or_before, following
+from signalloom.operators.series import Series, at_or_after, at_or_before, following, previous
 from signalloom.session import cut_lineage
 from signalloom.sources.archive import stack
 
 
 def forward_fill(series: Series, columns: Iterable[str]) -> Series:
     """Replace missing values (null or NaN) by the latest earlier value of their column."""
-    return series.scan(**{name: at_or_before(_present(series.rows, name)) for name in columns})
+    return series.scan(**{name: at_or_before(name) for name in columns})
 
 
 def backward_fill(series: Series, columns: Iterable[str]) -> Series:
     """Replace missing values (null or NaN) by the nearest later value of their column."""
-    return series.scan(**{name: at_or_after(_present(series.rows, name)) for name in columns})
+    return series.scan(**{name: at_or_after(name) for name in columns})
 
 
 def union_forward_fill(tables: Sequence[DataFrame], columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Put several tables on one time axis, one row per instant, and carry every column forward.
 
-    Where one cell is given twice, the smallest ``logged_at`` wins if the tables have that column,
-    and after that the earlier table.
+    Where one cell is given twice, the smallest ``logged_at`` wins. Unless all tables have that
+    column, the earlier table wins.
     """
-    rows = stack(table.withColumn("_table", F.lit(number)) for number, table in enumerate(tables))
-    precedence = F.struct(*(name for name in ("logged_at", "_table") if name in rows.columns))
-    firsts = {name: F.min_by(named(name), F.when(_present(rows, name).isNotNull(), precedence)) for name in columns}
-    return forward_fill(Series.collapse(rows, keys, firsts), columns).table()
+    if not all("logged_at" in table.columns for table in tables):
+        tables = [table.withColumn("logged_at", F.timestamp_micros(F.lit(rank))) for rank, table in enumerate(tables)]
+    return forward_fill(Series.of_cells(stack(tables), columns, keys), columns).table()
 
 
 def nearest(series: Series, column: str, reach: Duration) -> Series:
@@ -44,10 +42,10 @@ def nearest(series: Series, column: str, reach: Duration) -> Series:
 
     On a tie the earlier one wins, and the result is null if none lies within ``reach``.
     """
-    own, reach_ns = stamped(_present(series.rows, column)), duration_ns(reach)
-    behind, ahead = F.col("ts_ns") - F.col("_before.ts_ns"), F.col("_after.ts_ns") - F.col("ts_ns")
-    closest = F.when(behind <= F.least(ahead, F.lit(reach_ns)), F.col("_before")).when(ahead <= reach_ns, F.col("_after"))
-    around = series.scan(_before=at_or_before(own), _after=at_or_after(own))
+    before, after, reach_ns = F.col("_before"), F.col("_after"), duration_ns(reach)
+    behind, ahead = F.col("ts_ns") - before["ts_ns"], after["ts_ns"] - F.col("ts_ns")
+    closest = F.when(behind <= F.least(ahead, F.lit(reach_ns)), before).when(ahead <= reach_ns, after)
+    around = series.scan(_before=at_or_before(column, stamp=True), _after=following(column, stamp=True))
     return around.with_columns(**{column: closest}).drop("_before", "_after")
 
 
@@ -58,11 +56,11 @@ def interpolate(series: Series, columns: Iterable[str]) -> Series:
     """
     neighbours, filled = {}, {}
     for index, name in enumerate(columns):
-        data_type, own = series.rows.schema[name].dataType, _present(series.rows, name)
+        data_type, own = series.rows.schema[name].dataType, present(series.rows, name)
         if not isinstance(data_type, NumericType | ArrayType):
             raise TypeError(f"column {name!r} is of type {data_type.simpleString()} and can't be interpolated")
         before, after = f"_before{index}", f"_after{index}"
-        neighbours |= {before: at_or_before(stamped(own)), after: at_or_after(stamped(own))}
+        neighbours |= {before: previous(name, stamp=True), after: following(name, stamp=True)}
         between = on_line(F.col("ts_ns"), F.col(before), F.col(after), vectors=isinstance(data_type, ArrayType))
         filled[name] = F.coalesce(own, between)
     return series.scan(**neighbours).with_columns(**filled).drop(*neighbours)
@@ -75,11 +73,10 @@ def interpolate_onto_each_other(readings: DataFrame) -> DataFrame:
     has one row per signal and instant, with ``reading`` and ``is_interpolated``.
     """
     vectors = isinstance(readings.schema["reading"].dataType, ArrayType)
-    point = stamped(F.col("reading"))
-    steps = cut_lineage(Series.of_samples(readings).scan(after=following(point)).table())
+    steps = cut_lineage(Series.of_samples(readings).scan(after=following("reading", stamp=True)).table())
     gaps = steps.select(
         *SIGNAL,
-        point.alias("before"),
+        stamped(F.col("reading")).alias("before"),
         "after",
         (F.col("ts_ns") + 1).alias("first_ns"),
         (F.col("after.ts_ns") - 1).alias("last_ns"),
@@ -104,9 +101,4 @@ def last_before(rows: DataFrame, instant: Instant) -> DataFrame:
 
 def in_force(readings: DataFrame) -> DataFrame:
     """Each sample with ``until_ns``, the instant of its signal's next sample; null for the last."""
-    return Series.of_samples(readings).scan(until_ns=following(F.col("ts_ns"))).table()
-
-
-def _present(table: DataFrame, name: str) -> Column:
-    is_float = isinstance(table.schema[name].dataType, DoubleType | FloatType)
-    return F.when(~F.isnan(named(name)), named(name)) if is_float else named(name)
+    return Series.of_samples(readings).scan(until_ns=following("ts_ns")).table()

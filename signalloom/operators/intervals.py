@@ -10,21 +10,51 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalloom.functions.instants import BEGINNING, FOREVER, Duration, TimeWindow, duration_ns, floor_div
+from signalloom.functions.names import named
 from signalloom.operators.series import Series, following, running
-from signalloom.operators.skew import broadcast_if_small, fits_broadcast, join_lookup, with_range_index
+from signalloom.operators.skew import column_bytes, fits_broadcast, join_lookup, with_range_index
+from signalloom.session import broadcast_limit, single_row
 from signalloom.sources.archive import stack
 
-MIN_CELLS = 64
-MAX_CELLS = 16_384
+MIN_CELLS = 128
+MAX_CELLS = 4_096
 INTERVALS_PER_CELL = 8
 LEVEL_BITS = 5
 MAX_CELLS_PER_WINDOW = 8
 
 
+@dataclass(frozen=True)
+class Outline:
+    """A table's number of rows, the size that none of them exceeds, and where in time they lie.
+
+    ``cuts`` divide time into cells in each of which about equally many rows begin.
+    """
+
+    n_rows: int
+    row_bytes: int
+    extent: TimeWindow
+    cuts: Sequence[int]
+
+    @classmethod
+    def of(cls, table: DataFrame, first: str, last: str) -> Outline:
+        """Measure a table whose rows go from the instant ``first`` to ``last``."""
+        shares = ", ".join(f"{cell / MIN_CELLS}D" for cell in range(MIN_CELLS))
+        quantiles = F.expr(f"percentile_approx({first}, array({shares}))")
+        n_rows, first_ns, last_ns, cuts, *widths = table.agg(
+            F.count("*"), F.min(first), F.max(last), quantiles, *map(F.max, column_bytes(table))
+        ).first()
+        if n_rows == 0:
+            return cls(0, 0, TimeWindow(0, -1), ())
+        n_cells = min(n_rows // INTERVALS_PER_CELL, MAX_CELLS)
+        if n_cells > 2 * MIN_CELLS:
+            cuts = table.approxQuantile(first, [cell / n_cells for cell in range(n_cells)], 0.25 / n_cells)
+        return cls(n_rows, sum(widths) + 24, TimeWindow(first_ns, last_ns), sorted(set(cuts)))
+
+
 @dataclass(frozen=True)
 class Periods:
     """Intervals that apply to every signal alike, such as runs or modes, ready to be joined.
@@ -42,23 +72,33 @@ class Periods:
     def of(cls, intervals: DataFrame, *, end_included: bool = False) -> Periods:
         """Prepare intervals, which exclude their end unless told otherwise. They are read several times."""
         last = F.coalesce(F.col("end_ns") - int(not end_included), F.lit(FOREVER))
-        intervals = intervals.withColumn("_last_ns", last).where(F.col("start_ns") <= F.col("_last_ns"))
-        shares = F.expr(f"array({', '.join(f'{cell / MIN_CELLS}D' for cell in range(MIN_CELLS))})")
-        count, first_ns, last_ns, cuts = intervals.agg(
-            F.count("*"), F.min("start_ns"), F.max("_last_ns"), F.percentile_approx("start_ns", shares)
-        ).first()
-        n_cells = min(count // INTERVALS_PER_CELL, MAX_CELLS)
-        if n_cells > MIN_CELLS:
-            cuts = intervals.approxQuantile("start_ns", [cell / n_cells for cell in range(n_cells)], 0.25 / n_cells)
-        bounded = with_range_index(intervals, cuts or (), _first_cell=F.col("start_ns"), _last_cell=F.col("_last_ns"))
-        listed = bounded.withColumn("_cell", F.explode(F.sequence("_first_cell", "_last_cell"))).drop("_last_cell")
-        extent = TimeWindow(first_ns, last_ns) if count else TimeWindow(0, -1)
-        return cls(listed, cuts or (), extent, fits_broadcast(listed))
+        bounded = intervals.withColumns({"_first_ns": F.col("start_ns"), "_last_ns": last})
+        bounded = bounded.where("_first_ns <= _last_ns")
+        outline = Outline.of(bounded, "_first_ns", "_last_ns")
+        listed = _listed(bounded, outline.cuts)
+        most_bytes = outline.n_rows * (len(outline.cuts) + 1) * outline.row_bytes
+        is_small = most_bytes <= broadcast_limit(intervals.sparkSession) or fits_broadcast(listed)
+        return cls(listed, outline.cuts, outline.extent, is_small)
+
+    @classmethod
+    def between_changes(cls, changes: DataFrame, at: str) -> Periods | None:
+        """The periods from each row's instant to the next row's, with the other columns carried forward.
+
+        None unless they measure small enough to be broadcast, and so to be made in one task.
+        """
+        outline = Outline.of(changes, at, at)
+        if (outline.n_rows + len(outline.cuts)) * outline.row_bytes > broadcast_limit(changes.sparkSession):
+            return None
+        in_time = Window.orderBy(at)
+        carried = {name: F.last(named(name), ignorenulls=True).over(in_time) for name in changes.drop(at).columns}
+        last = F.coalesce(F.lead(at).over(in_time) - 1, F.lit(FOREVER))
+        bounded = changes.coalesce(1).withColumns({**carried, "_first_ns": F.col(at), "_last_ns": last})
+        return cls(_listed(bounded, outline.cuts), outline.cuts, TimeWindow(outline.extent.first_ns, FOREVER), True)
 
     def holding(self, rows: DataFrame, at: str = "ts_ns") -> DataFrame:
         """One row for each input row and each interval that holds its instant."""
         located = with_range_index(rows.where(self.extent.holds(at)), self.cuts, _cell=F.col(at))
-        return self._meet(located, F.col(at).between(F.col("start_ns"), F.col("_last_ns")))
+        return self._meet(located, F.col(at).between(F.col("_first_ns"), F.col("_last_ns")))
 
     def overlapping(self, spans: DataFrame, since: str, until: str) -> DataFrame:
         """One row for each span and each interval that shares an instant with it.
@@ -70,12 +110,18 @@ class Periods:
         bounded = with_range_index(near, self.cuts, _from_cell=first, _to_cell=last)
         located = bounded.withColumn("_cell", F.explode(F.sequence("_from_cell", "_to_cell")))
         first_meeting = F.col("_cell") == F.greatest("_from_cell", "_first_cell")
-        overlap = (first <= F.col("_last_ns")) & (last >= F.col("start_ns"))
+        overlap = (first <= F.col("_last_ns")) & (last >= F.col("_first_ns"))
         return self._meet(located, first_meeting & overlap).drop("_from_cell", "_to_cell")
 
     def _meet(self, located: DataFrame, condition: Column) -> DataFrame:
         joined = join_lookup(located, self.listed, ["_cell"], small=self.is_small)
-        return joined.where(condition).drop("_cell", "_first_cell", "_last_ns")
+        return joined.where(condition).drop("_cell", "_first_cell", "_first_ns", "_last_ns")
+
+
+def _listed(intervals: DataFrame, cuts: Sequence[int]) -> DataFrame:
+    """Each interval once for every cell that it touches."""
+    bounded = with_range_index(intervals, cuts, _first_cell=F.col("_first_ns"), _last_cell=F.col("_last_ns"))
+    return bounded.withColumn("_cell", F.explode(F.sequence("_first_cell", "_last_cell"))).drop("_last_cell")
 
 
 def join_intervals(rows: DataFrame, intervals: DataFrame, *, end_included: bool = False) -> DataFrame:
@@ -87,7 +133,7 @@ def without_overlaps(intervals: DataFrame, keys: Sequence[str] = ()) -> DataFram
     """Trim the intervals of each key so that they cover the same time, but every instant only once."""
     end = F.coalesce("end_ns", F.lit(FOREVER))
     by_start = Series.collapse(intervals, keys, {"end_ns": F.max(end)}, order="start_ns")
-    covered = by_start.scan(_covered_ns=running("max", F.col("end_ns"), inclusive=False)).table()
+    covered = by_start.scan(_covered_ns=running("max", "end_ns", inclusive=False)).table()
     trimmed = covered.withColumn("start_ns", F.greatest("start_ns", "_covered_ns"))
     return trimmed.where(F.col("start_ns") < F.col("end_ns")).select(
         *keys, "start_ns", F.nullif("end_ns", F.lit(FOREVER)).alias("end_ns")
@@ -99,9 +145,9 @@ def owners(intervals: DataFrame, labels: Sequence[str]) -> DataFrame:
 
     Of the intervals that cover a piece, the latest start wins, and then the greatest labels.
     """
-    dawn = intervals.sparkSession.range(1).select(F.lit(BEGINNING).alias("ts_ns"))
+    dawn = single_row(intervals.sparkSession, ts_ns=F.lit(BEGINNING))
     borders = dawn.union(intervals.select(F.explode(F.array("start_ns", "end_ns")))).dropna()
-    pieces = Series.collapse(borders, (), {}).scan(until_ns=following(F.col("ts_ns"))).table()
+    pieces = Series.collapse(borders, (), {}).scan(until_ns=following("ts_ns")).table()
     claims = join_intervals(pieces, intervals).select("ts_ns", "until_ns", F.struct("start_ns", *labels).alias("claim"))
     decided = stack([pieces, claims]).groupBy("ts_ns", "until_ns").agg(F.max("claim").alias("claim"))
     return decided.select(
@@ -115,7 +161,7 @@ def join_nearby(rows: DataFrame, events: DataFrame, at: str, reach: Duration, ke
     home = floor_div(F.col(at), reach_ns)
     listed = events.withColumn("_cell", F.explode(F.sequence(home - 1, home + 1)))
     located = rows.withColumn("_cell", floor_div(F.col("ts_ns"), reach_ns))
-    pairs = join_lookup(located, listed, [*keys, "_cell"])
+    pairs = join_lookup(located, listed, ["_cell", *keys])
     return pairs.where(F.abs(F.col("ts_ns") - F.col(at)) <= reach_ns).drop("_cell")
 
 
@@ -138,7 +184,7 @@ def join_windows(rows: DataFrame, windows: DataFrame, keys: Sequence[str]) -> Da
     visits = join_lookup(rows, in_use, keys).where(F.col("ts_ns").between(F.col("_from_ns"), F.col("_to_ns")))
     located = visits.withColumn("_cell", cell(F.col("ts_ns"))).drop("_from_ns", "_to_ns")
     listed = levelled.withColumn("_cell", F.explode(F.sequence(cell(first), cell(last))))
-    pairs = located.join(broadcast_if_small(listed), [*keys, "_shift", "_cell"])
+    pairs = join_lookup(located, listed, ["_cell", "_shift", *keys])
     return pairs.where(F.col("ts_ns").between(first, last)).drop("_shift", "_cell")
 
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalloom.functions.instants import utc_timestamp
 from signalloom.functions.names import device_of, named
-from signalloom.functions.readings import SIGNAL, first_logged, unwrap
+from signalloom.functions.readings import SIGNAL, first_logged_cells, unwrap
+from signalloom.sources.archive import Signal, as_cells, stack
 
 MAX_COLUMNS = 10_000
 FEW_COLUMNS = 32
@@ -27,15 +29,41 @@ def with_utc(table: DataFrame) -> DataFrame:
     return table.select(*columns)
 
 
-def first_logged_cells(columns: Iterable[str]) -> dict[str, Column]:
-    """Aggregates that give each column its own first-logged value."""
-    return {name: first_logged(named(name)) for name in columns}
-
-
-def align(cells: DataFrame, columns: Iterable[str], keys: Sequence[str] = ()) -> DataFrame:
+def align(cells: DataFrame, columns: Collection[str], keys: Sequence[str] = ()) -> DataFrame:
     """One row per key and instant from rows that fill one column each. No signal displaces another."""
     firsts = [value.alias(name) for name, value in first_logged_cells(columns).items()]
-    return cells.groupBy(*keys, "ts_ns").agg(*firsts)
+    # Text and vectors are aggregated by sorting, which is quickest when the instant leads.
+    return cells.groupBy("ts_ns", *keys).agg(*firsts).select(*keys, "ts_ns", *map(named, columns))
+
+
+def side_by_side(
+    readings: Mapping[str, DataFrame],
+    layout: Mapping[str, Signal],
+    keys: Sequence[str] = (),
+    also_at: DataFrame | None = None,
+) -> DataFrame:
+    """One row per key and instant, and one column per signal with its first-logged reading there.
+
+    ``readings`` holds the signals' rows by value type. The keys and instants of ``also_at`` get a
+    row even if no signal has a reading there.
+    """
+    require_few_columns(len(layout))
+    index = ["ts_ns", *keys]
+    blanks = [] if also_at is None else [also_at.select(*index)]
+    if len(layout) <= FEW_COLUMNS:
+        return align(stack([as_cells(readings, layout), *blanks]), layout, keys)
+
+    # With many columns, testing each row against all of them is the main cost. Label the rows instead.
+    labels = {signal: label for label, signal in enumerate(dict.fromkeys(layout.values()))}
+    parts = [
+        _labelled(rows, {signal: label for signal, label in labels.items() if signal.value_type == kind})
+        .groupBy(*index, "_label")
+        .agg(F.min_by("reading", "logged_at").alias(kind))
+        for kind, rows in readings.items()
+    ]
+    maps = [_by_label(F.col("_label"), F.col(kind)).alias(kind) for kind in readings]
+    columns = [F.expr(f"`{signal.value_type}`[{labels[signal]}]").alias(name) for name, signal in layout.items()]
+    return stack([*parts, *blanks]).groupBy(*index).agg(*maps).select(*keys, "ts_ns", *columns)
 
 
 def pivot(
@@ -74,18 +102,10 @@ def pivot(
     if len(names) <= FEW_COLUMNS:
         return chosen.groupBy(*index).agg(*(cell(F.lit(name)).alias(name) for name in names))
     unique = chosen.groupBy(*index, label).agg(cell(label).alias("_value"))
-    packed = unique.groupBy(*index).agg(by_label(label, F.col("_value")).alias("_cells"))
+    packed = unique.groupBy(*index).agg(_by_label(label, F.col("_value")).alias("_cells"))
     return packed.select(*index, *(F.col("_cells")[name].alias(name) for name in names))
 
 
-def by_label(label: Column, value: Column) -> Column:
-    """Aggregate: the non-null values as a map by their labels, which must be unique in the group.
-
-    A group thus has at most one entry per column, and wide rows travel without their empty cells.
-    """
-    return F.map_from_entries(F.collect_list(F.when(value.isNotNull(), F.struct(label, value))))
-
-
 def require_few_columns(count: int) -> None:
     """Refuse a wide table with more columns than Spark handles well."""
     if count > MAX_COLUMNS:
@@ -103,3 +123,21 @@ def value_counts(rows: DataFrame, keys: Sequence[str] = SIGNAL) -> DataFrame:
             F.max("ts_ns").alias("last_ns"),
         )
     )
+
+
+def _labelled(rows: DataFrame, labels: Mapping[Signal, int]) -> DataFrame:
+    """The rows of these signals with their ``_label``. The broadcast has at most ``MAX_COLUMNS`` rows."""
+    lookup = {
+        "system_name": pa.array([signal.system for signal in labels], pa.string()),
+        "variable_name": [signal.name for signal in labels],
+        "_label": list(labels.values()),
+    }
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(pa.table(lookup))), list(SIGNAL))
+
+
+def _by_label(label: Column, value: Column) -> Column:
+    """Aggregate: the non-null values as a map by their labels, which must be unique in the group.
+
+    A group thus has at most one entry per column, and wide rows travel without their empty cells.
+    """
+    return F.map_from_entries(F.collect_list(F.when(value.isNotNull(), F.struct(label, value))))

@@ -9,30 +9,43 @@ are light enough skip all that. Results never depend on where the cuts fall.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalloom.functions.readings import SIGNAL, first_logged
-from signalloom.operators.skew import measure_load, with_range_index
+from signalloom.functions.readings import SIGNAL, first_logged_cells, present, stamped
+from signalloom.operators.skew import key_hash, measure_load, with_range_index
 from signalloom.session import min_split_rows
 
+# The number of a row's slice, or WHOLE in a series that isn't cut.
 SLICE = "_slice"
 WHOLE = -1
+# A hash of the keys. It leads every sort, so that Spark compares numbers instead of long names.
+KEY_HASH = "_key_hash"
 
 _FOLDS = {"sum": F.sum, "min": F.min, "max": F.max}
 
 
 @dataclass(frozen=True)
 class Scan:
-    """A fold over the non-null values that come before a row, or after it if ``backward``."""
+    """A fold over the values that come before a row, or after it if ``backward``.
 
-    value: Column
+    ``value`` is an expression, whose nulls are skipped, or a column's name, whose NaNs are skipped
+    too. With ``stamp`` the result is a struct of the ``value`` and its instant ``ts_ns``.
+    """
+
+    value: Column | str
     fold: str = "nearest"
     backward: bool = False
     inclusive: bool = True
+    stamp: bool = False
+
+    def source(self, rows: DataFrame) -> Column:
+        """What each row contributes."""
+        value = present(rows, self.value) if isinstance(self.value, str) else self.value
+        return stamped(value) if self.stamp else value
 
     def along(self, source: str, partition: Sequence[str], order: str) -> Column:
         """The fold as a window expression whose cost is linear in the partition."""
@@ -43,43 +56,45 @@ class Scan:
             return F.coalesce(source, neighbour) if self.inclusive else neighbour
         # Spark recomputes a frame that ends at UNBOUNDED FOLLOWING for every row, so sort backward.
         window = window.orderBy(F.desc(order) if self.backward else order)
-        return _FOLDS[self.fold](source).over(window.rowsBetween(Window.unboundedPreceding, self.inclusive - 1))
-
-    def total(self, source: str, order: str) -> Column:
-        """Aggregate: what a whole slice hands on."""
-        if self.fold == "nearest":
-            pick = F.min_by if self.backward else F.max_by
-            return pick(source, F.when(F.col(source).isNotNull(), F.col(order)))
-        return _FOLDS[self.fold](source)
-
-    def seeded(self, local: Column, seed: Column) -> Column:
+        last_row = Window.currentRow if self.inclusive else -1
+        return _FOLDS[self.fold](source).over(window.rowsBetween(Window.unboundedPreceding, last_row))
+
+    def total(self, source: str, order: str, has_repeats: bool) -> Column:
+        """Aggregate: what a whole slice hands on. Of repeated positions the first-logged row counts."""
+        if self.fold != "nearest":
+            return _FOLDS[self.fold](source)
+        pick, arrival = ("min_by", "logged_at") if self.backward else ("max_by", "-unix_micros(logged_at)")
+        rank = f"struct({order}, {arrival})" if has_repeats else order
+        return F.expr(f"{pick}({source}, if({source} IS NULL, NULL, {rank}))")
+
+    def seeded(self, local: str, seed: str) -> Column:
         """The fold within a slice, completed by what the other slices hand on."""
         if self.fold == "sum":
-            return F.coalesce(local + seed, local, seed)
+            return F.expr(f"coalesce({local} + {seed}, {local}, {seed})")
         return {"nearest": F.coalesce, "min": F.least, "max": F.greatest}[self.fold](local, seed)
 
 
-def at_or_before(value: Column) -> Scan:
-    """The latest non-null value up to and including the row."""
-    return Scan(value)
+def at_or_before(value: Column | str, *, stamp: bool = False) -> Scan:
+    """The latest value up to and including the row."""
+    return Scan(value, stamp=stamp)
 
 
-def at_or_after(value: Column) -> Scan:
-    """The earliest non-null value from the row on."""
-    return Scan(value, backward=True)
+def at_or_after(value: Column | str, *, stamp: bool = False) -> Scan:
+    """The earliest value from the row on."""
+    return Scan(value, backward=True, stamp=stamp)
 
 
-def previous(value: Column) -> Scan:
-    """The latest non-null value before the row."""
-    return Scan(value, inclusive=False)
+def previous(value: Column | str, *, stamp: bool = False) -> Scan:
+    """The latest value before the row."""
+    return Scan(value, inclusive=False, stamp=stamp)
 
 
-def following(value: Column) -> Scan:
-    """The earliest non-null value after the row."""
-    return Scan(value, backward=True, inclusive=False)
+def following(value: Column | str, *, stamp: bool = False) -> Scan:
+    """The earliest value after the row."""
+    return Scan(value, backward=True, inclusive=False, stamp=stamp)
 
 
-def running(fold: str, value: Column, *, backward: bool = False, inclusive: bool = True) -> Scan:
+def running(fold: str, value: Column | str, *, backward: bool = False, inclusive: bool = True) -> Scan:
     """The running ``sum``, ``min`` or ``max`` of a value."""
     if fold not in _FOLDS:
         raise ValueError(f"fold must be one of {sorted(_FOLDS)}, not {fold!r}")
@@ -90,135 +105,154 @@ def running(fold: str, value: Column, *, backward: bool = False, inclusive: bool
 class Series:
     """Rows that are unique in ``keys`` and the integer ``order``, none of which may be null.
 
-    Without keys the whole table is one series. ``carriers``, if given, is a cheaper table with
-    those of the rows that hold a value for the next :meth:`scan`.
+    Without keys the whole table is one series. A series made from a ``log`` remembers it, and the
+    columns that are still ``as_logged``. The nearest value of such a column is handed between
+    slices straight from the log, by an aggregate that shuffles one row per slice.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: str = "ts_ns"
     n_slices: int = 0
-    carriers: DataFrame | None = None
+    has_hot_position: bool = False
+    log: DataFrame | None = None
+    as_logged: frozenset[str] = frozenset()
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str] = (), order: str = "ts_ns", longest: int | None = None) -> Series:
         """Series of rows that are unique already.
 
-        The input is counted and sampled first, so checkpoint a costly one. That is skipped if
-        ``longest``, a known bound on the length of a series, shows that none needs cutting.
+        The input is sampled first, so checkpoint a costly one. That is skipped if ``longest``, a
+        known bound on the length of a series, shows that none needs cutting.
         """
+        keys = tuple(keys)
+        hashed = rows.withColumn(KEY_HASH, key_hash(keys)) if keys else rows
         if longest is not None and longest <= min_split_rows(rows.sparkSession):
-            return cls(rows, tuple(keys), order)
-        return cls._sliced(rows, keys, order)[0]
+            return cls(hashed, keys, order)
+        load = measure_load(rows, keys, order)
+        if not load.hot_hashes:
+            return cls(hashed, keys, order)
+        sliced = with_range_index(hashed, load.cuts, **{SLICE: F.col(order)})
+        if keys:
+            sliced = sliced.withColumn(SLICE, F.when(load.is_hot(), F.col(SLICE)).otherwise(WHOLE))
+        return cls(sliced, keys, order, len(load.cuts) + 1, load.has_hot_position)
 
     @classmethod
     def collapse(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        aggregates: Mapping[str, Column],
-        order: str = "ts_ns",
-        carried_from: Column | None = None,
+        cls, rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column], order: str = "ts_ns"
     ) -> Series:
-        """Series made by aggregating the rows that share a key and position.
-
-        One shuffle serves both the aggregate and later windows, unless a single position has so
-        many copies that they must be combined before they travel. ``carried_from`` may mark the
-        only input rows whose values the next scan hands on, which saves reading the others twice.
-        """
-        series, has_hot_position = cls._sliced(rows, keys, order)
-        columns = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-
-        def collapsed(source: DataFrame) -> DataFrame:
-            grouping = [*series.partition, order]
-            if series.partition and not has_hot_position:
-                source = source.repartition(*series.partition)
-            return source.groupBy(*grouping).agg(*columns) if columns else source.select(*grouping).distinct()
-
-        carriers = None if carried_from is None else collapsed(series.rows.where(carried_from))
-        return replace(series, rows=collapsed(series.rows), carriers=carriers)
+        """Series made by aggregating the rows that share a key and position."""
+        return cls.of(rows, keys, order)._aggregated(aggregates)
 
     @classmethod
-    def of_samples(cls, readings: DataFrame, keys: Sequence[str] = SIGNAL) -> Series:
-        """Each signal's samples: per instant, the first-logged of its usable ``readings``."""
-        return cls.collapse(readings, keys, {"reading": first_logged(F.col("reading"))})
+    def of_cells(cls, cells: DataFrame, columns: Iterable[str], keys: Sequence[str] = ()) -> Series:
+        """One row per key and instant, in which each column has its own first-logged value."""
+        values = {name: present(cells, name).alias(name) for name in columns}
+        log = cls.of(cells.select(*keys, "ts_ns", "logged_at", *values.values()), keys)
+        series = log._aggregated(first_logged_cells(values))
+        return replace(series, log=log.rows, as_logged=frozenset(["ts_ns", *values]))
 
     @classmethod
-    def _sliced(cls, rows: DataFrame, keys: Sequence[str], order: str) -> tuple[Series, bool]:
-        load = measure_load(rows, keys, order)
-        if not load.hot_hashes:
-            return cls(rows, tuple(keys), order), False
-        rows = with_range_index(rows, load.cuts, **{SLICE: F.col(order)})
-        if keys:
-            rows = rows.withColumn(SLICE, F.when(load.is_hot(), F.col(SLICE)).otherwise(WHOLE))
-        return cls(rows, tuple(keys), order, n_slices=len(load.cuts) + 1), load.has_hot_position
+    def of_samples(cls, readings: DataFrame, keys: Sequence[str] = SIGNAL, order: str = "ts_ns") -> Series:
+        """Each signal's samples: per instant, the first-logged of its usable ``readings``."""
+        readings = readings.where(present(readings, "reading").isNotNull())
+        log = cls.of(readings.select(*keys, order, "reading", "logged_at"), keys, order)
+        if log.has_hot_position:
+            rows = log._aggregated(first_logged_cells(["reading"])).rows
+        else:
+            # Later windows need this sort anyway, so repeats are dropped at no further cost.
+            before = F.lag(order).over(Window.partitionBy(*log.partition).orderBy(order, "logged_at"))
+            firsts = log.rows.withColumn("_is_repeat", before.eqNullSafe(F.col(order))).where("NOT _is_repeat")
+            rows = firsts.drop("_is_repeat", "logged_at")
+        return replace(log, rows=rows, log=log.rows, as_logged=frozenset([order, "reading"]))
 
     @property
     def is_sliced(self) -> bool:
         """Whether any series was cut."""
         return self.n_slices > 0
 
+    @property
+    def identity(self) -> list[str]:
+        """The columns that identify a whole series."""
+        return [KEY_HASH, *self.keys] if self.keys else []
+
     @property
     def partition(self) -> list[str]:
         """The columns that identify a slice, or a whole series where none is cut."""
-        return [*self.keys, SLICE] if self.is_sliced else list(self.keys)
+        return [*self.identity, SLICE] if self.is_sliced else self.identity
 
     def table(self) -> DataFrame:
         """The rows, without the bookkeeping."""
-        return self.rows.drop(SLICE)
+        return self.rows.drop(KEY_HASH, SLICE)
 
     def where(self, condition: Column) -> Series:
         """The same series with fewer rows."""
-        return replace(self, rows=self.rows.where(condition), carriers=None)
+        return replace(self, rows=self.rows.where(condition), as_logged=frozenset())
 
     def with_columns(self, /, **columns: Column) -> Series:
         """The same series with more columns."""
-        return replace(self, rows=self.rows.withColumns(columns), carriers=None)
+        return self._changed(self.rows.withColumns(columns), columns)
 
     def drop(self, *columns: str) -> Series:
         """The same series with fewer columns."""
-        return replace(self, rows=self.rows.drop(*columns), carriers=None)
+        return self._changed(self.rows.drop(*columns), columns)
 
     def scan(self, /, **scans: Scan) -> Series:
         """Add or replace one column per scan, each computed along its whole series."""
         if not scans:
             return self
-        sources = {name: f"_source{index}" for index, name in enumerate(scans)}
-        inputs = {sources[name]: scan.value for name, scan in scans.items()}
-        local = {name: scan.along(sources[name], self.partition, self.order) for name, scan in scans.items()}
-        rows = self.rows.withColumns(inputs)
-        if not self.is_sliced:
-            return replace(self, rows=rows.withColumns(local).drop(*inputs), carriers=None)
-
-        seeds = self._seeds({sources[name]: scan for name, scan in scans.items()})
-        rows = rows.withColumns({sources[name]: value for name, value in local.items()})
-        rows = rows.join(seeds, self.partition, "left").withColumns(
-            {name: scan.seeded(F.col(sources[name]), F.col(f"{sources[name]}_seed")) for name, scan in scans.items()}
-        )
-        return replace(self, rows=rows.drop(*inputs, *(f"{source}_seed" for source in inputs)), carriers=None)
+        sources = {f"_source{index}": scan for index, scan in enumerate(scans.values())}
+        inputs = {source: scan.source(self.rows) for source, scan in sources.items()}
+        local = {source: scan.along(source, self.partition, self.order) for source, scan in sources.items()}
+        rows, results = self.rows.withColumns(inputs), local.values()
+        if self.is_sliced:
+            rows = rows.withColumns(local).join(self._seeds(sources, inputs), self.partition, "left")
+            results = [scan.seeded(source, f"{source}_seed") for source, scan in sources.items()]
+        scanned = rows.withColumns(dict(zip(scans, results)))
+        return self._changed(scanned.drop(*sources, *(f"{source}_seed" for source in sources)), scans)
+
+    def _changed(self, rows: DataFrame, columns: Iterable[str]) -> Series:
+        return replace(self, rows=rows, as_logged=self.as_logged.difference(columns))
+
+    def _aggregated(self, aggregates: Mapping[str, Column]) -> Series:
+        """One row per position, in one shuffle that later windows use too.
+
+        Only if a single position has very many copies are they combined before they travel.
+        """
+        rows, grouping = self.rows, [*self.partition, self.order]
+        if self.partition and not self.has_hot_position:
+            rows = rows.repartition(*self.partition)
+        columns = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        merged = rows.groupBy(*grouping).agg(*columns) if columns else rows.select(*grouping).distinct()
+        return replace(self, rows=merged)
 
-    def _seeds(self, scans: Mapping[str, Scan]) -> DataFrame:
+    def _seeds(self, scans: Mapping[str, Scan], inputs: Mapping[str, Column]) -> DataFrame:
         """For every slice, what the other slices of its series hand on."""
-        inputs = {source: scan.value for source, scan in scans.items()}
-        held = (self.rows if self.carriers is None else self.carriers).where(F.col(SLICE) != WHOLE)
-        per_slice = [scan.total(source, self.order).alias(source) for source, scan in scans.items()]
-        totals = held.withColumns(inputs).groupBy(*self.partition).agg(*per_slice)
+        from_log = all(
+            scan.fold == "nearest" and isinstance(scan.value, str) and scan.value in self.as_logged
+            for scan in scans.values()
+        )
+        contributes = " OR ".join(f"{source} IS NOT NULL" for source in scans)
+        totals = (
+            (self.log if from_log else self.rows)
+            .withColumns(inputs)
+            .where(f"{SLICE} != {WHOLE} AND ({contributes})")
+            .groupBy(*self.partition)
+            .agg(*(scan.total(source, self.order, from_log).alias(source) for source, scan in scans.items()))
+        )
 
         # This window sees at most n_slices rows. Each also speaks for the empty slices before it.
-        in_order = Window.partitionBy(*self.keys).orderBy(SLICE)
-        is_last = F.lead(SLICE).over(in_order).isNull()
-        served = F.sequence(
-            F.lag(SLICE, 1, -1).over(in_order) + 1, F.when(is_last, self.n_slices - 1).otherwise(F.col(SLICE))
-        )
+        in_order = Window.partitionBy(*self.identity).orderBy(SLICE)
+        last_served = F.when(F.lead(SLICE).over(in_order).isNull(), self.n_slices - 1).otherwise(F.col(SLICE))
+        served = F.sequence(F.lag(SLICE, 1, -1).over(in_order) + 1, last_served)
         others = {
-            f"{source}_seed": replace(scan, inclusive=False).along(source, self.keys, SLICE)
+            f"{source}_seed": replace(scan, inclusive=False).along(source, self.identity, SLICE)
             for source, scan in scans.items()
         }
         spread = totals.withColumns({**others, "_served": served}).withColumn("_target", F.explode("_served"))
 
         def seed(source: str, scan: Scan) -> Column:
-            target, rest = F.col("_target"), F.col(f"{source}_seed")
-            is_passed = target < F.col(SLICE) if scan.backward else target > F.col(SLICE)
-            return F.when(is_passed, scan.seeded(F.col(source), rest)).otherwise(rest).alias(f"{source}_seed")
+            rest, is_passed = f"{source}_seed", F.expr(f"_target {'<' if scan.backward else '>'} {SLICE}")
+            return F.when(is_passed, scan.seeded(source, rest)).otherwise(F.col(rest)).alias(rest)
 
-        return spread.select(*self.keys, F.col("_target").alias(SLICE), *map(seed, scans, scans.values()))
+        return spread.select(*self.identity, F.col("_target").alias(SLICE), *map(seed, scans, scans.values()))

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from signalloom.functions.names import named
 from signalloom.session import broadcast_limit, min_split_rows, shuffle_tasks
@@ -42,14 +42,19 @@ class KeyLoad:
 
     def is_hot(self) -> Column:
         """True on the rows of hot keys."""
-        return _key_hash(self.keys).isin(*self.hot_hashes)
+        return key_hash(self.keys).isin(*self.hot_hashes)
+
+
+def key_hash(keys: Sequence[str]) -> Column:
+    """One number that stands for the values of the keys."""
+    return F.xxhash64(F.lit(0), *keys)
 
 
 def measure_load(rows: DataFrame, keys: Sequence[str], order: str | None = None) -> KeyLoad:
     """Find the hot keys in one pass, from a sample whose size depends on the number of tasks only."""
     spark, keys = rows.sparkSession, tuple(keys)
     tasks = min(shuffle_tasks(spark), MAX_TASKS)
-    located = rows.select(_key_hash(keys).alias("key"), (F.col(order) if order else F.lit(0)).alias("position"))
+    located = rows.select(key_hash(keys).alias("key"), (F.col(order) if order else F.lit(0)).alias("position"))
     sample = _weighted_sample(located, max(MIN_SAMPLE, SAMPLE_PER_TASK * tasks))
 
     task_rows = max(sample["weight"].sum() / max(tasks, 2), min_split_rows(spark))
@@ -73,22 +78,23 @@ def with_range_index(rows: DataFrame, cuts: Iterable[int], **values: Column) ->
     few hundred nanoseconds off its cut. Use them to bring rows together, not to decide results.
     """
     splits = [-math.inf, *sorted({float(cut) for cut in cuts} or {0.0}), math.inf]
+    search = Bucketizer(splits=splits, inputCol="_searched", outputCol="_found")
     for name, value in values.items():
-        search = Bucketizer(splits=splits, inputCol="_searched", outputCol="_found")
         found = search.transform(rows.withColumn("_searched", value))
-        rows = found.withColumn(name, F.col("_found").cast("int")).drop("_searched", "_found")
-    return rows
+        # Were the number nullable, a join on it would search a second time just to test for null.
+        rows = found.withColumn(name, F.expr("coalesce(int(_found), 0)"))
+    return rows.drop("_searched", "_found")
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table and tell whether it stays within the session's broadcast threshold."""
-    row_bytes = sum((_bytes(named(field.name), field.dataType) for field in table.schema), F.lit(8))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(table.sparkSession)
+def column_bytes(table: DataFrame) -> list[Column]:
+    """For each column, roughly the space that its value takes in a row."""
+    return [_bytes(named(field.name), field.dataType) for field in table.schema]
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if it measures small enough; otherwise Spark shuffles the join."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table and tell whether it stays within the session's broadcast threshold."""
+    limit = broadcast_limit(table.sparkSession)
+    return limit >= 0 and (table.agg(F.sum(sum(column_bytes(table), F.lit(8)))).first()[0] or 0) <= limit
 
 
 def join_lookup(
@@ -129,16 +135,11 @@ def _weighted_sample(rows: DataFrame, size: int) -> pd.DataFrame:
     return entries.groupBy("slot").agg(F.sum("weight").alias("weight"), *winners).toArrow().to_pandas()
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
-
-
 def _bytes(value: Column, data_type: DataType) -> Column:
-    """Roughly the space that a value takes in a row."""
     if isinstance(data_type, StructType):
         return sum((_bytes(value[field.name], field.dataType) for field in data_type), F.lit(16))
     if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
         return F.greatest(F.size(value), F.lit(0)) * 8 + 24
-    if isinstance(data_type, ArrayType | MapType | StringType):
+    if isinstance(data_type, ArrayType | BinaryType | MapType | StringType):
         return F.coalesce(F.octet_length(value.cast("string")), F.lit(0)) + 12
     return F.lit(8)

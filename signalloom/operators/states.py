@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,15 +13,59 @@ from signalloom.functions.instants import BEGINNING, DAY, Instant, TimeWindow, t
 from signalloom.functions.names import any_of, named
 from signalloom.functions.readings import newest
 from signalloom.operators.intervals import Periods
-from signalloom.operators.reshape import align, first_logged_cells
-from signalloom.operators.series import SLICE, WHOLE, Series, at_or_before
-from signalloom.operators.skew import fits_broadcast, join_lookup
-from signalloom.session import cut_lineage
+from signalloom.operators.reshape import align
+from signalloom.operators.series import KEY_HASH, SLICE, WHOLE, Series, at_or_before
+from signalloom.operators.skew import join_lookup
+from signalloom.session import cut_lineage, single_row
 from signalloom.sources.archive import stack
 
+CHANGED = "changed_ns"
 LOOKBACKS = (DAY, 27 * DAY)
 
 
+@dataclass(frozen=True)
+class StateLog:
+    """States that apply to all signals alike, such as run and mode, ready to be stamped on other rows.
+
+    ``changes`` has a row for each instant at which a state was logged, and one at the beginning of
+    time with the starting values. If it measures small it is also kept as ``periods``, which are
+    broadcast, so that the stamped rows need neither a shuffle nor a sort.
+    """
+
+    changes: DataFrame
+    periods: Periods | None
+
+    @classmethod
+    def of(cls, cells: DataFrame, states: Iterable[str], window: TimeWindow | None = None) -> StateLog:
+        """The log of these columns. With a ``window`` it holds within that, and little else is read."""
+        states = list(states)
+        starting = dict.fromkeys(states)
+        if window is not None:
+            starting, cells = values_at(cells, states, window.first_ns - 1), cells.where(window.holds())
+        values = {name: F.lit(value).cast(cells.schema[name].dataType) for name, value in starting.items()}
+        opening = single_row(cells.sparkSession, ts_ns=F.lit(BEGINNING), **values)
+        changes = cut_lineage(align(cells, states).union(opening).withColumnRenamed("ts_ns", CHANGED))
+        return cls(changes, Periods.between_changes(changes, CHANGED))
+
+    def instants(self) -> DataFrame:
+        """The instants ``ts_ns`` at which a state was logged."""
+        return self.changes.where(F.col(CHANGED) > BEGINNING).select(F.col(CHANGED).alias("ts_ns"))
+
+    def attach(self, rows: DataFrame, at: Column | None = None) -> DataFrame:
+        """Add the states in force at each row's instant, and ``changed_ns``, when any was last logged.
+
+        A large log is carried along the rows' distinct instants, which are then joined back.
+        """
+        rows = rows.withColumn("_at", F.col("ts_ns") if at is None else at)
+        if self.periods is not None:
+            return self.periods.holding(rows, "_at").drop("_at")
+        rows, columns = cut_lineage(rows), self.changes.columns
+        logged = self.changes.withColumns({"ts_ns": F.col(CHANGED), "logged_at": F.timestamp_micros(F.lit(0))})
+        instants = Series.of_cells(stack([logged, rows.select(F.col("_at").alias("ts_ns"))]), columns)
+        carried = instants.scan(**{name: at_or_before(name) for name in columns}).table()
+        return join_lookup(rows, carried.withColumnRenamed("ts_ns", "_at"), ["_at"], small=False).drop("_at")
+
+
 def carry_states(
     cells: DataFrame, states: Sequence[str], sampled: Sequence[str] = (), keys: Sequence[str] = ()
 ) -> Series:
@@ -29,9 +74,8 @@ def carry_states(
     State columns hold their latest value at or before the instant. Sampled columns hold the value
     at the instant itself, else null. ``event_flag`` tells whether a state was logged there.
     """
-    has_state = _any_present(states)
-    series = Series.collapse(cells, keys, first_logged_cells([*states, *sampled]), carried_from=has_state)
-    return series.with_columns(event_flag=has_state).scan(**{name: at_or_before(named(name)) for name in states})
+    series = Series.of_cells(cells, [*states, *sampled], keys).with_columns(event_flag=_any_present(states))
+    return series.scan(**{name: at_or_before(name) for name in states})
 
 
 def values_at(cells: DataFrame, columns: Sequence[str], instant: Instant) -> dict[str, Any]:
@@ -51,40 +95,6 @@ def values_at(cells: DataFrame, columns: Sequence[str], instant: Instant) -> dic
     return values
 
 
-def carry_states_from(
-    first_ns: int, cells: DataFrame, states: Sequence[str], sampled: Sequence[str], history: DataFrame
-) -> DataFrame:
-    """:func:`carry_states` for cells from ``first_ns`` on, each state starting at its value in ``history``."""
-    starting = values_at(history, states, first_ns - 1)
-    eve = cells.sparkSession.range(1).select(
-        F.lit(first_ns - 1).cast("long").alias("ts_ns"),
-        F.timestamp_micros(F.lit(0)).alias("logged_at"),
-        *(F.lit(value).cast(cells.schema[name].dataType).alias(name) for name, value in starting.items()),
-    )
-    return carry_states(stack([cells, eve]), states, sampled).table().where(F.col("ts_ns") >= first_ns)
-
-
-def attach_states(rows: DataFrame, cells: DataFrame, states: Sequence[str], at: str = "ts_ns") -> DataFrame:
-    """Stamp every row with the states in force at its instant ``at``; null before a state's first value.
-
-    If the state log measures small it becomes a broadcast list of intervals, and the rows stay where
-    they are. Otherwise the states are carried along the rows' distinct instants and joined back.
-    """
-    log = cells.select("ts_ns", "logged_at", *map(named, states))
-    if fits_broadcast(log):
-        dawn = rows.sparkSession.range(1).select(F.lit(BEGINNING).alias("ts_ns"))
-        in_time = Window.orderBy("ts_ns")
-        intervals = align(stack([log, dawn]), states).select(
-            F.col("ts_ns").alias("start_ns"),
-            F.lead("ts_ns").over(in_time).alias("end_ns"),
-            *(F.last(named(name), ignorenulls=True).over(in_time).alias(name) for name in states),
-        )
-        packed = rows.select(F.col(at).alias("_at"), F.struct(*map(named, rows.columns)).alias("_row"))
-        return Periods.of(cut_lineage(intervals)).holding(packed, "_at").select("_row.*", *map(named, states))
-    carried = carry_states(stack([log, rows.select(F.col(at).alias("ts_ns"))]), states).table()
-    return join_lookup(rows, carried.select(F.col("ts_ns").alias(at), *map(named, states)), [at], small=False)
-
-
 def stretches(series: Series, value: str, peaks: Sequence[str] = ()) -> DataFrame:
     """The longest stretches of consecutive rows in which the non-null column ``value`` stays the same.
 
@@ -107,7 +117,7 @@ def stretches(series: Series, value: str, peaks: Sequence[str] = ()) -> DataFram
         on_edge = F.col("previous").isNull() | F.col("next_ns").isNull()
         regrouped = pieces.withColumn(SLICE, F.when(on_edge, WHOLE).otherwise(F.col(SLICE)))
         pieces = _fuse(regrouped, series.partition, value, peaks)
-    return pieces.drop(SLICE)
+    return pieces.drop(KEY_HASH, SLICE)
 
 
 def _fuse(pieces: DataFrame, partition: Sequence[str], value: str, peaks: Sequence[str]) -> DataFrame:

@@ -7,22 +7,22 @@ sampled column holds the reading, or bin mean, at exactly that instant and is ne
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalloom.functions.instants import Duration, Instant, TimeWindow, bin_centre, duration_ns
 from signalloom.functions.names import named
-from signalloom.functions.readings import DEVICE
+from signalloom.functions.readings import DEVICE, SIGNAL
 from signalloom.operators.intervals import Periods
 from signalloom.operators.resample import vector_means
-from signalloom.operators.reshape import align, with_device
-from signalloom.operators.states import attach_states, carry_states, carry_states_from
+from signalloom.operators.reshape import side_by_side, with_device
+from signalloom.operators.states import CHANGED, StateLog, carry_states
 from signalloom.plans.catalog.lookup import Selection, resolve
 from signalloom.plans.runs.records import RunChoice, completed_runs
-from signalloom.session import cut_lineage
-from signalloom.sources.archive import Archive, Layout, stack
+from signalloom.sources.archive import Archive, Layout
 
 
 def merge_window(
@@ -42,14 +42,11 @@ def merge_window(
     """
     window = TimeWindow.between(start, end, end_included=end_included)
     states, sampled = _layouts(archive, states, sampled)
-    history = archive.cells(states)
-    if bin_width is None:
-        cells = archive.cells({**states, **sampled}).where(window.holds())
-    else:
-        centre = bin_centre(F.col("ts_ns"), duration_ns(bin_width), window.first_ns)
-        means = _bin_means(archive.cells(sampled).where(window.holds()), sampled, centre)
-        cells = stack([history.where(window.holds()), cut_lineage(means)])
-    return carry_states_from(window.first_ns, cells, list(states), list(sampled), history)
+    readings = archive.selected(sampled, window)
+    if bin_width is not None:
+        readings = _bin_means(readings, bin_centre(F.col("ts_ns"), duration_ns(bin_width), window.first_ns))
+    log = StateLog.of(archive.cells(states), states, window)
+    return log.attach(side_by_side(readings, sampled, also_at=log.instants())).select(*_columns(states, sampled))
 
 
 def merge_runs(
@@ -61,22 +58,17 @@ def merge_runs(
     may lie past its end; such a row keeps the states that the run ended with.
     """
     states, sampled = _layouts(archive, states, sampled, reserved=["run_no", "start_ns", "end_ns"])
-    periods, history = Periods.of(completed_runs(archive, runs)), archive.cells(states)
+    periods = Periods.of(completed_runs(archive, runs))
+    readings, log = archive.selected(sampled, periods.extent), StateLog.of(archive.cells(states), states, periods.extent)
     if bin_width is None:
-        cells = archive.cells({**states, **sampled}).where(periods.extent.holds())
-        carried = carry_states_from(periods.extent.first_ns, cells, list(states), list(sampled), history)
-        merged = periods.holding(carried)
+        merged = periods.holding(log.attach(side_by_side(readings, sampled, also_at=log.instants())))
     else:
         run = ["run_no", "end_ns"]
         centre = bin_centre(F.col("ts_ns"), duration_ns(bin_width), F.col("start_ns"))
-        means = _bin_means(periods.holding(archive.cells(sampled)), sampled, centre, run)
-        log = cut_lineage(history.where(F.col("ts_ns") <= periods.extent.last_ns))
-        events = periods.holding(log).select(*run, "ts_ns", "logged_at", F.lit(True).alias("event_flag"))
-        rows = align(stack([means, events]), [*sampled, "event_flag"], run).withColumns(
-            {"event_flag": F.col("event_flag").isNotNull(), "state_ns": F.least("ts_ns", F.col("end_ns") - 1)}
-        )
-        merged = attach_states(cut_lineage(rows), log, list(states), at="state_ns")
-    return merged.select("run_no", "ts_ns", *map(named, [*states, *sampled]), "event_flag")
+        means = _bin_means({kind: periods.holding(rows) for kind, rows in readings.items()}, centre, run)
+        rows = side_by_side(means, sampled, run, also_at=periods.holding(log.instants()))
+        merged = log.attach(rows, at=F.least("ts_ns", F.col("end_ns") - 1))
+    return merged.select("run_no", *_columns(states, sampled))
 
 
 def merge_devices(archive: Archive, states: Layout, sampled: Layout) -> DataFrame:
@@ -92,19 +84,26 @@ def _layouts(
     states, sampled = resolve(archive, states), resolve(archive, sampled)
     if not states or not sampled:
         raise ValueError("a merge needs at least one state and one sampled signal")
-    names = [*states, *sampled, *reserved, "ts_ns", "event_flag"]
-    if clashes := sorted({name for name in names if names.count(name) > 1}):
+    names = Counter(name.lower() for name in (*states, *sampled, *reserved, "ts_ns", "event_flag", CHANGED))
+    if clashes := sorted(name for name, count in names.items() if count > 1):
         raise ValueError(f"these column names would occur twice in the merged table: {clashes}")
     return states, sampled
 
 
-def _bin_means(cells: DataFrame, layout: Layout, centre: Column, keys: Sequence[str] = ()) -> DataFrame:
-    """The means of each bin, shaped like cells that were logged at its centre."""
-    if texts := [name for name, signal in layout.items() if signal.value_type == "string"]:
-        raise TypeError(f"text signals can't be averaged; list them as states: {texts}")
-    binned, bins = cells.withColumn("ts_ns", centre), [*keys, "ts_ns"]
-    vectors = [name for name, signal in layout.items() if signal.value_type == "vector"]
-    parts = [vector_means(binned, bins, named(name)).select(*bins, F.col("reading").alias(name)) for name in vectors]
-    if numbers := [name for name in layout if name not in vectors]:
-        parts.append(binned.groupBy(*bins).agg(*(F.avg(named(name)).alias(name) for name in numbers)))
-    return stack(parts).withColumn("logged_at", F.timestamp_micros(F.lit(0)))
+def _columns(states: Layout, sampled: Layout) -> list[Column]:
+    return [*map(named, ["ts_ns", *states, *sampled]), (F.col(CHANGED) == F.col("ts_ns")).alias("event_flag")]
+
+
+def _bin_means(readings: Mapping[str, DataFrame], centre: Column, keys: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """Per value type, each signal's mean in each bin, shaped like a reading that was logged at its centre."""
+    if "string" in readings:
+        raise TypeError("text signals can't be averaged; list them as states")
+    bins, means = ["ts_ns", *keys, *SIGNAL], {}
+    for value_type, rows in readings.items():
+        binned = rows.withColumn("ts_ns", centre)
+        if value_type == "vector":
+            averaged = vector_means(binned, bins, F.col("reading"))
+        else:
+            averaged = binned.groupBy(*bins).agg(F.avg("reading").alias("reading"))
+        means[value_type] = averaged.withColumn("logged_at", F.timestamp_micros(F.lit(0)))
+    return means

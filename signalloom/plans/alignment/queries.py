@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalloom.functions.instants import SECOND, utc_date
-from signalloom.functions.readings import DEVICE, SIGNAL, first_logged, is_finite, stamped
+from signalloom.functions.readings import DEVICE, SIGNAL, is_finite, stamped
 from signalloom.operators import fill
 from signalloom.operators.dedup import samples
-from signalloom.operators.reshape import first_logged_cells, pivot, with_device
-from signalloom.operators.series import Series, at_or_after, at_or_before
-from signalloom.operators.states import attach_states, carry_states
+from signalloom.operators.reshape import pivot, with_device
+from signalloom.operators.series import Series, at_or_after, previous
+from signalloom.operators.states import StateLog, carry_states
 from signalloom.plans.alignment.merge import merge_devices, merge_window
 from signalloom.plans.ring import ARCHIVE_END, SECOND_DAY, fields, machine
 from signalloom.sources.archive import DEFAULT_SYSTEM, Archive, Layout
@@ -27,8 +27,8 @@ def merge_state_samples(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def merge_state_subsampled(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Merge five-second means of the beam signals with the run, mode and focus in force."""
-    archive = Archive(spark, archive_dir)
-    return merge_window(archive, SECOND_DAY, ARCHIVE_END, MACHINE_STATES, BEAM_SIGNALS, bin_width="5s", end_included=False)
+    archive, window = Archive(spark, archive_dir), (SECOND_DAY, ARCHIVE_END)
+    return merge_window(archive, *window, MACHINE_STATES, BEAM_SIGNALS, bin_width="5s", end_included=False)
 
 
 def device_state_merge(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -39,8 +39,8 @@ def device_state_merge(spark: SparkSession, archive_dir: str) -> DataFrame:
 def samples_with_machine_state(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Stamp every scalar sample in the archive with the run, mode and focus in force at its instant."""
     archive = Archive(spark, archive_dir)
-    stamped_samples = attach_states(samples(archive.readings("scalar")), archive.cells(MACHINE_STATES), list(MACHINE_STATES))
-    return stamped_samples.select(*SIGNAL, "ts_ns", "reading", *MACHINE_STATES)
+    log = StateLog.of(archive.cells(MACHINE_STATES), MACHINE_STATES)
+    return log.attach(samples(archive.readings("scalar"))).select(*SIGNAL, "ts_ns", "reading", *MACHINE_STATES)
 
 
 def pivot_device_fields(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -62,9 +62,9 @@ def union_forward_fill(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def backward_fill(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Fill the missing readings of integer signals from the next value, or else the last, and say from where."""
-    own, ts, source_ns = stamped(F.col("own")), F.col("ts_ns"), F.col("source.ts_ns")
-    series = Series.collapse(Archive(spark, archive_dir).raw("long"), SIGNAL, {"own": first_logged(F.col("reading"))})
-    around = series.scan(later=at_or_after(own), earlier=at_or_before(own)).table()
+    ts, source_ns = F.col("ts_ns"), F.col("source.ts_ns")
+    series = Series.of_cells(Archive(spark, archive_dir).raw("long"), ["reading"], SIGNAL)
+    around = series.scan(later=at_or_after("reading", stamp=True), earlier=previous("reading", stamp=True)).table()
     origin = F.when(source_ns == ts, "own").when(source_ns > ts, "next").when(source_ns < ts, "previous")
     return around.withColumn("source", F.coalesce("later", "earlier")).select(
         *SIGNAL,
@@ -119,4 +119,4 @@ def cycle_statistics(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def _interpolated(archive: Archive, layout: Layout) -> DataFrame:
-    return fill.interpolate(Series.collapse(archive.cells(layout), (), first_logged_cells(layout)), layout).table()
+    return fill.interpolate(Series.of_cells(archive.cells(layout), layout), layout).table()

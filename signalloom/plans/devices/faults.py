@@ -24,9 +24,8 @@ def fault_instants(statuses: DataFrame) -> DataFrame:
 
 def fault_onsets(statuses: DataFrame) -> DataFrame:
     """The instants ``fault_ns`` at which a device's status turned into a fault."""
-    is_fault = F.col("reading") == FAULT
-    linked = Series.of_samples(statuses).scan(was_fault=previous(is_fault)).table()
-    onsets = linked.where(is_fault & ~F.col("was_fault").eqNullSafe(True))
+    linked = Series.of_samples(statuses).scan(before=previous("reading")).table()
+    onsets = linked.where((F.col("reading") == FAULT) & ~F.col("before").eqNullSafe(FAULT))
     return with_device(onsets).select(*DEVICE, F.col("ts_ns").alias("fault_ns"))
 
 
@@ -50,7 +49,7 @@ def cascades(statuses: DataFrame, members: DataFrame, within: Duration) -> DataF
     own_lanes = faults.withColumn("lane", F.concat(F.lit("device "), "device"))
     in_lanes = cut_lineage(join_lookup(faults, groups, ["device"]).unionByName(own_lanes).select("lane", "ts_ns", "fault"))
 
-    instants = Series.collapse(in_lanes, ["lane"], {"first": F.min("fault")}).scan(before_ns=previous(F.col("ts_ns")))
+    instants = Series.collapse(in_lanes, ["lane"], {"first": F.min("fault")}).scan(before_ns=previous("ts_ns"))
     continues = F.col("ts_ns") - F.col("before_ns") <= duration_ns(within)
     bursts = instants.scan(head=at_or_before(F.when(continues, None).otherwise(F.col("first")))).table()
     edges = in_lanes.join(bursts, ["lane", "ts_ns"]).select(F.col("fault").alias("a"), F.col("head").alias("b"))

@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalloom.functions.instants import FOREVER, Instant, TimeWindow
-from signalloom.functions.readings import SIGNAL
-from signalloom.operators.dedup import samples
-from signalloom.operators.reshape import FEW_COLUMNS, align, by_label, require_few_columns, with_utc
+from signalloom.operators.reshape import side_by_side, with_utc
 from signalloom.plans.catalog.lookup import Selection, layout_of, pooled_signals, resolve
 from signalloom.plans.runs.records import one_run
-from signalloom.sources.archive import Archive, Signal, stack
+from signalloom.sources.archive import Archive, Signal
 
 
 def wide_table(archive: Archive, selection: Selection, start: Instant, end: Instant, *, utc: bool = True) -> DataFrame:
@@ -41,23 +39,6 @@ def group_layout(archive: Archive, group_names: Sequence[str]) -> dict[str, Sign
 
 
 def _aligned(archive: Archive, layout: Mapping[str, Signal], window: TimeWindow) -> DataFrame:
-    require_few_columns(len(layout))
     if not layout:
         return archive.spark.range(0).toDF("ts_ns")
-    if len(layout) <= FEW_COLUMNS:
-        return align(archive.cells(layout).where(window.holds()), layout)
-
-    # With many columns, testing each row against all of them is the main cost. Label the rows instead.
-    labels = {signal: label for label, signal in enumerate(dict.fromkeys(layout.values()))}
-    value_types = list(dict.fromkeys(signal.value_type for signal in labels))
-    rows = stack(_labelled(archive, value_type, labels, window) for value_type in value_types)
-    packed = rows.groupBy("ts_ns").agg(*(by_label(F.col("label"), F.col(kind)).alias(kind) for kind in value_types))
-    return packed.select("ts_ns", *(F.col(s.value_type)[labels[s]].alias(column) for column, s in layout.items()))
-
-
-def _labelled(archive: Archive, value_type: str, labels: Mapping[Signal, int], window: TimeWindow) -> DataFrame:
-    entries = [(s.system, s.name, label) for s, label in labels.items() if s.value_type == value_type]
-    lookup = archive.spark.createDataFrame(entries, "system_name STRING, variable_name STRING, label INT")
-    is_wanted = F.col("variable_name").isin([name for _, name, _ in entries])
-    found = samples(archive.readings(value_type).where(window.holds() & is_wanted))
-    return found.join(F.broadcast(lookup), list(SIGNAL)).select("ts_ns", "label", F.col("reading").alias(value_type))
+    return side_by_side(archive.selected(layout, window), layout)

@@ -9,7 +9,7 @@ from signalloom.functions.readings import SIGNAL
 from signalloom.operators.intervals import join_intervals
 from signalloom.operators.series import Series, following
 from signalloom.operators.skew import join_lookup
-from signalloom.operators.states import attach_states
+from signalloom.operators.states import StateLog
 from signalloom.operators.statistics import exact_median
 from signalloom.session import cut_lineage
 from signalloom.sources.archive import Archive, Signal
@@ -17,7 +17,7 @@ from signalloom.sources.archive import Archive, Signal
 
 def find_gaps(readings: DataFrame, factor: int) -> DataFrame:
     """The pauses between two samples that exceed ``factor`` times their signal's median spacing."""
-    linked = Series.collapse(readings, SIGNAL, {}).scan(end_ns=following(F.col("ts_ns"))).table()
+    linked = Series.of_samples(readings).scan(end_ns=following("ts_ns")).table()
     gap = (F.col("end_ns") - F.col("ts_ns")).alias("gap_ns")
     spacings = cut_lineage(linked.select(*SIGNAL, F.col("ts_ns").alias("start_ns"), gap).dropna())
     usual = cut_lineage(exact_median(spacings, SIGNAL, "gap_ns"))
@@ -37,7 +37,7 @@ def find_gaps(readings: DataFrame, factor: int) -> DataFrame:
 def audit_modes(archive: Archive, rows: DataFrame, run_signal: Signal, mode_signal: Signal) -> DataFrame:
     """Per recorded stay in a mode: its rows, and how many of them the logged signals place elsewhere."""
     stays, logged = archive.table("run_modes"), {"logged_run": run_signal, "logged_mode": mode_signal}
-    placed = join_intervals(attach_states(rows.select("ts_ns"), archive.cells(logged), list(logged)), stays)
+    placed = join_intervals(StateLog.of(archive.cells(logged), logged).attach(rows.select("ts_ns")), stays)
     counts = placed.groupBy("run_no", "start_ns").agg(
         F.count("*").alias("n_rows"),
         F.count_if(~F.col("logged_run").eqNullSafe(F.col("run_no"))).alias("n_other_run"),

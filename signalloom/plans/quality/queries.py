@@ -9,7 +9,6 @@ from signalloom.functions.readings import is_finite
 from signalloom.functions.vectors import finite_sum
 from signalloom.operators.dedup import conflicts, keep_first, samples
 from signalloom.operators.fill import nearest
-from signalloom.operators.reshape import first_logged_cells
 from signalloom.operators.series import Series
 from signalloom.operators.statistics import sigma_clip
 from signalloom.plans.quality.audits import audit_modes, find_gaps
@@ -57,7 +56,7 @@ def vector_sum_check(spark: SparkSession, archive_dir: str) -> DataFrame:
     filled = F.size(F.filter(charges, lambda charge: is_finite(charge) & (charge > 0)))
     slots = F.when(charges.isNotNull(), F.struct(finite_sum(charges).alias("slot_sum"), filled.alias("filled_slots")))
     cells = Archive(spark, archive_dir).cells(machine("charges", "charge_a")).withColumn("slots", slots)
-    series = nearest(Series.collapse(cells, (), first_logged_cells(["slots", "charge_a"])), "charge_a", "1s")
+    series = nearest(Series.of_cells(cells, ["slots", "charge_a"]), "charge_a", "1s")
     return (
         series.table()
         .where(F.col("slots").isNotNull())

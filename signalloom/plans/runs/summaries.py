@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalloom.functions.instants import BEGINNING, SECOND, Duration, bin_index, duration_ns
-from signalloom.functions.readings import SIGNAL, is_finite, newest, stamped
+from signalloom.functions.readings import SIGNAL, is_finite, newest
 from signalloom.operators.dedup import samples
 from signalloom.operators.fill import in_force
 from signalloom.operators.intervals import Periods, join_intervals, without_overlaps
@@ -144,7 +144,7 @@ def samples_within(readings: DataFrame, periods: DataFrame) -> DataFrame:
 
 def _steps(readings: DataFrame) -> DataFrame:
     """Each sample but a signal's first, with the sample ``before`` it."""
-    linked = Series.of_samples(readings).scan(before=previous(stamped(F.col("reading"))))
+    linked = Series.of_samples(readings).scan(before=previous("reading", stamp=True))
     return linked.table().where(F.col("before").isNotNull())
 
 

@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MIN_SPLIT_ROWS = "spark.signalloom.minSplitRows"
@@ -21,6 +21,8 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -28,6 +30,11 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def single_row(spark: SparkSession, /, **values: Column) -> DataFrame:
+    """A table of one row, made without a Python worker."""
+    return spark.range(0, 1, numPartitions=1).select(*(value.alias(name) for name, value in values.items()))
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalloom.functions.instants import TimeWindow
 from signalloom.functions.names import any_of
 from signalloom.functions.readings import SIGNAL, is_usable, unwrap
 
@@ -82,6 +84,29 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
+def as_cells(readings: Mapping[str, DataFrame], layout: Layout) -> DataFrame:
+    """Readings by value type as one table, each reading in its signal's column and null in the others."""
+    parts = []
+    for value_type, rows in readings.items():
+        columns = [
+            F.when(source.selects(), F.col("reading")).alias(name)
+            for name, source in layout.items()
+            if source.value_type == value_type
+        ]
+        parts.append(rows.select(*(name for name in rows.columns if name != "reading"), *columns))
+    return stack(parts)
+
+
+def _any_selected(sources: Sequence[Signal | Field]) -> Column:
+    """True on the rows of any source. Names are listed per system, a form that reaches the Parquet scan."""
+    names = defaultdict(list)
+    for source in sources:
+        if isinstance(source, Signal):
+            names[source.system].append(source.name)
+    listed = [(F.col("system_name") == system) & F.col("variable_name").isin(names[system]) for system in names]
+    return any_of([*listed, *(source.selects() for source in sources if isinstance(source, Field))])
+
+
 class Archive:
     """Reads the archive at ``path``, where each table is a file or folder ``<table>.parquet``.
 
@@ -111,20 +136,19 @@ class Archive:
             return usable(self.raw(source))
         return usable(self.raw(source.value_type).where(source.selects()))
 
-    def cells(self, layout: Layout) -> DataFrame:
-        """The usable rows of several signals, each reading in its own column and null in the others.
-
-        Every table is scanned once, however many of the signals it holds.
-        """
+    def selected(self, layout: Layout, window: TimeWindow | None = None) -> dict[str, DataFrame]:
+        """The usable rows of a layout's signals by value type: one scan per table, however many it holds."""
         if not layout:
             raise ValueError("name at least one signal")
-        parts = []
+        found = {}
         for value_type in dict.fromkeys(source.value_type for source in layout.values()):
-            chosen = {name: source.selects() for name, source in layout.items() if source.value_type == value_type}
-            columns = [F.when(selects, F.col("reading")).alias(name) for name, selects in chosen.items()]
-            rows = self.readings(value_type).where(any_of(chosen.values()))
-            parts.append(rows.select(*SIGNAL, "ts_ns", "logged_at", *columns))
-        return stack(parts)
+            wanted = _any_selected([source for source in layout.values() if source.value_type == value_type])
+            found[value_type] = self.readings(value_type).where(wanted if window is None else wanted & window.holds())
+        return found
+
+    def cells(self, layout: Layout) -> DataFrame:
+        """The usable rows of several signals, each reading in its own column and null in the others."""
+        return as_cells(self.selected(layout), layout)
 
     def stream(self, value_type: str, files_per_batch: int | None = None) -> DataFrame:
         """The rows of one value type as a stream of the files that arrive in its table."""
