@@ -82,8 +82,8 @@ def with_range_index(rows: DataFrame, cuts: Iterable[int], **values: Column) ->
     for name, value in values.items():
         found = search.transform(rows.withColumn("_searched", value))
         # Were the number nullable, a join on it would search a second time just to test for null.
-        rows = found.withColumn(name, F.expr("coalesce(int(_found), 0)"))
-    return rows.drop("_searched", "_found")
+        rows = found.withColumn(name, F.expr("coalesce(int(_found), 0)")).drop("_searched", "_found")
+    return rows
 
 
 def column_bytes(table: DataFrame) -> list[Column]:
