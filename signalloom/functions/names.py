@@ -21,7 +21,7 @@ _TOKEN = re.compile(r"\\.|.", re.DOTALL)
 
 def named(name: str) -> Column:
     """The column with exactly this name, whatever dots or backticks it holds."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.expr("`" + name.replace("`", "``") + "`")
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -38,10 +38,14 @@ def combine_name(*parts: Column) -> Column:
     return F.concat(first, *(piece for part in others for piece in (F.lit(":"), part)))
 
 
+def field_of(name: Column) -> Column:
+    """A name's text after its last colon; null if it has none."""
+    return F.when(name.contains(":"), F.substring_index(name, ":", -1))
+
+
 def device_of(name: Column) -> Column:
     """A name's text before its last colon; null if it has none."""
-    field = F.substring_index(name, ":", -1)
-    return F.when(name.contains(":"), F.left(name, F.length(name) - F.length(field) - 1))
+    return F.left(name, F.length(name) - F.length(field_of(name)) - 1)
 
 
 def pattern_list(patterns: str | Sequence[str], *, allow_single: bool = False) -> list[str]:

@@ -12,6 +12,8 @@ from signalloom.functions.names import named
 
 SIGNAL = ("system_name", "variable_name")
 DEVICE = ("system_name", "device")
+INSTANT = (*SIGNAL, "ts_ns")
+ARRIVAL = "unix_micros(logged_at)"
 
 
 def is_finite(value: Column) -> Column:
@@ -54,19 +56,19 @@ def first_logged_cells(columns: Iterable[str]) -> dict[str, Column]:
     return {name: first_logged(named(name)) for name in columns}
 
 
-def earliest(value: Column) -> Column:
-    """Aggregate: the non-null value at the smallest instant, the first-logged if there are several."""
-    return F.min_by(value, F.when(value.isNotNull(), F.struct("ts_ns", "logged_at")))
+def stamped(value: Column, order: str = "ts_ns") -> Column:
+    """A non-null value together with its instant, as a struct of ``ts_ns`` and ``value``."""
+    return F.when(value.isNotNull(), F.struct(named(order).alias("ts_ns"), value.alias("value")))
 
 
-def newest(value: Column) -> Column:
-    """Aggregate: the non-null value at the greatest instant, the first-logged if there are several."""
-    return F.max_by(value, F.when(value.isNotNull(), F.struct("ts_ns", -F.unix_micros("logged_at"))))
+def earliest(value: Column, order: str = "ts_ns", arrival: str = ARRIVAL) -> Column:
+    """Aggregate: the :func:`stamped` value at the smallest instant, the first-logged if there are several."""
+    return F.min(_ranked(value, order, arrival)).dropFields("arrival")
 
 
-def stamped(value: Column) -> Column:
-    """A non-null value together with its instant, as a struct of ``ts_ns`` and ``value``."""
-    return F.when(value.isNotNull(), F.struct("ts_ns", value.alias("value")))
+def newest(value: Column, order: str = "ts_ns", arrival: str = ARRIVAL) -> Column:
+    """Aggregate: the :func:`stamped` value at the greatest instant, the first-logged if there are several."""
+    return F.max(_ranked(value, order, f"-{arrival}")).dropFields("arrival")
 
 
 def on_line(ts: Column, before: Column, after: Column, *, vectors: bool = False) -> Column:
@@ -83,3 +85,8 @@ def on_line(ts: Column, before: Column, after: Column, *, vectors: bool = False)
     if vectors:
         return F.zip_with(before["value"], after["value"], between)
     return between(before["value"].cast("double"), after["value"].cast("double"))
+
+
+def _ranked(value: Column, order: str, arrival: str) -> Column:
+    rank = [named(order).alias("ts_ns"), F.expr(arrival).alias("arrival")]
+    return F.when(value.isNotNull(), F.struct(*rank, value.alias("value")))

@@ -1,22 +1,29 @@
 """Deadband compression: keep a sample only when it leaves the band around the last kept one.
 
 The rule is sequential, yet a hot signal is spread over many slices. Whatever value enters a slice,
-the first sample to leave its band is a record: a new maximum or minimum of the slice. Each slice
-therefore works out, in parallel, which sample it would end on from each of its records. One walk
-over the records alone then gives the true value entering every slice, and the result is exact.
+the first sample to leave its band is a *record*: a new maximum or minimum of the slice. So:
+
+1. Each slice works out, in parallel, its *exit* from each of its records: the last sample that
+   would be kept if that record were.
+2. One walk over the records alone jumps from exit to exit, and finds the sample entering each slice.
+3. All slices are walked in parallel from their entries. The result is exact.
+
+Signals that aren't cut need only the last step.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalloom.operators.batches import mark_groups, sorted_groups
 from signalloom.operators.series import SLICE, WHOLE, Series
 
 MAX_OPEN_RECORDS = 10_000
@@ -29,78 +36,82 @@ def compress(series: Series, tolerance: float) -> DataFrame:
     """
     if not tolerance >= 0:
         raise ValueError(f"the tolerance must not be negative, but is {tolerance!r}")
-    steps = series.rows.withColumns({"exit_ns": F.col("ts_ns"), "exit": F.col("reading")})
+    samples = series.rows
     if series.is_sliced:
-        steps = steps.join(_entries(series, tolerance), series.partition, "left")
-    pieces = _walk(steps, series.partition, series.keys, tolerance)
+        samples = samples.join(_entries(series, tolerance), series.partition, "left")
+    pieces = _walk(samples, series.partition, series.keys, tolerance)
     return pieces.groupBy(*series.keys, "ts_ns").agg(
         F.first("reading").alias("reading"), F.sum("n_covered").alias("n_covered")
     )
 
 
 def _entries(series: Series, tolerance: float) -> DataFrame:
-    """The kept sample that is in force at the start of each slice."""
-    hot = _in_order(series.rows.where(F.col(SLICE) != WHOLE), series.partition)
-    hot = hot.select(*series.partition, "is_first", "ts_ns", "reading")
+    """The kept sample that is in force at the start of each slice, as ``entry_ns`` and ``entry``."""
+    hot = series.rows.where(F.col(SLICE) != WHOLE).select(*series.partition, "ts_ns", "reading")
     schema = hot.withColumns({"exit_ns": F.col("ts_ns"), "exit": F.col("reading")}).schema
-    records = hot.mapInPandas(partial(_record_exits, tolerance=tolerance), schema)
-    ends = (
+    find_exits = partial(_record_exits, partition=series.partition, tolerance=tolerance)
+    records = sorted_groups(hot, series.partition, ["ts_ns"]).mapInArrow(find_exits, schema)
+    exits = (
         _walk(records, series.keys, series.partition, tolerance)
         .groupBy(*series.partition)
         .agg(F.max("ts_ns").alias("ts_ns"), F.max_by("reading", "ts_ns").alias("reading"))
     )
     by_slice = Window.partitionBy(*series.keys).orderBy(SLICE)
-    return ends.select(
-        *series.partition, F.lag("ts_ns").over(by_slice).alias("entry_ns"), F.lag("reading").over(by_slice).alias("entry")
-    )
-
-
-def _in_order(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
-    is_first = F.row_number().over(Window.partitionBy(*partition).orderBy("ts_ns")) == 1
-    return rows.withColumn("is_first", is_first).sortWithinPartitions(*partition, "ts_ns")
+    entry = {"entry_ns": F.lag("ts_ns").over(by_slice), "entry": F.lag("reading").over(by_slice)}
+    return exits.withColumns(entry).drop("ts_ns", "reading")
 
 
 def _walk(steps: DataFrame, partition: Sequence[str], labels: Sequence[str], tolerance: float) -> DataFrame:
-    """Walk each partition from its entry, if any. A step that leaves the band moves on to its exit."""
-    entry = {"entry_ns": F.lit(0), "entry": F.lit(math.nan)}
-    if "entry" in steps.columns:
-        entry = {name: F.coalesce(name, none) for name, none in entry.items()}
-    ordered = _in_order(steps.withColumns(entry), partition)
+    """Walk each partition in time, and count the steps that each kept sample covers in each batch."""
     schema = steps.select(*labels, "ts_ns", "reading", F.lit(0).cast("long").alias("n_covered")).schema
-    return ordered.mapInPandas(partial(_walk_batches, labels=list(labels), tolerance=tolerance), schema)
-
-
-def _walk_batches(batches: Iterator[pd.DataFrame], labels: list[str], tolerance: float) -> Iterator[pd.DataFrame]:
-    """Count the steps that each kept sample covers. Holds one batch at a time."""
-    held_ns, held = 0, math.nan
-    for batch in batches:
-        instants, values = [], []
-        columns = ("is_first", "entry_ns", "entry", "ts_ns", "reading", "exit_ns", "exit")
-        for is_first, entry_ns, entry, ts, reading, exit_ns, exit_value in zip(*(batch[c].tolist() for c in columns)):
-            if is_first:
-                held_ns, held = entry_ns, entry
-            if math.isnan(held) or (ts > held_ns and abs(reading - held) > tolerance * abs(held)):
-                held_ns, held = exit_ns, exit_value
-            instants.append(held_ns)
-            values.append(held)
-        covered = batch[labels].assign(ts_ns=instants, reading=values).groupby([*labels, "ts_ns"], sort=False)
-        yield covered["reading"].agg(reading="first", n_covered="size").reset_index()
-
-
-def _record_exits(batches: Iterator[pd.DataFrame], tolerance: float) -> Iterator[pd.DataFrame]:
-    """The records of each slice, each with the last sample that would be kept if the record were.
-
-    A slice with very many records is reported in several parts, which bounds the memory needed.
-    """
+    walk = partial(_walk_batches, partition=list(partition), labels=list(labels), tolerance=tolerance)
+    return sorted_groups(steps, partition, ["ts_ns"]).mapInArrow(walk, schema)
+
+
+def _walk_batches(
+    batches: Iterable[pa.RecordBatch], partition: list[str], labels: list[str], tolerance: float
+) -> Iterator[pa.RecordBatch]:
+    """A walk starts from its entry, if it has one. A step that leaves the band is kept, or else its exit."""
+    held_ns = held = None
+    for batch, is_first in mark_groups(batches, partition):
+        has_entries, has_exits = "entry" in batch.schema.names, "exit" in batch.schema.names
+        instants, values = _lists(batch, "ts_ns", "reading")
+        exit_instants, exits = _lists(batch, "exit_ns", "exit") if has_exits else (instants, values)
+        changes = {0: (held_ns, held)}
+        for row, (begins, ts, value) in enumerate(zip(is_first.tolist(), instants, values)):
+            if begins:
+                entry = (batch["entry_ns"][row].as_py(), batch["entry"][row].as_py()) if has_entries else (None, None)
+                held_ns, held = changes[row] = entry
+            if held is None or (abs(value - held) > tolerance * abs(held) and ts > held_ns):
+                held_ns, held = changes[row] = exit_instants[row], exits[row]
+        rows, (kept_ns, kept) = np.array(list(changes)), zip(*changes.values())
+        yield pa.record_batch(
+            {
+                **{label: batch[label].take(rows) for label in labels},
+                "ts_ns": pa.array(kept_ns, pa.int64()),
+                "reading": pa.array(kept, batch["reading"].type),
+                "n_covered": np.diff(rows, append=len(batch)),
+            }
+        )
+
+
+def _lists(batch: pa.RecordBatch, *columns: str) -> list[list]:
+    return [batch[name].to_numpy().tolist() for name in columns]
+
+
+def _record_exits(
+    batches: Iterable[pa.RecordBatch], partition: list[str], tolerance: float
+) -> Iterator[pa.RecordBatch]:
+    """The records of each slice with their exits. Very many are reported in parts, which bounds the memory."""
     records = None
-    for batch in batches:
-        for _, piece in batch.groupby(batch["is_first"].cumsum(), sort=False):
-            if records is not None and (piece["is_first"].iat[0] or len(records) > MAX_OPEN_RECORDS):
-                yield records
+    for batch, is_first in mark_groups(batches, partition):
+        for _, piece in batch.to_pandas().groupby(is_first.cumsum(), sort=False):
+            if records is not None and (is_first[piece.index[0]] or len(records) > MAX_OPEN_RECORDS):
+                yield pa.RecordBatch.from_pandas(records, preserve_index=False)
                 records = None
             records = _extended(records, piece, tolerance)
     if records is not None:
-        yield records
+        yield pa.RecordBatch.from_pandas(records, preserve_index=False)
 
 
 def _extended(records: pd.DataFrame | None, piece: pd.DataFrame, tolerance: float) -> pd.DataFrame:

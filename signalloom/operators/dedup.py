@@ -8,20 +8,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalloom.functions.names import named
-from signalloom.functions.readings import SIGNAL
-from signalloom.operators.skew import measure_load
+from signalloom.functions.readings import INSTANT
+from signalloom.operators.skew import key_hash, measure_load
 
-INSTANT = (*SIGNAL, "ts_ns")
 
-
-def keep_first(rows: DataFrame, keys: Sequence[str] = INSTANT, order: str = "logged_at") -> DataFrame:
-    """The row with the smallest ``order`` of each key, and ``n_dropped``, the number of the others.
+def keep_first(
+    rows: DataFrame, keys: Sequence[str] = INSTANT, order: str = "logged_at", *, count_dropped: bool = False
+) -> DataFrame:
+    """The row with the smallest ``order`` of each key, on request with ``n_dropped``, the number of the others.
 
     Rows that tie in ``order`` must be copies. This is an aggregate and not a window, so copies are
     combined before the shuffle, however many there are.
     """
-    kept = [F.min_by(named(name), order).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*kept, (F.count("*") - 1).alias("n_dropped"))
+    kept = {name: F.min_by(named(name), order) for name in rows.columns if name not in keys}
+    if count_dropped:
+        kept["n_dropped"] = F.count("*") - 1
+    # Text and vectors are aggregated by sorting, which is quickest when the finest key leads.
+    firsts = rows.groupBy(*reversed(keys)).agg(*(value.alias(name) for name, value in kept.items()))
+    return firsts.select(*keys, *map(named, kept))
 
 
 def samples(readings: DataFrame) -> DataFrame:
@@ -32,11 +36,11 @@ def samples(readings: DataFrame) -> DataFrame:
 def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], flag: str) -> DataFrame:
     """Keep every row, and set the column ``flag`` on exactly one per key: the first in ``order``.
 
-    The rows of a hot key first compete within their input partition, and only the winners meet.
+    The rows of a hot key first compete in heats, one per input partition, and only the winners meet.
     """
 
-    def leads(*lane: Column | str) -> Column:
-        return F.row_number().over(Window.partitionBy(*keys, *lane).orderBy(*order)) == 1
+    def leads(*heat: str) -> Column:
+        return F.row_number().over(Window.partitionBy(key_hash(keys), *keys, *heat).orderBy(*order)) == 1
 
     load = measure_load(rows, keys)
     if not load.hot_hashes:
@@ -49,8 +53,10 @@ def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
 def conflicts(rows: DataFrame) -> DataFrame:
     """The signal instants with more than one row: how many rows, writes and different readings each has."""
     if not measure_load(rows, INSTANT).hot_hashes:
-        # No instant needs combining before it travels, so one shuffle can serve all three steps.
-        rows = rows.repartition(*INSTANT)
+        # No instant needs combining before it travels. One shuffle then serves all the steps below,
+        # and the many instants with a single row leave before the first of them.
+        n_copies = F.count("*").over(Window.partitionBy(*reversed(INSTANT)))
+        rows = rows.withColumn("n_copies", n_copies).where(F.col("n_copies") > 1)
     writes = rows.groupBy(*INSTANT, "reading", "logged_at").agg(F.count("*").alias("n_rows"))
     values = writes.groupBy(*INSTANT, "reading").agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_writes"))
     instants = values.groupBy(*INSTANT).agg(

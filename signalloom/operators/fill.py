@@ -12,6 +12,7 @@ from signalloom.functions.instants import Duration, Instant, duration_ns, to_ns
 from signalloom.functions.readings import SIGNAL, is_usable, newest, on_line, present, stamped, unwrap
 from signalloom.operators.intervals import join_windows
 from signalloom.operators.series import Series, at_or_after, at_or_before, following, previous
+from signalloom.operators.skew import aggregate_by
 from signalloom.session import cut_lineage
 from signalloom.sources.archive import stack
 
@@ -95,7 +96,7 @@ def last_before(rows: DataFrame, instant: Instant) -> DataFrame:
     """
     reading, data_type = F.col("reading"), rows.schema["reading"].dataType
     counts = is_usable(reading, data_type) & (F.col("ts_ns") <= to_ns(instant))
-    found = rows.groupBy(*SIGNAL).agg(newest(stamped(F.when(counts, unwrap(reading, data_type)))).alias("found"))
+    found = aggregate_by(rows, SIGNAL, found=newest(F.when(counts, unwrap(reading, data_type))))
     return found.select(*SIGNAL, F.col("found.ts_ns").alias("last_ns"), F.col("found.value").alias("reading"))
 
 

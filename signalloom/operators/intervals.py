@@ -20,9 +20,8 @@ from signalloom.operators.skew import column_bytes, fits_broadcast, join_lookup,
 from signalloom.session import broadcast_limit, single_row
 from signalloom.sources.archive import stack
 
-MIN_CELLS = 128
-MAX_CELLS = 4_096
-INTERVALS_PER_CELL = 8
+MAX_CELLS = 1_024
+INTERVALS_PER_CELL = 4
 LEVEL_BITS = 5
 MAX_CELLS_PER_WINDOW = 8
 
@@ -42,16 +41,14 @@ class Outline:
     @classmethod
     def of(cls, table: DataFrame, first: str, last: str) -> Outline:
         """Measure a table whose rows go from the instant ``first`` to ``last``."""
-        shares = ", ".join(f"{cell / MIN_CELLS}D" for cell in range(MIN_CELLS))
+        shares = ", ".join(f"{cell / MAX_CELLS}D" for cell in range(MAX_CELLS))
         quantiles = F.expr(f"percentile_approx({first}, array({shares}))")
-        n_rows, first_ns, last_ns, cuts, *widths = table.agg(
+        n_rows, first_ns, last_ns, starts, *widths = table.agg(
             F.count("*"), F.min(first), F.max(last), quantiles, *map(F.max, column_bytes(table))
         ).first()
         if n_rows == 0:
             return cls(0, 0, TimeWindow(0, -1), ())
-        n_cells = min(n_rows // INTERVALS_PER_CELL, MAX_CELLS)
-        if n_cells > 2 * MIN_CELLS:
-            cuts = table.approxQuantile(first, [cell / n_cells for cell in range(n_cells)], 0.25 / n_cells)
+        cuts = starts[:: max(MAX_CELLS * INTERVALS_PER_CELL // n_rows, 1)]
         return cls(n_rows, sum(widths) + 24, TimeWindow(first_ns, last_ns), sorted(set(cuts)))
 
 
@@ -158,9 +155,9 @@ def owners(intervals: DataFrame, labels: Sequence[str]) -> DataFrame:
 def join_nearby(rows: DataFrame, events: DataFrame, at: str, reach: Duration, keys: Sequence[str] = ()) -> DataFrame:
     """Pair rows with the events of the same key whose instant ``at`` is at most ``reach`` from ``ts_ns``."""
     reach_ns = duration_ns(reach)
-    home = floor_div(F.col(at), reach_ns)
-    listed = events.withColumn("_cell", F.explode(F.sequence(home - 1, home + 1)))
-    located = rows.withColumn("_cell", floor_div(F.col("ts_ns"), reach_ns))
+    first_cell = floor_div(F.col(at) - reach_ns, 2 * reach_ns)
+    listed = events.withColumn("_cell", F.explode(F.array(first_cell, first_cell + 1)))
+    located = rows.withColumn("_cell", floor_div(F.col("ts_ns"), 2 * reach_ns))
     pairs = join_lookup(located, listed, ["_cell", *keys])
     return pairs.where(F.abs(F.col("ts_ns") - F.col(at)) <= reach_ns).drop("_cell")
 

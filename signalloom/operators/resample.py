@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType, StructType
 
 from signalloom.functions.instants import Duration, Instant, TimeWindow, bin_index, bin_start, duration_ns
-from signalloom.functions.readings import SIGNAL, earliest, finite_or_null, newest, on_line, stamped
+from signalloom.functions.readings import SIGNAL, earliest, finite_or_null, newest, on_line
 from signalloom.operators.series import Series, following
+from signalloom.operators.skew import aggregate_by
 from signalloom.sources.archive import usable
 
 HASH_STEPS = 2**40
@@ -64,8 +65,8 @@ def subsample(
     elif vectors == "elements":
         reduced = element_means(usable(binned), bins, F.col("reading"))
     else:
-        chosen = earliest(F.col("reading")).alias("reading")
-        reduced = usable(binned).groupBy(*bins).agg(F.min("ts_ns").alias("source_ns"), chosen)
+        chosen = aggregate_by(usable(binned), bins, first=earliest(F.col("reading")))
+        reduced = chosen.select(*bins, F.col("first.ts_ns").alias("source_ns"), F.col("first.value").alias("reading"))
     centre = F.col("ts_id") * width_ns + (window.first_ns + width_ns // 2)
     return reduced.select(*bins, centre.alias("ts_ns"), *reduced.columns[len(bins) :])
 
@@ -100,10 +101,8 @@ def onto_grid(readings: DataFrame, start: Instant, end: Instant, step: Duration)
     last_point = (window.last_ns - window.first_ns) // step_ns
     clamped = F.least(F.greatest("ts_ns", F.lit(window.first_ns)), F.lit(window.last_ns + 1)).cast("long")
     next_point = bin_index(clamped - 1, step_ns, window.first_ns) + 1
-    sample = stamped(F.col("reading"))
-    ends = readings.groupBy(*SIGNAL, next_point.alias("point")).agg(
-        earliest(sample).alias("first"), newest(sample).alias("last")
-    )
+    reading, placed = F.col("reading"), readings.withColumn("point", next_point)
+    ends = aggregate_by(placed, [*SIGNAL, "point"], first=earliest(reading), last=newest(reading))
     series = Series.of(ends, SIGNAL, "point", longest=last_point + 2)
     steps = series.scan(later=following(F.struct("point", "first"))).table()
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalloom.functions.instants import Duration, duration_ns, floor_div
-from signalloom.functions.readings import SIGNAL, first_logged
-from signalloom.operators.series import Series, running
+from signalloom.functions.readings import SIGNAL
+from signalloom.operators.series import Scan, Series, running
 
 
 def trailing_statistics(readings: DataFrame, span: Duration) -> DataFrame:
@@ -19,26 +19,33 @@ def trailing_statistics(readings: DataFrame, span: Duration) -> DataFrame:
     (the method of van Herk, and of Gil and Werman).
     """
     span_ns = duration_ns(span)
-    is_echo = F.col("is_echo")
-    phased = readings.withColumn("is_echo", F.explode(F.array(F.lit(False), F.lit(True)))).withColumns(
-        {"block": floor_div(F.col("ts_ns"), span_ns) + is_echo.cast("int"), "phase": F.pmod("ts_ns", F.lit(span_ns))}
+    is_echo, reading = F.col("is_echo"), F.col("reading")
+    # Each reading is echoed into the next block. A block is first gone through backward, in steps
+    # that put a sample before the echo at its own phase, which lies just outside its span.
+    doubled = readings.withColumn("is_echo", F.explode(F.lit([False, True])))
+    placed = doubled.select(
+        *SIGNAL,
+        (floor_div(F.col("ts_ns"), span_ns) + is_echo.cast("int")).alias("block"),
+        (is_echo.cast("int") - 2 * F.pmod("ts_ns", F.lit(span_ns))).alias("step"),
+        "reading",
+        "logged_at",
     )
-    cells = {
-        "own": first_logged(F.when(~is_echo, F.col("reading"))),
-        "echo": first_logged(F.when(is_echo, F.col("reading"))),
-    }
-    scans = {}
-    for part, direction in (("own", {}), ("echo", {"backward": True, "inclusive": False})):
-        scans[f"{part}_n"] = running("sum", F.col(part).isNotNull().cast("long"), **direction)
-        scans |= {f"{part}_{fold}": running(fold, F.col(part), **direction) for fold in ("sum", "min", "max")}
-    totals = Series.collapse(phased, ["block", *SIGNAL], cells, order="phase").scan(**scans).table()
-
-    n_samples = F.col("own_n") + F.zeroifnull("echo_n")
-    return totals.where(F.col("own").isNotNull()).select(
+    is_sample = F.col("step") % 2 == 0
+    blocks = Series.of_samples(placed, ["block", *SIGNAL], order="step")
+    with_rest = blocks.scan(**_totals("rest", F.when(~is_sample, reading))).where(is_sample)
+    totals = with_rest.scan(**_totals("own", reading, backward=True)).table()
+
+    n_samples = F.col("own_n") + F.col("rest_n")
+    return totals.select(
         *SIGNAL,
-        (F.col("block") * span_ns + F.col("phase")).alias("ts_ns"),
+        (F.col("block") * span_ns - floor_div(F.col("step"), 2)).alias("ts_ns"),
         n_samples.alias("n_samples"),
-        ((F.col("own_sum") + F.zeroifnull("echo_sum")) / n_samples).alias("mean_reading"),
-        F.least("own_min", "echo_min").alias("min_reading"),
-        F.greatest("own_max", "echo_max").alias("max_reading"),
+        ((F.col("own_sum") + F.zeroifnull("rest_sum")) / n_samples).alias("mean_reading"),
+        F.least("own_min", "rest_min").alias("min_reading"),
+        F.greatest("own_max", "rest_max").alias("max_reading"),
     )
+
+
+def _totals(prefix: str, value: Column, *, backward: bool = False) -> dict[str, Scan]:
+    folds = {f"{prefix}_{fold}": running(fold, value, backward=backward) for fold in ("sum", "min", "max")}
+    return folds | {f"{prefix}_n": running("sum", value.isNotNull().cast("long"), backward=backward)}

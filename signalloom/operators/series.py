@@ -15,15 +15,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalloom.functions.readings import SIGNAL, first_logged_cells, present, stamped
-from signalloom.operators.skew import key_hash, measure_load, with_range_index
+from signalloom.functions.names import named
+from signalloom.functions.readings import ARRIVAL, SIGNAL, earliest, first_logged_cells, newest, present
+from signalloom.operators.skew import KEY_HASH, key_hash, measure_load, with_range_index
 from signalloom.session import min_split_rows
 
 # The number of a row's slice, or WHOLE in a series that isn't cut.
 SLICE = "_slice"
 WHOLE = -1
-# A hash of the keys. It leads every sort, so that Spark compares numbers instead of long names.
-KEY_HASH = "_key_hash"
 
 _FOLDS = {"sum": F.sum, "min": F.min, "max": F.max}
 
@@ -44,16 +43,17 @@ class Scan:
 
     def source(self, rows: DataFrame) -> Column:
         """What each row contributes."""
-        value = present(rows, self.value) if isinstance(self.value, str) else self.value
-        return stamped(value) if self.stamp else value
+        return present(rows, self.value) if isinstance(self.value, str) else self.value
 
     def along(self, source: str, partition: Sequence[str], order: str) -> Column:
         """The fold as a window expression whose cost is linear in the partition."""
         window = Window.partitionBy(*partition)
         if self.fold == "nearest":
+            if self.stamp:
+                source = f"if({source} IS NULL, NULL, struct({order} AS ts_ns, {source} AS value))"
             step = "lead" if self.backward else "lag"
             neighbour = F.expr(f"{step}({source}) IGNORE NULLS").over(window.orderBy(order))
-            return F.coalesce(source, neighbour) if self.inclusive else neighbour
+            return F.coalesce(F.expr(source), neighbour) if self.inclusive else neighbour
         # Spark recomputes a frame that ends at UNBOUNDED FOLLOWING for every row, so sort backward.
         window = window.orderBy(F.desc(order) if self.backward else order)
         last_row = Window.currentRow if self.inclusive else -1
@@ -63,9 +63,8 @@ class Scan:
         """Aggregate: what a whole slice hands on. Of repeated positions the first-logged row counts."""
         if self.fold != "nearest":
             return _FOLDS[self.fold](source)
-        pick, arrival = ("min_by", "logged_at") if self.backward else ("max_by", "-unix_micros(logged_at)")
-        rank = f"struct({order}, {arrival})" if has_repeats else order
-        return F.expr(f"{pick}({source}, if({source} IS NULL, NULL, {rank}))")
+        edge = (earliest if self.backward else newest)(named(source), order, ARRIVAL if has_repeats else "0")
+        return edge if self.stamp else edge["value"]
 
     def seeded(self, local: str, seed: str) -> Column:
         """The fold within a slice, completed by what the other slices hand on."""
@@ -246,7 +245,7 @@ class Series:
         last_served = F.when(F.lead(SLICE).over(in_order).isNull(), self.n_slices - 1).otherwise(F.col(SLICE))
         served = F.sequence(F.lag(SLICE, 1, -1).over(in_order) + 1, last_served)
         others = {
-            f"{source}_seed": replace(scan, inclusive=False).along(source, self.identity, SLICE)
+            f"{source}_seed": replace(scan, inclusive=False, stamp=False).along(source, self.identity, SLICE)
             for source, scan in scans.items()
         }
         spread = totals.withColumns({**others, "_served": served}).withColumn("_target", F.explode("_served"))

@@ -19,6 +19,9 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericT
 from signalloom.functions.names import named
 from signalloom.session import broadcast_limit, min_split_rows, shuffle_tasks
 
+# A hash of the keys. It leads every sort by them, so that Spark compares numbers instead of long names.
+KEY_HASH = "_key_hash"
+
 MAX_TASKS = 32_768
 SAMPLE_PER_TASK = 64
 MIN_SAMPLE = 4_096
@@ -30,9 +33,12 @@ SLICES_PER_TASK = 4
 class KeyLoad:
     """How a table's rows are spread over its keys.
 
-    A key is *hot* if it alone outweighs an average task, so there are fewer hot keys than tasks.
-    ``cuts`` divide the hot rows, by their order, into slices of a quarter of a task each, and
-    ``has_hot_position`` tells whether the copies of a single key and position outweigh a slice.
+    Attributes:
+        keys: The key columns.
+        hot_hashes: The hashes of the keys to split. There are none unless some key outweighs an
+            average task; then all keys that outweigh a *slice*, a quarter of a task, are hot.
+        cuts: The positions that divide the rows of the hot keys into slices.
+        has_hot_position: Whether the copies of a single key and position outweigh a slice.
     """
 
     keys: tuple[str, ...]
@@ -50,18 +56,25 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
+def aggregate_by(rows: DataFrame, keys: Sequence[str], /, **aggregates: Column) -> DataFrame:
+    """``groupBy(keys).agg(...)`` for aggregates of text, vectors, structs or sketches, which Spark gets by sorting."""
+    groups = rows.groupBy(key_hash(keys).alias(KEY_HASH), *keys)
+    return groups.agg(*(value.alias(name) for name, value in aggregates.items())).drop(KEY_HASH)
+
+
 def measure_load(rows: DataFrame, keys: Sequence[str], order: str | None = None) -> KeyLoad:
     """Find the hot keys in one pass, from a sample whose size depends on the number of tasks only."""
     spark, keys = rows.sparkSession, tuple(keys)
     tasks = min(shuffle_tasks(spark), MAX_TASKS)
-    located = rows.select(key_hash(keys).alias("key"), (F.col(order) if order else F.lit(0)).alias("position"))
+    located = rows.select(key_hash(keys).alias("key"), (named(order) if order else F.lit(0)).alias("position"))
     sample = _weighted_sample(located, max(MIN_SAMPLE, SAMPLE_PER_TASK * tasks))
 
     task_rows = max(sample["weight"].sum() / max(tasks, 2), min_split_rows(spark))
-    hot = sample[sample.groupby("key")["weight"].transform("sum") > task_rows].sort_values("position")
-    if hot.empty:
-        return KeyLoad(keys)
     slice_rows = task_rows / SLICES_PER_TASK
+    key_rows = sample.groupby("key")["weight"].transform("sum")
+    if not (key_rows > task_rows).any():
+        return KeyLoad(keys)
+    hot = sample[key_rows > slice_rows].sort_values("position")
     slice_starts = hot.groupby(hot["weight"].cumsum() // slice_rows)["position"].first()
     return KeyLoad(
         keys,
@@ -98,18 +111,30 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, small: bool | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    small: bool | None = None,
+    spread_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join many rows, perhaps with hot keys, to a lookup table of any size.
 
-    A small lookup is broadcast. Beyond the threshold both sides are shuffled: the rows of hot keys
-    are salted over many tasks, and only their lookup rows are repeated for each salt. Both inputs
-    are read more than once, so checkpoint costly ones. Pass ``small`` if :func:`fits_broadcast`
-    has answered already. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    A lookup that measures small is broadcast. Beyond the threshold both sides are shuffled: the rows
+    of hot keys are salted over many tasks, and only their lookup rows are repeated for each salt.
+
+    Args:
+        rows: The large side.
+        lookup: The other side. It is read twice, so checkpoint a costly one.
+        keys: The columns to join on.
+        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        small: The answer of :func:`fits_broadcast`, if it has been asked already.
+        spread_like: A table with the same hot keys as ``rows`` that is cheaper to sample.
     """
     if fits_broadcast(lookup) if small is None else small:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    load = measure_load(rows, keys)
+    load = measure_load(rows if spread_like is None else spread_like, keys)
     if not load.hot_hashes:
         return rows.join(lookup, list(keys), how)
     n_salts = len(load.cuts)

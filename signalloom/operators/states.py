@@ -14,8 +14,8 @@ from signalloom.functions.names import any_of, named
 from signalloom.functions.readings import newest
 from signalloom.operators.intervals import Periods
 from signalloom.operators.reshape import align
-from signalloom.operators.series import KEY_HASH, SLICE, WHOLE, Series, at_or_before
-from signalloom.operators.skew import join_lookup
+from signalloom.operators.series import SLICE, WHOLE, Series, at_or_before
+from signalloom.operators.skew import KEY_HASH, join_lookup
 from signalloom.session import cut_lineage, single_row
 from signalloom.sources.archive import stack
 
@@ -90,7 +90,7 @@ def values_at(cells: DataFrame, columns: Sequence[str], instant: Instant) -> dic
         if not missing:
             break
         stretch = cells.where(TimeWindow(first_ns, last_ns).holds() & _any_present(missing))
-        values.update(zip(missing, stretch.agg(*(newest(named(name)) for name in missing)).first()))
+        values.update(zip(missing, stretch.agg(*(newest(named(name))["value"] for name in missing)).first()))
         last_ns = first_ns - 1
     return values
 

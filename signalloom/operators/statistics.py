@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from signalloom.functions.readings import SIGNAL
 from signalloom.operators.series import Series, running
 from signalloom.operators.skew import fits_broadcast, join_lookup
-from signalloom.session import cut_lineage
+from signalloom.session import cut_lineage, written
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -20,7 +20,8 @@ def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
     are counted and ranked as a series instead.
     """
     n, below, above = F.col("n"), F.zeroifnull("below"), F.zeroifnull("above")
-    ranked = Series.collapse(rows, keys, {"n": F.count("*")}, order=column).scan(
+    counts = cut_lineage(rows.groupBy(*keys, column).agg(F.count("*").alias("n")))
+    ranked = Series.of(counts, keys, order=column).scan(
         below=running("sum", n, inclusive=False), above=running("sum", n, backward=True, inclusive=False)
     )
     middle = ranked.table().where((below < above + n) & (above <= below + n))
@@ -45,7 +46,7 @@ def sigma_clip(samples: DataFrame, sigmas: float, max_rounds: int) -> DataFrame:
     ]
     has_outliers = (low < high) & (F.greatest(high - baseline, baseline - low) > reach)
 
-    values = cut_lineage(samples.select(*SIGNAL, "reading"))
+    values = written(samples.select(*SIGNAL, "reading"))
     unclipped = values.groupBy(*SIGNAL).agg(F.count("*").alias("n_samples"), F.lit(0).alias("n_rounds"), *description)
     signals = cut_lineage(unclipped)
     small = fits_broadcast(signals)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalloom.functions.instants import SECOND, utc_date
+from signalloom.functions.names import field_of
 from signalloom.functions.readings import DEVICE, SIGNAL, is_finite, stamped
 from signalloom.operators import fill
 from signalloom.operators.dedup import samples
@@ -13,12 +14,9 @@ from signalloom.operators.reshape import pivot, with_device
 from signalloom.operators.series import Series, at_or_after, previous
 from signalloom.operators.states import StateLog, carry_states
 from signalloom.plans.alignment.merge import merge_devices, merge_window
-from signalloom.plans.ring import ARCHIVE_END, SECOND_DAY, fields, machine
+from signalloom.plans.ring import ARCHIVE_END, BEAM_SIGNALS, MACHINE_STATES, SECOND_DAY, fields, machine
 from signalloom.sources.archive import DEFAULT_SYSTEM, Archive, Layout
 
-MACHINE_STATES = machine("run_no", "mode_name", "focus")
-BEAM_SIGNALS = machine("charge_a", "charge_b", "amps", "rate")
-
 
 def merge_state_samples(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Merge the raw beam signals with the run, mode and focus in force, from the second day on."""
@@ -45,9 +43,10 @@ def samples_with_machine_state(spark: SparkSession, archive_dir: str) -> DataFra
 
 def pivot_device_fields(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Turn the scalar log into one row per device and instant, with a column for each of four fields."""
-    columns = {field.name: column for column, field in fields("drive", "measured", "setpoint", "temperature").items()}
-    readings = with_device(Archive(spark, archive_dir).readings("scalar")).where(F.col("variable_name").contains(":"))
-    by_field = readings.withColumn("field", F.substring_index("variable_name", ":", -1))
+    layout = fields("drive", "measured", "setpoint", "temperature")
+    columns = {field.name: column for column, field in layout.items()}
+    readings = Archive(spark, archive_dir).selected(layout)["scalar"]
+    by_field = with_device(readings).withColumn("field", field_of(F.col("variable_name")))
     table = pivot(by_field, list(columns), index=[*DEVICE, "ts_ns"], columns="field", on_duplicate="first")
     return table.withColumnsRenamed(columns)
 
@@ -55,7 +54,8 @@ def pivot_device_fields(spark: SparkSession, archive_dir: str) -> DataFrame:
 def union_forward_fill(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Put ring and injector extractions on one time axis and carry every column forward."""
     archive = Archive(spark, archive_dir)
-    extractions = [machine("charge_a", "charge_b", "amps"), machine("shot"), machine("cycle_name")]
+    # The ring's and the injector's scalars lie in one table, and so share a scan.
+    extractions = [machine("charge_a", "charge_b", "amps", "shot"), machine("cycle_name")]
     columns = [column for layout in extractions for column in layout]
     return fill.union_forward_fill([archive.cells(layout) for layout in extractions], columns)
 

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalloom.functions.names import matches_any, pattern_list
-from signalloom.functions.readings import SIGNAL
+from signalloom.functions.readings import INSTANT, SIGNAL
+from signalloom.operators.dedup import samples
 from signalloom.operators.intervals import Periods, join_intervals
 from signalloom.operators.skew import fits_broadcast, join_lookup
 from signalloom.plans.catalog.lookup import group_signals, pooled_signals
@@ -28,7 +29,7 @@ def rows_by_run(archive: Archive, runs: RunChoice, patterns: Sequence[str], valu
     selected = matches_any(F.col("variable_name"), pattern_list(patterns))
     units = archive.table("signal_catalog").where(selected).select(*SIGNAL, "unit")
     inside = join_intervals(archive.raw(value_type).where(selected), completed_runs(archive, runs))
-    rows = join_lookup(inside, units, SIGNAL).select("run_no", *SIGNAL, "ts_ns", _offset(), "reading", "unit")
+    rows = join_lookup(inside, units, SIGNAL).select("run_no", *INSTANT, _offset(), "reading", "unit")
     return Outcome(rows, _with_reason(requested_runs(archive, runs)))
 
 
@@ -36,7 +37,7 @@ def groups_by_run(archive: Archive, group_names: Sequence[str] | None = None, ru
     """The samples of each group's signals in each completed run, both ends of the run included."""
     periods = Periods.of(completed_runs(archive, runs), end_included=True)
     rows = _typed_samples(archive, group_signals(archive, group_names), periods)
-    return rows.select("group_id", "group_name", "run_no", *SIGNAL, "ts_ns", *_TYPED_COLUMNS)
+    return rows.select("group_id", "group_name", "run_no", *INSTANT, *_TYPED_COLUMNS)
 
 
 def groups_between_modes(archive: Archive, group_names: Sequence[str], first_mode: str, last_mode: str) -> Outcome:
@@ -47,7 +48,7 @@ def groups_between_modes(archive: Archive, group_names: Sequence[str], first_mod
     windows = mode_windows(archive, first_mode, last_mode)
     periods = Periods.of(windows.where(F.col("reason").isNull()).drop("reason"), end_included=True)
     rows = _typed_samples(archive, pooled_signals(archive, group_names), periods)
-    return Outcome(rows.select("run_no", *SIGNAL, "ts_ns", *_TYPED_COLUMNS, _offset()), _with_reason(windows))
+    return Outcome(rows.select("run_no", *INSTANT, *_TYPED_COLUMNS, _offset()), _with_reason(windows))
 
 
 def vectors_as_sizes(rows: DataFrame) -> DataFrame:
@@ -57,14 +58,20 @@ def vectors_as_sizes(rows: DataFrame) -> DataFrame:
 
 
 def _typed_samples(archive: Archive, entries: DataFrame, periods: Periods) -> DataFrame:
-    """The samples of each entry's signal in each period, in a column ``<value type>_reading``."""
+    """The samples of each entry's signal in each period, in a column ``<value type>_reading``.
+
+    Repeats are dropped before a signal's rows are multiplied by the entries that list it.
+    """
     entries = cut_lineage(entries)
-    small, keys = fits_broadcast(entries), entries.drop("value_type").columns
+    small = fits_broadcast(entries)
 
     def of_type(value_type: str) -> DataFrame:
-        wanted = entries.where(F.col("value_type") == value_type)
-        rows = join_lookup(archive.readings(value_type).where(periods.extent.holds()), wanted, SIGNAL, small=small)
-        return rows.groupBy("ts_ns", *keys).agg(F.min_by("reading", "logged_at").alias(f"{value_type}_reading"))
+        wanted = entries.where(F.col("value_type") == value_type).drop("value_type")
+        readings = archive.readings(value_type).where(periods.extent.holds())
+        if small:
+            readings = join_lookup(readings, wanted, SIGNAL, "left_semi", small=True)
+        listed = join_lookup(samples(readings), wanted, SIGNAL, small=small, spread_like=readings)
+        return listed.withColumnRenamed("reading", f"{value_type}_reading")
 
     return periods.holding(stack(map(of_type, VALUE_TYPES)))
 

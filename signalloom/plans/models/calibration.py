@@ -5,38 +5,37 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from signalloom.operators.batches import Columns, map_groups
 from signalloom.operators.skew import join_lookup
-from signalloom.session import cut_lineage
+from signalloom.session import cut_lineage, written
 
 SHARD_POINTS = 200_000
+SHARD_LINE = "n_points BIGINT, slope DOUBLE, intercept DOUBLE, least DOUBLE"
+SHARD_PRECISION = 1e-6
+MAX_BISECTIONS = 64
 MAX_EXCESS = 1.02
 MAX_PASSES = 500
 
 
-def robust_lines(points: DataFrame, keys: Sequence[str], min_points: int, shard_points: int = SHARD_POINTS) -> DataFrame:
+def robust_lines(
+    points: DataFrame, keys: Sequence[str], min_points: int, shard_points: int = SHARD_POINTS
+) -> DataFrame:
     """Per key a line ``y = intercept + slope * x`` whose mean absolute error is within 2% of the least possible.
 
     Points are dealt into shards of bounded size by their ``ts_ns``, and each shard is solved exactly.
     Most keys have one shard and are done. For the others, the shards' errors add up to a lower
     bound, and their median line is refined on all points until it provably comes close enough.
     """
-    points = cut_lineage(points.select(*keys, "ts_ns", "x", "y"))
+    points = written(points.select(*keys, "ts_ns", "x", "y"))
     sizes = points.groupBy(*keys).agg(F.count("*").alias("n"), (F.min("x") < F.max("x")).alias("varies"))
-    fitted = sizes.where((F.col("n") >= min_points) & F.col("varies")).select(*keys, "n")
+    fitted = cut_lineage(sizes.where((F.col("n") >= min_points) & F.col("varies")).select(*keys, "n"))
     shard = F.pmod(F.xxhash64("ts_ns"), F.ceil(F.col("n") / shard_points))
     sharded = join_lookup(points, fitted, keys).select(*keys, shard.alias("shard"), "x", "y")
-
-    def solve(part: pa.Table) -> pa.Table:
-        slope, intercept, error = least_absolute_line(part["x"].to_numpy(), part["y"].to_numpy())
-        line = {"n_points": [len(part)], "slope": [slope], "intercept": [intercept], "least": [error]}
-        return pa.table({**{key: part[key][:1] for key in keys}, **line})
-
-    schema = f"{points.select(*keys).schema.toDDL()}, n_points BIGINT, slope DOUBLE, intercept DOUBLE, least DOUBLE"
-    shards = sharded.groupBy(*keys, "shard").applyInArrow(solve, schema)
+    shards = map_groups(sharded, [*keys, "shard"], _solve_shard, StructType.fromDDL(SHARD_LINE))
     lines = cut_lineage(
         shards.groupBy(*keys).agg(
             F.sum("n_points").alias("n_points"),
@@ -61,20 +60,27 @@ def least_absolute_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float, flo
     slope, so the slope is found by bisection on the sign of the error's derivative.
     """
     centred, half = x - np.median(x), len(x) // 2
+    sides = np.r_[-np.ones(half), np.zeros(len(x) % 2), np.ones(half)]
     spread = np.abs(centred).sum()
     high = 2 * np.abs(y - np.median(y)).sum() / spread if spread else 0.0
     low = -high
-    for _ in range(64):
+    for _ in range(MAX_BISECTIONS):
         slope = (low + high) / 2
-        by_residual = centred[np.argpartition(y - slope * centred, half)]
-        if by_residual[len(x) - half :].sum() > by_residual[:half].sum():
-            low = slope
-        else:
-            high = slope
+        residuals = y - slope * centred
+        by_residual = np.argpartition(residuals, half)
+        error, descent = sides @ residuals[by_residual], sides @ centred[by_residual]
+        if abs(descent) * (high - low) <= SHARD_PRECISION * error:
+            break
+        low, high = (slope, high) if descent > 0 else (low, slope)
     intercept = np.median(y - slope * x)
     return float(slope), float(intercept), float(np.abs(y - intercept - slope * x).sum())
 
 
+def _solve_shard(shard: Columns) -> dict[str, list]:
+    slope, intercept, error = least_absolute_line(shard["x"], shard["y"])
+    return {"n_points": [len(shard["x"])], "slope": [slope], "intercept": [intercept], "least": [error]}
+
+
 def _refined(points: DataFrame, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Measure each line on all its points. Accept it if a lower bound proves it good, else improve it.
 

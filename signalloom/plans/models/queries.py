@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalloom.functions.instants import to_ns
-from signalloom.functions.readings import DEVICE
+from signalloom.functions.readings import DEVICE, INSTANT
 from signalloom.functions.vectors import element_sum, is_complete
-from signalloom.operators.dedup import INSTANT, samples
+from signalloom.operators.dedup import samples
 from signalloom.operators.intervals import join_intervals, without_overlaps
 from signalloom.operators.reshape import align, with_device
 from signalloom.operators.states import carry_states
@@ -37,8 +37,8 @@ def profile_shape_clusters(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Sort all complete beam profiles, scaled to unit area, into four typical shapes."""
     profile, area = F.col("reading"), F.col("area")
     profiles = samples(Archive(spark, archive_dir).readings(DEVICE_FIELDS["profile"]))
-    complete = profiles.withColumn("area", element_sum(profile)).where(is_complete(profile, PROFILE_POINTS) & (area > 0))
-    scaled = complete.select(*INSTANT, F.transform(profile, lambda amplitude: amplitude / area).alias("shape"))
+    complete = profiles.where(is_complete(profile, PROFILE_POINTS)).withColumn("area", element_sum(profile))
+    scaled = complete.where(area > 0).select(*INSTANT, F.transform(profile, lambda point: point / area).alias("shape"))
     return shapes.cluster(scaled, "shape", k=4)
 
 

@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalloom.functions.vectors import element_sum
-from signalloom.session import cut_lineage
+from signalloom.session import cut_lineage, small_table
 
 FINE_CLUSTERS_PER_CLUSTER = 12
 FINE_PASSES = 5
 RESTARTS = 50
-COMPONENT_SCHEMA = "component_no INT, pos INT, mean DOUBLE, component_variance DOUBLE, variance_share DOUBLE, loading DOUBLE"
+COMPONENT_SCHEMA = (
+    "component_no INT, pos INT, mean DOUBLE, component_variance DOUBLE, variance_share DOUBLE, loading DOUBLE"
+)
 
 
 def cluster(rows: DataFrame, column: str, k: int, seed: int = 0) -> DataFrame:
@@ -31,7 +33,12 @@ def cluster(rows: DataFrame, column: str, k: int, seed: int = 0) -> DataFrame:
     if vectors.isEmpty():
         return vectors.select(*others, F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
     fine = KMeans(
-        featuresCol="_features", predictionCol="_fine", k=k * FINE_CLUSTERS_PER_CLUSTER, maxIter=FINE_PASSES, seed=seed
+        featuresCol="_features",
+        predictionCol="_fine",
+        k=k * FINE_CLUSTERS_PER_CLUSTER,
+        initSteps=max(k - 1, 2),
+        maxIter=FINE_PASSES,
+        seed=seed,
     )
     assigned = fine.fit(vectors).transform(vectors)
     parts = sorted(assigned.groupBy("_fine").agg(F.count("*"), Summarizer.mean(F.col("_features"))).collect())
@@ -39,9 +46,8 @@ def cluster(rows: DataFrame, column: str, k: int, seed: int = 0) -> DataFrame:
 
     labels = _group_means(means, weights, min(k, len(parts)), np.random.default_rng(seed))
     centres = _centres(means, weights, labels)
-    lookup = rows.sparkSession.createDataFrame(
-        list(zip(numbers.tolist(), labels.tolist(), centres[labels].tolist())), "_fine INT, cluster_no INT, _centre ARRAY<DOUBLE>"
-    )
+    entries = zip(numbers.tolist(), labels.tolist(), centres[labels].tolist())
+    lookup = small_table(rows.sparkSession, entries, "_fine INT, cluster_no INT, _centre ARRAY<DOUBLE>")
     distance = _distance(F.col(column), F.col("_centre"))
     return assigned.join(F.broadcast(lookup), "_fine").select(*others, "cluster_no", distance.alias("distance"))
 
@@ -64,7 +70,7 @@ def principal_components(rows: DataFrame, column: str, k: int) -> DataFrame:
                 for component, share in enumerate(model.explainedVariance.toArray().tolist())
                 for pos, mean in enumerate(summary["mean"].toArray().tolist())
             ]
-    return rows.sparkSession.createDataFrame(entries, COMPONENT_SCHEMA)
+    return small_table(rows.sparkSession, entries, COMPONENT_SCHEMA)
 
 
 def _distance(vector: Column, other: Column) -> Column:

@@ -11,7 +11,7 @@ from signalloom.operators.series import Series, following
 from signalloom.operators.skew import join_lookup
 from signalloom.operators.states import StateLog
 from signalloom.operators.statistics import exact_median
-from signalloom.session import cut_lineage
+from signalloom.session import cut_lineage, written
 from signalloom.sources.archive import Archive, Signal
 
 
@@ -19,7 +19,7 @@ def find_gaps(readings: DataFrame, factor: int) -> DataFrame:
     """The pauses between two samples that exceed ``factor`` times their signal's median spacing."""
     linked = Series.of_samples(readings).scan(end_ns=following("ts_ns")).table()
     gap = (F.col("end_ns") - F.col("ts_ns")).alias("gap_ns")
-    spacings = cut_lineage(linked.select(*SIGNAL, F.col("ts_ns").alias("start_ns"), gap).dropna())
+    spacings = written(linked.select(*SIGNAL, F.col("ts_ns").alias("start_ns"), gap).dropna())
     usual = cut_lineage(exact_median(spacings, SIGNAL, "gap_ns"))
     return (
         join_lookup(spacings, usual, SIGNAL)

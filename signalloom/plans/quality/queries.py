@@ -14,7 +14,7 @@ from signalloom.operators.statistics import sigma_clip
 from signalloom.plans.quality.audits import audit_modes, find_gaps
 from signalloom.plans.quality.validation import validate_archive
 from signalloom.plans.ring import MACHINE, machine
-from signalloom.session import fresh_folder
+from signalloom.session import fresh_folder, map_concurrently
 from signalloom.sources.archive import VALUE_TYPES, Archive, stack
 
 # A hair above three, so that rounding can't remove a sample at exactly three deviations.
@@ -28,19 +28,21 @@ def archive_validation(spark: SparkSession, archive_dir: str, target: str | None
 
 def dedup_keep_first(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Keep the row that arrived first for each scalar signal and instant, whatever its reading."""
-    return keep_first(Archive(spark, archive_dir).raw("scalar"))
+    return keep_first(Archive(spark, archive_dir).raw("scalar"), count_dropped=True)
 
 
 def pivot_conflicts(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Report the signal instants that were logged more than once, on which a strict pivot would fail."""
     archive = Archive(spark, archive_dir)
-    return stack(
-        conflicts(archive.raw(value_type)).select(F.lit(value_type).alias("value_type"), "*") for value_type in VALUE_TYPES
-    )
+
+    def of_type(value_type: str) -> DataFrame:
+        return conflicts(archive.raw(value_type)).select(F.lit(value_type).alias("value_type"), "*")
+
+    return stack(map_concurrently(spark, of_type, VALUE_TYPES))
 
 
 def logging_gaps(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """Find where a scalar signal was silent ten times longer than usual, so that filled values can be distrusted."""
+    """Find where a scalar signal was silent ten times longer than usual, and filled values are doubtful."""
     return find_gaps(Archive(spark, archive_dir).readings("scalar"), factor=10)
 
 

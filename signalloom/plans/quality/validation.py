@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalloom.functions.readings import SIGNAL, is_finite
+from signalloom.functions.readings import INSTANT, SIGNAL, is_finite
 from signalloom.functions.vectors import all_finite
-from signalloom.operators.dedup import INSTANT, mark_first
+from signalloom.operators.dedup import mark_first
 from signalloom.operators.skew import join_lookup
+from signalloom.session import map_concurrently
 from signalloom.sources.archive import VALUE_TYPES, Archive, stack
 
 
@@ -18,20 +19,16 @@ def with_verdicts(archive: Archive, value_type: str) -> DataFrame:
     In order: ``uncatalogued``, ``missing``, ``not_finite``, ``accepted`` for one copy of the
     first-logged sound row of an instant, and ``repeat`` for its other sound rows.
     """
-    reading = F.col("reading")
-    is_present, is_sound = reading.isNotNull(), F.lit(True)
-    if value_type == "scalar":
-        is_sound = is_finite(reading)
-    elif value_type == "vector":
-        is_present, is_sound = F.zeroifnull(F.array_size(reading["elements"])) > 0, all_finite(reading["elements"])
-    flaw = F.when(F.col("value_type").isNull(), "uncatalogued").when(~is_present, "missing").when(~is_sound, "not_finite")
-
-    declared = archive.table("signal_catalog").where(F.col("value_type") == value_type).select(*SIGNAL, "value_type")
     rows = archive.raw(value_type)
-    checked = join_lookup(rows, declared, SIGNAL, "left").withColumn("flaw", flaw)
+    checked = rows.withColumn("flaw", _flaw(value_type))
     ranked = mark_first(checked, INSTANT, [F.asc_nulls_first("flaw"), "logged_at"], "is_first")
-    verdict = F.coalesce("flaw", F.when(F.col("is_first"), "accepted").otherwise("repeat"))
-    return ranked.select(*rows.columns, verdict.alias("verdict"))
+    declared = archive.table("signal_catalog").where(F.col("value_type") == value_type).select(*SIGNAL, "value_type")
+    verdict = F.coalesce(
+        F.when(F.col("value_type").isNull(), "uncatalogued"),
+        "flaw",
+        F.when(F.col("is_first"), "accepted").otherwise("repeat"),
+    )
+    return join_lookup(ranked, declared, SIGNAL, "left", spread_like=rows).select(*rows.columns, verdict.alias("verdict"))
 
 
 def validate_archive(archive: Archive, path: str) -> DataFrame:
@@ -40,15 +37,26 @@ def validate_archive(archive: Archive, path: str) -> DataFrame:
     ``<path>/signals_<type>/outcome=accepted`` is the clean table, and ``outcome=quarantine`` beside
     it holds all other rows with their verdict. One pass writes both.
     """
-    written = []
-    for value_type in VALUE_TYPES:
+
+    def write(value_type: str) -> DataFrame:
         folder, judged = f"{path}/signals_{value_type}", with_verdicts(archive, value_type)
         outcome = F.when(F.col("verdict") == "accepted", "accepted").otherwise("quarantine")
         judged.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(folder)
         stored = archive.spark.read.schema(judged.schema).parquet(folder)
-        written.append(stored.select(F.lit(value_type).alias("value_type"), *SIGNAL, "verdict"))
+        return stored.select(F.lit(value_type).alias("value_type"), *SIGNAL, "verdict")
+
     return (
-        stack(written)
+        stack(map_concurrently(archive.spark, write, VALUE_TYPES))
         .groupBy("value_type", "system_name", "verdict")
         .agg(F.count("*").alias("n_rows"), F.count_distinct("variable_name").alias("n_signals"))
     )
+
+
+def _flaw(value_type: str) -> Column:
+    """What is wrong with a row's reading; null if nothing is."""
+    reading = F.col("reading")
+    if value_type == "vector":
+        elements = reading["elements"]
+        return F.when(F.zeroifnull(F.array_size(elements)) == 0, "missing").when(~all_finite(elements), "not_finite")
+    missing = F.when(reading.isNull(), "missing")
+    return missing.when(~is_finite(reading), "not_finite") if value_type == "scalar" else missing

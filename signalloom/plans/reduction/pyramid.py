@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from signalloom.functions.instants import SECOND
 from signalloom.operators.dedup import samples
 from signalloom.operators.resample import as_summaries, roll_up
+from signalloom.session import written
 from signalloom.sources.archive import stack
 
 
@@ -24,8 +25,6 @@ def write_pyramid(readings: DataFrame, path: str, widths_s: Sequence[int]) -> Da
         raise ValueError(f"each width must be a multiple of the one before, unlike in {widths_s!r}")
     level, levels = as_summaries(samples(readings)), []
     for width_s in widths_s:
-        folder, summaries = f"{path}/width_s={width_s}", roll_up(level, width_s * SECOND)
-        summaries.write.parquet(folder)
-        level = readings.sparkSession.read.schema(summaries.schema).parquet(folder)
+        level = written(roll_up(level, width_s * SECOND), f"{path}/width_s={width_s}")
         levels.append(level.select(F.lit(width_s).alias("width_s"), "*"))
     return stack(levels)

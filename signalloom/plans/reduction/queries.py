@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-import pandas as pd
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalloom.functions.instants import HOUR, bin_centre
 from signalloom.functions.readings import DEVICE, SIGNAL
 from signalloom.operators import deadband
+from signalloom.operators.batches import Columns
 from signalloom.operators.hooks import Routine, apply_routines
 from signalloom.operators.resample import decimate, decimate_instants, onto_grid, subsample
 from signalloom.operators.reshape import with_device
 from signalloom.operators.rolling import trailing_statistics
 from signalloom.operators.series import Series
+from signalloom.operators.skew import aggregate_by
 from signalloom.plans.reduction.pyramid import write_pyramid
 from signalloom.plans.ring import ARCHIVE_END, ARCHIVE_START, fields
 from signalloom.session import fresh_folder
@@ -50,9 +52,8 @@ def approx_signal_quantiles(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Estimate each scalar signal's median and its 1st and 99th percentile with a mergeable sketch."""
     shares = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
     sketch = F.percentile_approx("reading", list(shares.values()), QUANTILE_ACCURACY)
-    quantiles = [sketch[index].alias(name) for index, name in enumerate(shares)]
-    signals = Archive(spark, archive_dir).readings("scalar").groupBy(*SIGNAL)
-    return signals.agg(F.count("*").alias("n_readings"), *quantiles)
+    quantiles = {name: sketch[index] for index, name in enumerate(shares)}
+    return aggregate_by(Archive(spark, archive_dir).readings("scalar"), SIGNAL, n_readings=F.count("*"), **quantiles)
 
 
 def subsample_scalar(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -99,10 +100,10 @@ def rolling_statistics(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def apply_per_signal(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """Run two pandas routines on every scalar signal: a five-sample median filter, then its residual."""
+    """Run two routines on every scalar signal: a five-sample median filter, then its residual."""
     routines = [
-        Routine(_median_filter, adds={"smoothed": "double"}, before=2, after=2),
-        Routine(_residual, adds={"residual": "double"}),
+        Routine(_median_filter, adds={"smoothed": "double"}, before=2, after=2, arrays=True),
+        Routine(_residual, adds={"residual": "double"}, arrays=True),
     ]
     return apply_routines(Series.of_samples(Archive(spark, archive_dir).readings("scalar")), routines)
 
@@ -112,9 +113,13 @@ def deadband_compression(spark: SparkSession, archive_dir: str) -> DataFrame:
     return deadband.compress(Series.of_samples(Archive(spark, archive_dir).readings("scalar")), 0.01)
 
 
-def _median_filter(signal: pd.DataFrame) -> pd.DataFrame:
-    return signal.assign(smoothed=signal["reading"].rolling(5, center=True, min_periods=1).median())
+def _median_filter(signal: Columns) -> Columns:
+    """Add the median of each sample and up to two on either side. The padding sorts last and is left out."""
+    padded = np.concatenate([[np.inf] * 2, signal["reading"], [np.inf] * 2])
+    spans = np.sort(np.lib.stride_tricks.sliding_window_view(padded, 5))
+    rows, sizes = np.arange(len(spans)), np.isfinite(spans).sum(axis=1)
+    return signal | {"smoothed": spans[rows, (sizes - 1) // 2] / 2 + spans[rows, sizes // 2] / 2}
 
 
-def _residual(signal: pd.DataFrame) -> pd.DataFrame:
-    return signal.assign(residual=signal["reading"] - signal["smoothed"])
+def _residual(signal: Columns) -> Columns:
+    return signal | {"residual": signal["reading"] - signal["smoothed"]}

@@ -23,8 +23,7 @@ def requested_runs(archive: Archive, runs: RunChoice = None) -> DataFrame:
     records = archive.table("runs")
     if runs is not None:
         if not isinstance(runs, DataFrame):
-            numbers = F.lit([_run_number(run) for run in runs]).cast("array<bigint>")
-            runs = archive.spark.range(1).select(F.explode(numbers).alias("run_no"))
+            runs = small_table(archive.spark, [[_run_number(run)] for run in runs], "run_no BIGINT")
         records = runs.select("run_no").distinct().join(records, "run_no", "left")
     reason = F.when(F.col("start_ns").isNull(), "unknown").when(F.col("end_ns").isNull(), "open")
     return records.withColumn("reason", reason)
@@ -32,7 +31,10 @@ def requested_runs(archive: Archive, runs: RunChoice = None) -> DataFrame:
 
 def completed_runs(archive: Archive, runs: RunChoice = None) -> DataFrame:
     """The records of those chosen runs that have ended."""
-    return requested_runs(archive, runs).where(F.col("end_ns").isNotNull()).drop("reason")
+    records = archive.table("runs").where(F.col("end_ns").isNotNull())
+    if isinstance(runs, DataFrame):
+        return records.join(runs.select("run_no"), "run_no", "left_semi")
+    return records if runs is None else records.where(F.col("run_no").isin([_run_number(run) for run in runs]))
 
 
 def one_run(archive: Archive, run: int | str) -> DataFrame:

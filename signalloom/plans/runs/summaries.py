@@ -13,6 +13,7 @@ from signalloom.operators.dedup import samples
 from signalloom.operators.fill import in_force
 from signalloom.operators.intervals import Periods, join_intervals, without_overlaps
 from signalloom.operators.series import Series, previous
+from signalloom.operators.skew import aggregate_by
 
 
 def interval_statistics(readings: DataFrame, intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -60,7 +61,8 @@ def integrals(readings: DataFrame, runs: DataFrame) -> DataFrame:
         F.sum((F.col("reading") + F.col("before.value")) / 2 * (length / SECOND)).alias("integral"),
     )
     # A signal has one row per run by now, however busy it is.
-    return per_run.withColumn("running_integral", F.sum("integral").over(Window.partitionBy(*SIGNAL).orderBy("run_no")))
+    so_far = Window.partitionBy(*SIGNAL).orderBy("run_no")
+    return per_run.withColumn("running_integral", F.sum("integral").over(so_far))
 
 
 def counter_gains(readings: DataFrame, runs: DataFrame) -> DataFrame:
@@ -87,12 +89,11 @@ def snapshots(readings: DataFrame, moments: DataFrame) -> DataFrame:
     ordered = Series.collapse(moments.select(F.col("start_ns").alias("end_ns")), (), {}, order="end_ns")
     lead_ups = ordered.scan(start_ns=previous(F.col("end_ns") + 1)).table()
     lead_ups = lead_ups.withColumn("start_ns", F.coalesce("start_ns", F.lit(BEGINNING)))
+    placed = join_intervals(readings, lead_ups, end_included=True)
     latest = (
-        join_intervals(readings, lead_ups, end_included=True)
-        .groupBy(*SIGNAL, "end_ns")
-        .agg(F.max("ts_ns").alias("ts_ns"), newest(F.col("reading")).alias("reading"))
+        aggregate_by(placed, [*SIGNAL, "end_ns"], last=newest(F.col("reading")))
+        .select(*SIGNAL, "last.ts_ns", F.col("last.value").alias("reading"))
         .withColumn("until_ns", F.lead("ts_ns").over(Window.partitionBy(*SIGNAL).orderBy("ts_ns")))
-        .drop("end_ns")
     )
     instants = Periods.of(moments.withColumn("end_ns", F.col("start_ns")), end_included=True)
     return instants.overlapping(latest, "ts_ns", "until_ns").select(

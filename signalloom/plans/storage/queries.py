@@ -7,56 +7,47 @@ from pyspark.sql import functions as F
 
 from signalloom.functions.vectors import finite_sum
 from signalloom.plans.alignment.merge import merge_runs
-from signalloom.plans.ring import WEEK_STARTS, machine
+from signalloom.plans.ring import BEAM_SIGNALS, WEEK_STARTS, machine
 from signalloom.plans.runs.records import completed_runs, stays_in
 from signalloom.plans.storage.reading_store import ReadingStore, deliveries
 from signalloom.plans.storage.run_store import RunStore
-from signalloom.session import fresh_folder
+from signalloom.session import fresh_folder, small_table, written
 from signalloom.sources.archive import Archive, stack
 
 MODE = machine("mode_name")
 MODE_AND_FOCUS = machine("mode_name", "focus")
 CHARGES = machine("charge_a", "charge_b")
-BEAM_SIGNALS = machine("charge_a", "charge_b", "amps", "rate")
 
 
 def run_merged_export(spark: SparkSession, archive_dir: str, target: str | None = None) -> DataFrame:
     """Write every completed run's merged table at five-second resolution as one Parquet table."""
-    target = target or fresh_folder(spark, "merged-runs")
     merged = merge_runs(Archive(spark, archive_dir), None, MODE_AND_FOCUS, BEAM_SIGNALS, bin_width="5s")
-    merged.write.parquet(target)
-    return spark.read.schema(merged.schema).parquet(target)
+    return written(merged, target or fresh_folder(spark, "merged-runs"))
 
 
 def run_store_build(spark: SparkSession, archive_dir: str, target: str | None = None) -> DataFrame:
     """Store each completed run's raw merged table, slot charges included, in folders by run and mode."""
     store = RunStore(spark, target or fresh_folder(spark, "run-store"))
-    stored = store.store(Archive(spark, archive_dir), None, MODE_AND_FOCUS, BEAM_SIGNALS | machine("charges")).reported()
-    charges_sum = finite_sum(F.col("charges")).alias("charges_sum")
-    return stored.select("run_no", "ts_ns", *MODE_AND_FOCUS, *BEAM_SIGNALS, charges_sum, "event_flag", "creation_ns")
+    store.store(Archive(spark, archive_dir), None, MODE_AND_FOCUS, BEAM_SIGNALS | machine("charges"))
+    values = [*MODE_AND_FOCUS, *BEAM_SIGNALS, finite_sum(F.col("charges")).alias("charges_sum")]
+    return store.read().select("run_no", "ts_ns", *values, "event_flag", "creation_ns")
 
 
 def run_store_backfill(spark: SparkSession, archive_dir: str, target: str | None = None) -> DataFrame:
     """Bring a store of the beam charges up to date, and give every run's status and stored size."""
-    archive, store = Archive(spark, archive_dir), RunStore(spark, target or fresh_folder(spark, "run-store"))
-    stored, set_aside = store.store(archive, None, MODE, CHARGES)
-    modes = stored.groupBy("run_no", "mode_name").count()
+    store = RunStore(spark, target or fresh_folder(spark, "run-store"))
+    statuses = store.store(Archive(spark, archive_dir), None, MODE, CHARGES)
+    modes = store.read().groupBy("run_no", "mode_name").count()
     sizes = modes.groupBy("run_no").agg(F.sum("count").alias("stored_rows"), F.count("*").alias("stored_modes"))
-    return (
-        archive.table("runs")
-        .select("run_no")
-        .join(set_aside.withColumnRenamed("reason", "status"), "run_no", "left")
-        .join(sizes, "run_no", "left")
-        .fillna({"status": "written", "stored_rows": 0, "stored_modes": 0})
-    )
+    return small_table(spark, statuses.items(), "run_no BIGINT, status STRING").join(sizes, "run_no", "left").fillna(0)
 
 
 def run_store_add_signals(spark: SparkSession, archive_dir: str, target: str | None = None) -> DataFrame:
     """Store all runs with the first beam's charge, then widen those that reached STABLE by two more signals."""
     archive, store = Archive(spark, archive_dir), RunStore(spark, target or fresh_folder(spark, "run-store"))
     store.store(archive, None, MODE, machine("charge_a"))
-    widened = store.add_signals(archive, stays_in(archive, "STABLE"), MODE, machine("charge_b", "rate")).reported()
-    return widened.select("run_no", "ts_ns", *MODE, *CHARGES, "rate", "event_flag", "creation_ns")
+    store.add_signals(archive, stays_in(archive, "STABLE"), MODE, machine("charge_b", "rate"))
+    return store.read().select("run_no", "ts_ns", *MODE, *CHARGES, "rate", "event_flag", "creation_ns")
 
 
 def run_store_merge_late_rows(spark: SparkSession, archive_dir: str, target: str | None = None) -> DataFrame:

@@ -8,20 +8,22 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalloom.functions.instants import Instant, to_ns, utc_timestamp
-from signalloom.operators.dedup import INSTANT, keep_first
+from signalloom.functions.instants import Instant, TimeWindow, to_ns, utc_timestamp
+from signalloom.functions.readings import INSTANT
+from signalloom.operators.dedup import keep_first
 from signalloom.operators.intervals import Periods
-from signalloom.sources.archive import stack
+from signalloom.session import small_table
+from signalloom.sources.archive import SCHEMAS, stack
 from signalloom.sources.table import PartitionedTable
 
 KEY = ["run_no", *INSTANT]
 
 
 class ReadingStore:
-    """One row per run, signal and instant at ``path``, in a folder per run. A stored row never changes."""
+    """One scalar row per run, signal and instant at ``path``, in a folder per run. A stored row never changes."""
 
     def __init__(self, spark: SparkSession, path: str, runs: DataFrame):
-        self.table = PartitionedTable(spark, path, ["run_no"])
+        self.table = PartitionedTable(spark, path, ["run_no"], f"run_no BIGINT, {SCHEMAS['signals_scalar']}")
         self._runs = Periods.of(runs)
 
     def merge(self, readings: DataFrame) -> DataFrame:
@@ -29,32 +31,35 @@ class ReadingStore:
 
         Only the runs that the delivery touches are read, and only new rows are written, in one
         commit. Merging a delivery again, after a stop or otherwise, therefore inserts nothing twice.
+        The account gives the rows ``offered`` and ``inserted``, and the run's new count and sum.
         """
         offered = self._runs.holding(readings).select(*KEY, "reading", "logged_at")
-        per_run = offered.groupBy("run_no").agg(F.count("*").alias("offered")).toArrow()
-        touched = per_run["run_no"].to_pylist()
-        before = self.table.read(touched, like=offered)
-        fresh = keep_first(offered, KEY).drop("n_dropped").join(before, KEY, "left_anti")
-        self.table.write(fresh.hint("rebalance", "run_no"))
-
-        ledger = [
-            readings.sparkSession.createDataFrame(per_run),
-            before.select("run_no", F.lit(True).alias("was_stored")),
-            self.table.read(touched).select("run_no", "reading"),
-        ]
-        return (
-            stack(ledger)
-            .groupBy("run_no")
-            .agg(
-                F.sum("offered").alias("offered"),
-                (F.count("reading") - F.count("was_stored")).alias("inserted"),
-                F.count("reading").alias("stored_rows"),
-                F.sum("reading").alias("reading_sum"),
-            )
-        )
+        per_run = offered.groupBy("run_no").agg(F.count("*"), F.min("ts_ns"), F.max("ts_ns")).collect()
+        run_nos, counts, firsts, lasts = zip(*per_run) if per_run else ((), (), (), ())
+
+        before = self.table.read(run_nos)
+        if run_nos:
+            known = before.where(TimeWindow(min(firsts), max(lasts)).holds())
+            self.table.write(keep_first(offered, KEY).join(known, KEY, "left_anti"))
+        offers = small_table(readings.sparkSession, zip(run_nos, counts), "run_no BIGINT, offered BIGINT")
+        return _account(offers, before, self.table.read(run_nos))
 
 
 def deliveries(rows: DataFrame, cuts: Sequence[Instant]) -> list[DataFrame]:
     """The rows that arrived before, between and after the cuts. A row on a cut goes to the later part."""
     reached = [F.col("logged_at") >= utc_timestamp(F.lit(to_ns(cut))) for cut in cuts]
     return [rows.where(since & ~until) for since, until in pairwise([F.lit(True), *reached, F.lit(False)])]
+
+
+def _account(offers: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    entries = [offers, before.select("run_no", F.lit(True).alias("was_stored")), after.select("run_no", "reading")]
+    return (
+        stack(entries)
+        .groupBy("run_no")
+        .agg(
+            F.sum("offered").alias("offered"),
+            (F.count("reading") - F.count("was_stored")).alias("inserted"),
+            F.count("reading").alias("stored_rows"),
+            F.sum("reading").alias("reading_sum"),
+        )
+    )

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 import time
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,26 +12,37 @@ from pyspark.sql import functions as F
 from signalloom.functions.names import named
 from signalloom.plans.alignment.merge import merge_runs
 from signalloom.plans.catalog.lookup import Selection, resolve
-from signalloom.plans.outcome import Outcome
 from signalloom.plans.runs.records import RunChoice, requested_runs
-from signalloom.session import shuffle_tasks
 from signalloom.sources.archive import Archive, Layout
 from signalloom.sources.table import PartitionedTable
 
+logger = logging.getLogger(__name__)
+
 MODE_FOLDER = "mode"
 RUNS_PER_WRITE = 100
+WRITTEN = "written"
+KEY = ["run_no", "ts_ns"]
 
 
 class RunStore:
-    """The store at ``path``. ``mode_column`` names the state column that decides a row's mode folder.
+    """A store of merged tables, one per completed run.
 
     A run appears in the store whole or not at all, so a stopped job can simply be started again.
     Every row has ``creation_ns``, the time at which its run was last written.
+
+    Args:
+        spark: The session.
+        path: The store's folder; it need not exist yet.
+        mode_column: The state column that decides a row's mode folder.
+        runs_per_write: How many runs are committed together, and so the most work that a stop can cost.
     """
 
-    def __init__(self, spark: SparkSession, path: str, mode_column: str = "mode_name"):
-        self.table = PartitionedTable(spark, path, ["run_no", MODE_FOLDER])
+    def __init__(
+        self, spark: SparkSession, path: str, mode_column: str = "mode_name", runs_per_write: int = RUNS_PER_WRITE
+    ):
+        self.table = PartitionedTable(spark, path, ["run_no", MODE_FOLDER], "run_no BIGINT, ts_ns BIGINT")
         self.mode_column = mode_column
+        self.runs_per_write = runs_per_write
 
     def __contains__(self, run_no: int) -> bool:
         return run_no in self.stored_runs()
@@ -39,95 +51,89 @@ class RunStore:
         """The numbers of the runs that are completely stored."""
         return self.table.partitions()
 
-    def read(self, run_nos: Iterable[int] | None = None) -> DataFrame:
-        """All runs, or just these, as one table. Signals that were added to other runs only are null."""
-        return self.table.read(run_nos).drop(MODE_FOLDER)
-
-    def store(
-        self,
-        archive: Archive,
-        runs: RunChoice,
-        states: Selection,
-        sampled: Selection,
-        runs_per_write: int = RUNS_PER_WRITE,
-    ) -> Outcome:
-        """Store those of the runs that the store lacks, and return the whole store as read back.
-
-        A run is set aside if it is ``unknown``, still ``open``, has ``few_modes`` (under two), is
-        ``present`` already or turns out ``empty``. A stop loses at most ``runs_per_write`` runs of work.
+    def read(self, run_nos: Iterable[int] | None = None, mode: str | None = None) -> DataFrame:
+        """The store as one table, or just the folders of some runs or of one mode.
+
+        Signals that were added to other runs only are null.
+        """
+        stored = self.table.read(run_nos)
+        if mode is not None:
+            stored = stored.where(F.col(MODE_FOLDER) == mode_folder(F.lit(mode))).where(named(self.mode_column) == mode)
+        return stored.drop(MODE_FOLDER)
+
+    def store(self, archive: Archive, runs: RunChoice, states: Selection, sampled: Selection) -> dict[int, str]:
+        """Store those of the runs that the store lacks, and return the status of each run asked for.
+
+        A run is ``written`` unless it is ``unknown``, still ``open``, has ``few_modes`` (under two),
+        is ``present`` already or turns out ``empty``. Skipped runs are logged too.
         """
+        states, sampled = self._layouts(archive, states, sampled)
         n_modes = archive.table("run_modes").groupBy("run_no").agg(F.count("*").alias("n_modes"))
-        reason = F.coalesce(
-            "reason",
-            F.when(F.zeroifnull("n_modes") < 2, "few_modes").when(F.col("run_no").isin(self.stored_runs()), "present"),
-        )
-        asked = requested_runs(archive, runs).join(n_modes, "run_no", "left").select("run_no", reason.alias("reason"))
-        states, sampled, written = resolve(archive, states), resolve(archive, sampled), set()
-        for batch in self._batches(asked, runs_per_write, sampled):
-            written |= self._write(self._frames(archive, batch, states, sampled))
-        empty = F.when(~F.col("run_no").isin(written), "empty")
-        return Outcome(self.read(), asked.withColumn("reason", F.coalesce("reason", empty)).dropna())
-
-    def add_signals(
-        self,
-        archive: Archive,
-        runs: RunChoice,
-        states: Selection,
-        sampled: Selection,
-        runs_per_write: int = RUNS_PER_WRITE,
-    ) -> Outcome:
-        """Merge further ``sampled`` signals into stored runs, and return the whole store as read back.
+        flaw = F.coalesce("reason", F.when(F.zeroifnull("n_modes") < 2, "few_modes"))
+        asked = requested_runs(archive, runs).join(n_modes, "run_no", "left").select("run_no", flaw)
+        stored = self.stored_runs()
+        statuses = {run_no: flaw or ("present" if run_no in stored else WRITTEN) for run_no, flaw in asked.collect()}
+
+        for batch in self._batches(statuses, sampled):
+            filled = self._write(merge_runs(archive, batch, states, sampled))
+            statuses |= {run_no: "empty" for run_no in batch if run_no not in filled}
+        return _reported(statuses)
+
+    def add_signals(self, archive: Archive, runs: RunChoice, states: Selection, sampled: Selection) -> dict[int, str]:
+        """Merge further ``sampled`` signals into stored runs; each run's status is ``written`` or ``not_stored``.
 
         Stored instants gain the new values and keep all they have. New instants become rows, and
         ``states``, the signals that the runs were stored with, fill their state columns. Each run is
-        replaced whole, once its new version is complete. Runs that are ``not_stored`` are set aside.
+        replaced whole, once its new version is complete.
         """
-        absent = F.when(~F.col("run_no").isin(self.stored_runs()), "not_stored")
-        asked = requested_runs(archive, runs).select("run_no", absent.alias("reason"))
-        states, sampled = resolve(archive, states), resolve(archive, sampled)
-        for batch in self._batches(asked, runs_per_write, sampled):
-            stored = self.read(batch).drop("creation_ns")
-            self._write(_merge_by_instant(stored, self._frames(archive, batch, states, sampled)), replace=batch)
-        return Outcome(self.read(), asked.dropna())
-
-    def _batches(self, asked: DataFrame, size: int, columns: Iterable[str]) -> list[list[int]]:
-        """The runs to work on, a write's worth at a time. Like the store's manifest, this lists run numbers only."""
-        run_nos = sorted(row.run_no for row in asked.where(F.col("reason").isNull()).select("run_no").collect())
-        if not run_nos and not set(columns) <= set(self.read([]).columns):
-            # An empty write still gives the store the columns, so that readers can rely on them.
-            return [[]]
-        return [run_nos[first : first + size] for first in range(0, len(run_nos), size)]
+        states, sampled = self._layouts(archive, states, sampled)
+        stored, asked = self.stored_runs(), requested_runs(archive, runs).select("run_no")
+        statuses = {run_no: WRITTEN if run_no in stored else "not_stored" for (run_no,) in asked.collect()}
 
-    def _frames(self, archive: Archive, run_nos: Sequence[int], states: Layout, sampled: Layout) -> DataFrame:
+        for batch in self._batches(statuses, sampled):
+            old = self.read(batch).drop("creation_ns")
+            self._write(_merge_by_instant(old, merge_runs(archive, batch, states, sampled)), replace=batch)
+        return _reported(statuses)
+
+    def _layouts(self, archive: Archive, states: Selection, sampled: Selection) -> tuple[Layout, Layout]:
+        states = resolve(archive, states)
         if self.mode_column not in states:
             raise ValueError(f"the states must include the column {self.mode_column!r}, by which runs are filed")
-        return merge_runs(archive, run_nos, states, sampled)
+        return states, resolve(archive, sampled)
+
+    def _batches(self, statuses: Mapping[int, str], columns: Iterable[str]) -> list[list[int]]:
+        """The runs to write, a commit's worth at a time."""
+        run_nos = sorted(run_no for run_no, status in statuses.items() if status == WRITTEN)
+        if not run_nos and not set(columns) <= set(self.table.columns()):
+            # An empty write still gives the store the columns, so that readers can rely on them.
+            return [[]]
+        return [run_nos[first : first + self.runs_per_write] for first in range(0, len(run_nos), self.runs_per_write)]
 
     def _write(self, frames: DataFrame, replace: Sequence[int] = ()) -> set[int]:
         if MODE_FOLDER in map(str.lower, frames.columns):
             raise ValueError(f"no column may be named {MODE_FOLDER!r}, which is the name of the mode folders")
-        filed = frames.withColumns({"creation_ns": F.lit(time.time_ns()), MODE_FOLDER: mode_folder(self.mode_column)})
-        # Ranges spread a long run over many tasks, and give a short mode a single file.
-        order = ["run_no", MODE_FOLDER, "ts_ns"]
-        spread = filed.repartitionByRange(shuffle_tasks(frames.sparkSession), *order).sortWithinPartitions(*order)
-        return self.table.write(spread, replace)
+        stamps = {"creation_ns": F.lit(time.time_ns()), MODE_FOLDER: mode_folder(named(self.mode_column))}
+        return self.table.write(frames.withColumns(stamps), replace)
 
 
-def mode_folder(column: str) -> Column:
+def mode_folder(mode: Column) -> Column:
     """The name of a mode's folder: the mode itself, or a hash if it is empty, very long or has odd characters.
 
     The rows keep the exact text in their own column.
     """
-    mode = named(column)
     return F.when(mode.rlike(r"\A[\w-]{1,64}\z"), mode).otherwise(F.md5(mode))
 
 
 def _merge_by_instant(stored: DataFrame, added: DataFrame) -> DataFrame:
     """One row per run and instant of either table. Where both have a value, the stored one stays."""
-    keys = ["run_no", "ts_ns"]
-    both = stored.withColumn("_rank", F.lit(0)).unionByName(added.withColumn("_rank", F.lit(1)), allowMissingColumns=True)
-    values = [
-        F.min_by(named(name), F.when(named(name).isNotNull(), F.col("_rank"))).alias(name)
-        for name in both.drop(*keys, "_rank", "event_flag").columns
-    ]
-    return both.groupBy(*keys).agg(*values, F.bool_or("event_flag").alias("event_flag"))
+    shared = {name: f"_added{index}" for index, name in enumerate(added.drop(*KEY).columns) if name in stored.columns}
+    merged = {name: F.coalesce(named(name), other) for name, other in shared.items()}
+    merged["event_flag"] = F.greatest("event_flag", shared["event_flag"])
+    return stored.join(added.withColumnsRenamed(shared), KEY, "full").withColumns(merged).drop(*shared.values())
+
+
+def _reported(statuses: dict[int, str]) -> dict[int, str]:
+    for reason in sorted(set(statuses.values()) - {WRITTEN, "present"}):
+        skipped = sorted(run_no for run_no, status in statuses.items() if status == reason)
+        logger.warning("skipped as %s: runs %s", reason, skipped)
+    return statuses

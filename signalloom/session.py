@@ -5,14 +5,23 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MIN_SPLIT_ROWS = "spark.signalloom.minSplitRows"
 DEFAULT_MIN_SPLIT_ROWS = 5_000
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for one machine. On a cluster, pass the session that spark-submit gives you instead."""
@@ -30,11 +39,6 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
-def single_row(spark: SparkSession, /, **values: Column) -> DataFrame:
-    """A table of one row, made without a Python worker."""
-    return spark.range(0, 1, numPartitions=1).select(*(value.alias(name) for name, value in values.items()))
-
-
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -78,3 +82,33 @@ def cut_lineage(table: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return table.checkpoint()
+
+
+def written(table: DataFrame, path: str | None = None) -> DataFrame:
+    """Write a table as Parquet to a new folder, by default in the shared folder, and read it back.
+
+    For a large table that is scanned many times this beats :func:`cut_lineage`: it is smaller, and
+    each scan reads only the columns that it needs.
+    """
+    path = path or fresh_folder(table.sparkSession, "stage")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def single_row(spark: SparkSession, /, **values: Column) -> DataFrame:
+    """A table of one row, made of constant expressions."""
+    return spark.range(0, 1, numPartitions=1).select(*(value.alias(name) for name, value in values.items()))
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few Python rows as a table. They go through Arrow, so that reading them starts no Python worker."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
+def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+    """Submit the Spark jobs of a few independent items together, so that a small one doesn't idle the cluster."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [future.result() for future in futures]

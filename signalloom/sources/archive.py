@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from signalloom.functions.instants import TimeWindow
 from signalloom.functions.names import any_of
-from signalloom.functions.readings import SIGNAL, is_usable, unwrap
+from signalloom.functions.readings import is_usable, unwrap
 
 DEFAULT_SYSTEM = "CTRL"
 

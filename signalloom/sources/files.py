@@ -14,9 +14,13 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at this path."""
+        return self._system.exists(self._path(path))
+
     def names(self, folder: str) -> list[str]:
         """The entries of a folder; none if it doesn't exist."""
-        if not self._system.exists(self._path(folder)):
+        if not self.exists(folder):
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._path(folder))]
 

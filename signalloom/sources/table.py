@@ -1,8 +1,8 @@
 """A partitioned Parquet table whose partitions can be added or replaced safely.
 
 Spark's overwrite modes delete before they commit, keep sub-partitions that the new data lacks, and
-can't tell a half-written folder from a whole one. Here every write goes to a new folder, and counts
-only once a small manifest names it::
+can't tell a half-written folder from a whole one. Here every write is a plain ``partitionBy`` write
+to a new folder, and counts only once a small manifest names it::
 
     <path>/write_id=<id>/run_no=3101/mode=RAMP/part-....parquet
     <path>/_manifests/000000000007.json
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from signalloom.functions.names import named
+from signalloom.session import single_row
 from signalloom.sources.files import Files
 
 MANIFESTS = "_manifests"
@@ -50,52 +51,68 @@ class _Manifest:
 
 
 class PartitionedTable:
-    """The table at ``path``. The first of ``partition_by``, a non-null integer, is the unit of change."""
+    """The table at ``path``. The first of ``partition_by``, a non-null integer, is the unit of change.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str]):
+    ``schema`` gives the columns that the table has before its first write. Writes may add more.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str], schema: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.partition_by = list(partition_by)
         self._files = Files(spark, self.path)
+        self._seen = _Manifest(schema=StructType.fromDDL(schema))
+
+    def columns(self) -> list[str]:
+        """The names of all columns that any write has brought."""
+        return self._manifest().schema.names
 
     def partitions(self) -> set[int]:
         """The partitions that hold rows. Folders of unfinished writes don't count."""
         return set(self._manifest().writes)
 
+    def partitions_hit_by(self, rows: DataFrame) -> set[int]:
+        """Those of the partitions into which any of these rows would go."""
+        stored = self.partitions()
+        return stored and stored & {row[0] for row in rows.select(self.partition_by[0]).distinct().collect()}
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether a write with this batch id, or a later one, has been committed."""
         return batch_id <= self._manifest().batch_id
 
-    def read(self, partitions: Iterable[int] | None = None, like: DataFrame | None = None) -> DataFrame:
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The table as it is now, or some partitions of it. Later writes don't affect the result.
 
-        Columns that a partition was written without are null, as are further columns of ``like``.
+        Columns that a partition was written without are null.
         """
         manifest = self._manifest()
-        schema = manifest.schema if like is None else _widened(manifest.schema, like.schema)
         wanted = manifest.writes.keys() if partitions is None else manifest.writes.keys() & set(partitions)
         folders = [self._folder(write, partition) for partition in wanted for write in manifest.writes[partition]]
         if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in schema))
-        stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        return stored.select(*map(named, schema.names))
+            nulls = {column.name: F.lit(None).cast(column.dataType) for column in manifest.schema}
+            return single_row(self.spark, **nulls).limit(0)
+        stored = self.spark.read.schema(manifest.schema).option("basePath", self.path).parquet(*folders)
+        return stored.select(*map(named, manifest.schema.names))
 
     def write(self, rows: DataFrame, replace: Iterable[int] = (), batch_id: int | None = None) -> set[int]:
         """Add the rows and, in the same step, retire the old content of the partitions in ``replace``.
 
-        Returns the partitions that got rows. A ``batch_id`` is saved with them for :meth:`has_batch`.
+        Spark spreads a large folder over many tasks and gives a small one a single file. Returns the
+        partitions that got rows. A ``batch_id`` is saved with them for :meth:`has_batch`.
         """
         before = self._manifest()
         schema = _widened(before.schema, rows.schema)
         write = f"{before.version + 1:06d}-{uuid.uuid4().hex[:12]}"
         target = f"{self.path}/{WRITE_ID}={write}"
-        rows.write.partitionBy(*self.partition_by).parquet(target)
+        in_time = [name for name in ("ts_ns",) if name in rows.columns]
+        arranged = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *in_time)
+        arranged.write.partitionBy(*self.partition_by).parquet(target)
 
         written, retired = self._partitions_in(target), set(replace)
         writes = {partition: ids for partition, ids in before.writes.items() if partition not in retired}
         writes |= {partition: [*writes.get(partition, []), write] for partition in written}
         after = _Manifest(before.version + 1, schema, writes, before.batch_id if batch_id is None else batch_id)
-        self._files.publish(f"{self.path}/{MANIFESTS}/{after.version:012d}.json", after.text())
+        self._files.publish(self._manifest_file(after.version), after.text())
         return written
 
     def unused_folders(self) -> list[str]:
@@ -116,10 +133,20 @@ class PartitionedTable:
         prefix = f"{self.partition_by[0]}="
         return {int(name.removeprefix(prefix)) for name in self._files.names(folder) if name.startswith(prefix)}
 
+    def _manifest_file(self, version: int) -> str:
+        return f"{self.path}/{MANIFESTS}/{version:012d}.json"
+
     def _manifest(self) -> _Manifest:
-        folder = f"{self.path}/{MANIFESTS}"
-        latest = max((name for name in self._files.names(folder) if name.endswith(".json")), default=None)
-        return _Manifest.parse(self._files.read(f"{folder}/{latest}")) if latest else _Manifest()
+        """The latest manifest. Versions have no gaps, so it is found in a few strides and without a listing."""
+        version, stride = self._seen.version, 1
+        while stride:
+            if self._files.exists(self._manifest_file(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        if version > self._seen.version:
+            self._seen = _Manifest.parse(self._files.read(self._manifest_file(version)))
+        return self._seen
 
 
 def _widened(schema: StructType, other: StructType) -> StructType:

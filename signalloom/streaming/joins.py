@@ -7,43 +7,50 @@ from pyspark.sql import functions as F
 
 from signalloom.functions.instants import DAY, Duration, TimeWindow, duration_ns
 from signalloom.functions.names import any_of
-from signalloom.functions.readings import DEVICE, stamped
+from signalloom.functions.readings import DEVICE, newest, stamped
 from signalloom.operators.dedup import keep_first
 from signalloom.operators.intervals import join_nearby
 from signalloom.operators.reshape import with_device
+from signalloom.operators.skew import aggregate_by
 from signalloom.operators.states import carry_states
-from signalloom.sources.archive import Signal, stack, usable
-from signalloom.streaming.views import LiveTable, day_of, partitions_of, rewrite, upsert
+from signalloom.sources.archive import SCHEMAS, Signal, stack, usable
+from signalloom.streaming.live import LiveTable, cached, day_of, distinct_days, upsert
+
+_DEVICE_INSTANT = [*DEVICE, "ts_ns"]
+_DEVICE_ROW = "day BIGINT, system_name STRING, device STRING, ts_ns BIGINT, logged_at TIMESTAMP"
 
 
 class NearbyPairs(LiveTable):
-    """Every pair of a sample of signal ``a`` and one of ``b`` that are at most ``reach`` apart."""
+    """Every pair of a sample of scalar signal ``a`` and one of ``b`` that are at most ``reach`` apart."""
 
     def __init__(self, spark: SparkSession, path: str, a: Signal, b: Signal, reach: Duration):
         super().__init__(spark, path)
         self.a, self.b, self.reach_ns = a, b, duration_ns(reach)
-        self.log = self.table("log")
-        self.pairs = self.table("pairs")
+        self.log = self.table("log", f"day BIGINT, {SCHEMAS['signals_scalar']}")
+        self.result = self.table("pairs", "day BIGINT, a_ns BIGINT, b_ns BIGINT, a DOUBLE, b DOUBLE")
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        if self.pairs.has_batch(batch_id):
-            return
-        arrived = usable(batch).where(self.a.selects() | self.b.selects()).select("*", day_of("ts_ns"))
-        upsert(self.log, arrived, lambda rows: keep_first(rows).drop("n_dropped"), batch_id)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return usable(stream).where(self.a.selects() | self.b.selects()).select("*", day_of("ts_ns"))
 
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
         # Pairs are filed under the day of a, so a new b near midnight changes two days.
-        ts = F.col("ts_ns")
-        days = partitions_of(arrived, F.explode(F.sequence(day_of(ts - self.reach_ns), day_of(ts + self.reach_ns))))
-        margins = [TimeWindow(day * DAY - self.reach_ns, (day + 1) * DAY + self.reach_ns) for day in days]
-        partner_days = {day for span in margins for day in range(span.first_ns // DAY, span.last_ns // DAY + 1)}
-        firsts = self.log.read(days).where(self.a.selects()).select("day", "ts_ns", F.col("reading").alias("a"))
-        seconds = self.log.read(partner_days).where(self.b.selects() & any_of(span.holds() for span in margins))
-        partners = seconds.select(F.col("ts_ns").alias("b_ns"), F.col("reading").alias("b"))
-        pairs = join_nearby(firsts, partners, "b_ns", self.reach_ns).withColumnRenamed("ts_ns", "a_ns")
-        rewrite(self.pairs, pairs, days, batch_id)
+        days_reached = F.sequence(day_of(F.col("ts_ns") - self.reach_ns), day_of(F.col("ts_ns") + self.reach_ns))
+        upsert(self.log, batch, keep_first, batch_id)
+        days = distinct_days(batch, F.explode(days_reached))
+        self.result.write(self._pairs_of(days), days, batch_id)
 
     def read(self) -> DataFrame:
-        return self.pairs.read().select("a_ns", "b_ns", "a", "b")
+        return self.result.read().drop("day")
+
+    def _pairs_of(self, days: set[int]) -> DataFrame:
+        firsts = self.log.read(days).where(self.a.selects()).select("day", "ts_ns", F.col("reading").alias("a"))
+        # One window for each unbroken range of days, widened by the reach.
+        ranges = zip(sorted(days - {day + 1 for day in days}), sorted(days - {day - 1 for day in days}))
+        spans = [TimeWindow(first * DAY - self.reach_ns, (last + 1) * DAY + self.reach_ns) for first, last in ranges]
+        partner_days = {day for span in spans for day in range(span.first_ns // DAY, span.last_ns // DAY + 1)}
+        seconds = self.log.read(partner_days).where(self.b.selects() & any_of(span.holds() for span in spans))
+        partners = seconds.select(F.col("ts_ns").alias("b_ns"), F.col("reading").alias("b"))
+        return join_nearby(firsts, partners, "b_ns", self.reach_ns).withColumnRenamed("ts_ns", "a_ns")
 
 
 class MeasurementsWithStatus(LiveTable):
@@ -51,59 +58,65 @@ class MeasurementsWithStatus(LiveTable):
 
     The stream's rows fill either ``measured`` or ``status``. A late status reaches forward only to the
     device's next status, so just the days in between are stamped again, with those of new measurements.
+    Of all other days only ``closing`` is read, which holds each device's last status of the day.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.statuses = self.table("statuses")
-        self.enriched = self.table("enriched")
+        self.statuses = self.table("statuses", f"{_DEVICE_ROW}, status STRING")
+        self.closing = self.table("closing", f"{_DEVICE_ROW}, status STRING")
+        self.result = self.table("enriched", f"{_DEVICE_ROW}, measured DOUBLE, status STRING, status_ns BIGINT")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return with_device(stream).select(day_of("ts_ns"), *_DEVICE_INSTANT, "logged_at", "measured", "status")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        if self.enriched.has_batch(batch_id):
-            return
-        statuses, measurements = (
-            with_device(batch).where(F.col(name).isNotNull()).select(*DEVICE, "ts_ns", "logged_at", name, day_of("ts_ns"))
-            for name in ("status", "measured")
-        )
-        upsert(self.statuses, statuses, lambda rows: keep_first(rows, [*DEVICE, "ts_ns"]).drop("n_dropped"), batch_id)
-        days = sorted({*partitions_of(measurements, "day"), *self._days_reached_by(statuses)})
-
-        stored = self.enriched.read(days, like=measurements).select(*measurements.columns)
-        logged = F.struct("measured", "logged_at").alias("measurement")
-        cells = stack([measurements.union(stored).select(*DEVICE, "ts_ns", "logged_at", logged), self._statuses_for(days)])
-        stamped_rows = carry_states(cells, ["state"], ["measurement"], DEVICE).table()
-        enriched = stamped_rows.where(F.col("measurement").isNotNull()).select(
-            *DEVICE,
-            "ts_ns",
-            "measurement.*",
-            F.col("state.value").alias("status"),
-            F.col("state.ts_ns").alias("status_ns"),
-            day_of("ts_ns"),
-        )
-        rewrite(self.enriched, enriched, days, batch_id)
+        with cached(batch):
+            statuses = batch.where(F.col("status").isNotNull()).drop("measured")
+            measurements = batch.where(F.col("measured").isNotNull()).drop("status")
+            upsert(self.statuses, statuses, lambda rows: keep_first(rows, _DEVICE_INSTANT), batch_id)
+            upsert(self.closing, statuses, _last_of_day, batch_id)
+            days = distinct_days(measurements) | self._days_reached_by(statuses)
+            self.result.write(self._stamped(measurements, days), days, batch_id)
 
     def read(self) -> DataFrame:
-        return self.enriched.read().drop("logged_at", "day")
+        return self.result.read().drop("logged_at", "day")
 
     def _days_reached_by(self, arrived: DataFrame) -> set[int]:
         """The stored days that hold a measurement for which one of these statuses is the latest, or may be."""
-        stored_days = self.enriched.partitions()
+        stored_days = self.result.partitions()
         first_day = arrived.agg(F.min("day")).first()[0] if stored_days else None
         if first_day is None:
             return set()
         news = arrived.groupBy(*DEVICE).agg(F.min("ts_ns").alias("first_ns"), F.max("ts_ns").alias("last_ns"))
-        stored = self.enriched.read(day for day in stored_days if day >= first_day)
+        stored = self.result.read(day for day in stored_days if day >= first_day)
         per_day = stored.groupBy(*DEVICE, "day").agg(
             F.max("ts_ns").alias("until_ns"), F.min_by("status_ns", "ts_ns").alias("since_ns")
         )
         is_reached = (F.col("first_ns") <= F.col("until_ns")) & (F.col("last_ns") >= F.coalesce("since_ns", "last_ns"))
-        return set(partitions_of(per_day.join(news, list(DEVICE)).where(is_reached), "day"))
-
-    def _statuses_for(self, days: list[int]) -> DataFrame:
-        """The statuses of these days, and of every earlier day just each device's last."""
-        state = stamped(F.col("status"))
-        others = [day for day in self.statuses.partitions() - set(days) if days and day < days[-1]]
-        closing = self.statuses.read(others).groupBy(*DEVICE, "day").agg(
-            F.max("ts_ns").alias("ts_ns"), F.max("logged_at").alias("logged_at"), F.max(state).alias("state")
+        return distinct_days(per_day.join(news, list(DEVICE)).where(is_reached))
+
+    def _stamped(self, arrived: DataFrame, days: set[int]) -> DataFrame:
+        """All measurements of these days, stored or new, with the statuses known by now."""
+        measurements = arrived.unionByName(self.result.read(days).select(*arrived.columns))
+        other_days = [day for day in self.closing.partitions() - days if days and day < max(days)]
+        statuses = self.statuses.read(days).unionByName(self.closing.read(other_days))
+        cells = stack(
+            [
+                measurements.withColumn("measurement", F.struct("measured", "logged_at")),
+                statuses.withColumn("state", stamped(F.col("status"))),
+            ]
         )
-        return stack([self.statuses.read(days).withColumn("state", state).drop("status"), closing]).drop("day")
+        merged = carry_states(cells, ["state"], ["measurement"], DEVICE).table()
+        return merged.where(F.col("measurement").isNotNull()).select(
+            day_of("ts_ns"),
+            *_DEVICE_INSTANT,
+            "measurement.*",
+            F.col("state.value").alias("status"),
+            F.col("state.ts_ns").alias("status_ns"),
+        )
+
+
+def _last_of_day(statuses: DataFrame) -> DataFrame:
+    lasts = aggregate_by(statuses, ["day", *DEVICE], last=newest(F.struct("logged_at", "status")))
+    return lasts.select("day", *DEVICE, "last.ts_ns", "last.value.*")

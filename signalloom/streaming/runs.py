@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalloom.functions.instants import DAY, FOREVER, TimeWindow
-from signalloom.operators.dedup import INSTANT, keep_first
+from signalloom.functions.readings import INSTANT
+from signalloom.operators.dedup import keep_first
 from signalloom.operators.intervals import Periods, owners
 from signalloom.plans.runs.records import logged_runs
 from signalloom.plans.storage.run_store import MODE_FOLDER, mode_folder
 from signalloom.session import cut_lineage
-from signalloom.sources.archive import Archive, usable
+from signalloom.sources.archive import SCHEMAS, Archive, usable
 from signalloom.sources.table import PartitionedTable
-from signalloom.streaming.views import LiveTable, day_of, partitions_of, rewrite, upsert
+from signalloom.streaming.live import LiveTable, cached, day_of, upsert
 
+# Rows that agree in these columns are copies of one write.
 WRITE = [*INSTANT, "logged_at"]
 
 
@@ -26,58 +28,65 @@ class RunIntervals(LiveTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.log = self.table("log")
-        self.intervals = self.table("intervals")
+        self.log = self.table("log", f"day BIGINT, {SCHEMAS['signals_long']}")
+        intervals = "day BIGINT, run_no BIGINT, start_ns BIGINT, end_ns BIGINT, n_instants BIGINT"
+        self.result = self.table("intervals", intervals)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return usable(stream).select("*", day_of("ts_ns"))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        if self.intervals.has_batch(batch_id):
-            return
-        arrived = usable(batch).select("*", day_of("ts_ns"))
-        upsert(self.log, arrived, lambda rows: keep_first(rows).drop("n_dropped"), batch_id)
-        since_ns = self._affected_since(arrived.agg(F.min("ts_ns")).first()[0])
+        with cached(batch):
+            upsert(self.log, batch, keep_first, batch_id)
+            since_ns = self._affected_since(batch.agg(F.min("ts_ns")).first()[0])
         days = [day for day in self.log.partitions() if day >= since_ns // DAY]
         derived = logged_runs(self.log.read(days).where(F.col("ts_ns") >= since_ns)).select("*", day_of("start_ns"))
-        unaffected = self.intervals.read(days, like=derived).where(F.col("start_ns") < since_ns)
-        rewrite(self.intervals, derived.unionByName(unaffected), days, batch_id)
+        unaffected = self.result.read(days).where(F.col("start_ns") < since_ns)
+        self.result.write(derived.unionByName(unaffected), days, batch_id)
 
     def read(self) -> DataFrame:
-        return self.intervals.read().drop("day")
+        return self.result.read().drop("day")
 
     def _affected_since(self, earliest_ns: int | None) -> int:
         if earliest_ns is None:
             return FOREVER
-        if not self.intervals.partitions():
-            return earliest_ns
-        earlier = self.intervals.read().where(F.col("start_ns") < earliest_ns)
+        earlier = self.result.read().where(F.col("start_ns") < earliest_ns)
         return earlier.agg(F.coalesce(F.max("start_ns"), F.lit(earliest_ns))).first()[0]
 
 
 class FiledRows(LiveTable):
-    """Arriving rows, each stored once, in folders by run and mode. Rows outside all modes go to ``unfiled``.
+    """Arriving scalar rows, each stored once, in folders by run and mode. Rows outside all modes go to ``unfiled``.
 
-    The mode records are read anew for every batch. Where they overlap, the latest start wins.
+    The mode records are read anew for every batch, and a row stays where it was filed. Where the
+    records overlap, the latest start wins.
     """
 
     def __init__(self, spark: SparkSession, path: str, archive: Archive):
         super().__init__(spark, path)
         self.archive = archive
-        self.filed = self.table("filed", "run_no", MODE_FOLDER)
-        self.unfiled = self.table("unfiled")
+        self.unfiled = self.table("unfiled", f"day BIGINT, {SCHEMAS['signals_scalar']}")
+        filed = f"run_no BIGINT, mode_name STRING, {SCHEMAS['signals_scalar']}"
+        self.result = self.table("filed", filed, ["run_no", MODE_FOLDER])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        modes = Periods.of(cut_lineage(owners(self.archive.table("run_modes"), ["run_no", "mode_name"])))
-        placed = modes.holding(batch).select(*batch.columns, "run_no", "mode_name")
-        first_ns, last_ns = batch.agg(F.min("ts_ns"), F.max("ts_ns")).first()
-        span, in_mode = TimeWindow(first_ns or 0, last_ns or 0), F.col("run_no").isNotNull()
-        _append_new(self.filed, placed.where(in_mode).withColumn(MODE_FOLDER, mode_folder("mode_name")), span, batch_id)
-        _append_new(self.unfiled, placed.where(~in_mode).select(*batch.columns, day_of("ts_ns")), span, batch_id)
+        pieces = owners(self.archive.table("run_modes"), ["run_no", "mode_name"])
+        modes = Periods.of(cut_lineage(pieces.withColumn(MODE_FOLDER, mode_folder(F.col("mode_name")))))
+        placed, in_mode = modes.holding(batch).drop("start_ns", "end_ns"), F.col("run_no").isNotNull()
+        _append_new(self.unfiled, placed.where(~in_mode).select(*batch.columns, day_of("ts_ns")), batch_id)
+        _append_new(self.result, placed.where(in_mode), batch_id)
 
     def read(self) -> DataFrame:
-        return self.filed.read().drop(MODE_FOLDER)
+        return self.result.read().drop(MODE_FOLDER)
 
 
-def _append_new(table: PartitionedTable, rows: DataFrame, span: TimeWindow, batch_id: int) -> None:
+def _append_new(table: PartitionedTable, rows: DataFrame, batch_id: int) -> None:
     """Append one copy of each row that the table lacks, looking only where the rows would lie."""
-    if not table.has_batch(batch_id):
-        stored = table.read(partitions_of(rows, table.partition_by[0]), like=rows).where(span.holds())
-        rewrite(table, rows.distinct().join(stored, WRITE, "left_anti"), (), batch_id)
+    if table.has_batch(batch_id):
+        return
+    fresh = rows.distinct()
+    spans = table.partitions() and rows.groupBy(table.partition_by[0]).agg(F.min("ts_ns"), F.max("ts_ns")).collect()
+    if spans:
+        partitions, firsts, lasts = zip(*spans)
+        known = table.read(partitions).where(TimeWindow(min(firsts), max(lasts)).holds())
+        fresh = fresh.join(known, WRITE, "left_anti")
+    table.write(fresh, batch_id=batch_id)

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalloom.functions.instants import DAY, Duration, bin_centre, duration_ns, floor_div
-from signalloom.functions.readings import SIGNAL, finite_or_null, newest
-from signalloom.sources.archive import usable
-from signalloom.streaming.views import LiveTable, day_of, rewrite, upsert
+from signalloom.functions.readings import ARRIVAL, SIGNAL, finite_or_null
+from signalloom.operators.skew import KEY_HASH, aggregate_by, key_hash
+from signalloom.sources.archive import SCHEMAS, usable
+from signalloom.streaming.live import LiveTable, day_of, upsert
+
+_SIGNAL_SCHEMA = "system_name STRING, variable_name STRING"
 
 
 class BinMeans(LiveTable):
@@ -17,18 +20,19 @@ class BinMeans(LiveTable):
     def __init__(self, spark: SparkSession, path: str, width: Duration):
         super().__init__(spark, path)
         self.width_ns = duration_ns(width)
-        self.bins = self.table("bins")
+        self.result = self.table("bins", f"day BIGINT, {_SIGNAL_SCHEMA}, ts_ns BIGINT, total DOUBLE, n_readings BIGINT")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        centred = usable(stream).withColumn("ts_ns", bin_centre(F.col("ts_ns"), self.width_ns))
+        one = F.lit(1).cast("long").alias("n_readings")
+        return centred.select(day_of("ts_ns"), *SIGNAL, "ts_ns", F.col("reading").alias("total"), one)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        centred = usable(batch).withColumn("ts_ns", bin_centre(F.col("ts_ns"), self.width_ns))
-        parts = centred.select(
-            day_of("ts_ns"), *SIGNAL, "ts_ns", F.col("reading").alias("total"), F.lit(1).cast("long").alias("n_readings")
-        )
-        upsert(self.bins, parts, self._merged, batch_id)
+        upsert(self.result, batch, self._merged, batch_id)
 
     def read(self) -> DataFrame:
         mean = F.col("total") / F.col("n_readings")
-        return self.bins.read().select(*SIGNAL, "ts_ns", mean.alias("reading"), "n_readings")
+        return self.result.read().select(*SIGNAL, "ts_ns", mean.alias("reading"), "n_readings")
 
     @staticmethod
     def _merged(parts: DataFrame) -> DataFrame:
@@ -42,19 +46,22 @@ class LastValues(LiveTable):
     def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
         super().__init__(spark, path)
         self.buckets = buckets
-        self.latest = self.table("latest", "bucket")
+        self.result = self.table("latest", f"bucket BIGINT, {SCHEMAS['signals_scalar']}", ["bucket"])
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return usable(stream).withColumn("bucket", F.pmod(key_hash(SIGNAL), F.lit(self.buckets)))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        bucket = F.pmod(F.xxhash64(*SIGNAL), F.lit(self.buckets))
-        upsert(self.latest, usable(batch).withColumn("bucket", bucket), self._merged, batch_id)
+        upsert(self.result, batch, self._merged, batch_id)
 
     def read(self) -> DataFrame:
-        return self.latest.read().drop("bucket")
+        return self.result.read().select(*SIGNAL, "ts_ns", "reading", "logged_at")
 
     @staticmethod
     def _merged(rows: DataFrame) -> DataFrame:
-        winners = rows.groupBy("bucket", *SIGNAL).agg(newest(F.struct("ts_ns", "reading", "logged_at")).alias("row"))
-        return winners.select("bucket", *SIGNAL, "row.*")
+        winner = F.max(F.struct("ts_ns", F.expr(f"-{ARRIVAL}"), "reading", "logged_at"))
+        winners = aggregate_by(rows, ["bucket", *SIGNAL], row=winner)
+        return winners.select("bucket", *SIGNAL, "row.ts_ns", "row.reading", "row.logged_at")
 
 
 class LoggingSessions(LiveTable):
@@ -68,33 +75,40 @@ class LoggingSessions(LiveTable):
     def __init__(self, spark: SparkSession, path: str, gap: Duration):
         super().__init__(spark, path)
         self.gap_ns = duration_ns(gap)
-        self.sessions = self.table("sessions")
+        counts = "first_ns BIGINT, last_ns BIGINT, n_rows BIGINT, n_missing BIGINT"
+        self.result = self.table("sessions", f"day BIGINT, {_SIGNAL_SCHEMA}, {counts}")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*SIGNAL, "ts_ns", finite_or_null(F.col("reading")).isNull().alias("is_missing"))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        if self.sessions.has_batch(batch_id):
-            return
         cells = batch.groupBy(*SIGNAL, floor_div(F.col("ts_ns"), self.gap_ns).alias("cell")).agg(
             F.min("ts_ns").alias("first_ns"),
             F.max("ts_ns").alias("last_ns"),
             F.count("*").alias("n_rows"),
-            F.count_if(finite_or_null(F.col("reading")).isNull()).alias("n_missing"),
+            F.count_if("is_missing").alias("n_missing"),
         )
-        pieces, earliest_ns = cells.drop("cell"), batch.agg(F.min("ts_ns")).first()[0]
-        in_reach = []
-        if earliest_ns is not None:
-            in_reach = [day for day in self.sessions.partitions() if day >= (earliest_ns - self.gap_ns) // DAY]
-        stored = self.sessions.read(in_reach, like=pieces).drop("day")
-        rewrite(self.sessions, self._joined(pieces.unionByName(stored)), in_reach, batch_id)
+        days = self._days_in_reach(batch)
+        pieces = cells.drop("cell").unionByName(self.result.read(days).drop("day"))
+        self.result.write(self._joined(pieces), days, batch_id)
 
     def read(self) -> DataFrame:
-        return self.sessions.read().drop("day")
+        return self.result.read().drop("day")
+
+    def _days_in_reach(self, batch: DataFrame) -> set[int]:
+        stored = self.result.partitions()
+        earliest_ns = batch.agg(F.min("ts_ns")).first()[0] if stored else None
+        return set() if earliest_ns is None else {day for day in stored if day >= (earliest_ns - self.gap_ns) // DAY}
 
     def _joined(self, pieces: DataFrame) -> DataFrame:
-        in_time = Window.partitionBy(*SIGNAL).orderBy("first_ns")
+        in_time = Window.partitionBy(KEY_HASH, *SIGNAL).orderBy("first_ns")
         reached_ns = F.max("last_ns").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        opening = F.when(F.col("first_ns") - reached_ns <= self.gap_ns, None).otherwise(F.col("first_ns"))
-        placed = pieces.withColumn("opening", opening).withColumn("first_ns", F.max("opening").over(in_time))
-        sessions = placed.groupBy(*SIGNAL, "first_ns").agg(
-            F.max("last_ns").alias("last_ns"), F.sum("n_rows").alias("n_rows"), F.sum("n_missing").alias("n_missing")
+        opening_ns = F.when(F.col("first_ns") - reached_ns <= self.gap_ns, None).otherwise(F.col("first_ns"))
+        sessions = (
+            pieces.withColumn(KEY_HASH, key_hash(SIGNAL))
+            .withColumn("opening_ns", opening_ns)
+            .withColumn("first_ns", F.max("opening_ns").over(in_time))
+            .groupBy(KEY_HASH, *SIGNAL, "first_ns")
+            .agg(F.max("last_ns").alias("last_ns"), *(F.sum(name).alias(name) for name in ("n_rows", "n_missing")))
         )
-        return sessions.select("*", day_of("last_ns"))
+        return sessions.drop(KEY_HASH).select("*", day_of("last_ns"))
