@@ -10,8 +10,8 @@ from signalloom.plans.alignment.merge import merge_devices, merge_runs, merge_wi
 from signalloom.plans.catalog.lookup import find_group, search_catalog
 from signalloom.plans.extraction.periods import groups_between_modes, groups_by_run, rows_by_run
 from signalloom.plans.extraction.scans import scan_entities, scan_signals
-from signalloom.plans.extraction.wide import group_layout, run_table, wide_table
-from signalloom.plans.runs.records import describe_run
+from signalloom.plans.extraction.wide import group_layout, last_values, run_table, wide_table
+from signalloom.plans.runs.records import describe_run, recent_runs
 from signalloom.plans.storage.run_store import RunStore
 from signalloom.session import local_session
 from signalloom.sources.archive import Archive, Field, Signal
@@ -31,10 +31,12 @@ __all__ = [
     "group_layout",
     "groups_between_modes",
     "groups_by_run",
+    "last_values",
     "local_session",
     "merge_devices",
     "merge_runs",
     "merge_window",
+    "recent_runs",
     "rows_by_run",
     "run_table",
     "scan_entities",

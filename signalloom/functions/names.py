@@ -75,11 +75,13 @@ def matches_any(text: Column, patterns: Sequence[str]) -> Column:
     """Whether a text matches any of the patterns, in a form that lets Parquet skip row groups.
 
     One inner wildcard stops Spark from pushing a list of LIKEs down. The patterns' literal pieces
-    are therefore stated once more as a weaker condition, which it can push.
+    are therefore stated once more as a weaker condition, which it can push. They also spare most
+    rows the regular expression behind such a LIKE.
     """
-    distinct = list(dict.fromkeys(patterns))
-    pushed = any_of(_implied_by(text, pattern) for pattern in distinct)
-    return pushed & any_of(matches(text, pattern) for pattern in distinct)
+    hints = {pattern: _implied_by(text, pattern) for pattern in patterns}
+    exact = any_of(hint & matches(text, pattern) for pattern, hint in hints.items())
+    # Without the coalesce, Spark would factor the two conditions into one that it can't push.
+    return any_of(hints.values()) & F.coalesce(exact, F.lit(False))
 
 
 def literal_pieces(pattern: Column) -> Column:

@@ -84,6 +84,9 @@ def _walk_batches(
                 held_ns, held = changes[row] = entry
             if held is None or (abs(value - held) > tolerance * abs(held) and ts > held_ns):
                 held_ns, held = changes[row] = exit_instants[row], exits[row]
+            elif has_exits:
+                # A walk over records crosses slices, and each must report even if nothing in it is kept.
+                changes[row] = held_ns, held
         rows, (kept_ns, kept) = np.array(list(changes)), zip(*changes.values())
         yield pa.record_batch(
             {

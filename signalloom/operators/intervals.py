@@ -7,6 +7,7 @@ meets in a cell. Intervals have ``start_ns`` and ``end_ns``, may overlap, and a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,7 +22,6 @@ from signalloom.session import broadcast_limit, single_row
 from signalloom.sources.archive import stack
 
 MAX_CELLS = 1_024
-INTERVALS_PER_CELL = 4
 LEVEL_BITS = 5
 MAX_CELLS_PER_WINDOW = 8
 
@@ -48,7 +48,9 @@ class Outline:
         ).first()
         if n_rows == 0:
             return cls(0, 0, TimeWindow(0, -1), ())
-        cuts = starts[:: max(MAX_CELLS * INTERVALS_PER_CELL // n_rows, 1)]
+        # More cells mean fewer candidates for each instant, but more copies of a long interval.
+        n_cells = min(4 * math.isqrt(n_rows), MAX_CELLS)
+        cuts = starts[:: MAX_CELLS // n_cells]
         return cls(n_rows, sum(widths) + 24, TimeWindow(first_ns, last_ns), sorted(set(cuts)))
 
 

@@ -59,7 +59,8 @@ def merge_runs(
     """
     states, sampled = _layouts(archive, states, sampled, reserved=["run_no", "start_ns", "end_ns"])
     periods = Periods.of(completed_runs(archive, runs))
-    readings, log = archive.selected(sampled, periods.extent), StateLog.of(archive.cells(states), states, periods.extent)
+    readings = archive.selected(sampled, periods.extent)
+    log = StateLog.of(archive.cells(states), states, periods.extent)
     if bin_width is None:
         merged = periods.holding(log.attach(side_by_side(readings, sampled, also_at=log.instants())))
     else:

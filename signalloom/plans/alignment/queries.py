@@ -14,7 +14,7 @@ from signalloom.operators.reshape import pivot, with_device
 from signalloom.operators.series import Series, at_or_after, previous
 from signalloom.operators.states import StateLog, carry_states
 from signalloom.plans.alignment.merge import merge_devices, merge_window
-from signalloom.plans.ring import ARCHIVE_END, BEAM_SIGNALS, MACHINE_STATES, SECOND_DAY, fields, machine
+from signalloom.plans.ring import ARCHIVE_END, ARCHIVE_START, BEAM_SIGNALS, MACHINE_STATES, SECOND_DAY, fields, machine
 from signalloom.sources.archive import DEFAULT_SYSTEM, Archive, Layout
 
 
@@ -29,6 +29,12 @@ def merge_state_subsampled(spark: SparkSession, archive_dir: str) -> DataFrame:
     return merge_window(archive, *window, MACHINE_STATES, BEAM_SIGNALS, bin_width="5s", end_included=False)
 
 
+def merge_state_vectors(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Merge element-wise five-second means of the per-slot vectors with the run, mode and focus in force."""
+    archive, slots = Archive(spark, archive_dir), machine("charges", "width_x", "width_y")
+    return merge_window(archive, ARCHIVE_START, ARCHIVE_END, MACHINE_STATES, slots, bin_width="5s", end_included=False)
+
+
 def device_state_merge(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Merge each device's measurements and drive with its own status and setpoint."""
     return merge_devices(Archive(spark, archive_dir), fields("status", "setpoint"), fields("measured", "drive"))

@@ -2,48 +2,95 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from signalloom.functions.instants import Duration, bin_index, duration_ns
 from signalloom.functions.readings import SIGNAL
+from signalloom.operators.batches import Columns, map_groups
 from signalloom.operators.skew import join_lookup
 from signalloom.session import cut_lineage
 
 NAMES_PER_TILE = 256
+PAIR = "system_a STRING, variable_a STRING, system_b STRING, variable_b STRING, n_bins BIGINT, correlation DOUBLE"
 
 
-def correlate_within_groups(readings: DataFrame, members: DataFrame, width: Duration, min_bins: int) -> DataFrame:
-    """Pearson's ``correlation`` of the bin means of two signals of a group, over their ``n_bins`` common bins.
+def correlate_within_groups(
+    readings: DataFrame, members: DataFrame, width: Duration, min_bins: int, names_per_tile: int = NAMES_PER_TILE
+) -> DataFrame:
+    """Each group's correlation matrix: Pearson's coefficient of two signals' bin means over their common bins.
 
-    Readings are reduced to means first, and two signals meet only in bins where both have one, so
-    the work follows the pairs asked for. A large group is split into tiles of names, and each pair
-    of tiles and bin is a join key of its own, which keeps every key small.
+    Readings are reduced to means first. The matrix is then cut into tiles of bounded size, each
+    computed in one call, so a large group spreads over many tasks. Rows are never joined in pairs:
+    a pair of signals first exists as its row of the result.
     """
     reading = F.col("reading")
+    # A constant signal must have exactly equal means, whatever the rounding of its sums.
     mean = F.when(F.min(reading) == F.max(reading), F.min(reading)).otherwise(F.avg(reading))
-    sizes = members.groupBy("group_id").agg(F.ceil(F.count("*") / NAMES_PER_TILE).alias("n_tiles"))
-    tiled = cut_lineage(members.join(sizes, "group_id").withColumn("tile", F.pmod(F.xxhash64("variable_name"), "n_tiles")))
-    means = readings.groupBy(*SIGNAL, bin_index(F.col("ts_ns"), duration_ns(width)).alias("bin")).agg(mean.alias("mean"))
-    listed = join_lookup(cut_lineage(means), tiled, ["variable_name"])
-
-    def side(own: str, other: str) -> DataFrame:
-        return listed.select(
-            "group_id",
-            "bin",
-            F.col("tile").alias(f"tile_{own}"),
-            F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)).alias(f"tile_{other}"),
-            F.col("system_name").alias(f"system_{own}"),
-            F.col("variable_name").alias(f"variable_{own}"),
-            F.col("mean").alias(own),
-        )
-
-    in_order = (F.col("system_a") < F.col("system_b")) | (
-        (F.col("system_a") == F.col("system_b")) & (F.col("variable_a") < F.col("variable_b"))
-    )
-    common = side("a", "b").join(side("b", "a").hint("merge"), ["group_id", "bin", "tile_a", "tile_b"]).where(in_order)
-    pairs = common.groupBy("group_id", "system_a", "variable_a", "system_b", "variable_b").agg(
-        F.count("*").alias("n_bins"),
-        F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b")).alias("correlation"),
+    binned = readings.withColumn("bin", bin_index(F.col("ts_ns"), duration_ns(width)))
+    means = binned.groupBy(*SIGNAL, "bin").agg(mean.alias("mean"))
+
+    tiles = cut_lineage(_tiles(members, names_per_tile))
+    listed = join_lookup(means, tiles, ["variable_name"], spread_like=readings)
+    correlate = partial(_correlate_tile, min_bins=max(min_bins, 1))
+    pairs = map_groups(listed, ["group_id", "low_band", "high_band"], correlate, StructType.fromDDL(PAIR), SIGNAL)
+    return pairs.drop("low_band", "high_band")
+
+
+def _tiles(members: DataFrame, names_per_tile: int) -> DataFrame:
+    """Deal each group's names into bands, and list each name under every tile that its band crosses."""
+    sizes = members.groupBy("group_id").agg(F.ceil(F.count("*") / names_per_tile).alias("n_bands"))
+    crossed = members.join(sizes, "group_id").select(
+        "group_id",
+        "variable_name",
+        F.pmod(F.xxhash64("variable_name"), "n_bands").alias("band"),
+        F.explode(F.sequence(F.lit(0), F.col("n_bands") - 1)).alias("other"),
     )
-    return pairs.where(F.col("n_bins") >= min_bins)
+    tile = {"low_band": F.least("band", "other"), "high_band": F.greatest("band", "other")}
+    return crossed.withColumns(tile).drop("other")
+
+
+def _correlate_tile(tile: Columns, min_bins: int) -> Columns:
+    """The coefficients of a tile, whose rows come sorted by signal."""
+    systems, names = tile["system_name"], tile["variable_name"]
+    is_first = np.r_[True, (systems[1:] != systems[:-1]) | (names[1:] != names[:-1])]
+    systems, names, bands = systems[is_first], names[is_first], tile["band"][is_first]
+    bins, bin_no = np.unique(tile["bin"], return_inverse=True)
+    means = np.full((len(names), len(bins)), np.nan)
+    means[is_first.cumsum() - 1, bin_no] = tile["mean"]
+
+    has_mean = ~np.isnan(means)
+    n_common = has_mean.astype(float) @ has_mean.T
+    in_tile = (bands[:, None] != bands) | (tile["low_band"][0] == tile["high_band"][0])
+    wanted = np.triu(in_tile & (n_common >= min_bins), k=1)
+    coefficients = np.full(wanted.shape, np.nan)
+    for signal in np.flatnonzero(wanted.any(axis=1)):
+        partners = means[np.ix_(wanted[signal], has_mean[signal])]
+        coefficients[signal, wanted[signal]] = _pearson(means[signal, has_mean[signal]], partners)
+    a, b = np.nonzero(wanted)
+    return {
+        "system_a": systems[a],
+        "variable_a": names[a],
+        "system_b": systems[b],
+        "variable_b": names[b],
+        "n_bins": n_common[a, b].astype(np.int64),
+        "correlation": coefficients[a, b],
+    }
+
+
+def _pearson(own: np.ndarray, partners: np.ndarray) -> np.ndarray:
+    """The coefficient of ``own`` with each row of ``partners`` where that isn't NaN; NaN if either is constant."""
+    common = ~np.isnan(partners)
+
+    def deviations(values: np.ndarray) -> np.ndarray:
+        # Counting from the least value makes those of a constant exactly zero.
+        shifted = values - values.min(axis=1, where=common, initial=np.inf, keepdims=True)
+        return np.where(common, shifted - shifted.mean(axis=1, where=common, keepdims=True), 0)
+
+    x, y = deviations(np.broadcast_to(own, partners.shape)), deviations(partners)
+    with np.errstate(invalid="ignore"):
+        return (x * y).sum(axis=1) / (np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1))

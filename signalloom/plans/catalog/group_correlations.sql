@@ -1,5 +1,5 @@
 WITH hourly AS (
-    SELECT system_name, variable_name, date_trunc('hour', make_timestamp_ns(ts_ns)) AS hour,
+    SELECT system_name, variable_name, ts_ns // 3600000000000 AS hour,
         CASE WHEN min(reading) = max(reading) THEN min(reading) ELSE avg(reading) END AS mean
     FROM signals_scalar WHERE isfinite(reading) GROUP BY ALL
 ), listed AS (

@@ -74,9 +74,8 @@ def selected_members(archive: Archive) -> DataFrame:
 def group_entries(archive: Archive, groups: DataFrame | None = None) -> DataFrame:
     """One row per member and per setting of the given groups, by default of all."""
     groups = archive.table("signal_groups") if groups is None else groups
-    settings = groups.select(
-        "group_id", "group_name", F.lit("setting").alias("kind"), F.explode("group_props").alias("entry_name", "entry_value")
-    )
+    entry = F.explode("group_props").alias("entry_name", "entry_value")
+    settings = groups.select("group_id", "group_name", F.lit("setting").alias("kind"), entry)
     members = groups.join(selected_members(archive), "group_id")
     return settings.union(members.select("group_id", "group_name", F.lit("member"), "variable_name", F.lit(None)))
 

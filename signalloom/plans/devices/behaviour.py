@@ -19,7 +19,12 @@ def excursions(cells: DataFrame, tolerance: float) -> DataFrame:
     judged = merged.where(F.col("measured").isNotNull()).with_columns(max_error=error, is_off=is_off)
     episodes = stretches(judged, "is_off", peaks=["max_error"]).where(F.col("is_off"))
     return episodes.select(
-        *DEVICE, "first_ns", "last_ns", F.col("n_rows").alias("n_samples"), "max_error", F.col("next_ns").alias("recovered_ns")
+        *DEVICE,
+        "first_ns",
+        "last_ns",
+        F.col("n_rows").alias("n_samples"),
+        "max_error",
+        F.col("next_ns").alias("recovered_ns"),
     )
 
 

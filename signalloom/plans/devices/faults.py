@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from signalloom.functions.instants import Duration, duration_ns
 from signalloom.functions.readings import DEVICE
 from signalloom.operators.components import component_roots
+from signalloom.operators.dedup import keep_first
 from signalloom.operators.intervals import join_nearby
 from signalloom.operators.reshape import with_device
 from signalloom.operators.series import Series, at_or_before, previous
@@ -32,8 +33,8 @@ def fault_onsets(statuses: DataFrame) -> DataFrame:
 def fault_context(readings: DataFrame, statuses: DataFrame, reach: Duration) -> DataFrame:
     """The samples of all of a device's signals within ``reach`` of each onset of a fault."""
     near = join_nearby(with_device(readings), cut_lineage(fault_onsets(statuses)), "fault_ns", reach, DEVICE)
-    offset = (F.col("ts_ns") - F.col("fault_ns")).alias("offset_ns")
-    return near.groupBy(*DEVICE, "fault_ns", "variable_name", offset).agg(F.min_by("reading", "logged_at").alias("reading"))
+    keys = [*DEVICE, "fault_ns", "variable_name", "offset_ns"]
+    return keep_first(near.withColumn("offset_ns", F.col("ts_ns") - F.col("fault_ns")), keys).select(*keys, "reading")
 
 
 def cascades(statuses: DataFrame, members: DataFrame, within: Duration) -> DataFrame:
@@ -43,19 +44,12 @@ def cascades(statuses: DataFrame, members: DataFrame, within: Duration) -> DataF
     group; a cascade is what chains of links connect. No pairs are formed: the faults of each group
     and of each device are cut into bursts, and every fault is linked to the head of its bursts.
     """
-    fault = F.struct("ts_ns", *DEVICE)
-    faults = cut_lineage(fault_instants(statuses).withColumn("fault", fault))
-    groups = with_device(members).select("device", F.concat(F.lit("group "), "group_id").alias("lane")).distinct()
-    own_lanes = faults.withColumn("lane", F.concat(F.lit("device "), "device"))
-    in_lanes = cut_lineage(join_lookup(faults, groups, ["device"]).unionByName(own_lanes).select("lane", "ts_ns", "fault"))
-
-    instants = Series.collapse(in_lanes, ["lane"], {"first": F.min("fault")}).scan(before_ns=previous("ts_ns"))
-    continues = F.col("ts_ns") - F.col("before_ns") <= duration_ns(within)
-    bursts = instants.scan(head=at_or_before(F.when(continues, None).otherwise(F.col("first")))).table()
-    edges = in_lanes.join(bursts, ["lane", "ts_ns"]).select(F.col("fault").alias("a"), F.col("head").alias("b"))
+    faults = cut_lineage(fault_instants(statuses).withColumn("fault", F.struct("ts_ns", *DEVICE)))
+    links = _links_to_burst_heads(cut_lineage(_in_lanes(faults, members)), duration_ns(within))
+    roots = component_roots(links).withColumnRenamed("node", "fault")
 
-    roots = component_roots(edges).withColumnRenamed("node", "fault")
-    placed = cut_lineage(faults.join(roots, "fault", "left").select("fault", F.coalesce("root", "fault").alias("origin")))
+    origin = F.coalesce("root", "fault").alias("origin")
+    placed = cut_lineage(faults.join(roots, "fault", "left").select("fault", origin))
     sizes = placed.groupBy("origin").agg(F.count("*").alias("n_faults"))
     return join_lookup(placed, sizes, ["origin"]).select(
         "fault.system_name",
@@ -66,3 +60,19 @@ def cascades(statuses: DataFrame, members: DataFrame, within: Duration) -> DataF
         F.col("origin.device").alias("origin_device"),
         "n_faults",
     )
+
+
+def _in_lanes(faults: DataFrame, members: DataFrame) -> DataFrame:
+    """Each fault once for every ``lane`` in which it can be linked: its device, and each group of that."""
+    groups = with_device(members).select("device", F.concat(F.lit("group "), "group_id").alias("lane")).distinct()
+    own_lanes = faults.withColumn("lane", F.concat(F.lit("device "), "device"))
+    return join_lookup(faults, groups, ["device"]).unionByName(own_lanes).select("lane", "ts_ns", "fault")
+
+
+def _links_to_burst_heads(in_lanes: DataFrame, within_ns: int) -> DataFrame:
+    """An edge from each fault ``a`` to the first fault ``b`` of its lane since the last longer pause."""
+    instants = Series.collapse(in_lanes, ["lane"], {"first": F.min("fault")}).scan(before_ns=previous("ts_ns"))
+    continues = F.col("ts_ns") - F.col("before_ns") <= within_ns
+    heads = instants.scan(head=at_or_before(F.when(continues, None).otherwise(F.col("first")))).table()
+    linked = join_lookup(in_lanes, heads, ["lane", "ts_ns"], small=False)
+    return linked.select(F.col("fault").alias("a"), F.col("head").alias("b"))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalloom.functions.instants import FOREVER, Instant, TimeWindow
 from signalloom.operators.reshape import side_by_side, with_utc
+from signalloom.operators.states import values_at
 from signalloom.plans.catalog.lookup import Selection, layout_of, pooled_signals, resolve
 from signalloom.plans.runs.records import one_run
 from signalloom.sources.archive import Archive, Signal
@@ -33,6 +35,15 @@ def run_table(archive: Archive, run: int | str, selection: Selection) -> DataFra
     return table.select(F.lit(run_no).cast("long").alias("run_no"), "*")
 
 
+def last_values(archive: Archive, selection: Selection, instant: Instant) -> dict[str, Any]:
+    """The latest reading of a few signals at or before an instant, by column name; None if there is none.
+
+    Recent days are searched first, so this is cheap however long the archive's history is.
+    """
+    layout = resolve(archive, selection)
+    return values_at(archive.cells(layout), list(layout), instant) if layout else {}
+
+
 def group_layout(archive: Archive, group_names: Sequence[str]) -> dict[str, Signal]:
     """The pooled signals of saved groups, as a selection for any wide table."""
     return layout_of(pooled_signals(archive, group_names))

@@ -25,9 +25,8 @@ def fault_cases(temperatures: DataFrame, statuses: DataFrame) -> DataFrame:
     """
     faults = statuses.where(F.col("reading") == FAULT).drop("reading").withColumn("fault_ns", F.col("ts_ns"))
     reading, is_sample = F.col("reading"), F.col("reading").isNotNull()
-    series = Series.collapse(
-        with_device(stack([temperatures, faults])), DEVICE, {"reading": first_logged(reading), "fault_ns": F.max("fault_ns")}
-    ).scan(
+    per_instant = {"reading": first_logged(reading), "fault_ns": F.max("fault_ns")}
+    series = Series.collapse(with_device(stack([temperatures, faults])), DEVICE, per_instant).scan(
         next_ns=following(F.when(is_sample, F.col("ts_ns"))),
         fault_ns=at_or_after(F.col("fault_ns")),
         sum_before=running("sum", reading, inclusive=False),

@@ -28,7 +28,8 @@ def with_verdicts(archive: Archive, value_type: str) -> DataFrame:
         "flaw",
         F.when(F.col("is_first"), "accepted").otherwise("repeat"),
     )
-    return join_lookup(ranked, declared, SIGNAL, "left", spread_like=rows).select(*rows.columns, verdict.alias("verdict"))
+    listed = join_lookup(ranked, declared, SIGNAL, "left", spread_like=rows)
+    return listed.select(*rows.columns, verdict.alias("verdict"))
 
 
 def validate_archive(archive: Archive, path: str) -> DataFrame:

@@ -16,6 +16,7 @@ from signalloom.operators.reshape import with_device
 from signalloom.operators.rolling import trailing_statistics
 from signalloom.operators.series import Series
 from signalloom.operators.skew import aggregate_by
+from signalloom.plans.extraction.scans import name_entities
 from signalloom.plans.reduction.pyramid import write_pyramid
 from signalloom.plans.ring import ARCHIVE_END, ARCHIVE_START, fields
 from signalloom.session import fresh_folder
@@ -63,6 +64,12 @@ def subsample_scalar(spark: SparkSession, archive_dir: str) -> DataFrame:
     return subsample(archive.raw("scalar").unionByName(integers), FIRST_TICK, ARCHIVE_END, "5min")
 
 
+def subsample_entities(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Treat entity records as signals named ``<device>:<property>``, and reduce them to five-minute means."""
+    records = name_entities(Archive(spark, archive_dir).table("entity_records"), ["device", "property"])
+    return subsample(records.where(F.col("variable_name").isNotNull()), FIRST_TICK, ARCHIVE_END, "5min")
+
+
 def subsample_vector_mean(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Reduce every vector signal to five-minute means, one row per position."""
     means = subsample(Archive(spark, archive_dir).raw("vector"), FIRST_TICK, ARCHIVE_END, "5min", vectors="elements")

@@ -63,7 +63,8 @@ def approx_frame_sizes(spark: SparkSession, archive_dir: str) -> DataFrame:
 def run_mode_statistics(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Summarise every scalar signal per run and mode, pooling repeated stays in a mode."""
     archive = Archive(spark, archive_dir)
-    return summaries.interval_statistics(archive.readings("scalar"), archive.table("run_modes"), ["run_no", "mode_name"])
+    stays = archive.table("run_modes")
+    return summaries.interval_statistics(archive.readings("scalar"), stays, ["run_no", "mode_name"])
 
 
 def run_time_weighted_means(spark: SparkSession, archive_dir: str) -> DataFrame:

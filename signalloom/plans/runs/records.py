@@ -8,11 +8,11 @@ from numbers import Integral
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from signalloom.functions.instants import HOUR
+from signalloom.functions.instants import BEGINNING, HOUR, Duration, Instant, TimeWindow, duration_ns, to_ns
 from signalloom.operators.series import Series
-from signalloom.operators.states import stretches
-from signalloom.session import cut_lineage
-from signalloom.sources.archive import Archive
+from signalloom.operators.states import stretches, values_at
+from signalloom.session import cut_lineage, small_table
+from signalloom.sources.archive import Archive, Signal
 
 RunChoice = Iterable[int] | DataFrame | None
 """Runs to work on: their numbers, a table with a column ``run_no``, or None for all."""
@@ -99,10 +99,14 @@ def mode_windows(archive: Archive, first_mode: str, last_mode: str) -> DataFrame
     return windows.withColumn("reason", reason)
 
 
-def logged_runs(run_numbers: DataFrame) -> DataFrame:
-    """The intervals in which the readings of one run number signal stayed the same; the last is open."""
+def logged_runs(run_numbers: DataFrame, running_before: int | None = None) -> DataFrame:
+    """The intervals in which the readings of one run number signal stayed the same; the last is open.
+
+    If the first readings merely repeat the number ``running_before`` them, they begin no interval.
+    """
     held = stretches(Series.of_samples(run_numbers), "reading")
-    return held.select(
+    begun = held.where(F.col("previous").isNotNull() | ~F.col("reading").eqNullSafe(running_before))
+    return begun.select(
         F.col("reading").alias("run_no"),
         F.col("first_ns").alias("start_ns"),
         F.col("next_ns").alias("end_ns"),
@@ -110,6 +114,22 @@ def logged_runs(run_numbers: DataFrame) -> DataFrame:
     )
 
 
+def recent_runs(archive: Archive, run_signal: Signal, until: Instant, lookback: Duration = "1d") -> DataFrame:
+    """The logged runs that began within ``lookback`` before an instant, as :func:`with_durations` gives them.
+
+    The lookback is tripled until one of these runs has ended or the signal has no older reading, so
+    only as much history is read as the answer needs.
+    """
+    run_numbers, last_ns, span_ns = archive.readings(run_signal), to_ns(until), duration_ns(lookback)
+    while True:
+        window = TimeWindow(max(last_ns - span_ns, BEGINNING + 1), last_ns)
+        running_before = values_at(run_numbers, ["reading"], window.first_ns - 1)["reading"]
+        runs = with_durations(logged_runs(run_numbers.where(window.holds()), running_before))
+        if running_before is None or window.first_ns == BEGINNING + 1 or not runs.where("is_last_completed").isEmpty():
+            return runs
+        span_ns *= 3
+
+
 def with_durations(intervals: DataFrame) -> DataFrame:
     """Add to back-to-back intervals their ``duration_h``, and mark the latest closed one."""
     intervals = cut_lineage(intervals)
