@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from signalloom.session import MIN_SPLIT_ROWS
+from signalloom.session import MIN_SPLIT_ROWS, small_table
 from signalloom.sources.archive import SCHEMAS, Archive
 
-AS_IF_HUGE = {MIN_SPLIT_ROWS: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_HUGE = {
+    MIN_SPLIT_ROWS: "1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "13",
+}
 NAN, INF = float("nan"), float("inf")
 
 # An instant at which doubles are 256 nanoseconds apart, so that any detour through them shows.
@@ -37,17 +44,6 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
-    """Tuples as an Arrow table with a schema given in Spark's terms."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([dict(zip(arrow_schema.names, row, strict=True)) for row in rows], arrow_schema)
-
-
-def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """Tuples as a DataFrame."""
-    return spark.createDataFrame(arrow_table(rows, schema), schema)
-
-
 def logged(name: str, ts_ns: int, reading: Any, at: int = 0, system: str = "CTRL") -> tuple:
     """A row of a signal table that arrived at microsecond ``at``. A list stands for a vector."""
     return ts_ns, system, name, {"elements": reading} if isinstance(reading, list) else reading, at
@@ -55,15 +51,36 @@ def logged(name: str, ts_ns: int, reading: Any, at: int = 0, system: str = "CTRL
 
 def log(spark: SparkSession, rows: Iterable[tuple], value_type: str = "scalar") -> DataFrame:
     """A signal table with these :func:`logged` rows."""
-    return table(spark, rows, SCHEMAS[f"signals_{value_type}"])
+    return small_table(spark, rows, SCHEMAS[f"signals_{value_type}"])
 
 
 def archive_of(spark: SparkSession, **tables: Iterable[tuple]) -> Archive:
     """An archive with just these tables."""
-    return Archive(spark, tables={name: table(spark, rows, SCHEMAS[name]) for name, rows in tables.items()})
+    return Archive(spark, tables={name: small_table(spark, rows, SCHEMAS[name]) for name, rows in tables.items()})
+
+
+def write_archive(folder: Path, tables: Mapping[str, Iterable[tuple]], part: int = 0) -> str:
+    """Add one Parquet file to each of these tables of the archive in a folder."""
+    for name, rows in tables.items():
+        schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+        records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+        (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet" / f"part-{part}.parquet")
+    return str(folder)
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
-    """The rows, or some of their columns, as sorted tuples with nulls first."""
-    rows = [tuple(row[name] for name in columns) if columns else tuple(row) for row in result.collect()]
+    """The rows, or some of their columns, as tuples :func:`in_order`."""
+    return in_order(tuple(row[name] for name in columns) if columns else tuple(row) for row in result.collect())
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Tuples sorted with nulls first."""
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as Spark prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()

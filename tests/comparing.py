@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -9,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from signalloom.plain_sql import with_samples
+from signalloom.plain_sql import sql_file, with_samples
 from signalloom.sources.archive import SCHEMAS
 
 
@@ -24,6 +25,11 @@ def run_sql(statement: str, archive_dir: str) -> pa.Table:
         return connection.sql(with_samples(statement)).to_arrow_table()
 
 
+def assert_matches_sql(actual: pa.Table, job: Callable, archive_dir: str) -> None:
+    """The rows are those of the job's plain SQL statement."""
+    assert_same_rows(actual, run_sql(sql_file(job).read_text(), archive_dir))
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows. Doubles may differ by rounding; null and NaN are told apart."""
     actual, expected = _plain(actual), _plain(expected)

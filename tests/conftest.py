@@ -8,13 +8,21 @@ import pytest
 from pyspark.sql import SparkSession
 
 from signalloom.session import local_session
-from tests.building import AS_IF_HUGE, settings
+from tests.building import AS_IF_HUGE, settings, write_archive
+from tests.odd_archive import odd_tables
+
+# On a handful of rows, compiling code takes longer than running it.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.shuffle.partitions": "4",
+}
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = local_session()
-    session.sparkContext.setLogLevel("ERROR")
+    session = local_session(settings=QUICK_START)
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -24,6 +32,18 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_dir: Path) -> str:
+    """A sample archive that is large enough for estimates and models."""
+    return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A small archive full of edge cases."""
+    return write_archive(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Treat even a few rows like a large table: keys are split and nothing is broadcast."""

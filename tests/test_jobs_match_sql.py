@@ -1,21 +1,68 @@
-"""Every job that has a plain SQL statement returns exactly what that statement does."""
+"""Every job that has a plain SQL statement returns exactly what that statement does, and none fails on no data.
+
+On small tables a job mostly waits for its own steps, so the selected jobs of an archive run side by side.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from signalloom.jobs import JOBS
 from signalloom.plain_sql import sql_file
-from tests.comparing import assert_same_rows, run_sql
+from signalloom.sources.archive import SCHEMAS
+from tests.building import AS_IF_HUGE, write_archive
+from tests.comparing import assert_matches_sql
 
 STATED = [name for name, job in JOBS.items() if sql_file(job).exists()]
+JOBS_AT_ONCE = 6
+
+
+def started(request, archive_dir: str, changes: Mapping[str, str]) -> Iterator[dict[str, Future]]:
+    """Start the jobs of the tests that use a fixture, in a session of their own."""
+    spark = request.getfixturevalue("spark").newSession()
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+
+    def run(name: str) -> pa.Table:
+        return JOBS[name](spark, archive_dir).drop("creation_ns").toArrow()
+
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, sample_dir):
+    yield from started(request, sample_dir, {"spark.sql.codegen.wholeStage": "true"})
 
 
-def assert_matches_sql(spark, name: str, archive_dir: str) -> None:
-    result = JOBS[name](spark, archive_dir).drop("creation_ns")
-    assert_same_rows(result.toArrow(), run_sql(sql_file(JOBS[name]).read_text(), archive_dir))
+@pytest.fixture(scope="module")
+def odd_results(request, odd_dir):
+    yield from started(request, odd_dir, {**AS_IF_HUGE, "spark.sql.session.timeZone": "Asia/Kathmandu"})
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, tmp_path_factory):
+    yield from started(request, write_archive(tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, ())), {})
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_archive(spark, data_dir, name):
-    assert_matches_sql(spark, name, str(data_dir / "sf0.001"))
+def test_on_the_sample_archive(sample_results, sample_dir, name):
+    assert_matches_sql(sample_results[name].result(), JOBS[name], sample_dir)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_odd_rows_with_keys_split_and_nothing_broadcast(odd_results, odd_dir, name):
+    result = odd_results[name].result()
+    assert result.num_rows > 0
+    assert_matches_sql(result, JOBS[name], odd_dir)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_on_an_empty_archive(empty_results, name):
+    assert empty_results[name].result().num_rows == 0
