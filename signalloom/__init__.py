@@ -4,17 +4,22 @@ import sys
 
 from pyspark import cloudpickle
 
-from signalloom.operators.hooks import Routine
+from signalloom.operators.fill import backward_fill, forward_fill, interpolate, union_forward_fill
+from signalloom.operators.hooks import Routine, apply_routines, apply_transforms
+from signalloom.operators.resample import decimate, decimate_instants, onto_grid, subsample
+from signalloom.operators.reshape import pivot
 from signalloom.operators.series import Series
 from signalloom.plans.alignment.merge import merge_devices, merge_runs, merge_window
 from signalloom.plans.catalog.lookup import find_group, search_catalog
 from signalloom.plans.extraction.periods import groups_between_modes, groups_by_run, rows_by_run
+from signalloom.plans.extraction.requests import serve_requests
 from signalloom.plans.extraction.scans import scan_entities, scan_signals
 from signalloom.plans.extraction.wide import group_layout, last_values, run_table, wide_table
 from signalloom.plans.runs.records import describe_run, recent_runs
+from signalloom.plans.storage.reading_store import ReadingStore
 from signalloom.plans.storage.run_store import RunStore
 from signalloom.session import local_session
-from signalloom.sources.archive import Archive, Field, Signal
+from signalloom.sources.archive import Archive, Field, Signal, usable
 
 # The few Python helpers that run inside tasks travel with the job, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -22,25 +27,39 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 __all__ = [
     "Archive",
     "Field",
+    "ReadingStore",
     "Routine",
     "RunStore",
     "Series",
     "Signal",
+    "apply_routines",
+    "apply_transforms",
+    "backward_fill",
+    "decimate",
+    "decimate_instants",
     "describe_run",
     "find_group",
+    "forward_fill",
     "group_layout",
     "groups_between_modes",
     "groups_by_run",
+    "interpolate",
     "last_values",
     "local_session",
     "merge_devices",
     "merge_runs",
     "merge_window",
+    "onto_grid",
+    "pivot",
     "recent_runs",
     "rows_by_run",
     "run_table",
     "scan_entities",
     "scan_signals",
     "search_catalog",
+    "serve_requests",
+    "subsample",
+    "union_forward_fill",
+    "usable",
     "wide_table",
 ]
