@@ -1,7 +1,8 @@
 """Deadband compression: keep a sample only when it leaves the band around the last kept one.
 
 The rule is sequential, yet a hot signal is spread over many slices. Whatever value enters a slice,
-the first sample to leave its band is a *record*: a new maximum or minimum of the slice. So:
+the first sample to leave its band is a *record*: a new maximum or minimum of the slice, reached while
+all samples before it still fit into one band. So:
 
 1. Each slice works out, in parallel, its *exit* from each of its records: the last sample that
    would be kept if that record were.
@@ -13,7 +14,6 @@ Signals that aren't cut need only the last step.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
@@ -125,9 +125,9 @@ def _extended(records: pd.DataFrame | None, piece: pd.DataFrame, tolerance: floa
     for _ in range(len(values).bit_length()):
         last_kept = last_kept[last_kept]
 
-    high, low = (-math.inf, math.inf) if records is None else (records["reading"].max(), records["reading"].min())
-    highs, lows = np.maximum.accumulate(np.r_[high, values[:-1]]), np.minimum.accumulate(np.r_[low, values[:-1]])
-    fresh = piece.assign(exit_ns=instants[last_kept], exit=values[last_kept])[(values > highs) | (values < lows)]
+    is_record = _are_records(values, values[:1] if records is None else records["reading"].to_numpy(), tolerance)
+    is_record[0] |= records is None
+    fresh = piece.assign(exit_ns=instants[last_kept], exit=values[last_kept])[is_record]
     if records is None:
         return fresh
     leaving = _first_outside(values, np.zeros(len(records), int), records["exit"].to_numpy(), tolerance)
@@ -139,6 +139,14 @@ def _extended(records: pd.DataFrame | None, piece: pd.DataFrame, tolerance: floa
     return pd.concat([carried, fresh]) if len(fresh) else carried
 
 
+def _are_records(values: np.ndarray, earlier: np.ndarray, tolerance: float) -> np.ndarray:
+    highs = np.maximum.accumulate(np.r_[earlier.max(), values[:-1]])
+    lows = np.minimum.accumulate(np.r_[earlier.min(), values[:-1]])
+    # A band is twice the tolerance wide; three times leaves room for rounding.
+    may_fit_a_band = (highs - lows) * (1 - tolerance) <= 3 * tolerance * np.maximum(highs, -lows)
+    return may_fit_a_band & ((values > highs) | (values < lows))
+
+
 def _first_outside(values: np.ndarray, starts: np.ndarray, held: np.ndarray, tolerance: float) -> np.ndarray:
     """From each start on, the index of the first value outside the band around ``held``; else the length.
 

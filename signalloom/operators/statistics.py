@@ -28,7 +28,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
     return middle.select(*keys, F.col(column).alias("median"))
 
 
-def sigma_clip(samples: DataFrame, sigmas: float, max_rounds: int) -> DataFrame:
+def sigma_clip(samples: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
     """Each signal's ``baseline`` and ``noise``: mean and deviation after outliers are removed repeatedly.
 
     Each pass removes the samples more than ``sigmas`` deviations from the mean of those remaining.
@@ -50,7 +50,7 @@ def sigma_clip(samples: DataFrame, sigmas: float, max_rounds: int) -> DataFrame:
     unclipped = values.groupBy(*SIGNAL).agg(F.count("*").alias("n_samples"), F.lit(0).alias("n_rounds"), *description)
     signals = cut_lineage(unclipped)
     small = fits_broadcast(signals)
-    for done in range(max_rounds):
+    for done in range(max_passes):
         unsettled = signals.where(has_outliers)
         if unsettled.isEmpty():
             break

@@ -13,9 +13,9 @@ from pathlib import Path
 _SAMPLES = Path(__file__).with_name("first_logged_samples.sql")
 
 
-def sql_file(job: Callable) -> Path:
-    """Where a job's statement lies, if it has one."""
-    return Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+def sql_file(job: Callable, name: str | None = None) -> Path:
+    """Where a job's statement lies, if it has one; with a ``name``, one for just the exact part of its result."""
+    return Path(inspect.getfile(job)).with_name(f"{name or job.__name__}.sql")
 
 
 def plain_sql(job: Callable) -> str:

@@ -28,7 +28,7 @@ def robust_lines(
 
     Points are dealt into shards of bounded size by their ``ts_ns``, and each shard is solved exactly.
     Most keys have one shard and are done. For the others, the shards' errors add up to a lower
-    bound, and their median line is refined on all points until it provably comes close enough.
+    bound, and their mean line is refined on all points until it provably comes close enough.
     """
     points = written(points.select(*keys, "ts_ns", "x", "y"))
     sizes = points.groupBy(*keys).agg(F.count("*").alias("n"), (F.min("x") < F.max("x")).alias("varies"))
@@ -39,8 +39,8 @@ def robust_lines(
     lines = cut_lineage(
         shards.groupBy(*keys).agg(
             F.sum("n_points").alias("n_points"),
-            F.percentile_approx("slope", 0.5).alias("slope"),
-            F.percentile_approx("intercept", 0.5).alias("intercept"),
+            F.avg("slope").alias("slope"),
+            F.avg("intercept").alias("intercept"),
             F.sum("least").alias("least"),
             F.when(F.count("*") == 1, F.sum("least")).alias("error"),
         )
@@ -100,14 +100,16 @@ def _refined(points: DataFrame, lines: DataFrame, keys: Sequence[str]) -> DataFr
         .groupBy(*line)
         .agg(F.sum(F.abs(residual)).alias("total"), turn.alias("turn"), (mean(residual) - turn * mean(x)).alias("lift"))
     )
+    is_good = F.col("total") <= MAX_EXCESS * F.col("least") + 1e-10 * F.col("n_points")
     dual = weight * (residual - F.col("lift") - F.col("turn") * x)
     bounded = (
-        join_lookup(points, steps, keys)
+        join_lookup(points, steps.where(~is_good), keys)
         .groupBy(*steps.columns)
         .agg(F.try_divide(F.sum(dual * residual), F.max(F.abs(dual))).alias("dual_bound"))
         .withColumn("least", F.greatest("least", "dual_bound"))
+        .drop("dual_bound")
+        .unionByName(steps.where(is_good))
     )
-    is_good = F.col("total") <= MAX_EXCESS * F.col("least") + 1e-10 * F.col("n_points")
     return bounded.withColumns(
         {
             "slope": F.col("slope") + F.when(is_good, 0).otherwise(F.col("turn")),

@@ -74,4 +74,4 @@ def vector_sum_check(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def sigma_clipped_baseline(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Find each scalar signal's baseline and noise, clipping spikes at three deviations up to five times."""
-    return sigma_clip(samples(Archive(spark, archive_dir).readings("scalar")), CLIP_SIGMAS, max_rounds=5)
+    return sigma_clip(samples(Archive(spark, archive_dir).readings("scalar")), CLIP_SIGMAS, max_passes=5)

@@ -23,7 +23,8 @@ class ReadingStore:
     """One scalar row per run, signal and instant at ``path``, in a folder per run. A stored row never changes."""
 
     def __init__(self, spark: SparkSession, path: str, runs: DataFrame):
-        self.table = PartitionedTable(spark, path, ["run_no"], f"run_no BIGINT, {SCHEMAS['signals_scalar']}")
+        schema = f"run_no BIGINT, {SCHEMAS['signals_scalar']}"
+        self.table = PartitionedTable(spark, path, ["run_no"], schema)
         self._runs = Periods.of(runs)
 
     def merge(self, readings: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ class RunStore:
     def __init__(
         self, spark: SparkSession, path: str, mode_column: str = "mode_name", runs_per_write: int = RUNS_PER_WRITE
     ):
-        self.table = PartitionedTable(spark, path, ["run_no", MODE_FOLDER], "run_no BIGINT, ts_ns BIGINT")
+        self.table = PartitionedTable(spark, path, ["run_no", MODE_FOLDER], "run_no BIGINT, ts_ns BIGINT", ["ts_ns"])
         self.mode_column = mode_column
         self.runs_per_write = runs_per_write
 

@@ -29,6 +29,7 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         "spark.sql.codegen.cache.maxEntries": "2000",

@@ -15,6 +15,7 @@ from signalloom.functions.names import any_of
 from signalloom.functions.readings import is_usable, unwrap
 
 DEFAULT_SYSTEM = "CTRL"
+BATCH_BYTES = 2**40
 
 # The Spark type of a reading in each of the four signal tables.
 READING_TYPES = {
@@ -150,11 +151,12 @@ class Archive:
         """The usable rows of several signals, each reading in its own column and null in the others."""
         return as_cells(self.selected(layout), layout)
 
-    def stream(self, value_type: str, files_per_batch: int | None = None) -> DataFrame:
-        """The rows of one value type as a stream of the files that arrive in its table."""
+    def stream(self, value_type: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """The rows of one value type as a stream of the files that arrive in its table.
+
+        A backlog is worked off in batches of about ``batch_bytes``, each of which is saved progress.
+        """
         name = f"signals_{value_type}"
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
         # The file source refuses the path of a single file, but takes a glob that matches it.
         return reader.parquet(f"{self.path}/{{{name}.parquet}}")

@@ -51,15 +51,23 @@ class _Manifest:
 
 
 class PartitionedTable:
-    """The table at ``path``. The first of ``partition_by``, a non-null integer, is the unit of change.
-
-    ``schema`` gives the columns that the table has before its first write. Writes may add more.
+    """A table that is read and changed by whole partitions.
+
+    Args:
+        spark: The session.
+        path: The table's folder; it need not exist yet.
+        partition_by: The folder columns. The first, a non-null integer, is the unit of change.
+        schema: The columns that the table has before its first write. Writes may add more.
+        sort_by: The order of the rows within a file, by which readers can skip row groups.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str], schema: str):
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: Sequence[str], schema: str, sort_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.partition_by = list(partition_by)
+        self.sort_by = list(sort_by)
         self._files = Files(spark, self.path)
         self._seen = _Manifest(schema=StructType.fromDDL(schema))
 
@@ -104,8 +112,7 @@ class PartitionedTable:
         schema = _widened(before.schema, rows.schema)
         write = f"{before.version + 1:06d}-{uuid.uuid4().hex[:12]}"
         target = f"{self.path}/{WRITE_ID}={write}"
-        in_time = [name for name in ("ts_ns",) if name in rows.columns]
-        arranged = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *in_time)
+        arranged = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.sort_by)
         arranged.write.partitionBy(*self.partition_by).parquet(target)
 
         written, retired = self._partitions_in(target), set(replace)

@@ -11,8 +11,8 @@ import pytest
 from signalloom.functions.instants import DAY, to_ns
 from signalloom.functions.readings import SIGNAL
 from signalloom.jobs import JOBS
+from signalloom.plain_sql import sql_file
 from signalloom.plans.ring import ARCHIVE_END, ARCHIVE_START
-from signalloom.sources.archive import VALUE_TYPES
 from tests.brute_force import deadband_kept, sigma_clipped
 from tests.building import in_order, rows_of
 from tests.comparing import assert_same_rows, run_sql
@@ -79,9 +79,7 @@ def test_estimated_quantiles_are_readings_of_nearly_the_right_rank(spark, archiv
 
 
 def test_estimated_frame_sizes_are_within_five_percent(spark, archive_dir):
-    tables = " UNION ALL ".join(f"SELECT system_name, variable_name, ts_ns FROM signals_{kind}" for kind in VALUE_TYPES)
-    statement = f"""SELECT run_no, system_name, count(*), count(DISTINCT ts_ns), count(DISTINCT variable_name)
-        FROM ({tables}) JOIN runs ON ts_ns >= start_ns AND ts_ns < end_ns GROUP BY ALL"""
+    statement = sql_file(JOBS["approx_frame_sizes"], "exact_frame_sizes").read_text()
     exact = sorted(run_sql(statement, archive_dir).to_pandas().itertuples(index=False, name=None))
     assert rows_of(JOBS["approx_frame_sizes"](spark, archive_dir)) == [
         (*row[:3], *(pytest.approx(count, rel=0.05, abs=2) for count in row[3:])) for row in exact

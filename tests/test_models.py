@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from signalloom.functions.instants import to_ns
 from signalloom.functions.readings import DEVICE, INSTANT
 from signalloom.jobs import JOBS
+from signalloom.plain_sql import sql_file
 from signalloom.plans.models import shapes
 from signalloom.plans.models.calibration import least_absolute_line, robust_lines
 from signalloom.plans.models.regression import power_law
@@ -19,32 +20,8 @@ from tests.brute_force import area_under_roc, least_mean_abs_error, least_spread
 from tests.comparing import assert_same_rows, run_sql
 
 SPLIT_NS = to_ns(LAST_WEEK_START)
-
-RATE_CASES = """
-    SELECT * FROM (
-        SELECT ts_ns,
-            last_value(charge_a IGNORE NULLS) OVER w AS charge_a,
-            last_value(charge_b IGNORE NULLS) OVER w AS charge_b,
-            last_value(focus IGNORE NULLS) OVER w AS focus, rate
-        FROM machine_samples WINDOW w AS (ORDER BY ts_ns)
-    )
-    WHERE charge_a > 0 AND charge_b > 0 AND focus > 0 AND rate > 0 AND EXISTS (
-        FROM run_modes WHERE mode_name = 'STABLE' AND ts_ns >= start_ns AND (ts_ns < end_ns OR end_ns IS NULL)
-    )
-"""
-FAULT_CASES = """
-    SELECT system_name, device, ts_ns, coalesce(excess, 0) AS baseline, EXISTS (
-        FROM signals_string s
-        WHERE s.system_name = t.system_name AND s.variable_name = t.device || ':STATUS' AND s.reading = 'FAULT'
-            AND s.ts_ns >= t.ts_ns AND s.ts_ns < t.next_ns
-    ) AS faulted
-    FROM (
-        SELECT system_name, device, ts_ns, lead(ts_ns) OVER w AS next_ns,
-            temperature - avg(temperature) OVER (w ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW) AS excess
-        FROM device_samples WHERE temperature IS NOT NULL WINDOW w AS (PARTITION BY system_name, device ORDER BY ts_ns)
-    ) t
-    WHERE next_ns IS NOT NULL
-"""
+RATE_CASES = sql_file(JOBS["event_rate_model"], "event_rate_cases").read_text()
+FAULT_CASES = sql_file(JOBS["fault_early_warning"], "fault_warning_cases").read_text()
 
 
 def complete_vectors(condition: str, length: int, archive_dir: str):

@@ -107,8 +107,10 @@ def test_a_late_run_number_splits_an_interval_and_a_corrected_one_joins_it_again
 def test_a_late_row_unites_two_sessions(spark, tmp_path):
     for part, seconds in enumerate([(-600, 600, 1201), (0,)]):
         write_archive(tmp_path, {"signals_scalar": [logged("A", START + at * SECOND, None) for at in seconds]}, part)
-    stream = Archive(spark, tmp_path).stream("scalar", files_per_batch=1)
-    sessions = LoggingSessions(spark, tmp_path / "live", "600s").catch_up(stream)
+    stream = Archive(spark, tmp_path).stream("scalar", batch_bytes=1)
+    live = LoggingSessions(spark, tmp_path / "live", "600s")
+    sessions = live.catch_up(stream)
+    assert live.result.has_batch(1)
     assert rows_of(sessions, "first_ns", "n_rows") == [(START - 600 * SECOND, 3), (START + 1201 * SECOND, 1)]
 
 
