@@ -4,6 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
+from signalloom.functions.names import exactly
 from signalloom.operators.fill import backward_fill, forward_fill, interpolate, union_forward_fill
 from signalloom.operators.hooks import Routine, apply_routines, apply_transforms
 from signalloom.operators.resample import decimate, decimate_instants, onto_grid, subsample
@@ -38,6 +39,7 @@ __all__ = [
     "decimate",
     "decimate_instants",
     "describe_run",
+    "exactly",
     "find_group",
     "forward_fill",
     "group_layout",

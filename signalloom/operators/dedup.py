@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalloom.functions.names import named
-from signalloom.functions.readings import INSTANT
-from signalloom.operators.skew import key_hash, measure_load
+from signalloom.functions.readings import INSTANT, SIGNAL
+from signalloom.operators.series import Series
+from signalloom.operators.skew import measure_load
+
+_FINAL = -1
 
 
 def keep_first(
@@ -29,25 +32,32 @@ def keep_first(
 
 
 def samples(readings: DataFrame) -> DataFrame:
-    """Per signal and instant, the first-logged of the usable ``readings``."""
+    """Per signal and instant, the first-logged of the usable ``readings``, scattered evenly over the tasks."""
     return keep_first(readings).select(*INSTANT, "reading")
 
 
-def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], flag: str) -> DataFrame:
-    """Keep every row, and set the column ``flag`` on exactly one per key: the first in ``order``.
+def samples_by_signal(readings: DataFrame) -> DataFrame:
+    """Like :func:`samples`, but each signal's stay together, so that aggregating them shuffles next to nothing."""
+    return Series.of_samples(readings).table()
+
+
+def mark_first(rows: DataFrame, order: Sequence[Column | str], flag: str) -> DataFrame:
+    """Keep every row, and set the column ``flag`` on exactly one per signal and instant: the first in ``order``.
 
-    The rows of a hot key first compete in heats, one per input partition, and only the winners meet.
+    The rows come out by signal and time. If an instant has very many, they first compete in heats,
+    one per input partition, and only the winners meet.
     """
+    log = Series.of(rows, SIGNAL)
 
     def leads(*heat: str) -> Column:
-        return F.row_number().over(Window.partitionBy(key_hash(keys), *keys, *heat).orderBy(*order)) == 1
-
-    load = measure_load(rows, keys)
-    if not load.hot_hashes:
-        return rows.withColumn(flag, leads())
-    heats = rows.withColumn("_heat", F.when(load.is_hot(), F.spark_partition_id()).otherwise(0))
-    final = heats.withColumn("_heat", F.when(leads("_heat"), -1).otherwise(F.col("_heat")))
-    return final.withColumn(flag, leads("_heat") & (F.col("_heat") == -1)).drop("_heat")
+        before_ns = F.lag("ts_ns").over(Window.partitionBy(*log.partition, *heat).orderBy("ts_ns", *order))
+        return ~before_ns.eqNullSafe(F.col("ts_ns"))
+
+    if not log.has_hot_position:
+        return log.rows.withColumn(flag, leads()).select(*rows.columns, flag)
+    heats = log.rows.withColumn("_heat", F.spark_partition_id())
+    final = heats.withColumn("_heat", F.when(leads("_heat"), _FINAL).otherwise(F.col("_heat")))
+    return final.withColumn(flag, leads("_heat") & (F.col("_heat") == _FINAL)).select(*rows.columns, flag)
 
 
 def conflicts(rows: DataFrame) -> DataFrame:

@@ -124,16 +124,16 @@ def onto_grid(readings: DataFrame, start: Instant, end: Instant, step: Duration)
     )
 
 
-def as_summaries(samples: DataFrame) -> DataFrame:
+def as_summaries(samples: DataFrame, keys: Sequence[str] = SIGNAL) -> DataFrame:
     """Each sample as the summary of a bin that holds only it: the input of a first :func:`roll_up`."""
     statistics = [F.col("reading").alias(f"{name}_reading") for name in ("sum", "min", "max", "first", "last")]
-    return samples.select(*SIGNAL, F.col("ts_ns").alias("bin_start_ns"), F.lit(1).alias("n_samples"), *statistics)
+    return samples.select(*keys, F.col("ts_ns").alias("bin_start_ns"), F.lit(1).alias("n_samples"), *statistics)
 
 
-def roll_up(summaries: DataFrame, width: Duration) -> DataFrame:
+def roll_up(summaries: DataFrame, width: Duration, keys: Sequence[str] = SIGNAL) -> DataFrame:
     """Merge bin summaries into bins of ``width``, a multiple of theirs. Every sample keeps its weight."""
     coarse = bin_start(F.col("bin_start_ns"), duration_ns(width))
-    merged = summaries.groupBy(*SIGNAL, coarse.alias("coarse_ns")).agg(
+    merged = summaries.groupBy(*keys, coarse.alias("coarse_ns")).agg(
         F.sum("n_samples").alias("n_samples"),
         F.sum("sum_reading").alias("sum_reading"),
         (F.sum("sum_reading") / F.sum("n_samples")).alias("mean_reading"),

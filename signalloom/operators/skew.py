@@ -151,10 +151,11 @@ def _weighted_sample(rows: DataFrame, size: int) -> pd.DataFrame:
     No count is needed beforehand: a task keeps its rows ever more rarely as it reads on, with a
     weight to match, and the survivors compete by weight for ``size`` slots.
     """
-    row_in_task = F.monotonically_increasing_id() % 2**33
-    thinned = rows.withColumn("weight", F.greatest(row_in_task / UNTHINNED_ROWS, F.lit(1.0)))
-    entries = thinned.where(F.rand(1 << 20) * F.col("weight") < 1).withColumns(
-        {"slot": F.floor(F.rand(2 << 20) * size), "ticket": F.log1p(-F.rand(3 << 20)) / F.col("weight")}
+    row_in_task = "monotonically_increasing_id() % shiftleft(1L, 33)"
+    entries = (
+        rows.selectExpr("*", f"greatest({row_in_task} / {UNTHINNED_ROWS}, 1D) AS weight")
+        .where("rand(1000000) * weight < 1")
+        .selectExpr("*", f"floor(rand(2000000) * {size}) AS slot", "log1p(-rand(3000000)) / weight AS ticket")
     )
     winners = [F.max_by(name, "ticket").alias(name) for name in rows.columns]
     return entries.groupBy("slot").agg(F.sum("weight").alias("weight"), *winners).toArrow().to_pandas()

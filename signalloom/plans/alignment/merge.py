@@ -59,17 +59,13 @@ def merge_runs(
     """
     states, sampled = _layouts(archive, states, sampled, reserved=["run_no", "start_ns", "end_ns"])
     periods = Periods.of(completed_runs(archive, runs))
-    readings = archive.selected(sampled, periods.extent)
+    readings = {value_type: periods.holding(rows) for value_type, rows in archive.selected(sampled).items()}
+    run = ["run_no", "end_ns"]
+    if bin_width is not None:
+        readings = _bin_means(readings, bin_centre(F.col("ts_ns"), duration_ns(bin_width), F.col("start_ns")), run)
     log = StateLog.of(archive.cells(states), states, periods.extent)
-    if bin_width is None:
-        merged = periods.holding(log.attach(side_by_side(readings, sampled, also_at=log.instants())))
-    else:
-        run = ["run_no", "end_ns"]
-        centre = bin_centre(F.col("ts_ns"), duration_ns(bin_width), F.col("start_ns"))
-        means = _bin_means({kind: periods.holding(rows) for kind, rows in readings.items()}, centre, run)
-        rows = side_by_side(means, sampled, run, also_at=periods.holding(log.instants()))
-        merged = log.attach(rows, at=F.least("ts_ns", F.col("end_ns") - 1))
-    return merged.select("run_no", *_columns(states, sampled))
+    rows = side_by_side(readings, sampled, run, also_at=periods.holding(log.instants()))
+    return log.attach(rows, at=F.least("ts_ns", F.col("end_ns") - 1)).select("run_no", *_columns(states, sampled))
 
 
 def merge_devices(archive: Archive, states: Layout, sampled: Layout) -> DataFrame:

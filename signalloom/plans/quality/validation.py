@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalloom.functions.readings import INSTANT, SIGNAL, is_finite
+from signalloom.functions.readings import SIGNAL, is_finite
 from signalloom.functions.vectors import all_finite
 from signalloom.operators.dedup import mark_first
 from signalloom.operators.skew import join_lookup
@@ -21,7 +21,7 @@ def with_verdicts(archive: Archive, value_type: str) -> DataFrame:
     """
     rows = archive.raw(value_type)
     checked = rows.withColumn("flaw", _flaw(value_type))
-    ranked = mark_first(checked, INSTANT, [F.asc_nulls_first("flaw"), "logged_at"], "is_first")
+    ranked = mark_first(checked, [F.asc_nulls_first("flaw"), "logged_at"], "is_first")
     declared = archive.table("signal_catalog").where(F.col("value_type") == value_type).select(*SIGNAL, "value_type")
     verdict = F.coalesce(
         F.when(F.col("value_type").isNull(), "uncatalogued"),

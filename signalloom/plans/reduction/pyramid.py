@@ -8,9 +8,11 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalloom.functions.instants import SECOND
-from signalloom.operators.dedup import samples
+from signalloom.functions.instants import SECOND, bin_index
+from signalloom.functions.readings import SIGNAL
+from signalloom.operators.dedup import keep_first
 from signalloom.operators.resample import as_summaries, roll_up
+from signalloom.operators.skew import measure_load
 from signalloom.session import written
 from signalloom.sources.archive import stack
 
@@ -23,8 +25,22 @@ def write_pyramid(readings: DataFrame, path: str, widths_s: Sequence[int]) -> Da
     """
     if not widths_s or any(coarse <= fine or coarse % fine for fine, coarse in pairwise(widths_s)):
         raise ValueError(f"each width must be a multiple of the one before, unlike in {widths_s!r}")
-    level, levels = as_summaries(samples(readings)), []
-    for width_s in widths_s:
-        level = written(roll_up(level, width_s * SECOND), f"{path}/width_s={width_s}")
-        levels.append(level.select(F.lit(width_s).alias("width_s"), "*"))
-    return stack(levels)
+    finest_s, *coarser_s = widths_s
+    levels = [written(_finest(readings, finest_s, widths_s[-1]), f"{path}/width_s={finest_s}")]
+    for width_s in coarser_s:
+        levels.append(written(roll_up(levels[-1], width_s * SECOND), f"{path}/width_s={width_s}"))
+    return stack(level.select(F.lit(width_s).alias("width_s"), "*") for width_s, level in zip(widths_s, levels))
+
+
+def _finest(readings: DataFrame, width_s: int, widest_s: int) -> DataFrame:
+    """The summaries of the narrowest bins.
+
+    Unless a signal's widest bin is too much for a task, each is gathered in one. A single shuffle then
+    serves to drop repeats and to summarise, and the coarser levels find their rows side by side.
+    """
+    keys = [*SIGNAL, "widest_bin"]
+    placed = readings.withColumn("widest_bin", bin_index(F.col("ts_ns"), widest_s * SECOND))
+    if not measure_load(placed, keys).hot_hashes:
+        placed = placed.repartition(*keys)
+    samples = keep_first(placed, [*keys, "ts_ns"])
+    return roll_up(as_summaries(samples, keys), width_s * SECOND, keys).drop("widest_bin")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from signalloom.functions.instants import BEGINNING, SECOND, Duration, bin_index, duration_ns
 from signalloom.functions.readings import SIGNAL, is_finite, newest
-from signalloom.operators.dedup import samples
+from signalloom.operators.dedup import samples_by_signal
 from signalloom.operators.fill import in_force
 from signalloom.operators.intervals import Periods, join_intervals, without_overlaps
 from signalloom.operators.series import Series, previous
@@ -18,7 +18,7 @@ from signalloom.operators.skew import aggregate_by
 
 def interval_statistics(readings: DataFrame, intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count, mean, spread, range and last value of each signal in the pooled intervals of each key."""
-    inside = join_intervals(samples(readings), without_overlaps(intervals, keys))
+    inside = join_intervals(samples_by_signal(readings), without_overlaps(intervals, keys))
     return inside.groupBy(*keys, *SIGNAL).agg(
         F.count("*").alias("n_samples"),
         F.avg("reading").alias("mean_reading"),

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalloom.functions.readings import INSTANT
 from signalloom.operators.components import component_roots
 from signalloom.operators.dedup import conflicts, keep_first, mark_first
 from signalloom.operators.series import Series
@@ -63,7 +62,7 @@ def test_very_many_copies_of_one_row_are_resolved_like_a_few(spark, any_size):
     kept = keep_first(rows, count_dropped=True)
     assert rows_of(kept, "ts_ns", "reading", "n_dropped") == [(T, None, 301), (T + 1, 3.0, 0)]
 
-    marked = mark_first(rows, INSTANT, ["logged_at"], "is_first").collect()
+    marked = mark_first(rows, ["logged_at"], "is_first").collect()
     assert len(marked) == 303
     assert sorted((row.ts_ns, row.reading) for row in marked if row.is_first) == [(T, None), (T + 1, 3.0)]
     assert rows_of(conflicts(rows), "ts_ns", "n_rows", "n_writes", "n_readings") == [(T, 302, 3, 2)]
