@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from signalloom.session import min_split_rows
 # The number of a row's slice, or WHOLE in a series that isn't cut.
 SLICE = "_slice"
 WHOLE = -1
+# Spark's planning time doubles with every renamed column that a filter mentions.
+MAX_FILTERED_SCANS = 4
 
 _FOLDS = {"sum": F.sum, "min": F.min, "max": F.max}
 
@@ -48,16 +51,16 @@ class Scan:
     def along(self, source: str, partition: Sequence[str], order: str) -> Column:
         """The fold as a window expression whose cost is linear in the partition."""
         window = Window.partitionBy(*partition)
-        if self.fold == "nearest":
-            if self.stamp:
-                source = f"if({source} IS NULL, NULL, struct({order} AS ts_ns, {source} AS value))"
-            step = "lead" if self.backward else "lag"
-            neighbour = F.expr(f"{step}({source}) IGNORE NULLS").over(window.orderBy(order))
-            return F.coalesce(F.expr(source), neighbour) if self.inclusive else neighbour
+        if self.stamp:
+            source = f"if({source} IS NULL, NULL, struct({order} AS ts_ns, {source} AS value))"
+        if self.fold == "nearest" and self.backward:
+            later = F.expr(f"lead({source}) IGNORE NULLS").over(window.orderBy(order))
+            return F.coalesce(F.expr(source), later) if self.inclusive else later
         # Spark recomputes a frame that ends at UNBOUNDED FOLLOWING for every row, so sort backward.
         window = window.orderBy(F.desc(order) if self.backward else order)
         last_row = Window.currentRow if self.inclusive else -1
-        return _FOLDS[self.fold](source).over(window.rowsBetween(Window.unboundedPreceding, last_row))
+        fold = partial(F.last, ignorenulls=True) if self.fold == "nearest" else _FOLDS[self.fold]
+        return fold(F.expr(source)).over(window.rowsBetween(Window.unboundedPreceding, last_row))
 
     def total(self, source: str, order: str, has_repeats: bool) -> Column:
         """Aggregate: what a whole slice hands on. Of repeated positions the first-logged row counts."""
@@ -231,14 +234,11 @@ class Series:
             scan.fold == "nearest" and isinstance(scan.value, str) and scan.value in self.as_logged
             for scan in scans.values()
         )
-        contributes = " OR ".join(f"{source} IS NOT NULL" for source in scans)
-        totals = (
-            (self.log if from_log else self.rows)
-            .withColumns(inputs)
-            .where(f"{SLICE} != {WHOLE} AND ({contributes})")
-            .groupBy(*self.partition)
-            .agg(*(scan.total(source, self.order, from_log).alias(source) for source, scan in scans.items()))
-        )
+        rows = (self.log if from_log else self.rows).withColumns(inputs).where(f"{SLICE} != {WHOLE}")
+        if len(scans) <= MAX_FILTERED_SCANS:
+            rows = rows.where(" OR ".join(f"{source} IS NOT NULL" for source in scans))
+        per_slice = [scan.total(source, self.order, from_log).alias(source) for source, scan in scans.items()]
+        totals = rows.groupBy(*self.partition).agg(*per_slice)
 
         # This window sees at most n_slices rows. Each also speaks for the empty slices before it.
         in_order = Window.partitionBy(*self.identity).orderBy(SLICE)

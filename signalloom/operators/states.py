@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from signalloom.functions.instants import BEGINNING, DAY, Instant, TimeWindow, to_ns
 from signalloom.functions.names import any_of, named
-from signalloom.functions.readings import newest
+from signalloom.functions.readings import INSTANT, SIGNAL, newest
 from signalloom.operators.intervals import Periods
-from signalloom.operators.reshape import align
+from signalloom.operators.reshape import side_by_side
 from signalloom.operators.series import SLICE, WHOLE, Series, at_or_before
 from signalloom.operators.skew import KEY_HASH, join_lookup
-from signalloom.session import cut_lineage, single_row
-from signalloom.sources.archive import stack
+from signalloom.session import cut_lineage, small_table
+from signalloom.sources.archive import Archive, Signal, stack
 
 CHANGED = "changed_ns"
 LOOKBACKS = (DAY, 27 * DAY)
@@ -36,15 +36,12 @@ class StateLog:
     periods: Periods | None
 
     @classmethod
-    def of(cls, cells: DataFrame, states: Iterable[str], window: TimeWindow | None = None) -> StateLog:
-        """The log of these columns. With a ``window`` it holds within that, and little else is read."""
-        states = list(states)
-        starting = dict.fromkeys(states)
-        if window is not None:
-            starting, cells = values_at(cells, states, window.first_ns - 1), cells.where(window.holds())
-        values = {name: F.lit(value).cast(cells.schema[name].dataType) for name, value in starting.items()}
-        opening = single_row(cells.sparkSession, ts_ns=F.lit(BEGINNING), **values)
-        changes = cut_lineage(align(cells, states).union(opening).withColumnRenamed("ts_ns", CHANGED))
+    def of(cls, archive: Archive, states: Mapping[str, Signal], window: TimeWindow | None = None) -> StateLog:
+        """The log of these signals. With a ``window`` it holds within that, and little else is read."""
+        starting = dict.fromkeys(states) if window is None else values_at(archive, states, window.first_ns - 1)
+        logged = side_by_side(archive.selected(states, window), states)
+        opening = small_table(archive.spark, [[BEGINNING, *starting.values()]], logged.schema.toDDL())
+        changes = cut_lineage(logged.union(opening).withColumnRenamed("ts_ns", CHANGED))
         return cls(changes, Periods.between_changes(changes, CHANGED))
 
     def instants(self) -> DataFrame:
@@ -74,25 +71,25 @@ def carry_states(
     State columns hold their latest value at or before the instant. Sampled columns hold the value
     at the instant itself, else null. ``event_flag`` tells whether a state was logged there.
     """
-    series = Series.of_cells(cells, [*states, *sampled], keys).with_columns(event_flag=_any_present(states))
+    is_event = any_of(named(name).isNotNull() for name in states)
+    series = Series.of_cells(cells, [*states, *sampled], keys).with_columns(event_flag=is_event)
     return series.scan(**{name: at_or_before(name) for name in states})
 
 
-def values_at(cells: DataFrame, columns: Sequence[str], instant: Instant) -> dict[str, Any]:
-    """The latest value of each column at or before an instant, however old; None if it has none.
+def values_at(archive: Archive, layout: Mapping[str, Signal], instant: Instant) -> dict[str, Any]:
+    """The latest reading of each column's signal at or before an instant, however old; None if it has none.
 
     The last change is usually recent. The search therefore steps back over ever longer stretches
     and stops once all values are found, which spares the scan of older files.
     """
-    values, last_ns = dict.fromkeys(columns), to_ns(instant)
+    found, last_ns = {}, to_ns(instant)
     for first_ns in [*(max(last_ns - lookback, BEGINNING + 1) for lookback in LOOKBACKS), BEGINNING]:
-        missing = [name for name, value in values.items() if value is None]
+        missing = {name: signal for name, signal in layout.items() if signal not in found}
         if not missing:
             break
-        stretch = cells.where(TimeWindow(first_ns, last_ns).holds() & _any_present(missing))
-        values.update(zip(missing, stretch.agg(*(newest(named(name))["value"] for name in missing)).first()))
+        found |= _latest_readings(archive.selected(missing, TimeWindow(first_ns, last_ns)))
         last_ns = first_ns - 1
-    return values
+    return {name: found.get(signal) for name, signal in layout.items()}
 
 
 def stretches(series: Series, value: str, peaks: Sequence[str] = ()) -> DataFrame:
@@ -145,5 +142,12 @@ def _fuse(pieces: DataFrame, partition: Sequence[str], value: str, peaks: Sequen
     return merged.withColumnRenamed("_opened_ns", "first_ns")
 
 
-def _any_present(columns: Iterable[str]) -> Column:
-    return any_of(named(name).isNotNull() for name in columns)
+def _latest_readings(readings: Mapping[str, DataFrame]) -> dict[Signal, Any]:
+    """The last reading of each of the few signals whose rows these are."""
+    typed = stack(
+        rows.select(*INSTANT, "logged_at", F.lit(value_type).alias("value_type"), F.col("reading").alias(value_type))
+        for value_type, rows in readings.items()
+    )
+    lasts = [newest(F.col(value_type))["value"].alias(value_type) for value_type in readings]
+    signals = typed.groupBy(*reversed(SIGNAL), "value_type").agg(*lasts).collect()
+    return {Signal(row.variable_name, row.value_type, row.system_name): row[row.value_type] for row in signals}

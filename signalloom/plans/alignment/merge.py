@@ -3,6 +3,9 @@
 In all merged tables a state column holds its latest reading at or before the row, however old. A
 sampled column holds the reading, or bin mean, at exactly that instant and is never carried.
 ``event_flag`` marks the rows at which a state was logged. Signals that share an instant share a row.
+
+Every state is a filled column of every row, so :func:`merge_window` and :func:`merge_runs` suit up to
+about a hundred machine-wide states. For the states of all devices use :func:`merge_devices`.
 """
 
 from __future__ import annotations
@@ -45,7 +48,7 @@ def merge_window(
     readings = archive.selected(sampled, window)
     if bin_width is not None:
         readings = _bin_means(readings, bin_centre(F.col("ts_ns"), duration_ns(bin_width), window.first_ns))
-    log = StateLog.of(archive.cells(states), states, window)
+    log = StateLog.of(archive, states, window)
     return log.attach(side_by_side(readings, sampled, also_at=log.instants())).select(*_columns(states, sampled))
 
 
@@ -63,7 +66,7 @@ def merge_runs(
     run = ["run_no", "end_ns"]
     if bin_width is not None:
         readings = _bin_means(readings, bin_centre(F.col("ts_ns"), duration_ns(bin_width), F.col("start_ns")), run)
-    log = StateLog.of(archive.cells(states), states, periods.extent)
+    log = StateLog.of(archive, states, periods.extent)
     rows = side_by_side(readings, sampled, run, also_at=periods.holding(log.instants()))
     return log.attach(rows, at=F.least("ts_ns", F.col("end_ns") - 1)).select("run_no", *_columns(states, sampled))
 

@@ -43,7 +43,7 @@ def device_state_merge(spark: SparkSession, archive_dir: str) -> DataFrame:
 def samples_with_machine_state(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Stamp every scalar sample in the archive with the run, mode and focus in force at its instant."""
     archive = Archive(spark, archive_dir)
-    log = StateLog.of(archive.cells(MACHINE_STATES), MACHINE_STATES)
+    log = StateLog.of(archive, MACHINE_STATES)
     return log.attach(samples(archive.readings("scalar"))).select(*SIGNAL, "ts_ns", "reading", *MACHINE_STATES)
 
 

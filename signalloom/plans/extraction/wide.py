@@ -40,8 +40,7 @@ def last_values(archive: Archive, selection: Selection, instant: Instant) -> dic
 
     Recent days are searched first, so this is cheap however long the archive's history is.
     """
-    layout = resolve(archive, selection)
-    return values_at(archive.cells(layout), list(layout), instant) if layout else {}
+    return values_at(archive, resolve(archive, selection), instant)
 
 
 def group_layout(archive: Archive, group_names: Sequence[str]) -> dict[str, Signal]:

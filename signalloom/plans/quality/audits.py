@@ -37,7 +37,7 @@ def find_gaps(readings: DataFrame, factor: int) -> DataFrame:
 def audit_modes(archive: Archive, rows: DataFrame, run_signal: Signal, mode_signal: Signal) -> DataFrame:
     """Per recorded stay in a mode: its rows, and how many of them the logged signals place elsewhere."""
     stays, logged = archive.table("run_modes"), {"logged_run": run_signal, "logged_mode": mode_signal}
-    placed = join_intervals(StateLog.of(archive.cells(logged), logged).attach(rows.select("ts_ns")), stays)
+    placed = join_intervals(StateLog.of(archive, logged).attach(rows.select("ts_ns")), stays)
     counts = placed.groupBy("run_no", "start_ns").agg(
         F.count("*").alias("n_rows"),
         F.count_if(~F.col("logged_run").eqNullSafe(F.col("run_no"))).alias("n_other_run"),

@@ -123,7 +123,7 @@ def recent_runs(archive: Archive, run_signal: Signal, until: Instant, lookback:
     run_numbers, last_ns, span_ns = archive.readings(run_signal), to_ns(until), duration_ns(lookback)
     while True:
         window = TimeWindow(max(last_ns - span_ns, BEGINNING + 1), last_ns)
-        running_before = values_at(run_numbers, ["reading"], window.first_ns - 1)["reading"]
+        running_before = values_at(archive, {"run_no": run_signal}, window.first_ns - 1)["run_no"]
         runs = with_durations(logged_runs(run_numbers.where(window.holds()), running_before))
         if running_before is None or window.first_ns == BEGINNING + 1 or not runs.where("is_last_completed").isEmpty():
             return runs

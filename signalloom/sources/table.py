@@ -4,7 +4,7 @@ Spark's overwrite modes delete before they commit, keep sub-partitions that the
 can't tell a half-written folder from a whole one. Here every write is a plain ``partitionBy`` write
 to a new folder, and counts only once a small manifest names it::
 
-    <path>/write_id=<id>/run_no=3101/mode=RAMP/part-....parquet
+    <path>/write_id=<version>-<random>/run_no=3101/mode=RAMP/part-....parquet
     <path>/_manifests/000000000007.json
 
 Readers thus see the table before or after a write and never in between, on object stores too.
@@ -122,13 +122,25 @@ class PartitionedTable:
         self._files.publish(self._manifest_file(after.version), after.text())
         return written
 
-    def unused_folders(self) -> list[str]:
-        """The folders of replaced partitions and unfinished writes. Ask only while no write is running."""
-        live = self._manifest().writes
+    def compact(self, partitions: Iterable[int]) -> None:
+        """Rewrite partitions that many appends have left in small files."""
+        partitions = set(partitions)
+        self.write(self.read(partitions), replace=partitions)
+
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The folders of replaced partitions and failed writes, which a retention job may clear at any time.
+
+        Those of the last ``keep_versions`` versions are spared, for readers that are still at work.
+        """
+        version = self._manifest().version - max(keep_versions, 1) + 1
+        if version < 1:
+            return []
+        live = _Manifest.parse(self._files.read(self._manifest_file(version))).writes
         writes = [name.partition("=")[2] for name in self._files.names(self.path) if name.startswith(WRITE_ID)]
         return sorted(
             self._folder(write, partition)
             for write in writes
+            if int(write.partition("-")[0]) <= version
             for partition in self._partitions_in(f"{self.path}/{WRITE_ID}={write}")
             if write not in live.get(partition, ())
         )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from signalloom.operators import fill
 from signalloom.operators.series import Series
@@ -37,6 +38,13 @@ def test_interpolation_restores_a_straight_line_across_empty_slices(spark, as_if
     assert values_of(fill.interpolate(series, ["A.x:V"])) == list(range(129))
 
 
+def test_many_columns_are_interpolated_at_once(spark, as_if_huge):
+    values = {f"v{number}": F.when(F.col("id") % 64 == 0, F.col("id") * float(number)) for number in range(30)}
+    series = Series.of(spark.range(65).withColumns({"ts_ns": T + F.col("id") * 1000, **values}))
+    filled = fill.interpolate(series, values).table()
+    assert rows_of(filled, *values) == [tuple(step * number for number in range(30)) for step in range(65)]
+
+
 def test_vectors_are_interpolated_where_both_neighbours_are_finite(spark):
     series = series_of(spark, {0: [1.0, 2.0, INF, 5.0], 1: None, 2: [3.0, 6.0, 1.0]}, "ARRAY<DOUBLE>")
     assert values_of(fill.interpolate(series, ["A.x:V"]))[1] == [2, 4, None, None]

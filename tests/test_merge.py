@@ -6,6 +6,7 @@ import pytest
 
 import signalloom as sl
 from signalloom.functions.instants import DAY
+from signalloom.operators.reshape import FEW_COLUMNS
 from tests.building import T, archive_of, logged, rows_of
 
 STATES = {"number": sl.Signal("R.1:NUMBER", "long"), "mode": sl.Signal("R.1:MODE", "string")}
@@ -57,6 +58,12 @@ def test_a_mean_stamped_past_the_end_of_its_run_keeps_the_runs_last_state(archiv
     ]
 
 
+def test_many_states_are_merged_like_a_few(archive, any_size):
+    silent = {f"silent{number}": sl.Signal(str(number), "string") for number in range(FEW_COLUMNS)}
+    few, many = (sl.merge_window(archive, T, T + 40, states, SAMPLED) for states in (STATES, STATES | silent))
+    assert rows_of(many, *few.columns) == rows_of(few)
+
+
 def test_merges_refuse_what_they_cannot_build(archive):
     with pytest.raises(ValueError, match="not before"):
         sl.merge_window(archive, T, T, STATES, SAMPLED)

@@ -73,9 +73,14 @@ def test_replacing_a_partition_leaves_none_of_its_old_folders_in_the_table(spark
     assert rows_of(reopened.read()) == [(1, "A", 4), (2, "A", 3), (2, "A", 5)]
     assert rows_of(snapshot) == [(1, "A", 1), (1, "B", 2), (2, "A", 3)]
     assert [Path(folder).name for folder in table.unused_folders()] == ["run=1"]
+    assert table.unused_folders(keep_versions=3) == []
     with pytest.raises(TypeError, match="stored as bigint"):
         table.write(table.read().withColumn("x", F.lit("text")))
 
+    table.compact([2])
+    assert rows_of(table.read([2])) == [(2, "A", 3), (2, "A", 5)]
+    assert len(table.read([2]).inputFiles()) == 1
+
 
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     files, file = Files(spark, str(tmp_path)), f"{tmp_path}/1.json"
@@ -107,10 +112,12 @@ def test_a_half_written_run_is_not_taken_for_present(spark, archive, tmp_path, m
     monkeypatch.undo()
     files, store = files_in(tmp_path), RunStore(spark, tmp_path)
     assert list(tmp_path.glob("*/run_no=2")) and store.stored_runs() == {1}
+    assert store.table.unused_folders() == []
 
     assert store.store(archive, [1, 2], MODE, FIRST) == {1: "present", 2: "written"}
     assert rows_of(store.read(), *COLUMNS) == STORED
     assert files.items() <= files_in(tmp_path).items()
+    assert [Path(folder).name for folder in store.table.unused_folders()] == ["run_no=2"]
 
 
 def test_adding_signals_loses_nothing_and_touches_only_the_chosen_runs(spark, archive, tmp_path, monkeypatch):
