@@ -18,7 +18,7 @@ from signalloom.functions.instants import BEGINNING, FOREVER, Duration, TimeWind
 from signalloom.functions.names import named
 from signalloom.operators.series import Series, following, running
 from signalloom.operators.skew import column_bytes, fits_broadcast, join_lookup, with_range_index
-from signalloom.session import broadcast_limit, single_row
+from signalloom.session import broadcast_limit, cut_lineage, single_row
 from signalloom.sources.archive import stack
 
 MAX_CELLS = 1_024
@@ -80,18 +80,20 @@ class Periods:
         return cls(listed, outline.cuts, outline.extent, is_small)
 
     @classmethod
-    def between_changes(cls, changes: DataFrame, at: str) -> Periods | None:
-        """The periods from each row's instant to the next row's, with the other columns carried forward.
+    def between_changes(cls, changes: DataFrame) -> Periods | None:
+        """The periods from each row's ``ts_ns`` to the next row's, with the other columns carried forward.
 
         None unless they measure small enough to be broadcast, and so to be made in one task.
         """
-        outline = Outline.of(changes, at, at)
+        outline = Outline.of(changes, "ts_ns", "ts_ns")
         if (outline.n_rows + len(outline.cuts)) * outline.row_bytes > broadcast_limit(changes.sparkSession):
             return None
-        in_time = Window.orderBy(at)
-        carried = {name: F.last(named(name), ignorenulls=True).over(in_time) for name in changes.drop(at).columns}
-        last = F.coalesce(F.lead(at).over(in_time) - 1, F.lit(FOREVER))
-        bounded = changes.coalesce(1).withColumns({**carried, "_first_ns": F.col(at), "_last_ns": last})
+        in_time = Window.orderBy("ts_ns")
+        bounded = changes.coalesce(1).select(
+            *(F.last(named(name), True).over(in_time).alias(name) for name in changes.drop("ts_ns").columns),
+            F.col("ts_ns").alias("_first_ns"),
+            F.coalesce(F.lead("ts_ns").over(in_time) - 1, F.lit(FOREVER)).alias("_last_ns"),
+        )
         return cls(_listed(bounded, outline.cuts), outline.cuts, TimeWindow(outline.extent.first_ns, FOREVER), True)
 
     def holding(self, rows: DataFrame, at: str = "ts_ns") -> DataFrame:
@@ -179,11 +181,13 @@ def join_windows(rows: DataFrame, windows: DataFrame, keys: Sequence[str]) -> Da
     def cell(instant: Column) -> Column:
         return F.call_function("shiftright", instant, F.col("_shift"))
 
-    in_use = levelled.groupBy(*keys, "_shift").agg(F.min(first).alias("_from_ns"), F.max(last).alias("_to_ns"))
-    visits = join_lookup(rows, in_use, keys).where(F.col("ts_ns").between(F.col("_from_ns"), F.col("_to_ns")))
-    located = visits.withColumn("_cell", cell(F.col("ts_ns"))).drop("_from_ns", "_to_ns")
     listed = levelled.withColumn("_cell", F.explode(F.sequence(cell(first), cell(last))))
-    pairs = join_lookup(located, listed, ["_cell", "_shift", *keys])
+    small = fits_broadcast(listed)
+    in_use = levelled.groupBy(*keys, "_shift").agg(F.min(first).alias("_from_ns"), F.max(last).alias("_to_ns"))
+    visits = join_lookup(rows, in_use, keys, small=small or fits_broadcast(in_use))
+    located = visits.where("ts_ns BETWEEN _from_ns AND _to_ns").withColumn("_cell", cell(F.col("ts_ns")))
+    located = located.drop("_from_ns", "_to_ns")
+    pairs = join_lookup(located if small else cut_lineage(located), listed, ["_cell", "_shift", *keys], small=small)
     return pairs.where(F.col("ts_ns").between(first, last)).drop("_shift", "_cell")
 
 

@@ -20,6 +20,7 @@ def number_rows(table: DataFrame, order: Sequence[str], name: str) -> DataFrame:
         table.orderBy(*order).withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
     parts = placed.groupBy("_part").agg(F.count("*").alias("_size"), F.max("_id").alias("_last_id"))
+    # The window and the broadcast hold at most one row per shuffle partition.
     rows_so_far = F.sum("_size").over(Window.orderBy("_part"))
     offsets = parts.select("_part", (rows_so_far - F.col("_last_id")).alias("_offset"))
     numbered = placed.join(F.broadcast(offsets), "_part").withColumn(name, F.col("_id") + F.col("_offset"))

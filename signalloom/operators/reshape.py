@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalloom.functions.instants import utc_timestamp
 from signalloom.functions.names import device_of, named
 from signalloom.functions.readings import SIGNAL, first_logged_cells, unwrap
+from signalloom.session import small_table
 from signalloom.sources.archive import Signal, as_cells, stack
 
 MAX_COLUMNS = 10_000
@@ -40,30 +40,29 @@ def side_by_side(
     readings: Mapping[str, DataFrame],
     layout: Mapping[str, Signal],
     keys: Sequence[str] = (),
-    also_at: DataFrame | None = None,
+    events: DataFrame | None = None,
 ) -> DataFrame:
     """One row per key and instant, and one column per signal with its first-logged reading there.
 
-    ``readings`` holds the signals' rows by value type. The keys and instants of ``also_at`` get a
-    row even if no signal has a reading there.
+    ``readings`` holds the signals' rows by value type. The keys and instants of ``events`` get a row
+    even if no signal has a reading there, and are marked in a further column ``event_flag``.
     """
     require_few_columns(len(layout))
     index = ["ts_ns", *keys]
-    blanks = [] if also_at is None else [also_at.select(*index)]
     if len(layout) <= FEW_COLUMNS:
-        return align(stack([as_cells(readings, layout), *blanks]), layout, keys)
-
-    # With many columns, testing each row against all of them is the main cost. Label the rows instead.
-    labels = {signal: label for label, signal in enumerate(dict.fromkeys(layout.values()))}
-    parts = [
-        _labelled(rows, {signal: label for signal, label in labels.items() if signal.value_type == kind})
-        .groupBy(*index, "_label")
-        .agg(F.min_by("reading", "logged_at").alias(kind))
-        for kind, rows in readings.items()
-    ]
-    maps = [_by_label(F.col("_label"), F.col(kind)).alias(kind) for kind in readings]
-    columns = [F.expr(f"`{signal.value_type}`[{labels[signal]}]").alias(name) for name, signal in layout.items()]
-    return stack([*parts, *blanks]).groupBy(*index).agg(*maps).select(*keys, "ts_ns", *columns)
+        parts, aggregates, columns = [as_cells(readings, layout)], first_logged_cells(layout), list(map(named, layout))
+    else:
+        # With many columns, testing each row against all of them is the main cost. Label the rows instead.
+        labels = {signal: label for label, signal in enumerate(dict.fromkeys(layout.values()))}
+        parts = [_labelled_samples(rows, value_type, labels, index) for value_type, rows in readings.items()]
+        aggregates = {value_type: _by_label(F.col("_label"), F.col(value_type)) for value_type in readings}
+        columns = [F.expr(f"`{signal.value_type}`[{labels[signal]}]").alias(name) for name, signal in layout.items()]
+    if events is not None:
+        parts.append(events.select(*index, F.lit(True).alias("event_flag")))
+        aggregates["event_flag"] = F.count("event_flag") > 0
+        columns.append(F.col("event_flag"))
+    instants = stack(parts).groupBy(*index).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return instants.select(*keys, "ts_ns", *columns)
 
 
 def pivot(
@@ -125,14 +124,14 @@ def value_counts(rows: DataFrame, keys: Sequence[str] = SIGNAL) -> DataFrame:
     )
 
 
-def _labelled(rows: DataFrame, labels: Mapping[Signal, int]) -> DataFrame:
-    """The rows of these signals with their ``_label``. The broadcast has at most ``MAX_COLUMNS`` rows."""
-    lookup = {
-        "system_name": pa.array([signal.system for signal in labels], pa.string()),
-        "variable_name": [signal.name for signal in labels],
-        "_label": list(labels.values()),
-    }
-    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(pa.table(lookup))), list(SIGNAL))
+def _labelled_samples(
+    rows: DataFrame, value_type: str, labels: Mapping[Signal, int], index: Sequence[str]
+) -> DataFrame:
+    """The first-logged reading per index and ``_label``. The broadcast has at most ``MAX_COLUMNS`` rows."""
+    entries = [(signal.system, signal.name, labels[signal]) for signal in labels if signal.value_type == value_type]
+    lookup = small_table(rows.sparkSession, entries, "system_name STRING, variable_name STRING, _label INT")
+    cells = rows.join(F.broadcast(lookup), list(SIGNAL)).groupBy(*index, "_label")
+    return cells.agg(F.min_by("reading", "logged_at").alias(value_type))
 
 
 def _by_label(label: Column, value: Column) -> Column:

@@ -9,7 +9,7 @@ are light enough skip all that. Results never depend on where the cuts fall.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -105,11 +105,17 @@ def running(fold: str, value: Column | str, *, backward: bool = False, inclusive
 
 @dataclass(frozen=True)
 class Series:
-    """Rows that are unique in ``keys`` and the integer ``order``, none of which may be null.
-
-    Without keys the whole table is one series. A series made from a ``log`` remembers it, and the
-    columns that are still ``as_logged``. The nearest value of such a column is handed between
-    slices straight from the log, by an aggregate that shuffles one row per slice.
+    """A table seen as ordered series, with each row assigned to its slice.
+
+    Attributes:
+        rows: The table. For a scan it must be unique in ``keys`` and ``order``, none of which may be null.
+        keys: The columns that tell series apart. Without any, the whole table is one series.
+        order: The integer column that gives a row's position in its series.
+        n_slices: Into how many slices the heavy series are cut; 0 if none is.
+        has_hot_position: Whether one position had so many copies that they are combined before the shuffle.
+        log: The rows before repeats were resolved, if the series was made from such.
+        as_logged: The columns that still hold the first-logged value. What a slice hands on of these
+            is aggregated straight from the log, which spares a second shuffle of the rows.
     """
 
     rows: DataFrame
@@ -122,7 +128,7 @@ class Series:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str] = (), order: str = "ts_ns", longest: int | None = None) -> Series:
-        """Series of rows that are unique already.
+        """Series of the rows as they are.
 
         The input is sampled first, so checkpoint a costly one. That is skipped if ``longest``, a
         known bound on the length of a series, shows that none needs cutting.
@@ -181,12 +187,21 @@ class Series:
     @property
     def partition(self) -> list[str]:
         """The columns that identify a slice, or a whole series where none is cut."""
-        return [*self.identity, SLICE] if self.is_sliced else self.identity
+        return [*self.identity, SLICE] if SLICE in self.rows.columns else self.identity
 
     def table(self) -> DataFrame:
         """The rows, without the bookkeeping."""
         return self.rows.drop(KEY_HASH, SLICE)
 
+    def apart(self, work: Callable[[Series], DataFrame]) -> DataFrame:
+        """Do the work separately for the few series that were cut, so that the others are spared its extra steps."""
+        if not (self.is_sliced and self.keys):
+            return work(self)
+        is_cut = F.col(SLICE) != WHOLE
+        cut = replace(self, rows=self.rows.where(is_cut))
+        whole = replace(self, rows=self.rows.where(~is_cut), n_slices=0)
+        return work(cut).unionByName(work(whole))
+
     def where(self, condition: Column) -> Series:
         """The same series with fewer rows."""
         return replace(self, rows=self.rows.where(condition), as_logged=frozenset())
@@ -208,7 +223,8 @@ class Series:
         local = {source: scan.along(source, self.partition, self.order) for source, scan in sources.items()}
         rows, results = self.rows.withColumns(inputs), local.values()
         if self.is_sliced:
-            rows = rows.withColumns(local).join(self._seeds(sources, inputs), self.partition, "left")
+            seeds = self._seeds(sources, self._totals(sources, inputs))
+            rows = rows.withColumns(local).join(seeds, self.partition, "left")
             results = [scan.seeded(source, f"{source}_seed") for source, scan in sources.items()]
         scanned = rows.withColumns(dict(zip(scans, results)))
         return self._changed(scanned.drop(*sources, *(f"{source}_seed" for source in sources)), scans)
@@ -228,8 +244,8 @@ class Series:
         merged = rows.groupBy(*grouping).agg(*columns) if columns else rows.select(*grouping).distinct()
         return replace(self, rows=merged)
 
-    def _seeds(self, scans: Mapping[str, Scan], inputs: Mapping[str, Column]) -> DataFrame:
-        """For every slice, what the other slices of its series hand on."""
+    def _totals(self, scans: Mapping[str, Scan], inputs: Mapping[str, Column]) -> DataFrame:
+        """One row for each slice that has anything to hand on."""
         from_log = all(
             scan.fold == "nearest" and isinstance(scan.value, str) and scan.value in self.as_logged
             for scan in scans.values()
@@ -238,20 +254,23 @@ class Series:
         if len(scans) <= MAX_FILTERED_SCANS:
             rows = rows.where(" OR ".join(f"{source} IS NOT NULL" for source in scans))
         per_slice = [scan.total(source, self.order, from_log).alias(source) for source, scan in scans.items()]
-        totals = rows.groupBy(*self.partition).agg(*per_slice)
+        return rows.groupBy(*self.partition).agg(*per_slice)
 
-        # This window sees at most n_slices rows. Each also speaks for the empty slices before it.
-        in_order = Window.partitionBy(*self.identity).orderBy(SLICE)
-        last_served = F.when(F.lead(SLICE).over(in_order).isNull(), self.n_slices - 1).otherwise(F.col(SLICE))
-        served = F.sequence(F.lag(SLICE, 1, -1).over(in_order) + 1, last_served)
-        others = {
+    def _seeds(self, scans: Mapping[str, Scan], totals: DataFrame) -> DataFrame:
+        """For every slice, what the other slices of its series hand on. No window sees over ``n_slices`` rows."""
+        from_others = {
             f"{source}_seed": replace(scan, inclusive=False, stamp=False).along(source, self.identity, SLICE)
             for source, scan in scans.items()
         }
-        spread = totals.withColumns({**others, "_served": served}).withColumn("_target", F.explode("_served"))
+        # A slice without totals is served by the next one that has some, or else by the last.
+        in_order = Window.partitionBy(*self.identity).orderBy(SLICE)
+        last_served = F.when(F.lead(SLICE).over(in_order).isNull(), self.n_slices - 1).otherwise(F.col(SLICE))
+        served = F.sequence(F.lag(SLICE, 1, -1).over(in_order) + 1, last_served)
+        targets = totals.withColumns({**from_others, "_served": served}).withColumn("_target", F.explode("_served"))
 
         def seed(source: str, scan: Scan) -> Column:
-            rest, is_passed = f"{source}_seed", F.expr(f"_target {'<' if scan.backward else '>'} {SLICE}")
-            return F.when(is_passed, scan.seeded(source, rest)).otherwise(F.col(rest)).alias(rest)
+            """What the others hand on, and the server's own total too if the scan passes it first."""
+            rest, passes_server = f"{source}_seed", F.expr(f"_target {'<' if scan.backward else '>'} {SLICE}")
+            return F.when(passes_server, scan.seeded(source, rest)).otherwise(F.col(rest)).alias(rest)
 
-        return spread.select(*self.identity, F.col("_target").alias(SLICE), *map(seed, scans, scans.values()))
+        return targets.select(*self.identity, F.col("_target").alias(SLICE), *map(seed, scans, scans.values()))

@@ -76,11 +76,13 @@ def measure_load(rows: DataFrame, keys: Sequence[str], order: str | None = None)
         return KeyLoad(keys)
     hot = sample[key_rows > slice_rows].sort_values("position")
     slice_starts = hot.groupby(hot["weight"].cumsum() // slice_rows)["position"].first()
+    # Positions that are equal as doubles can't be cut apart, and so count as one.
+    position_rows = hot.groupby(["key", hot["position"].astype(float)])["weight"].sum()
     return KeyLoad(
         keys,
         hot_hashes=tuple(hot["key"].unique().tolist()),
         cuts=tuple(slice_starts.tolist()),
-        has_hot_position=bool(hot.groupby(["key", "position"])["weight"].sum().max() > slice_rows),
+        has_hot_position=bool(position_rows.max() > slice_rows),
     )
 
 

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from signalloom.functions.instants import BEGINNING, DAY, Instant, TimeWindow, to_ns
 from signalloom.functions.names import any_of, named
 from signalloom.functions.readings import INSTANT, SIGNAL, newest
+from signalloom.operators.fill import union_forward_fill
 from signalloom.operators.intervals import Periods
 from signalloom.operators.reshape import side_by_side
-from signalloom.operators.series import SLICE, WHOLE, Series, at_or_before
+from signalloom.operators.series import SLICE, WHOLE, Series, at_or_before, previous
 from signalloom.operators.skew import KEY_HASH, join_lookup
 from signalloom.session import cut_lineage, small_table
 from signalloom.sources.archive import Archive, Signal, stack
 
-CHANGED = "changed_ns"
 LOOKBACKS = (DAY, 27 * DAY)
 
 
@@ -27,11 +27,15 @@ LOOKBACKS = (DAY, 27 * DAY)
 class StateLog:
     """States that apply to all signals alike, such as run and mode, ready to be stamped on other rows.
 
-    ``changes`` has a row for each instant at which a state was logged, and one at the beginning of
-    time with the starting values. If it measures small it is also kept as ``periods``, which are
-    broadcast, so that the stamped rows need neither a shuffle nor a sort.
+    Attributes:
+        instants: The instants ``ts_ns`` at which a state was logged, changed or not.
+        changes: The states logged at each instant, and the starting values at the beginning of time.
+            A log that is too large to broadcast is first rid of the rows that change nothing.
+        periods: The same as intervals, if they measure small. These are broadcast, so that the
+            stamped rows need neither a shuffle nor a sort.
     """
 
+    instants: DataFrame
     changes: DataFrame
     periods: Periods | None
 
@@ -41,25 +45,23 @@ class StateLog:
         starting = dict.fromkeys(states) if window is None else values_at(archive, states, window.first_ns - 1)
         logged = side_by_side(archive.selected(states, window), states)
         opening = small_table(archive.spark, [[BEGINNING, *starting.values()]], logged.schema.toDDL())
-        changes = cut_lineage(logged.union(opening).withColumnRenamed("ts_ns", CHANGED))
-        return cls(changes, Periods.between_changes(changes, CHANGED))
-
-    def instants(self) -> DataFrame:
-        """The instants ``ts_ns`` at which a state was logged."""
-        return self.changes.where(F.col(CHANGED) > BEGINNING).select(F.col(CHANGED).alias("ts_ns"))
+        changes = cut_lineage(logged.union(opening))
+        instants, periods = changes.select("ts_ns").where(F.col("ts_ns") > BEGINNING), Periods.between_changes(changes)
+        if periods is None:
+            changes = _without_repeats(changes, list(states))
+            periods = Periods.between_changes(changes)
+        return cls(instants, changes, periods)
 
     def attach(self, rows: DataFrame, at: Column | None = None) -> DataFrame:
-        """Add the states in force at each row's instant, and ``changed_ns``, when any was last logged.
+        """Add the states in force at each row's ``ts_ns``, or at another instant.
 
-        A large log is carried along the rows' distinct instants, which are then joined back.
+        Too many changes to broadcast are carried along the rows' distinct instants, which are then joined back.
         """
         rows = rows.withColumn("_at", F.col("ts_ns") if at is None else at)
         if self.periods is not None:
             return self.periods.holding(rows, "_at").drop("_at")
-        rows, columns = cut_lineage(rows), self.changes.columns
-        logged = self.changes.withColumns({"ts_ns": F.col(CHANGED), "logged_at": F.timestamp_micros(F.lit(0))})
-        instants = Series.of_cells(stack([logged, rows.select(F.col("_at").alias("ts_ns"))]), columns)
-        carried = instants.scan(**{name: at_or_before(name) for name in columns}).table()
+        rows, states = cut_lineage(rows), self.changes.drop("ts_ns").columns
+        carried = union_forward_fill([self.changes, rows.select(F.col("_at").alias("ts_ns"))], states)
         return join_lookup(rows, carried.withColumnRenamed("ts_ns", "_at"), ["_at"], small=False).drop("_at")
 
 
@@ -142,6 +144,15 @@ def _fuse(pieces: DataFrame, partition: Sequence[str], value: str, peaks: Sequen
     return merged.withColumnRenamed("_opened_ns", "first_ns")
 
 
+def _without_repeats(logged: DataFrame, states: Sequence[str]) -> DataFrame:
+    """The opening row, and the rows in which some state differs from its last value."""
+    earlier = {name: f"_earlier{index}" for index, name in enumerate(states)}
+    linked = Series.of(logged).scan(**{earlier[name]: previous(name) for name in states}).table()
+    differences = [named(name).isNotNull() & ~named(name).eqNullSafe(F.col(earlier[name])) for name in states]
+    is_change = any_of([F.col("ts_ns") == BEGINNING, *differences]).alias("_is_change")
+    return cut_lineage(linked.select(*map(named, logged.columns), is_change)).where("_is_change").drop("_is_change")
+
+
 def _latest_readings(readings: Mapping[str, DataFrame]) -> dict[Signal, Any]:
     """The last reading of each of the few signals whose rows these are."""
     typed = stack(

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalloom.functions.readings import SIGNAL
 from signalloom.operators.series import Series, running
 from signalloom.operators.skew import fits_broadcast, join_lookup
 from signalloom.session import cut_lineage, written
 
+_CLIPPED = ("n_samples", "n_kept", "n_rounds", "baseline", "noise")
+
 
 def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Per key the ``median`` of an integer column; of an even count, the lower of the middle two.
@@ -28,37 +29,77 @@ def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
     return middle.select(*keys, F.col(column).alias("median"))
 
 
-def sigma_clip(samples: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
-    """Each signal's ``baseline`` and ``noise``: mean and deviation after outliers are removed repeatedly.
+def with_median(series: Series, column: str) -> DataFrame:
+    """The rows, each with the :func:`exact_median` of a non-null column over its whole series."""
+    if series.is_sliced:
+        rows = written(series.table())
+        return join_lookup(rows, cut_lineage(exact_median(rows, series.keys, column)), series.keys)
+    whole = Window.partitionBy(*series.partition)
+    halves = series.with_columns(_half=F.ntile(2).over(whole.orderBy(column)))
+    lower_top = F.max(F.when(F.col("_half") == 1, F.col(column))).over(whole)
+    return halves.with_columns(median=lower_top).drop("_half").table()
+
+
+def sigma_clip(series: Series, sigmas: float, max_passes: int) -> DataFrame:
+    """Each series' ``baseline`` and ``noise``: mean and deviation of ``reading`` once outliers are gone.
 
-    Each pass removes the samples more than ``sigmas`` deviations from the mean of those remaining.
-    What remains is always a range of values, so a pass is one filtered aggregate, and the extremes
-    of the last pass show which signals need another.
+    Each pass removes the readings more than ``sigmas`` deviations from the mean of those remaining.
+    ``n_kept`` of the ``n_samples`` remain, and ``n_rounds`` counts the passes that removed any.
     """
-    reading, low, high, baseline = F.col("reading"), F.col("low"), F.col("high"), F.col("baseline")
-    reach = F.col("noise") * sigmas
-    description = [
-        F.count("*").alias("n_kept"),
-        F.avg(reading).alias("baseline"),
-        F.stddev_pop(reading).alias("noise"),
-        F.min(reading).alias("low"),
-        F.max(reading).alias("high"),
-    ]
-    has_outliers = (low < high) & (F.greatest(high - baseline, baseline - low) > reach)
-
-    values = written(samples.select(*SIGNAL, "reading"))
-    unclipped = values.groupBy(*SIGNAL).agg(F.count("*").alias("n_samples"), F.lit(0).alias("n_rounds"), *description)
-    signals = cut_lineage(unclipped)
-    small = fits_broadcast(signals)
+
+    def clip(part: Series) -> DataFrame:
+        method = _clip_by_aggregates if part.is_sliced else _clip_in_place
+        return method(part, sigmas, max_passes).select(*series.keys, *_CLIPPED)
+
+    return series.apart(clip)
+
+
+def _clip_in_place(series: Series, sigmas: float, max_passes: int) -> DataFrame:
+    """All passes as windows in the task that holds the series, without a further shuffle."""
+    whole = Window.partitionBy(*series.partition)
+    moments = {name: aggregate.over(whole) for name, aggregate in _moments().items()}
+    rows = series.rows.withColumns({"n_samples": F.lit(0), "n_rounds": F.lit(0)})
+    tallies = {
+        "n_samples": F.greatest("n_samples", "n_kept"),
+        "n_rounds": F.col("n_rounds") + _has_outliers(sigmas).cast("int"),
+    }
+    for _ in range(max_passes):
+        rows = rows.withColumns(moments).withColumns(tallies).where(_stays(sigmas))
+    return _described(rows, series.partition, F.max("n_rounds"))
+
+
+def _clip_by_aggregates(series: Series, sigmas: float, max_passes: int) -> DataFrame:
+    """One filtered aggregate per pass, which is enough because what remains is always a range of values."""
+    keys, has_outliers = series.keys, _has_outliers(sigmas)
+    values = written(series.rows.select(*keys, "reading"))
+    results = cut_lineage(_described(values.withColumn("n_samples", F.lit(0)), keys, F.lit(0)))
+    small = fits_broadcast(results)
     for done in range(max_passes):
-        unsettled = signals.where(has_outliers)
+        unsettled = results.where(has_outliers)
         if unsettled.isEmpty():
             break
-        remaining = join_lookup(values, unsettled, SIGNAL, small=small).where(
-            reading.between(low, high) & (F.abs(reading - baseline) <= reach)
-        )
-        clipped = remaining.groupBy(*SIGNAL).agg(
-            F.max("n_samples").alias("n_samples"), F.lit(done + 1).alias("n_rounds"), *description
-        )
-        signals = cut_lineage(signals.where(~has_outliers).unionByName(clipped))
-    return signals.select(*SIGNAL, "n_samples", "n_kept", "n_rounds", "baseline", "noise")
+        remaining = join_lookup(values, unsettled, keys, small=small).where(_stays(sigmas))
+        results = cut_lineage(results.where(~has_outliers).unionByName(_described(remaining, keys, F.lit(done + 1))))
+    return results
+
+
+def _moments() -> dict[str, Column]:
+    """Aggregates that describe the remaining readings."""
+    folds = {"n_kept": F.count, "baseline": F.avg, "noise": F.stddev_pop, "low": F.min, "high": F.max}
+    return {name: fold("reading") for name, fold in folds.items()}
+
+
+def _described(rows: DataFrame, keys: Sequence[str], n_rounds: Column) -> DataFrame:
+    """One row per series. Its ``n_samples`` is the greatest count that any pass has seen."""
+    columns = {"n_samples": F.greatest(F.max("n_samples"), F.count("*")), "n_rounds": n_rounds, **_moments()}
+    return rows.groupBy(*keys).agg(*(value.alias(name) for name, value in columns.items()))
+
+
+def _has_outliers(sigmas: float) -> Column:
+    return F.expr("low < high") & (F.expr("greatest(high - baseline, baseline - low)") > F.col("noise") * sigmas)
+
+
+def _stays(sigmas: float) -> Column:
+    """True for a reading that has remained so far and survives this pass too."""
+    is_near = F.expr("low = high") | (F.expr("abs(reading - baseline)") <= F.col("noise") * sigmas)
+    return F.expr("reading BETWEEN low AND high") & is_near

@@ -22,7 +22,7 @@ from signalloom.functions.readings import DEVICE, SIGNAL
 from signalloom.operators.intervals import Periods
 from signalloom.operators.resample import vector_means
 from signalloom.operators.reshape import side_by_side, with_device
-from signalloom.operators.states import CHANGED, StateLog, carry_states
+from signalloom.operators.states import StateLog, carry_states
 from signalloom.plans.catalog.lookup import Selection, resolve
 from signalloom.plans.runs.records import RunChoice, completed_runs
 from signalloom.sources.archive import Archive, Layout
@@ -49,7 +49,7 @@ def merge_window(
     if bin_width is not None:
         readings = _bin_means(readings, bin_centre(F.col("ts_ns"), duration_ns(bin_width), window.first_ns))
     log = StateLog.of(archive, states, window)
-    return log.attach(side_by_side(readings, sampled, also_at=log.instants())).select(*_columns(states, sampled))
+    return log.attach(side_by_side(readings, sampled, events=log.instants)).select(*_columns(states, sampled))
 
 
 def merge_runs(
@@ -67,7 +67,7 @@ def merge_runs(
     if bin_width is not None:
         readings = _bin_means(readings, bin_centre(F.col("ts_ns"), duration_ns(bin_width), F.col("start_ns")), run)
     log = StateLog.of(archive, states, periods.extent)
-    rows = side_by_side(readings, sampled, run, also_at=periods.holding(log.instants()))
+    rows = side_by_side(readings, sampled, run, events=periods.holding(log.instants))
     return log.attach(rows, at=F.least("ts_ns", F.col("end_ns") - 1)).select("run_no", *_columns(states, sampled))
 
 
@@ -84,14 +84,14 @@ def _layouts(
     states, sampled = resolve(archive, states), resolve(archive, sampled)
     if not states or not sampled:
         raise ValueError("a merge needs at least one state and one sampled signal")
-    names = Counter(name.lower() for name in (*states, *sampled, *reserved, "ts_ns", "event_flag", CHANGED))
+    names = Counter(name.lower() for name in (*states, *sampled, *reserved, "ts_ns", "event_flag"))
     if clashes := sorted(name for name, count in names.items() if count > 1):
         raise ValueError(f"these column names would occur twice in the merged table: {clashes}")
     return states, sampled
 
 
 def _columns(states: Layout, sampled: Layout) -> list[Column]:
-    return [*map(named, ["ts_ns", *states, *sampled]), (F.col(CHANGED) == F.col("ts_ns")).alias("event_flag")]
+    return [named(name) for name in ("ts_ns", *states, *sampled, "event_flag")]
 
 
 def _bin_means(readings: Mapping[str, DataFrame], centre: Column, keys: Sequence[str] = ()) -> dict[str, DataFrame]:

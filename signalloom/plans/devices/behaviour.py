@@ -16,8 +16,8 @@ def excursions(cells: DataFrame, tolerance: float) -> DataFrame:
     merged = carry_states(with_device(cells), ["setpoint"], ["measured"], DEVICE)
     error = F.abs(F.col("measured") - F.col("setpoint"))
     is_off = F.coalesce(error > tolerance * F.abs("setpoint"), F.lit(False))
-    judged = merged.where(F.col("measured").isNotNull()).with_columns(max_error=error, is_off=is_off)
-    episodes = stretches(judged, "is_off", peaks=["max_error"]).where(F.col("is_off"))
+    rated = merged.where(F.col("measured").isNotNull()).with_columns(max_error=error, is_off=is_off)
+    episodes = stretches(rated, "is_off", peaks=["max_error"]).where(F.col("is_off"))
     return episodes.select(
         *DEVICE,
         "first_ns",

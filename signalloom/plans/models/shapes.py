@@ -41,6 +41,7 @@ def cluster(rows: DataFrame, column: str, k: int, seed: int = 0) -> DataFrame:
         seed=seed,
     )
     assigned = fine.fit(vectors).transform(vectors)
+    # One row per fine cluster, which also bounds the lookup that is broadcast below.
     parts = sorted(assigned.groupBy("_fine").agg(F.count("*"), Summarizer.mean(F.col("_features"))).collect())
     numbers, weights, means = (np.array(values) for values in zip(*((no, n, mean.toArray()) for no, n, mean in parts)))
 

@@ -8,29 +8,20 @@ from pyspark.sql import functions as F
 from signalloom.functions.readings import SIGNAL
 from signalloom.operators.intervals import join_intervals
 from signalloom.operators.series import Series, following
-from signalloom.operators.skew import join_lookup
 from signalloom.operators.states import StateLog
-from signalloom.operators.statistics import exact_median
-from signalloom.session import cut_lineage, written
+from signalloom.operators.statistics import with_median
 from signalloom.sources.archive import Archive, Signal
 
 
 def find_gaps(readings: DataFrame, factor: int) -> DataFrame:
     """The pauses between two samples that exceed ``factor`` times their signal's median spacing."""
-    linked = Series.of_samples(readings).scan(end_ns=following("ts_ns")).table()
-    gap = (F.col("end_ns") - F.col("ts_ns")).alias("gap_ns")
-    spacings = written(linked.select(*SIGNAL, F.col("ts_ns").alias("start_ns"), gap).dropna())
-    usual = cut_lineage(exact_median(spacings, SIGNAL, "gap_ns"))
-    return (
-        join_lookup(spacings, usual, SIGNAL)
-        .where(F.col("gap_ns") > F.try_multiply("median", F.lit(factor)))
-        .select(
-            *SIGNAL,
-            "start_ns",
-            (F.col("start_ns") + F.col("gap_ns")).alias("end_ns"),
-            "gap_ns",
-            F.col("median").alias("usual_ns"),
-        )
+    spacings = Series.of_samples(readings).apart(_spacings)
+    return spacings.where(F.col("gap_ns") > F.try_multiply("median", F.lit(factor))).select(
+        *SIGNAL,
+        F.col("ts_ns").alias("start_ns"),
+        (F.col("ts_ns") + F.col("gap_ns")).alias("end_ns"),
+        "gap_ns",
+        F.col("median").alias("usual_ns"),
     )
 
 
@@ -44,3 +35,9 @@ def audit_modes(archive: Archive, rows: DataFrame, run_signal: Signal, mode_sign
         F.count_if(~F.col("logged_mode").eqNullSafe(F.col("mode_name"))).alias("n_other_mode"),
     )
     return stays.drop("end_ns").join(counts, ["run_no", "start_ns"], "left").fillna(0)
+
+
+def _spacings(samples: Series) -> DataFrame:
+    """The time from each sample to the next, with its signal's median of these."""
+    linked = samples.drop("reading").scan(next_ns=following("ts_ns")).where(F.col("next_ns").isNotNull())
+    return with_median(linked.with_columns(gap_ns=F.col("next_ns") - F.col("ts_ns")).drop("next_ns"), "gap_ns")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from signalloom.functions.readings import is_finite
 from signalloom.functions.vectors import finite_sum
-from signalloom.operators.dedup import conflicts, keep_first, samples_by_signal
+from signalloom.operators.dedup import conflicts, keep_first
 from signalloom.operators.fill import nearest
 from signalloom.operators.series import Series
 from signalloom.operators.statistics import sigma_clip
@@ -74,4 +74,4 @@ def vector_sum_check(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def sigma_clipped_baseline(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Find each scalar signal's baseline and noise, clipping spikes at three deviations up to five times."""
-    return sigma_clip(samples_by_signal(Archive(spark, archive_dir).readings("scalar")), CLIP_SIGMAS, max_passes=5)
+    return sigma_clip(Series.of_samples(Archive(spark, archive_dir).readings("scalar")), CLIP_SIGMAS, max_passes=5)

@@ -40,10 +40,10 @@ def validate_archive(archive: Archive, path: str) -> DataFrame:
     """
 
     def write(value_type: str) -> DataFrame:
-        folder, judged = f"{path}/signals_{value_type}", with_verdicts(archive, value_type)
+        folder, rated = f"{path}/signals_{value_type}", with_verdicts(archive, value_type)
         outcome = F.when(F.col("verdict") == "accepted", "accepted").otherwise("quarantine")
-        judged.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(folder)
-        stored = archive.spark.read.schema(judged.schema).parquet(folder)
+        rated.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(folder)
+        stored = archive.spark.read.schema(rated.schema).parquet(folder)
         return stored.select(F.lit(value_type).alias("value_type"), *SIGNAL, "verdict")
 
     return (

@@ -64,6 +64,7 @@ def timeline(archive: Archive) -> DataFrame:
     """One row per run and stay in a mode, numbered in time; a run without modes has ``mode_index`` 0."""
     last = one_run(archive, "last").select("run_no", F.lit(True).alias("is_last"))
     runs = archive.table("runs").join(last, "run_no", "left")
+    # The number of a run's stays doesn't grow with what the devices log, so a plain window serves.
     stays = archive.table("run_modes").select(
         "run_no",
         F.row_number().over(Window.partitionBy("run_no").orderBy("start_ns")).alias("mode_index"),

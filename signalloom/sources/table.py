@@ -82,7 +82,9 @@ class PartitionedTable:
     def partitions_hit_by(self, rows: DataFrame) -> set[int]:
         """Those of the partitions into which any of these rows would go."""
         stored = self.partitions()
-        return stored and stored & {row[0] for row in rows.select(self.partition_by[0]).distinct().collect()}
+        if not stored:
+            return set()
+        return stored & {row[0] for row in rows.select(self.partition_by[0]).distinct().collect()}
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a write with this batch id, or a later one, has been committed."""

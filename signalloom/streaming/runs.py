@@ -84,7 +84,8 @@ def _append_new(table: PartitionedTable, rows: DataFrame, batch_id: int) -> None
     if table.has_batch(batch_id):
         return
     fresh = rows.distinct()
-    spans = table.partitions() and rows.groupBy(table.partition_by[0]).agg(F.min("ts_ns"), F.max("ts_ns")).collect()
+    per_partition = rows.groupBy(table.partition_by[0]).agg(F.min("ts_ns"), F.max("ts_ns"))
+    spans = per_partition.collect() if table.partitions() else []
     if spans:
         partitions, firsts, lasts = zip(*spans)
         known = table.read(partitions).where(TimeWindow(min(firsts), max(lasts)).holds())

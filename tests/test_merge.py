@@ -7,7 +7,8 @@ import pytest
 import signalloom as sl
 from signalloom.functions.instants import DAY
 from signalloom.operators.reshape import FEW_COLUMNS
-from tests.building import T, archive_of, logged, rows_of
+from signalloom.operators.states import StateLog
+from tests.building import AS_IF_HUGE, T, archive_of, logged, rows_of, settings
 
 STATES = {"number": sl.Signal("R.1:NUMBER", "long"), "mode": sl.Signal("R.1:MODE", "string")}
 SAMPLED = {"x": sl.Signal("D.1:X"), "y": sl.Signal("D.1:Y")}
@@ -58,6 +59,18 @@ def test_a_mean_stamped_past_the_end_of_its_run_keeps_the_runs_last_state(archiv
     ]
 
 
+def test_a_long_log_of_few_changes_is_still_broadcast(spark):
+    modes = [logged("R.1:MODE", T + 1000 * step, "A" if step < 500 else "B") for step in range(1000)]
+    archive = archive_of(spark, signals_string=modes, signals_scalar=[logged("D.1:X", T + 500_001, 1.0)])
+    states = {"mode": STATES["mode"]}
+    with settings(spark, {**AS_IF_HUGE, "spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        assert StateLog.of(archive, states).periods is not None
+        merged = sl.merge_window(archive, T, T + DAY, states, SAMPLED)
+        assert rows_of(merged, "ts_ns", "mode", "event_flag") == sorted(
+            [*((ts_ns, mode, True) for ts_ns, _, _, mode, _ in modes), (T + 500_001, "B", False)]
+        )
+
+
 def test_many_states_are_merged_like_a_few(archive, any_size):
     silent = {f"silent{number}": sl.Signal(str(number), "string") for number in range(FEW_COLUMNS)}
     few, many = (sl.merge_window(archive, T, T + 40, states, SAMPLED) for states in (STATES, STATES | silent))

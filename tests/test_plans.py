@@ -46,6 +46,8 @@ def test_names_and_both_time_bounds_reach_the_scan(plan, pushed):
         ("setpoint_excursions", 1),
         ("rolling_statistics", 1),
         ("apply_per_signal", 1),
+        ("logging_gaps", 1),
+        ("sigma_clipped_baseline", 1),
         ("run_time_weighted_means", 2),
         ("deadband_compression", 2),
     ],

@@ -6,6 +6,7 @@ import random
 import statistics
 from itertools import groupby
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,8 +14,9 @@ from signalloom.operators.ranking import number_rows
 from signalloom.operators.rolling import trailing_statistics
 from signalloom.operators.series import Series, at_or_after, at_or_before, following, previous, running
 from signalloom.operators.states import stretches
-from signalloom.operators.statistics import exact_median
+from signalloom.operators.statistics import exact_median, sigma_clip
 from signalloom.session import small_table
+from tests.brute_force import sigma_clipped
 from tests.building import AS_IF_HUGE, T, in_order, log, logged, rows_of, settings
 
 SCHEMA = "key STRING, ts_ns BIGINT, value BIGINT"
@@ -94,6 +96,18 @@ def test_the_median_is_exact_and_the_lower_of_two(spark, any_size):
     assert rows_of(exact_median(small_table(spark, rows, SCHEMA), ["key"], "value")) == expected
 
 
+def test_clipping_takes_up_to_five_passes_whether_a_series_is_cut_or_not(spark, any_size):
+    noise, spikes = np.random.default_rng(4).uniform(9, 11, 400), 100.0 ** np.arange(1, 8)
+    signals = {"CAPPED": np.r_[noise, spikes], "FLAT": np.full(300, 0.1), "SHORT": np.r_[noise[:20], spikes[:2]]}
+    rows = [logged(name, T + 1000 * step, value) for name in signals for step, value in enumerate(signals[name])]
+    expected = []
+    for name, values in signals.items():
+        kept, n_passes = sigma_clipped(values, 3, 5)
+        expected.append((name, len(values), len(kept), n_passes, pytest.approx(kept.mean()), pytest.approx(kept.std())))
+    assert [row[3] for row in expected] == [5, 0, 2]
+    assert rows_of(sigma_clip(Series.of_samples(log(spark, rows)), 3, 5).drop("system_name")) == expected
+
+
 def test_a_trailing_span_may_hold_most_of_a_signal(spark, any_size):
     span, samples = 60_000, [(T + step * 500, float(step * 37 % 101)) for step in range(200)]
     expected = []

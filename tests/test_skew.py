@@ -40,7 +40,7 @@ def test_no_slice_comes_near_the_size_of_a_task(skewed, keys):
     assert largest < N_ROWS / TASKS / 2
 
 
-def test_a_broadcast_is_judged_by_bytes_and_not_by_rows(spark):
+def test_a_broadcast_is_measured_in_bytes_and_not_in_rows(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
         assert fits_broadcast(spark.range(100))
         assert not fits_broadcast(spark.range(2).withColumn("text", F.repeat(F.lit("x"), 6000)))
