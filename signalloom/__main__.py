@@ -44,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from the list")
     run.add_argument("archive", help="the folder that holds the archive's tables")
     run.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
-    run.add_argument("--target", help="the folder of the store or live table, for jobs that keep one")
+    run.add_argument("--target", help="where the job keeps its store or live table, or a new folder for its export")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to show (default 20)")
     run.add_argument("--local", metavar="CORES", help="start a session tuned for this machine; omit under spark-submit")
     return parser

@@ -7,12 +7,15 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from signalloom.functions.instants import TimeWindow
 from signalloom.functions.names import any_of
 from signalloom.functions.readings import is_usable, unwrap
+from signalloom.sources.files import Files
 
 DEFAULT_SYSTEM = "CTRL"
 BATCH_BYTES = 2**40
@@ -125,7 +128,7 @@ class Archive:
             raise ValueError(f"the archive has no table {name!r}")
         if name in self._tables:
             return self._tables[name]
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
+        return _declared(self.spark.read, name, f"{self.path}/{name}.parquet")
 
     def raw(self, value_type: str) -> DataFrame:
         """Every logged row of one value type, repeats and missing readings included."""
@@ -157,6 +160,14 @@ class Archive:
         A backlog is worked off in batches of about ``batch_bytes``, each of which is saved progress.
         """
         name = f"signals_{value_type}"
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-        # The file source refuses the path of a single file, but takes a glob that matches it.
-        return reader.parquet(f"{self.path}/{{{name}.parquet}}")
+        path = f"{self.path}/{name}.parquet"
+        if Files(self.spark, path).is_file(path):
+            # The file source refuses the path of a single file, but takes a glob that matches it.
+            path = f"{self.path}/{{{name}.parquet}}"
+        return _declared(self.spark.readStream.option("maxBytesPerTrigger", batch_bytes), name, path)
+
+
+def _declared(reader: DataFrameReader | DataStreamReader, name: str, path: str) -> DataFrame:
+    """A table with exactly its declared columns, also if it lies in partition folders."""
+    schema = StructType.fromDDL(SCHEMAS[name])
+    return reader.schema(schema).parquet(path).selectExpr(*schema.names)

@@ -18,6 +18,10 @@ class Files:
         """Whether there is a file or folder at this path."""
         return self._system.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        """Whether there is a file, and not a folder, at this path."""
+        return self._system.isFile(self._path(path))
+
     def names(self, folder: str) -> list[str]:
         """The entries of a folder; none if it doesn't exist."""
         if not self.exists(folder):

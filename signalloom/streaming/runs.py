@@ -57,8 +57,8 @@ class RunIntervals(LiveTable):
 class FiledRows(LiveTable):
     """Arriving scalar rows, each stored once, in folders by run and mode. Rows outside all modes go to ``unfiled``.
 
-    The mode records are read anew for every batch, and a row stays where it was filed. Where the
-    records overlap, the latest start wins.
+    Where the mode records overlap, the latest start wins. They are read anew for every batch and must
+    be final for the instants that arrive: a row stays where it was filed, and is only sought there.
     """
 
     def __init__(self, spark: SparkSession, path: str, archive: Archive):

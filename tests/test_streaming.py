@@ -12,8 +12,9 @@ from signalloom.functions.instants import DAY, SECOND
 from signalloom.jobs import JOBS
 from signalloom.sources.archive import Archive
 from signalloom.sources.files import Files
+from signalloom.streaming.live import day_of
 from signalloom.streaming.summaries import LastValues, LoggingSessions
-from tests.building import logged, rows_of, write_archive
+from tests.building import log, logged, rows_of, write_archive
 from tests.comparing import assert_matches_sql
 from tests.odd_archive import START, odd_tables
 
@@ -114,6 +115,16 @@ def test_a_late_row_unites_two_sessions(spark, tmp_path):
     assert rows_of(sessions, "first_ns", "n_rows") == [(START - 600 * SECOND, 3), (START + 1201 * SECOND, 1)]
 
 
+def test_a_table_in_partition_folders_is_read_and_streamed_like_a_flat_one(spark, tmp_path):
+    rows = log(spark, [logged("A", 1, 1.0), logged("A", DAY, 2.0), logged("A", 2, 3.0, system="INJ")])
+    by_day = rows.select("*", day_of("ts_ns")).write.partitionBy("day", "system_name")
+    by_day.parquet(str(tmp_path / "signals_scalar.parquet"))
+    archive = Archive(spark, tmp_path)
+    assert rows_of(archive.raw("scalar")) == rows_of(rows)
+    latest = LastValues(spark, tmp_path / "live").catch_up(archive.stream("scalar"))
+    assert rows_of(latest, "system_name", "reading") == [("CTRL", 2.0), ("INJ", 3.0)]
+
+
 def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
     latest = LastValues(spark, tmp_path / "live")
     assert latest.read().count() == 0
