@@ -41,7 +41,7 @@ def samples_by_signal(readings: DataFrame) -> DataFrame:
     return Series.of_samples(readings).table()
 
 
-def mark_first(rows: DataFrame, order: Sequence[Column | str], flag: str) -> DataFrame:
+def mark_first(rows: DataFrame, order: Sequence[Column | str], flag: str) -> Series:
     """Keep every row, and set the column ``flag`` on exactly one per signal and instant: the first in ``order``.
 
     The rows come out by signal and time. If an instant has very many, they first compete in heats,
@@ -53,11 +53,11 @@ def mark_first(rows: DataFrame, order: Sequence[Column | str], flag: str) -> Dat
         before_ns = F.lag("ts_ns").over(Window.partitionBy(*log.partition, *heat).orderBy("ts_ns", *order))
         return ~before_ns.eqNullSafe(F.col("ts_ns"))
 
-    if not log.has_hot_position:
-        return log.rows.withColumn(flag, leads()).select(*rows.columns, flag)
-    heats = log.rows.withColumn("_heat", F.spark_partition_id())
-    final = heats.withColumn("_heat", F.when(leads("_heat"), _FINAL).otherwise(F.col("_heat")))
-    return final.withColumn(flag, leads("_heat") & (F.col("_heat") == _FINAL)).select(*rows.columns, flag)
+    if not log.load.has_hot_position:
+        return log.with_columns(**{flag: leads()})
+    heats = log.with_columns(_heat=F.spark_partition_id())
+    final = heats.with_columns(_heat=F.when(leads("_heat"), _FINAL).otherwise(F.col("_heat")))
+    return final.with_columns(**{flag: leads("_heat") & (F.col("_heat") == _FINAL)}).drop("_heat")
 
 
 def conflicts(rows: DataFrame) -> DataFrame:

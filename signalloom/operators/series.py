@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 
 from signalloom.functions.names import named
 from signalloom.functions.readings import ARRIVAL, SIGNAL, earliest, first_logged_cells, newest, present
-from signalloom.operators.skew import KEY_HASH, key_hash, measure_load, with_range_index
+from signalloom.operators.skew import (
+    KEY_HASH,
+    KeyLoad,
+    fits_broadcast,
+    join_lookup,
+    key_hash,
+    measure_load,
+    with_range_index,
+)
 from signalloom.session import min_split_rows
 
 # The number of a row's slice, or WHOLE in a series that isn't cut.
@@ -111,8 +119,8 @@ class Series:
         rows: The table. For a scan it must be unique in ``keys`` and ``order``, none of which may be null.
         keys: The columns that tell series apart. Without any, the whole table is one series.
         order: The integer column that gives a row's position in its series.
+        load: Which series are heavy, and whether a single position of one is.
         n_slices: Into how many slices the heavy series are cut; 0 if none is.
-        has_hot_position: Whether one position had so many copies that they are combined before the shuffle.
         log: The rows before repeats were resolved, if the series was made from such.
         as_logged: The columns that still hold the first-logged value. What a slice hands on of these
             is aggregated straight from the log, which spares a second shuffle of the rows.
@@ -120,9 +128,9 @@ class Series:
 
     rows: DataFrame
     keys: tuple[str, ...]
-    order: str = "ts_ns"
+    order: str
+    load: KeyLoad
     n_slices: int = 0
-    has_hot_position: bool = False
     log: DataFrame | None = None
     as_logged: frozenset[str] = frozenset()
 
@@ -135,15 +143,14 @@ class Series:
         """
         keys = tuple(keys)
         hashed = rows.withColumn(KEY_HASH, key_hash(keys)) if keys else rows
-        if longest is not None and longest <= min_split_rows(rows.sparkSession):
-            return cls(hashed, keys, order)
-        load = measure_load(rows, keys, order)
+        all_short = longest is not None and longest <= min_split_rows(rows.sparkSession)
+        load = KeyLoad(keys) if all_short else measure_load(rows, keys, order)
         if not load.hot_hashes:
-            return cls(hashed, keys, order)
+            return cls(hashed, keys, order, load)
         sliced = with_range_index(hashed, load.cuts, **{SLICE: F.col(order)})
         if keys:
             sliced = sliced.withColumn(SLICE, F.when(load.is_hot(), F.col(SLICE)).otherwise(WHOLE))
-        return cls(sliced, keys, order, len(load.cuts) + 1, load.has_hot_position)
+        return cls(sliced, keys, order, load, len(load.cuts) + 1)
 
     @classmethod
     def collapse(
@@ -165,7 +172,7 @@ class Series:
         """Each signal's samples: per instant, the first-logged of its usable ``readings``."""
         readings = readings.where(present(readings, "reading").isNotNull())
         log = cls.of(readings.select(*keys, order, "reading", "logged_at"), keys, order)
-        if log.has_hot_position:
+        if log.load.has_hot_position:
             rows = log._aggregated(first_logged_cells(["reading"])).rows
         else:
             # Later windows need this sort anyway, so repeats are dropped at no further cost.
@@ -202,6 +209,21 @@ class Series:
         whole = replace(self, rows=self.rows.where(~is_cut), n_slices=0)
         return work(cut).unionByName(work(whole))
 
+    def join(self, lookup: DataFrame, how: str = "inner", *, small: bool | None = None) -> DataFrame:
+        """:func:`join_lookup` on the keys, without shuffling the rows once more.
+
+        A lookup that is too large to broadcast goes to where the rows lie, with a copy for each slice of a cut series.
+        """
+        small = fits_broadcast(lookup) if small is None else small
+        if small or self.load.has_hot_position:
+            return join_lookup(self.table(), lookup, self.keys, how, small=small, spread_like=self.log)
+        placed = lookup.withColumn(KEY_HASH, key_hash(self.keys))
+        if SLICE in self.partition:
+            every_slice = F.sequence(F.lit(0), F.lit(len(self.load.cuts)))
+            slices = F.when(self.load.is_hot(), every_slice).otherwise(F.lit([WHOLE]))
+            placed = placed.withColumn(SLICE, F.explode(slices))
+        return self.rows.join(placed.hint("merge"), self.partition, how).drop(KEY_HASH, SLICE)
+
     def where(self, condition: Column) -> Series:
         """The same series with fewer rows."""
         return replace(self, rows=self.rows.where(condition), as_logged=frozenset())
@@ -238,7 +260,7 @@ class Series:
         Only if a single position has very many copies are they combined before they travel.
         """
         rows, grouping = self.rows, [*self.partition, self.order]
-        if self.partition and not self.has_hot_position:
+        if self.partition and not self.load.has_hot_position:
             rows = rows.repartition(*self.partition)
         columns = [aggregate.alias(name) for name, aggregate in aggregates.items()]
         merged = rows.groupBy(*grouping).agg(*columns) if columns else rows.select(*grouping).distinct()

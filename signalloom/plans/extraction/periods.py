@@ -11,6 +11,7 @@ from signalloom.functions.names import matches_any, pattern_list
 from signalloom.functions.readings import INSTANT, SIGNAL
 from signalloom.operators.dedup import samples
 from signalloom.operators.intervals import Periods, join_intervals
+from signalloom.operators.series import Series
 from signalloom.operators.skew import fits_broadcast, join_lookup
 from signalloom.plans.catalog.lookup import group_signals, pooled_signals
 from signalloom.plans.outcome import Outcome
@@ -69,8 +70,10 @@ def _typed_samples(archive: Archive, entries: DataFrame, periods: Periods) -> Da
         wanted = entries.where(F.col("value_type") == value_type).drop("value_type")
         readings = archive.readings(value_type).where(periods.extent.holds())
         if small:
-            readings = join_lookup(readings, wanted, SIGNAL, "left_semi", small=True)
-        listed = join_lookup(samples(readings), wanted, SIGNAL, small=small, spread_like=readings)
+            needed = join_lookup(readings, wanted, SIGNAL, "left_semi", small=True)
+            listed = join_lookup(samples(needed), wanted, SIGNAL, small=True)
+        else:
+            listed = Series.of_samples(readings).join(wanted, small=False)
         return listed.withColumnRenamed("reading", f"{value_type}_reading")
 
     return periods.holding(stack(map(of_type, VALUE_TYPES)))

@@ -3,54 +3,46 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from signalloom.operators.batches import Columns, map_groups
+from signalloom.operators.series import Series
 from signalloom.operators.skew import join_lookup
 from signalloom.session import cut_lineage, written
 
 SHARD_POINTS = 200_000
-SHARD_LINE = "n_points BIGINT, slope DOUBLE, intercept DOUBLE, least DOUBLE"
+SHARD_LINE = "n_points BIGINT, min_x DOUBLE, max_x DOUBLE, slope DOUBLE, intercept DOUBLE, least DOUBLE"
 SHARD_PRECISION = 1e-6
 MAX_BISECTIONS = 64
 MAX_EXCESS = 1.02
 MAX_PASSES = 500
 
 
-def robust_lines(
-    points: DataFrame, keys: Sequence[str], min_points: int, shard_points: int = SHARD_POINTS
-) -> DataFrame:
-    """Per key a line ``y = intercept + slope * x`` whose mean absolute error is within 2% of the least possible.
+def robust_lines(points: Series, min_points: int, shard_points: int = SHARD_POINTS) -> DataFrame:
+    """Per series a line ``y = intercept + slope * x`` whose mean absolute error is within 2% of the least possible.
 
     Points are dealt into shards of bounded size by their ``ts_ns``, and each shard is solved exactly.
-    Most keys have one shard and are done. For the others, the shards' errors add up to a lower
+    Most series have one shard and are done. For the others, the shards' errors add up to a lower
     bound, and their mean line is refined on all points until it provably comes close enough.
+    Series with too few points, or with a single ``x``, get no line.
     """
-    points = written(points.select(*keys, "ts_ns", "x", "y"))
-    sizes = points.groupBy(*keys).agg(F.count("*").alias("n"), (F.min("x") < F.max("x")).alias("varies"))
-    fitted = cut_lineage(sizes.where((F.col("n") >= min_points) & F.col("varies")).select(*keys, "n"))
-    shard = F.pmod(F.xxhash64("ts_ns"), F.ceil(F.col("n") / shard_points))
-    sharded = join_lookup(points, fitted, keys).select(*keys, shard.alias("shard"), "x", "y")
-    shards = map_groups(sharded, [*keys, "shard"], _solve_shard, StructType.fromDDL(SHARD_LINE))
-    lines = cut_lineage(
-        shards.groupBy(*keys).agg(
-            F.sum("n_points").alias("n_points"),
-            F.avg("slope").alias("slope"),
-            F.avg("intercept").alias("intercept"),
-            F.sum("least").alias("least"),
-            F.when(F.count("*") == 1, F.sum("least")).alias("error"),
-        )
+    shards = points.apart(partial(_solved_shards, shard_points=shard_points))
+    merged = shards.groupBy(*points.keys).agg(
+        F.sum("n_points").alias("n_points"),
+        F.avg("slope").alias("slope"),
+        F.avg("intercept").alias("intercept"),
+        F.sum("least").alias("least"),
+        F.when(F.count("*") == 1, F.sum("least")).alias("error"),
+        (F.min("min_x") < F.max("max_x")).alias("varies"),
     )
-    for _ in range(MAX_PASSES):
-        unproven = lines.where(F.col("error").isNull())
-        if unproven.isEmpty():
-            return lines.withColumn("mean_abs_error", F.col("error") / F.col("n_points")).drop("least", "error")
-        lines = cut_lineage(lines.where(F.col("error").isNotNull()).unionByName(_refined(points, unproven, keys)))
-    raise RuntimeError(f"some lines have not settled after {MAX_PASSES} passes")
+    lines = cut_lineage(merged.where((F.col("n_points") >= min_points) & F.col("varies")).drop("varies"))
+    mean_error = F.col("error") / F.col("n_points")
+    return _proven(lines, points).withColumn("mean_abs_error", mean_error).drop("least", "error")
 
 
 def least_absolute_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
@@ -76,9 +68,37 @@ def least_absolute_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float, flo
     return float(slope), float(intercept), float(np.abs(y - intercept - slope * x).sum())
 
 
+def _solved_shards(points: Series, shard_points: int) -> DataFrame:
+    """The best line of each shard. The shards of a series that fits into a task stay in that task."""
+    if points.is_sliced:
+        rows, spread_by = written(points.table()), ()
+        counted = join_lookup(rows, rows.groupBy(*points.keys).count(), points.keys)
+    else:
+        spread_by = points.partition
+        counted = points.rows.withColumn("count", F.count("*").over(Window.partitionBy(*spread_by)))
+    sharded = counted.withColumn("shard", F.pmod(F.xxhash64("ts_ns"), F.ceil(F.col("count") / shard_points)))
+    keys = [*points.keys, "shard"]
+    return map_groups(sharded, keys, _solve_shard, StructType.fromDDL(SHARD_LINE), spread_by=spread_by)
+
+
 def _solve_shard(shard: Columns) -> dict[str, list]:
-    slope, intercept, error = least_absolute_line(shard["x"], shard["y"])
-    return {"n_points": [len(shard["x"])], "slope": [slope], "intercept": [intercept], "least": [error]}
+    x = shard["x"]
+    slope, intercept, least = least_absolute_line(x, shard["y"])
+    line = {"slope": [slope], "intercept": [intercept], "least": [least]}
+    return {"n_points": [len(x)], "min_x": [x.min()], "max_x": [x.max()], **line}
+
+
+def _proven(lines: DataFrame, points: Series) -> DataFrame:
+    """Refine the lines that have no ``error`` yet until all have one."""
+    is_open, open_points = F.col("error").isNull(), None
+    for _ in range(MAX_PASSES):
+        unproven = lines.where(is_open)
+        if unproven.isEmpty():
+            return lines
+        if open_points is None:
+            open_points = written(points.join(unproven, "left_semi"))
+        lines = cut_lineage(lines.where(~is_open).unionByName(_refined(open_points, unproven, points.keys)))
+    raise RuntimeError(f"some lines have not settled after {MAX_PASSES} passes")
 
 
 def _refined(points: DataFrame, lines: DataFrame, keys: Sequence[str]) -> DataFrame:

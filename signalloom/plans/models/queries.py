@@ -10,7 +10,8 @@ from signalloom.functions.readings import DEVICE, INSTANT
 from signalloom.functions.vectors import element_sum, is_complete
 from signalloom.operators.dedup import samples
 from signalloom.operators.intervals import join_intervals, without_overlaps
-from signalloom.operators.reshape import align, with_device
+from signalloom.operators.reshape import with_device
+from signalloom.operators.series import Series
 from signalloom.operators.states import carry_states
 from signalloom.plans.models import calibration, regression, shapes, warning
 from signalloom.plans.ring import DEVICE_FIELDS, LAST_WEEK_START, MACHINE, PROFILE_POINTS, SLOTS, machine
@@ -29,8 +30,8 @@ def charge_lifetime_fit(spark: SparkSession, archive_dir: str) -> DataFrame:
 def device_response_fit(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Learn each device's calibration line from measurement to drive, unmoved by sensor spikes."""
     axes = {"x": DEVICE_FIELDS["measured"], "y": DEVICE_FIELDS["drive"]}
-    points = align(with_device(Archive(spark, archive_dir).cells(axes)), axes, DEVICE).dropna()
-    return calibration.robust_lines(points, DEVICE, min_points=10)
+    instants = Series.of_cells(with_device(Archive(spark, archive_dir).cells(axes)), axes, DEVICE)
+    return calibration.robust_lines(instants.where(F.col("x").isNotNull() & F.col("y").isNotNull()), min_points=10)
 
 
 def profile_shape_clusters(spark: SparkSession, archive_dir: str) -> DataFrame:

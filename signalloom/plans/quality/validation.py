@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from signalloom.functions.readings import SIGNAL, is_finite
 from signalloom.functions.vectors import all_finite
 from signalloom.operators.dedup import mark_first
-from signalloom.operators.skew import join_lookup
 from signalloom.session import map_concurrently
 from signalloom.sources.archive import VALUE_TYPES, Archive, stack
 
@@ -28,8 +27,7 @@ def with_verdicts(archive: Archive, value_type: str) -> DataFrame:
         "flaw",
         F.when(F.col("is_first"), "accepted").otherwise("repeat"),
     )
-    listed = join_lookup(ranked, declared, SIGNAL, "left", spread_like=rows)
-    return listed.select(*rows.columns, verdict.alias("verdict"))
+    return ranked.join(declared, "left").select(*rows.columns, verdict.alias("verdict"))
 
 
 def validate_archive(archive: Archive, path: str) -> DataFrame:

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from signalloom.functions.instants import to_ns
 from signalloom.functions.readings import DEVICE, INSTANT
 from signalloom.jobs import JOBS
+from signalloom.operators.series import Series
 from signalloom.plain_sql import sql_file
 from signalloom.plans.models import shapes
 from signalloom.plans.models.calibration import least_absolute_line, robust_lines
@@ -38,7 +39,7 @@ def test_a_shard_gets_the_line_of_least_absolute_error(points):
 
 
 @pytest.mark.parametrize("shard_points", [40, 1000])
-def test_calibration_ignores_spikes_however_a_device_is_sharded(spark, shard_points):
+def test_calibration_ignores_spikes_however_a_device_is_sharded(spark, any_size, shard_points):
     chance = np.random.default_rng(2)
     x = chance.uniform(0, 10, 120)
     devices = {"noisy": 3 + 2 * x + chance.laplace(0, 0.1, 120) + 500 * (np.arange(120) == 7), "exact": 1 - x}
@@ -46,7 +47,7 @@ def test_calibration_ignores_spikes_however_a_device_is_sharded(spark, shard_poi
     rows += [("stuck", step, 1.0, float(step)) for step in range(20)] + [("few", 0, 1.0, 1.0), ("few", 1, 2.0, 2.0)]
     points = small_table(spark, rows, "device STRING, ts_ns BIGINT, x DOUBLE, y DOUBLE")
 
-    lines = robust_lines(points, ["device"], 10, shard_points).collect()
+    lines = robust_lines(Series.of(points, ["device"]), 10, shard_points).collect()
     assert {line.device for line in lines} == set(devices)
     for line in lines:
         y = devices[line.device]

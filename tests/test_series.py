@@ -68,7 +68,7 @@ def test_only_the_first_logged_reading_crosses_a_cut(spark, as_if_huge, copies):
     rows = [logged("A", T + 1000 * step, step + late / 2, at=late) for step in range(100) for late in (1, 0)]
     series = Series.of_samples(log(spark, rows + rows[:1] * copies))
     linked = series.scan(before=previous("reading"), after=following("reading")).table()
-    assert series.has_hot_position == bool(copies)
+    assert series.load.has_hot_position == bool(copies)
     assert rows_of(linked, "reading", "before", "after") == [
         (step, step - 1 if step > 0 else None, step + 1 if step < 99 else None) for step in range(100)
     ]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import DataFrame
@@ -56,13 +57,24 @@ def test_a_salted_join_equals_a_plain_one(spark, as_if_huge, how):
     assert rows_of(salted) == rows_of(rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_large_lookup_is_brought_to_the_slices_of_a_series(spark, as_if_huge, how):
+    rows = log(spark, [logged(name, T + 1000 * step, 1.0) for step, name in enumerate("A" * 200 + "BBCD")])
+    entries = [("CTRL", "A", 1), ("CTRL", "A", 2), ("CTRL", "B", 3), ("INJ", "C", 4)]
+    lookup = small_table(spark, entries, "system_name STRING, variable_name STRING, label INT")
+    series = Series.of_samples(rows)
+    joined = series.join(lookup, how)
+    assert series.is_sliced and len(re.findall(r"\) Exchange", plan_of(joined))) == 2
+    assert rows_of(joined) == rows_of(series.table().join(lookup, list(series.keys), how))
+
+
 def test_very_many_copies_of_one_row_are_resolved_like_a_few(spark, any_size):
     copies = [logged("A", T, 2.0, at=5)] * 300
     rows = log(spark, [*copies, logged("A", T, None, at=1), logged("A", T, NAN, at=7), logged("A", T + 1, 3.0)])
     kept = keep_first(rows, count_dropped=True)
     assert rows_of(kept, "ts_ns", "reading", "n_dropped") == [(T, None, 301), (T + 1, 3.0, 0)]
 
-    marked = mark_first(rows, ["logged_at"], "is_first").collect()
+    marked = mark_first(rows, ["logged_at"], "is_first").table().collect()
     assert len(marked) == 303
     assert sorted((row.ts_ns, row.reading) for row in marked if row.is_first) == [(T, None), (T + 1, 3.0)]
     assert rows_of(conflicts(rows), "ts_ns", "n_rows", "n_writes", "n_readings") == [(T, 302, 3, 2)]
