@@ -27,7 +27,7 @@ from signalloom.llm.wavelet import BitPlane, WaveletMatrix, plane_bytes
 from signalloom.session import shuffle_tasks, written
 
 MAGIC = b"TOKWAVE1"
-HEADER = struct.Struct("<8sQQQ")
+HEADER = "<8sQQQ"
 MANIFEST = "file string, start long, n_tokens long"
 
 
@@ -43,7 +43,7 @@ class Shard:
         """The content of the shard's file."""
         tables = [self.doc_ids.astype("<i8"), self.lengths.astype("<i8"), self.tokens.alphabet]
         body = b"".join(part.tobytes() for part in [*tables, *(plane.data for plane in self.tokens.planes)])
-        header = HEADER.pack(MAGIC, len(self.doc_ids), len(self.tokens.alphabet), len(body))
+        header = struct.pack(HEADER, MAGIC, len(self.doc_ids), len(self.tokens.alphabet), len(body))
         return header + pa.compress(body, "zstd", asbytes=True)
 
     @classmethod
@@ -51,8 +51,8 @@ class Shard:
         """The inverse of :meth:`to_bytes`."""
         if not content.startswith(MAGIC):
             raise ValueError("not a token shard")
-        _, n_docs, n_distinct, size = HEADER.unpack_from(content)
-        body = np.frombuffer(pa.decompress(content[HEADER.size :], size, "zstd"), np.uint8)
+        _, n_docs, n_distinct, size = struct.unpack_from(HEADER, content)
+        body = np.frombuffer(pa.decompress(content[struct.calcsize(HEADER) :], size, "zstd"), np.uint8)
         doc_ids, lengths, alphabet, bits = np.split(body, np.cumsum([8 * n_docs, 8 * n_docs, 4 * n_distinct]))
         n_tokens = int(lengths.view("<i8").sum())
         planes = [BitPlane(data, n_tokens) for data in bits.reshape(-1, plane_bytes(n_tokens))]
