@@ -62,12 +62,16 @@ def aggregate_by(rows: DataFrame, keys: Sequence[str], /, **aggregates: Column)
     return groups.agg(*(value.alias(name) for name, value in aggregates.items())).drop(KEY_HASH)
 
 
-def measure_load(rows: DataFrame, keys: Sequence[str], order: str | None = None) -> KeyLoad:
-    """Find the hot keys in one pass, from a sample whose size depends on the number of tasks only."""
+def measure_load(rows: DataFrame, keys: Sequence[str], order: str | None = None, *, share: float = 1.0) -> KeyLoad:
+    """Find the hot keys in one pass, from a sample whose size depends on the number of tasks only.
+
+    If a table is costly to compute, pass a random ``share`` of it as ``rows``.
+    """
     spark, keys = rows.sparkSession, tuple(keys)
     tasks = min(shuffle_tasks(spark), MAX_TASKS)
     located = rows.select(key_hash(keys).alias("key"), (named(order) if order else F.lit(0)).alias("position"))
     sample = _weighted_sample(located, max(MIN_SAMPLE, SAMPLE_PER_TASK * tasks))
+    sample["weight"] /= share
 
     task_rows = max(sample["weight"].sum() / max(tasks, 2), min_split_rows(spark))
     slice_rows = task_rows / SLICES_PER_TASK
