@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalloom.llm import warc
+from signalloom.llm.decontamination import find_leaks, split_items
+from signalloom.llm.jaccard import similar_documents
+from signalloom.llm.language_model import score_documents
 from signalloom.llm.lines import dedup_lines
 from signalloom.llm.packing import pack_documents
+from signalloom.llm.passages import dedup_passages
 from signalloom.llm.quality import rate_quality
 from signalloom.llm.token_shards import TokenShards
 from signalloom.llm.tokens import tokenizer_path
+from signalloom.llm.toxicity import score_toxicity
 from signalloom.session import fresh_folder
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -23,6 +28,34 @@ def read_table(spark: SparkSession, corpus_dir: str, name: str = "documents") ->
     return spark.read.parquet(f"{corpus_dir}/{name}.parquet")
 
 
+def benchmark_items(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The benchmark as questions and answers."""
+    return split_items(read_table(spark, corpus_dir, "benchmark"))
+
+
+def in_fold(fold: int, n_folds: int) -> Column:
+    """Whether the CRC-32 of ``doc_id``, written out, leaves this remainder."""
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
+
+
+def deduplicated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document without the passages of 50 or more words that nearly repeat an earlier document."""
+    cleaned = dedup_passages(read_table(spark, corpus_dir))
+    return cleaned.select(
+        "doc_id",
+        (F.size("passages") > 0).alias("has_repeats"),
+        F.size("passages").cast("long").alias("n_passages"),
+        "n_removed_words",
+        F.array_min("passages.source_id").alias("source_doc_id"),
+        "text",
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's class of near copies, and to how many documents it is similar."""
+    return similar_documents(read_table(spark, corpus_dir))
+
+
 def quality_ratings(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document's measures, the votes of the quality rules, and whether it is kept."""
     return rate_quality(read_table(spark, corpus_dir)).select("*", "votes.*").drop("votes")
@@ -57,3 +90,23 @@ def archived_pages(spark: SparkSession, corpus_dir: str, target: str | None = No
     folder = target or fresh_folder(spark, "warc")
     warc.write_pages(read_table(spark, corpus_dir, "pages"), folder)
     return warc.describe_captures(warc.read_chunks(spark, folder))
+
+
+def language_model_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's log probability under a model that is trained on nine tenths of them."""
+    return score_documents(read_table(spark, corpus_dir), held_out=in_fold(0, 10))
+
+
+def benchmark_leaks(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Whether each document contains benchmark items, and how much of the one that it matches best."""
+    best = F.array_max(F.transform("leaks", lambda leak: F.struct(leak.score, leak.alias("leak")))).leak
+    found = find_leaks(read_table(spark, corpus_dir), benchmark_items(spark, corpus_dir))
+    summary = found.select("doc_id", "contaminated", F.size("leaks").cast("long").alias("n_items"), best.alias("best"))
+    return summary.select("*", "best.*").drop("best")
+
+
+def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's toxicity, as learnt from the labels of two thirds of them."""
+    held_out = in_fold(1, 3)
+    scores = score_toxicity(read_table(spark, corpus_dir), read_table(spark, corpus_dir, "labels").where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")

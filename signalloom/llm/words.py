@@ -61,7 +61,12 @@ def split_words(texts: pa.Array, separators: str = WHITESPACE) -> Words:
 def split_terms(texts: pa.Array) -> Words:
     """Split texts into lower-case words without punctuation. A spelling may be listed more than once."""
     words = split_words(texts, WHITESPACE + string.punctuation)
-    return replace(words, spellings=pc.utf8_trim(pc.utf8_lower(words.spellings), WIDE_PUNCTUATION))
+    spellings = pc.utf8_trim(pc.utf8_lower(words.spellings), WIDE_PUNCTUATION)
+    is_word = pc.binary_length(spellings).to_numpy() > 0
+    if is_word.all():
+        return replace(words, spellings=spellings)
+    kept = np.flatnonzero(is_word[words.codes])
+    return Words(spellings, words.codes[kept], np.searchsorted(kept, words.offsets), words.starts[kept])
 
 
 def byte_mask(raw: bytes, members: bytes) -> np.ndarray:
