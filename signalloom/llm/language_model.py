@@ -34,7 +34,7 @@ END_WORD = ""
 ENDING_CHARS = 3
 ENDINGS = 512
 # The learning rate of each phase. A phase trains on its share of all texts, and ends by averaging the tasks' models.
-RATES = (1.0, 1.0, 0.5, 0.15)
+RATES = (0.3, 0.25, 0.1, 0.03)
 SHARD_TOKENS = 2_000_000
 LOOKUP_BYTES = 4 * CHUNK_BYTES
 

@@ -21,6 +21,8 @@ MAX_GROUPS_PER_STEP = 64
 MIN_STEPS = 256
 # Shrinks the steps of symbols that have few examples in a batch.
 DAMPING = 8
+# No vector moves further than this in a step at rate 1, or very predictable text would make training diverge.
+MAX_STEP = 0.5
 TOKENS_PER_PRODUCT = 1 << 14
 
 
@@ -66,10 +68,11 @@ class LogBilinear:
         ``exp(score)`` is a product with one factor for each symbol of the history, so all sums are one matrix product.
         """
         contexts, positions, targets, biases = self.parts()
-        far, near = (contexts @ matrix @ targets.T for matrix in np.split(positions, 2))
-        near += biases + np.log(self.unigram).astype(np.float32)
+        far, near = (contexts.astype(float) @ matrix @ targets.T for matrix in np.split(positions, 2))
+        near += biases + np.log(self.unigram)
         far_top, near_top = far.max(axis=1, keepdims=True), near.max(axis=1, keepdims=True)
-        return np.log(np.exp(far - far_top) @ np.exp(near - near_top).T) + far_top + near_top.T
+        sums = np.exp(far - far_top, out=far) @ np.exp(near - near_top, out=near).T
+        return (np.log(sums, out=sums) + far_top + near_top.T).astype(np.float32)
 
     def log_probabilities(self, symbols: np.ndarray, log_normalisers: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's normalised probability after its history."""
@@ -100,7 +103,7 @@ class LogBilinear:
         _move(contexts, histories.ravel(), (by_prediction @ positions.T).reshape(histories.size, -1), rate)
         _move(targets, scored, by_target, rate)
         _move(biases[:, None], scored, by_bias, rate / DAMPING)
-        positions += rate * (inputs.T @ by_prediction) / len(symbols)
+        positions += rate / DAMPING * _clipped(inputs.T @ by_prediction / len(symbols))
 
 
 def histories_of(symbols: np.ndarray) -> np.ndarray:
@@ -117,5 +120,9 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 def _move(table: np.ndarray, rows: np.ndarray, gradients: np.ndarray, rate: float) -> None:
     """Move each row of a table along the damped mean of its gradients."""
-    steps = rate / (np.bincount(rows, minlength=len(table)) + DAMPING)
-    table += (np.stack([np.bincount(rows, column, len(table)) for column in gradients.T]) * steps).T
+    sums = np.stack([np.bincount(rows, column, len(table)) for column in gradients.T])
+    table += rate * _clipped((sums / (np.bincount(rows, minlength=len(table)) + DAMPING)).T)
+
+
+def _clipped(steps: np.ndarray) -> np.ndarray:
+    return steps / np.maximum(np.linalg.norm(steps, axis=1, keepdims=True) / MAX_STEP, 1)
