@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from signalloom.sources.files import Files
 
 
-def require_new(spark: SparkSession, folder: str) -> None:
-    """Refuse a folder that holds anything, since old and new files would mix."""
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder. Refuses one that holds anything, since old and new files would mix."""
     if Files(spark, folder).names(folder):
         raise FileExistsError(f"{folder} is not empty")
+    system, root = _located(folder)
+    system.create_dir(root)
 
 
 @contextmanager
@@ -30,7 +32,6 @@ def created(folder: str, name: str) -> Iterator[pa.NativeFile]:
     A lost task so leaves nothing that readers see. Its next attempt must write the same bytes under the same name.
     """
     system, root = _located(folder)
-    system.create_dir(root)
     draft = f"{root}/.{uuid.uuid4().hex}.draft"
     with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         yield stream

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalloom.llm.batches import chunks, first_of_each_id, offsets_of, packed, task_count, text_bytes, texts_of
-from signalloom.llm.task_files import created, opened, require_new
+from signalloom.llm.task_files import created, make_folder, opened
 from signalloom.llm.tokens import TOKEN_TYPE, Encoder, shared_tokenizer
 from signalloom.llm.wavelet import BitPlane, WaveletMatrix, plane_bytes
 from signalloom.session import shuffle_tasks, written
@@ -77,7 +77,7 @@ class TokenShards:
             end_id: The id that is appended to every document.
             shard_tokens: The size from which a shard is closed. No document is split.
         """
-        require_new(self.spark, self.folder)
+        make_folder(self.spark, self.folder)
         folder, tokenizer = self.folder, shared_tokenizer(self.spark, tokenizer_file)
 
         def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from signalloom.llm.batches import CHUNK_BYTES, chunks, task_count, whole_text
-from signalloom.llm.task_files import created, listed, opened, require_new
+from signalloom.llm.task_files import created, listed, make_folder, opened
 from signalloom.operators.skew import join_lookup
 from signalloom.session import written
 
@@ -59,7 +59,7 @@ def write_pages(
     Of pages with equal payloads, the one with the smallest id is a response and the others revisit it.
     A null ``html`` is an empty payload, and a null or empty ``url`` becomes ``urn:page:<id>``. Rows with a null
     id are left out. Repeated rows give one record, and different pages under one id one each. An empty table
-    gives archives that hold only their ``warcinfo`` record.
+    gives a folder without captures.
 
     Args:
         pages: A table with ``page_id``, ``url`` and ``html``.
@@ -69,7 +69,7 @@ def write_pages(
         chunk_bytes: The most payload that a row carries to the writing task.
         level: The gzip compression level.
     """
-    require_new(pages.sparkSession, folder)
+    make_folder(pages.sparkSession, folder)
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     payloads = pages.where(F.col("page_id").isNotNull()).select(
         F.col("page_id").cast("long").alias("page_id"),
