@@ -9,6 +9,7 @@ from __future__ import annotations
 import operator
 import re
 from collections.abc import Iterable, Sequence
+from itertools import chain, count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,9 +20,25 @@ _ESCAPE = r"(?s)(\\[%_\\])|\\(.)|(\\)"
 _TOKEN = re.compile(r"\\.|.", re.DOTALL)
 
 
+def quoted(name: str) -> str:
+    """A column's name as SQL, whatever dots or backticks it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column with exactly this name, whatever dots or backticks it holds."""
-    return F.expr("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.expr(quoted(name))
+
+
+def free_name(taken: set[str], *choices: str) -> str:
+    """The first choice, or else the last with a number, that differs from all ``taken`` names in more than case.
+
+    It is added to these, which are kept in lower case.
+    """
+    numbered = (f"{choices[-1]}#{number}" for number in count(2))
+    name = next(choice for choice in chain(choices, numbered) if choice.lower() not in taken)
+    taken.add(name.lower())
+    return name
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

@@ -16,17 +16,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalloom.functions.instants import BEGINNING, FOREVER
 from signalloom.functions.names import named
 from signalloom.functions.readings import ARRIVAL, SIGNAL, earliest, first_logged_cells, newest, present
-from signalloom.operators.skew import (
-    KEY_HASH,
-    KeyLoad,
-    fits_broadcast,
-    join_lookup,
-    key_hash,
-    measure_load,
-    with_range_index,
-)
+from signalloom.operators.skew import KEY_HASH, KeyLoad, fits_broadcast, join_lookup, key_hash, measure_load
 from signalloom.session import min_split_rows
 
 # The number of a row's slice, or WHOLE in a series that isn't cut.
@@ -35,6 +28,7 @@ WHOLE = -1
 # Spark's planning time doubles with every renamed column that a filter mentions.
 MAX_FILTERED_SCANS = 4
 
+_SLICE_RANGE = ("_first_slice", "_last_slice")
 _FOLDS = {"sum": F.sum, "min": F.min, "max": F.max}
 
 
@@ -147,10 +141,10 @@ class Series:
         load = KeyLoad(keys) if all_short else measure_load(rows, keys, order)
         if not load.hot_hashes:
             return cls(hashed, keys, order, load)
-        sliced = with_range_index(hashed, load.cuts, **{SLICE: F.col(order)})
+        sliced = load.with_slices(hashed, **{SLICE: F.col(order)})
         if keys:
             sliced = sliced.withColumn(SLICE, F.when(load.is_hot(), F.col(SLICE)).otherwise(WHOLE))
-        return cls(sliced, keys, order, load, len(load.cuts) + 1)
+        return cls(sliced, keys, order, load, load.n_slices)
 
     @classmethod
     def collapse(
@@ -219,9 +213,8 @@ class Series:
             return join_lookup(self.table(), lookup, self.keys, how, small=small, spread_like=self.log)
         placed = lookup.withColumn(KEY_HASH, key_hash(self.keys))
         if SLICE in self.partition:
-            every_slice = F.sequence(F.lit(0), F.lit(len(self.load.cuts)))
-            slices = F.when(self.load.is_hot(), every_slice).otherwise(F.lit([WHOLE]))
-            placed = placed.withColumn(SLICE, F.explode(slices))
+            slices = F.when(self.load.is_hot(), F.sequence(*_SLICE_RANGE)).otherwise(F.lit([WHOLE]))
+            placed = self._with_slice_range(placed).withColumn(SLICE, F.explode(slices)).drop(*_SLICE_RANGE)
         return self.rows.join(placed.hint("merge"), self.partition, how).drop(KEY_HASH, SLICE)
 
     def where(self, condition: Column) -> Series:
@@ -251,6 +244,10 @@ class Series:
         scanned = rows.withColumns(dict(zip(scans, results)))
         return self._changed(scanned.drop(*sources, *(f"{source}_seed" for source in sources)), scans)
 
+    def _with_slice_range(self, table: DataFrame) -> DataFrame:
+        """Add the numbers of the first and the last slice of each row's series."""
+        return self.load.with_slices(table, **dict(zip(_SLICE_RANGE, map(F.lit, (BEGINNING, FOREVER)), strict=True)))
+
     def _changed(self, rows: DataFrame, columns: Iterable[str]) -> Series:
         return replace(self, rows=rows, as_logged=self.as_logged.difference(columns))
 
@@ -286,9 +283,11 @@ class Series:
         }
         # A slice without totals is served by the next one that has some, or else by the last.
         in_order = Window.partitionBy(*self.identity).orderBy(SLICE)
-        last_served = F.when(F.lead(SLICE).over(in_order).isNull(), self.n_slices - 1).otherwise(F.col(SLICE))
-        served = F.sequence(F.lag(SLICE, 1, -1).over(in_order) + 1, last_served)
-        targets = totals.withColumns({**from_others, "_served": served}).withColumn("_target", F.explode("_served"))
+        first_slice, last_slice = map(F.col, _SLICE_RANGE)
+        last_served = F.when(F.lead(SLICE).over(in_order).isNull(), last_slice).otherwise(F.col(SLICE))
+        served = F.sequence(F.coalesce(F.lag(SLICE).over(in_order) + 1, first_slice), last_served)
+        servers = self._with_slice_range(totals).withColumns({**from_others, "_served": served})
+        targets = servers.withColumn("_target", F.explode("_served"))
 
         def seed(source: str, scan: Scan) -> Column:
             """What the others hand on, and the server's own total too if the scan passes it first."""

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
-from signalloom.functions.names import named
+from signalloom.functions.names import named, quoted
 from signalloom.session import broadcast_limit, min_split_rows, shuffle_tasks
 
 # A hash of the keys. It leads every sort by them, so that Spark compares numbers instead of long names.
@@ -27,6 +27,9 @@ SAMPLE_PER_TASK = 64
 MIN_SAMPLE = 4_096
 UNTHINNED_ROWS = 2_048
 SLICES_PER_TASK = 4
+# Enough bits to number all cuts, and few enough for a double to hold them beside half of a key's hash.
+CUT_BITS = 20
+BLOOM_WORD_BYTES = 24
 
 
 @dataclass(frozen=True)
@@ -37,23 +40,46 @@ class KeyLoad:
         keys: The key columns.
         hot_hashes: The hashes of the keys to split. There are none unless some key outweighs an
             average task; then all keys that outweigh a *slice*, a quarter of a task, are hot.
-        cuts: The positions that divide the rows of the hot keys into slices.
+        cuts: For each hot key, the positions at which its second and later slices begin.
         has_hot_position: Whether the copies of a single key and position outweigh a slice.
     """
 
     keys: tuple[str, ...]
     hot_hashes: tuple[int, ...] = ()
-    cuts: tuple[int, ...] = ()
+    cuts: tuple[tuple[float, ...], ...] = ()
     has_hot_position: bool = False
 
     def is_hot(self) -> Column:
         """True on the rows of hot keys."""
-        return key_hash(self.keys).isin(*self.hot_hashes)
+        return F.expr(f"{_key_hash_sql(self.keys)} IN ({', '.join(f'{value}L' for value in self.hot_hashes)})")
+
+    @property
+    def n_slices(self) -> int:
+        """The number of slices of all hot keys together."""
+        return sum(len(cuts) + 1 for cuts in self.cuts)
+
+    def with_slices(self, rows: DataFrame, /, **positions: Column) -> DataFrame:
+        """Add, for each position, the number of its slice if the row's key is hot. A key's numbers are consecutive.
+
+        A first search places the position among the cuts of all keys, and a second keeps only the key's own.
+        """
+        all_cuts = sorted({cut for cuts in self.cuts for cut in cuts})
+        placed = with_range_index(rows, all_cuts, **positions)
+        if len(self.hot_hashes) == 1:
+            return placed
+        range_at = {cut: number for number, cut in enumerate(all_cuts, start=1)}
+        starts = [
+            (hashed >> 32 << CUT_BITS) + number
+            for hashed, cuts in zip(self.hot_hashes, self.cuts, strict=True)
+            for number in (0, *map(range_at.get, cuts))
+        ]
+        base = F.shiftleft(F.shiftright(key_hash(self.keys), 32), CUT_BITS)
+        return with_range_index(placed, starts, **{name: base + F.col(name) for name in positions})
 
 
 def key_hash(keys: Sequence[str]) -> Column:
     """One number that stands for the values of the keys."""
-    return F.xxhash64(F.lit(0), *keys)
+    return F.expr(_key_hash_sql(keys))
 
 
 def aggregate_by(rows: DataFrame, keys: Sequence[str], /, **aggregates: Column) -> DataFrame:
@@ -78,19 +104,20 @@ def measure_load(rows: DataFrame, keys: Sequence[str], order: str | None = None,
     key_rows = sample.groupby("key")["weight"].transform("sum")
     if not (key_rows > task_rows).any():
         return KeyLoad(keys)
-    hot = sample[key_rows > slice_rows].sort_values("position")
-    slice_starts = hot.groupby(hot["weight"].cumsum() // slice_rows)["position"].first()
     # Positions that are equal as doubles can't be cut apart, and so count as one.
-    position_rows = hot.groupby(["key", hot["position"].astype(float)])["weight"].sum()
+    hot = sample[key_rows > slice_rows].astype({"position": float}).sort_values(["key", "position"])
+    hot["slice"] = (hot.groupby("key")["weight"].cumsum() - hot["weight"]) // slice_rows
+    starts = hot.drop_duplicates(["key", "slice"]).groupby("key")["position"].agg(list)
+    position_rows = hot.groupby(["key", "position"])["weight"].sum()
     return KeyLoad(
         keys,
-        hot_hashes=tuple(hot["key"].unique().tolist()),
-        cuts=tuple(slice_starts.tolist()),
+        hot_hashes=tuple(starts.index.tolist()),
+        cuts=tuple(tuple(positions[1:]) for positions in starts),
         has_hot_position=bool(position_rows.max() > slice_rows),
     )
 
 
-def with_range_index(rows: DataFrame, cuts: Iterable[int], **values: Column) -> DataFrame:
+def with_range_index(rows: DataFrame, cuts: Iterable[float], **values: Column) -> DataFrame:
     """Add, for each value, the number of the range between ``cuts`` in which it lies.
 
     The search is binary and on doubles: numbers never fall as values grow, but a border may lie a
@@ -143,7 +170,7 @@ def join_lookup(
     load = measure_load(rows if spread_like is None else spread_like, keys)
     if not load.hot_hashes:
         return rows.join(lookup, list(keys), how)
-    n_salts = len(load.cuts)
+    n_salts = max(map(len, load.cuts)) + 1
     # Salting by input partition parts exact copies too, which a hash of the row would not.
     salt = F.when(load.is_hot(), F.spark_partition_id() % n_salts).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(load.is_hot(), n_salts - 1).otherwise(0))
@@ -151,6 +178,32 @@ def join_lookup(
     return salted.join(lookup.withColumn("_salt", F.explode(salts)), [*keys, "_salt"], how).drop("_salt")
 
 
+def may_be_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """Add, without shuffling the rows, a ``flag`` on all whose keys a table of any size has, and on few others.
+
+    The keys go into a Bloom filter of only as many words as the session's broadcast threshold holds. The more
+    they overfill it, the more rows are flagged in vain.
+    """
+    n_words = broadcast_limit(rows.sparkSession) // BLOOM_WORD_BYTES
+    if n_words < 1:
+        return rows.withColumn(flag, F.lit(True))
+    hashed = _key_hash_sql(keys)
+    word = F.expr(f"pmod({hashed}, {n_words})").alias("_word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (46, 52, 58)))
+    bloom = wanted.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(bloom), "_word", "left")
+    return probed.withColumn(flag, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)).drop("_word", "_bits")
+
+
+def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Just the rows that :func:`may_be_among` flags, so that a join to ``wanted`` need not shuffle the others."""
+    return may_be_among(rows, wanted, keys, "_is_candidate").where("_is_candidate").drop("_is_candidate")
+
+
+def _key_hash_sql(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(['0', *map(quoted, keys)])})"
+
+
 def _weighted_sample(rows: DataFrame, size: int) -> pd.DataFrame:
     """At most ``size`` random rows, each with the number of input rows for which it stands.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from signalloom.operators.components import component_roots
 from signalloom.operators.dedup import conflicts, keep_first, mark_first
 from signalloom.operators.series import Series
-from signalloom.operators.skew import fits_broadcast, join_lookup, measure_load
+from signalloom.operators.skew import SLICES_PER_TASK, fits_broadcast, join_lookup, measure_load, prefiltered
 from signalloom.session import small_table
 from tests.building import NAN, T, log, logged, plan_of, rows_of, settings
 
@@ -41,6 +41,19 @@ def test_no_slice_comes_near_the_size_of_a_task(skewed, keys):
     assert largest < N_ROWS / TASKS / 2
 
 
+def test_each_hot_key_has_only_its_own_cuts(skewed):
+    # Key 0 keeps its third of the rows, and eight more keys share the rest.
+    series = Series.of(skewed.withColumn("key", F.ceil(F.col("key") / 125)), ["key"])
+    assert len(series.load.hot_hashes) == 9
+    assert series.rows.select(*series.partition).distinct().count() <= series.n_slices <= SLICES_PER_TASK * TASKS + 9
+
+
+def test_a_prefilter_keeps_every_wanted_key_and_few_others(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        kept = {key for (key,) in prefiltered(spark.range(2000), spark.range(100), ["id"]).collect()}
+    assert set(range(100)) <= kept and len(kept) < 400
+
+
 def test_a_broadcast_is_measured_in_bytes_and_not_in_rows(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
         assert fits_broadcast(spark.range(100))
