@@ -116,7 +116,7 @@ def _links_to_first(texts: DataFrame, search: _Search) -> DataFrame:
     some_windows = texts.sample(LOAD_SHARE, seed=0).mapInArrow(search.windows, WINDOWS)
     load = measure_load(some_windows, ["min_hash"], share=LOAD_SHARE)
     is_hot = load.is_hot() if load.hot_hashes else F.lit(False)
-    salt = F.when(is_hot, F.pmod(F.xxhash64("doc_id"), F.lit(max(1, len(load.cuts))))).otherwise(0)
+    salt = F.when(is_hot, F.pmod(F.xxhash64("doc_id"), F.lit(max(1, load.n_slices)))).otherwise(0)
     so_far = Window.partitionBy("min_hash", salt).orderBy("doc_id", "place").rowsBetween(Window.unboundedPreceding, 0)
     first = F.struct(*(F.first(name).over(so_far).alias(name) for name in ("doc_id", "place")))
     is_later = F.col("doc_id") != F.col("first.doc_id")
