@@ -22,7 +22,7 @@ from signalloom.llm.batches import chunks, owners_of, run_offsets, texts_of, unp
 from signalloom.llm.chosen_path import SKETCH_SIZE, SKETCHES, ChosenPaths
 from signalloom.llm.words import shingles, split_words
 from signalloom.operators.components import component_roots
-from signalloom.operators.skew import join_lookup
+from signalloom.operators.skew import join_lookup, may_be_among
 from signalloom.session import written
 
 # Sketches rule a pair out only if they agree so many standard deviations less than they would at the threshold.
@@ -68,9 +68,14 @@ def similar_documents(docs: DataFrame, search: ChosenPaths | None = None) -> Dat
 
 def keep_one_per_class(docs: DataFrame, search: ChosenPaths | None = None) -> DataFrame:
     """One row, with all its columns, for the smallest id in each class of :func:`similar_documents`."""
-    firsts = similar_documents(docs, search).where("doc_id = class_id").select("doc_id")
-    rows = docs.select(F.col("doc_id").cast("long"), whole_row(docs)).join(firsts, "doc_id", "left_semi")
-    return rows.groupBy("doc_id").agg(F.min_by("row", F.xxhash64("row.text")).alias("row")).select("row.*")
+    rows = docs.select(F.col("doc_id").cast("long"), whole_row(docs)).where(F.col("doc_id").isNotNull())
+    later = written(similar_documents(docs, search).where("doc_id != class_id").select("doc_id"))
+    repeated = rows.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    # Only the rows whose id may be affected are shuffled.
+    flagged = may_be_among(rows, later.union(repeated), ["doc_id"], "in_doubt")
+    doubtful = flagged.where("in_doubt").join(later, "doc_id", "left_anti")
+    chosen = doubtful.groupBy("doc_id").agg(F.min_by("row", F.xxhash64("row.text")).alias("row"))
+    return flagged.where("NOT in_doubt").select("row.*").union(chosen.select("row.*"))
 
 
 def _smallest_by(rows: DataFrame, key: str) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from signalloom.llm.batches import whole_row
 from signalloom.llm.words import WHITESPACE
-from signalloom.operators.skew import join_lookup
+from signalloom.operators.skew import join_lookup, may_be_among
 from signalloom.session import written
+from signalloom.sources.archive import stack
 
 # The break before a line that isn't blank. Blank lines so stay with the line above them.
 LINE_BREAK = r"\n(?=[ \t\x0B\f\r]*+[^\n])"
@@ -50,13 +51,15 @@ def _deduplicated(docs: DataFrame, min_run: int) -> DataFrame:
     keyed = docs.select(whole_row(docs), "doc_id", F.xxhash64("text").alias("text_hash"))
     runs = _repeated_runs(keyed.where(F.col("doc_id").isNotNull()), min_run)
     numbers = runs.select(*DOCUMENT, F.explode(F.sequence("first_line", "last_line")).alias("line"))
-    removals = numbers.groupBy(*DOCUMENT).agg(F.collect_set("line").alias("removed"))
+    removals = written(numbers.groupBy(*DOCUMENT).agg(F.collect_set("line").alias("removed")))
+    # Only the texts that may lose a line are shuffled.
+    flagged = may_be_among(keyed, removals, ["doc_id"], "in_doubt")
+    joined = stack([flagged.where("in_doubt").join(removals, list(DOCUMENT), "left"), flagged.where("NOT in_doubt")])
 
     lines, removed = F.col("lines"), F.col("removed")
     staying = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed), lambda line: lines[line])
     n_lines = F.size(lines) - (_content(lines[0]) == "").cast("int")
-    joined = keyed.join(removals, list(DOCUMENT), "left").withColumn("lines", F.split("row.text", LINE_BREAK))
-    return joined.select(
+    return joined.withColumn("lines", F.split("row.text", LINE_BREAK)).select(
         "row",
         "doc_id",
         F.coalesce(n_lines, F.lit(0)).cast("long").alias("n_lines"),
