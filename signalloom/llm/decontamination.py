@@ -85,7 +85,8 @@ def split_items(benchmark: DataFrame) -> DataFrame:
     """Items from ``item_id`` and ``text``: the last of several sentences is the answer, the rest the question."""
     text = whole_text()
     question = F.coalesce(F.regexp_substr(text, F.lit(r"(?s)^.*[.?!:]\s(?=\s*\S)")), text)
-    return benchmark.select("item_id", question.alias("question"), F.substr(text, F.length(question) + 1).alias("answer"))
+    answer = F.substr(text, F.length(question) + 1)
+    return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
 def _leaks(items: DataFrame, rule: LeakRule) -> Column:

@@ -27,7 +27,7 @@ STEM_CHARS = (4, 5, 6, 7, 32)
 MAX_STEMS = 2_000
 # A stem is considered if it is at least this many times as common in toxic texts as in others.
 MIN_LIFT = 3
-PENALTY = 0.3
+L1_PENALTY, L2_PENALTY = 0.1, 0.3
 FIT_STEPS = 1_000
 
 
@@ -126,7 +126,7 @@ def _stem_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _telling_stems(examples: DataFrame) -> pa.Table:
-    """The stems that are most significantly tied to toxic texts, by the G-test, with the logarithm of their lift."""
+    """The stems that are most significantly tied to toxic texts, by the G-test, with their ``lift``."""
     n_toxic, n_other = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     tallies = examples.mapInArrow(_stem_tallies, "stem string, toxic long, other long")
     toxic, other = F.sum("toxic"), F.sum("other")
@@ -137,7 +137,7 @@ def _telling_stems(examples: DataFrame) -> pa.Table:
     lift = (toxic / (n_toxic + 1)) / ((other + 1) / (n_other + 1))
     evidence = likelihood(toxic, other) + likelihood(n_toxic - toxic, n_other - other)
     stems = tallies.groupBy("stem").agg(lift.alias("lift"), evidence.alias("evidence")).where(F.col("lift") >= MIN_LIFT)
-    return stems.orderBy(F.desc("evidence"), "stem").limit(MAX_STEMS).select("stem", F.log("lift").alias("scale")).toArrow()
+    return stems.orderBy(F.desc("evidence"), "stem").limit(MAX_STEMS).select("stem", "lift").toArrow()
 
 
 def _fitted(examples: DataFrame) -> StemClassifier:
@@ -153,7 +153,9 @@ def _fitted(examples: DataFrame) -> StemClassifier:
 
     table = examples.mapInArrow(vectors, "toxic boolean, columns array<long>, values array<double>").toArrow()
     lists = table["columns"].combine_chunks()
-    rows, columns, scales = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy(), telling["scale"].to_numpy()
+    rows, columns = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
+    # The more telling a stem is by itself, the less the penalties hold it back.
+    scales = np.log(telling["lift"].to_numpy()) ** 2
     values = table["values"].combine_chunks().flatten().to_numpy() * scales[columns]
     weights, bias = sparse_logistic_fit(rows, columns, values, table["toxic"].to_numpy(), len(scales))
     return replace(blank, weights=weights * scales, bias=bias)
@@ -162,17 +164,17 @@ def _fitted(examples: DataFrame) -> StemClassifier:
 def sparse_logistic_fit(
     rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray, n_columns: int
 ) -> tuple[np.ndarray, float]:
-    """Non-negative weights under an L1 penalty, and a bias, by accelerated projected gradient descent."""
+    """Non-negative weights under an elastic-net penalty, and a bias, by accelerated projected gradient descent."""
     n_rows = len(labels)
     rows, columns = np.append(rows, np.arange(n_rows)), np.append(columns, np.full(n_rows, n_columns))
     values = np.append(values, np.ones(n_rows))
     # The row sums of the Hessian's upper bound give each weight a step that is safe.
-    curvature = np.bincount(columns, values * np.bincount(rows, values, n_rows)[rows], n_columns + 1) / 4 + 1e-9
+    curvature = np.bincount(columns, values * np.bincount(rows, values, n_rows)[rows], n_columns + 1) / 4 + L2_PENALTY
     weights = ahead = np.zeros(n_columns + 1)
     for step in range(FIT_STEPS):
         errors = _sigmoid(np.bincount(rows, values * ahead[columns], n_rows)) - labels
         moved = ahead - np.bincount(columns, values * errors[rows], n_columns + 1) / curvature
-        moved[:-1] = np.maximum(moved[:-1] - PENALTY / curvature[:-1], 0)
+        moved[:-1] = np.maximum(moved[:-1] - (L1_PENALTY + L2_PENALTY * ahead[:-1]) / curvature[:-1], 0)
         weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
     return weights[:-1], float(weights[-1])
 
