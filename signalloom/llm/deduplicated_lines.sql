@@ -1,6 +1,7 @@
 -- Delete the lines of every three in a row that occurred before. A blank line goes with the line above it.
 WITH split AS (
-    SELECT doc_id, unnest(string_split(text, chr(10))) AS line, generate_subscripts(string_split(text, chr(10)), 1) AS place
+    SELECT doc_id, unnest(string_split(text, chr(10))) AS line,
+        generate_subscripts(string_split(text, chr(10)), 1) AS place
     FROM documents
 ), lines AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content,
@@ -17,7 +18,7 @@ WITH split AS (
 )
 SELECT doc_id, count(*) FILTER (content <> '') AS n_lines,
     count(*) FILTER (content <> '' AND is_removed) AS n_removed_lines,
-    CASE WHEN count(line) > 0 THEN coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (is_removed IS NULL), '') END
-        AS text
+    CASE WHEN count(line) > 0
+        THEN coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (is_removed IS NULL), '') END AS text
 FROM documents LEFT JOIN lines USING (doc_id) LEFT JOIN removed USING (doc_id, line_no)
 GROUP BY doc_id

@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 from signalloom.llm.batches import whole_row
 from signalloom.llm.words import WHITESPACE
-from signalloom.operators.skew import join_lookup, may_be_among
-from signalloom.session import written
+from signalloom.operators.skew import may_be_among
+from signalloom.session import shuffle_tasks, written
 from signalloom.sources.archive import stack
 
 # The break before a line that isn't blank. Blank lines so stay with the line above them.
 LINE_BREAK = r"\n(?=[ \t\x0B\f\r]*+[^\n])"
 DOCUMENT = ("doc_id", "text_hash")
 PLACE = (*DOCUMENT, "line")
+# A fingerprint with fewer places than this is never spread over tasks.
+PLACES_PER_SALT = 100
 
 
 def dedup_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
@@ -122,7 +124,14 @@ def _fingerprints(keyed: DataFrame, min_run: int) -> DataFrame:
 def _later_places(places: DataFrame, key: str, *carried: str) -> DataFrame:
     """All places of each key but the first, each with that ``first`` place and its ``carried`` columns."""
     groups = places.groupBy(key).agg(F.min(F.struct(*PLACE, *carried)).alias("first"), F.count("*").alias("n"))
-    joined = join_lookup(places, written(groups.where("n > 1").drop("n")), [key])
+    repeated, spark = written(groups.where("n > 1")), places.sparkSession
+    n_places = repeated.agg(F.sum("n")).first()[0] or 0
+    salted = repeated.withColumn("n_salts", F.ceil(F.col("n") / max(n_places / shuffle_tasks(spark), PLACES_PER_SALT)))
+    # There can't be more keys that outweigh an average task than there are tasks.
+    hot = F.broadcast(salted.where("n_salts > 1").select(key, "n_salts"))
+    salt = F.pmod(F.xxhash64(*PLACE), F.coalesce("n_salts", F.lit(1)))
+    firsts = salted.select(key, "first", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt"))
+    joined = places.join(hot, key, "left").withColumn("salt", salt).join(firsts, [key, "salt"])
     return joined.where(F.struct(*PLACE) != F.struct(*(f"first.{name}" for name in PLACE)))
 
 

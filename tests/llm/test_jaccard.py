@@ -41,7 +41,8 @@ def test_large_groups_are_split_and_tiled_and_each_link_counts_once(spark, as_if
     texts = [edited(original, seed, seed % 5) for seed in range(80)]
     texts += [f"{template} {prose(100 + seed // 2, 40)} {seed}" for seed in range(80)]
     texts += [" ".join(drifting[start : start + 100]) for start in range(0, 300, 10)]
-    found = similar_documents(documents(spark, enumerate(texts)), ChosenPaths(bucket_size=12, max_depth=3, recall=0.999))
+    search = ChosenPaths(bucket_size=12, max_depth=3, recall=0.999)
+    found = similar_documents(documents(spark, enumerate(texts)), search)
     assert rows_of(found) == plain_classes(list(enumerate(texts)))
 
 

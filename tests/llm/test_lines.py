@@ -28,7 +28,8 @@ def plainly_deduplicated(texts: list[str], min_run: int) -> list[str]:
 
 
 @pytest.mark.parametrize("min_run", [1, 3, 4])
-def test_runs_among_very_common_lines_are_all_found(spark, as_if_huge, min_run):
+def test_runs_among_very_common_lines_are_all_found(spark, as_if_huge, monkeypatch, min_run):
+    monkeypatch.setattr("signalloom.llm.lines.PLACES_PER_SALT", 1)
     chance = random.Random(min_run)
     texts = ["\n".join(chance.choices("aaabcdef", k=chance.randint(1, 14))) for _ in range(60)]
     found = rows_of(dedup_lines(documents(spark, enumerate(texts)), min_run), "doc_id", "text")

@@ -43,9 +43,10 @@ def test_disguises_are_undone_in_their_context(restorer, disguise, word):
     assert restorer.restore(f"You {disguise}!! Yes,\n{disguise}") == f"you {word}!! yes,\n{word}"
 
 
-@pytest.mark.parametrize("text", ["", "a", "plain words, 2025 and $100!", "wow$$$ | 😀😀😀", "a b", "1 2 3 4", prose(1, 50)])
+@pytest.mark.parametrize("text", ["", "a", "plain words, 2025 and $100!", "wow$$$ | 😀😀😀", "a b", "1 2 3 4"])
 def test_plain_text_is_left_alone(restorer, text):
     assert restorer.restore(text) == text
+    assert restorer.restore(f"{prose(1, 50)}\n{text}") == f"{prose(1, 50)}\n{text}"
 
 
 @pytest.mark.parametrize("stretch", ["1d10t", "a l 1 y", "sst000p", "c|0wnnn", "é3ß"])
@@ -70,7 +71,8 @@ def test_disguised_insults_are_caught_though_none_was_labelled(spark, as_if_huge
 
 
 def test_held_out_sample_documents_are_ranked_and_predicted_well(spark, sample_dir):
-    scored = toxicity_scores(spark, sample_dir).where("held_out").join(read_table(spark, sample_dir, "labels"), "doc_id")
+    held_out = toxicity_scores(spark, sample_dir).where("held_out")
+    scored = held_out.join(read_table(spark, sample_dir, "labels"), "doc_id")
     score, predicted, toxic = np.array(rows_of(scored, "score", "predicted", "toxic")).T
     assert area_under_roc(score, toxic == 1) > 0.9
     assert (predicted == toxic).mean() > 0.93
