@@ -6,27 +6,30 @@ all samples before it still fit into one band. So:
 
 1. Each slice works out, in parallel, its *exit* from each of its records: the last sample that
    would be kept if that record were.
-2. One walk over the records alone jumps from exit to exit, and finds the sample entering each slice.
+2. The path from record to record gives the sample that enters each slice. Noisy signals have few
+   records, and one task follows them. In a smooth signal every sample is one; then each is linked
+   to its successor, slice by slice, and the path is found by pointer doubling.
 3. All slices are walked in parallel from their entries. The result is exact.
 
-Signals that aren't cut need only the last step.
+Signals that aren't cut need only the last step. No task gets more than its share of the rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from signalloom.operators.batches import mark_groups, sorted_groups
-from signalloom.operators.series import SLICE, WHOLE, Series
+from signalloom.operators.batches import Columns, map_groups
+from signalloom.operators.series import SLICE, Series
+from signalloom.operators.skew import SLICES_PER_TASK, join_lookup
+from signalloom.session import cut_lineage, written
+from signalloom.sources.archive import stack
 
-MAX_OPEN_RECORDS = 10_000
+RECORDS = "ts_ns BIGINT, reading DOUBLE, exit_ns BIGINT, exit DOUBLE, n_samples BIGINT"
 
 
 def compress(series: Series, tolerance: float) -> DataFrame:
@@ -36,129 +39,148 @@ def compress(series: Series, tolerance: float) -> DataFrame:
     """
     if not tolerance >= 0:
         raise ValueError(f"the tolerance must not be negative, but is {tolerance!r}")
-    samples = series.rows
-    if series.is_sliced:
-        samples = samples.join(_entries(series, tolerance), series.partition, "left")
-    pieces = _walk(samples, series.partition, series.keys, tolerance)
-    return pieces.groupBy(*series.keys, "ts_ns").agg(
-        F.first("reading").alias("reading"), F.sum("n_covered").alias("n_covered")
-    )
+    returns = series.rows.select("ts_ns", "reading", F.lit(0).cast("long").alias("n_covered")).schema
+
+    def compressed(part: Series) -> DataFrame:
+        samples = part.rows.join(_entries(part, tolerance), part.partition, "left") if part.is_sliced else part.rows
+        kept = map_groups(samples, part.partition, partial(_kept, tolerance), returns, ["ts_ns"])
+        if part.is_sliced:
+            kept = kept.groupBy(*part.keys, "ts_ns", "reading").agg(F.sum("n_covered").alias("n_covered"))
+        return kept.select(*part.keys, *returns.names)
+
+    return series.apart(compressed)
+
+
+def _kept(tolerance: float, samples: Columns) -> Columns:
+    """Walk a slice, from its entry if it has one, and count the slice's samples that each kept one covers."""
+    instants, values = samples["ts_ns"], samples["reading"]
+    has_entry = "entry" in samples and bool(samples["has_entry"][0])
+    if has_entry:
+        instants, values = np.r_[samples["entry_ns"][0], instants], np.r_[samples["entry"][0], values]
+    path = _path(_first_outside(values, np.arange(len(values)) + 1, values, tolerance))
+    n_covered = np.diff(path, append=len(values))
+    n_covered[0] -= has_entry
+    return {"ts_ns": instants[path], "reading": values[path], "n_covered": n_covered}
 
 
 def _entries(series: Series, tolerance: float) -> DataFrame:
-    """The kept sample that is in force at the start of each slice, as ``entry_ns`` and ``entry``."""
-    hot = series.rows.where(F.col(SLICE) != WHOLE).select(*series.partition, "ts_ns", "reading")
-    schema = hot.withColumns({"exit_ns": F.col("ts_ns"), "exit": F.col("reading")}).schema
-    find_exits = partial(_record_exits, partition=series.partition, tolerance=tolerance)
-    records = sorted_groups(hot, series.partition, ["ts_ns"]).mapInArrow(find_exits, schema)
-    exits = (
-        _walk(records, series.keys, series.partition, tolerance)
-        .groupBy(*series.partition)
-        .agg(F.max("ts_ns").alias("ts_ns"), F.max_by("reading", "ts_ns").alias("reading"))
+    """For each slice, whether it ``has_entry``: a kept sample ``entry`` from ``entry_ns`` that holds at its start."""
+    find_records = partial(_records, tolerance)
+    records = written(map_groups(series.rows, series.partition, find_records, StructType.fromDDL(RECORDS), ["ts_ns"]))
+    slices = records.groupBy(*series.partition).agg(
+        F.count("*").alias("n_records"),
+        F.max("n_samples").alias("n_samples"),
+        F.array(F.min("reading"), F.max("reading")).alias("extremes"),
+    )
+    is_crowded = (F.sum("n_records") > SLICES_PER_TASK * F.max("n_samples")).alias("is_crowded")
+    if slices.groupBy(*series.identity).agg(is_crowded).where("is_crowded").isEmpty():
+        returns = records.select(SLICE, "exit_ns", "exit").schema
+        visited = map_groups(records, series.identity, partial(_visited, tolerance), returns, ["ts_ns"])
+    else:
+        visited = _visited_by_doubling(records, _successors(records, slices, series, tolerance), series)
+
+    earlier = Window.partitionBy(*series.identity).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    entry_ns, entry = (F.last(name, ignorenulls=True).over(earlier) for name in ("exit_ns", "exit"))
+    return slices.join(visited, series.partition, "left").select(
+        *series.partition,
+        entry.isNotNull().alias("has_entry"),
+        F.coalesce(entry_ns, F.lit(0)).alias("entry_ns"),
+        entry.alias("entry"),
     )
-    by_slice = Window.partitionBy(*series.keys).orderBy(SLICE)
-    entry = {"entry_ns": F.lag("ts_ns").over(by_slice), "entry": F.lag("reading").over(by_slice)}
-    return exits.withColumns(entry).drop("ts_ns", "reading")
-
-
-def _walk(steps: DataFrame, partition: Sequence[str], labels: Sequence[str], tolerance: float) -> DataFrame:
-    """Walk each partition in time, and count the steps that each kept sample covers in each batch."""
-    schema = steps.select(*labels, "ts_ns", "reading", F.lit(0).cast("long").alias("n_covered")).schema
-    walk = partial(_walk_batches, partition=list(partition), labels=list(labels), tolerance=tolerance)
-    return sorted_groups(steps, partition, ["ts_ns"]).mapInArrow(walk, schema)
-
-
-def _walk_batches(
-    batches: Iterable[pa.RecordBatch], partition: list[str], labels: list[str], tolerance: float
-) -> Iterator[pa.RecordBatch]:
-    """A walk starts from its entry, if it has one. A step that leaves the band is kept, or else its exit."""
-    held_ns = held = None
-    for batch, is_first in mark_groups(batches, partition):
-        has_entries, has_exits = "entry" in batch.schema.names, "exit" in batch.schema.names
-        instants, values = _lists(batch, "ts_ns", "reading")
-        exit_instants, exits = _lists(batch, "exit_ns", "exit") if has_exits else (instants, values)
-        changes = {0: (held_ns, held)}
-        for row, (begins, ts, value) in enumerate(zip(is_first.tolist(), instants, values)):
-            if begins:
-                entry = (batch["entry_ns"][row].as_py(), batch["entry"][row].as_py()) if has_entries else (None, None)
-                held_ns, held = changes[row] = entry
-            if held is None or (abs(value - held) > tolerance * abs(held) and ts > held_ns):
-                held_ns, held = changes[row] = exit_instants[row], exits[row]
-            elif has_exits:
-                # A walk over records crosses slices, and each must report even if nothing in it is kept.
-                changes[row] = held_ns, held
-        rows, (kept_ns, kept) = np.array(list(changes)), zip(*changes.values())
-        yield pa.record_batch(
-            {
-                **{label: batch[label].take(rows) for label in labels},
-                "ts_ns": pa.array(kept_ns, pa.int64()),
-                "reading": pa.array(kept, batch["reading"].type),
-                "n_covered": np.diff(rows, append=len(batch)),
-            }
-        )
-
-
-def _lists(batch: pa.RecordBatch, *columns: str) -> list[list]:
-    return [batch[name].to_numpy().tolist() for name in columns]
-
-
-def _record_exits(
-    batches: Iterable[pa.RecordBatch], partition: list[str], tolerance: float
-) -> Iterator[pa.RecordBatch]:
-    """The records of each slice with their exits. Very many are reported in parts, which bounds the memory."""
-    records = None
-    for batch, is_first in mark_groups(batches, partition):
-        for _, piece in batch.to_pandas().groupby(is_first.cumsum(), sort=False):
-            if records is not None and (is_first[piece.index[0]] or len(records) > MAX_OPEN_RECORDS):
-                yield pa.RecordBatch.from_pandas(records, preserve_index=False)
-                records = None
-            records = _extended(records, piece, tolerance)
-    if records is not None:
-        yield pa.RecordBatch.from_pandas(records, preserve_index=False)
-
-
-def _extended(records: pd.DataFrame | None, piece: pd.DataFrame, tolerance: float) -> pd.DataFrame:
-    """Carry the exits of the records so far through more samples, and add the records among those."""
-    instants, values, own = piece["ts_ns"].to_numpy(), piece["reading"].to_numpy(), np.arange(len(piece))
+
+
+def _records(tolerance: float, samples: Columns) -> Columns:
+    """The records of a slice with their exits."""
+    instants, values, own = samples["ts_ns"], samples["reading"], np.arange(len(samples["ts_ns"]))
     successor = _first_outside(values, own + 1, values, tolerance)
     last_kept = np.where(successor < len(values), successor, own)
     for _ in range(len(values).bit_length()):
         last_kept = last_kept[last_kept]
 
-    is_record = _are_records(values, values[:1] if records is None else records["reading"].to_numpy(), tolerance)
-    is_record[0] |= records is None
-    fresh = piece.assign(exit_ns=instants[last_kept], exit=values[last_kept])[is_record]
-    if records is None:
-        return fresh
-    leaving = _first_outside(values, np.zeros(len(records), int), records["exit"].to_numpy(), tolerance)
-    moves, target = leaving < len(values), last_kept[np.minimum(leaving, len(values) - 1)]
-    carried = records.assign(
-        exit_ns=np.where(moves, instants[target], records["exit_ns"]),
-        exit=np.where(moves, values[target], records["exit"]),
-    )
-    return pd.concat([carried, fresh]) if len(fresh) else carried
-
-
-def _are_records(values: np.ndarray, earlier: np.ndarray, tolerance: float) -> np.ndarray:
-    highs = np.maximum.accumulate(np.r_[earlier.max(), values[:-1]])
-    lows = np.minimum.accumulate(np.r_[earlier.min(), values[:-1]])
+    highs, lows = np.maximum.accumulate(values[:-1]), np.minimum.accumulate(values[:-1])
     # A band is twice the tolerance wide; three times leaves room for rounding.
     may_fit_a_band = (highs - lows) * (1 - tolerance) <= 3 * tolerance * np.maximum(highs, -lows)
-    return may_fit_a_band & ((values > highs) | (values < lows))
+    records = own[np.r_[True, may_fit_a_band & ((values[1:] > highs) | (values[1:] < lows))]]
+    exits = last_kept[records]
+    found = {"ts_ns": instants[records], "reading": values[records], "exit_ns": instants[exits], "exit": values[exits]}
+    return found | {"n_samples": np.full(len(records), len(values))}
+
+
+def _visited(tolerance: float, records: Columns) -> Columns:
+    """Of all records of a signal, those that are the first kept sample of their slice."""
+    next_slice = records[SLICE].searchsorted(records[SLICE], side="right")
+    path = _path(_first_outside(records["reading"], next_slice, records["exit"], tolerance))
+    return {name: values[path] for name, values in records.items()}
+
+
+def _successors(records: DataFrame, slices: DataFrame, series: Series, tolerance: float) -> DataFrame:
+    """For each record ``ts_ns``, the first record ``next_ns`` of a later slice that leaves the band of its exit."""
+    # There are only a few slices for each task of a shuffle.
+    outlines = slices.groupBy(*series.identity).agg(F.sort_array(F.collect_list(F.struct(SLICE, "extremes"))))
+    by_signal = {tuple(signal): [np.ravel(part) for part in zip(*outline)] for *signal, outline in outlines.collect()}
+    shared, identity = records.sparkSession.sparkContext.broadcast(by_signal), series.identity
+
+    def aim(own: Columns) -> Columns:
+        numbers, extremes = shared.value[tuple(own[name][0] for name in identity)]
+        found = _first_outside(extremes, 2 * numbers.searchsorted(own[SLICE], side="right"), own["exit"], tolerance)
+        leaves = found < len(extremes)
+        return {"ts_ns": own["ts_ns"][leaves], "exit": own["exit"][leaves], "target": numbers[found[leaves] // 2]}
+
+    def land(meeting: Columns) -> Columns:
+        asks = np.isnan(meeting["reading"])
+        found = _first_outside(meeting["reading"][~asks], np.zeros(asks.sum(), int), meeting["exit"][asks], tolerance)
+        return {"ts_ns": meeting["ts_ns"][asks], "next_ns": meeting["ts_ns"][~asks][found]}
+
+    aimed = StructType.fromDDL("ts_ns BIGINT, exit DOUBLE, target INT")
+    askers, pair = written(map_groups(records, series.partition, aim, aimed)), [*series.partition, "target"]
+    targets = records.select(*identity, F.col(SLICE).alias("target"), "ts_ns", "reading")
+    meetings = stack([askers, targets.join(askers.select(*pair).distinct(), [*identity, "target"])])
+    links = map_groups(meetings, pair, land, StructType.fromDDL("ts_ns BIGINT, next_ns BIGINT"), ["ts_ns"])
+    return links.drop(SLICE, "target")
+
+
+def _visited_by_doubling(records: DataFrame, jumps: DataFrame, series: Series) -> DataFrame:
+    """Like :func:`_visited`. Each pass doubles both the known start of the path and the length of the jumps."""
+    node = [*series.identity, "ts_ns"]
+    path = cut_lineage(records.groupBy(*series.identity).agg(F.min("ts_ns").alias("ts_ns")))
+    while True:
+        jumps = written(jumps)
+        reached = join_lookup(jumps, path, node, "left_semi").drop("ts_ns").withColumnRenamed("next_ns", "ts_ns")
+        reached = cut_lineage(reached)
+        if reached.isEmpty():
+            return join_lookup(records, path, node, "left_semi")
+        path = path.unionByName(reached)
+        halfway = jumps.select(*series.identity, F.col("ts_ns").alias("from_ns"), F.col("next_ns").alias("ts_ns"))
+        jumps = join_lookup(halfway, jumps, node, small=False).drop("ts_ns").withColumnRenamed("from_ns", "ts_ns")
+
+
+def _path(successor: np.ndarray) -> np.ndarray:
+    """The indexes that are reached from 0, where a successor past the end stands for none."""
+    path, jump = np.zeros(1, int), np.append(successor, len(successor))
+    while path[-1] < len(successor):
+        path, jump = np.append(path, jump[path]), jump[jump]
+    return path[path < len(successor)]
 
 
 def _first_outside(values: np.ndarray, starts: np.ndarray, held: np.ndarray, tolerance: float) -> np.ndarray:
     """From each start on, the index of the first value outside the band around ``held``; else the length.
 
-    All searches advance together, in halving strides over tables of range maxima and minima.
+    All searches advance together, up and then down a tree of block maxima and minima.
     """
-    extremes = [(1, values, values)]
-    while 2 * extremes[-1][0] <= len(values):
-        step, highs, lows = extremes[-1]
-        extremes.append((2 * step, np.maximum(highs[:-step], highs[step:]), np.minimum(lows[:-step], lows[step:])))
+    padded = np.full(1 << len(values).bit_length(), np.nan)
+    padded[: len(values)] = values
+    levels = [(padded, padded)]
+    while len(levels[-1][0]) > 2:
+        highs, lows = levels[-1]
+        levels.append((np.maximum(highs[::2], highs[1::2]), np.minimum(lows[::2], lows[1::2])))
     position, band = starts, tolerance * np.abs(held)
-    for stride, highs, lows in reversed(extremes):
-        probe = np.minimum(position, len(highs) - 1)
-        stays = (position < len(highs)) & (highs[probe] - held <= band) & (held - lows[probe] <= band)
-        position = position + stays * stride
+
+    def stays(level: int) -> np.ndarray:
+        (highs, lows), block = levels[level], position >> level
+        return (block << level == position) & (highs[block] - held <= band) & (held - lows[block] <= band)
+
+    for level in range(len(levels)):
+        position = position + (stays(level) << level & position)
+    for level in reversed(range(len(levels))):
+        position = position + (stays(level) << level)
     return position

@@ -5,13 +5,16 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from signalloom.operators import deadband
-from signalloom.operators.hooks import Routine, apply_routines, apply_transforms
+from signalloom.operators.batches import map_groups
+from signalloom.operators.hooks import Cumulative, Routine, apply_routines, apply_transforms
+from signalloom.operators.routines import exponential_smoothing, running_total, without_mean
 from signalloom.operators.series import Series
 from tests.brute_force import deadband_kept
-from tests.building import T, in_order, log, logged, rows_of
+from tests.building import T, in_order, log, logged, rows_of, settings
 
 
 def test_transforms_run_in_order(spark):
@@ -29,8 +32,8 @@ def test_pandas_routines_see_each_signal_as_if_whole(spark, any_size, chunk_rows
     routines = [
         Routine(lambda signal: signal.assign(total=signal["reading"].rolling(4).sum()), {"total": "double"}, before=3),
         Routine(lambda signal: signal.assign(ahead=signal["total"].shift(-2)), {"ahead": "double"}, after=2),
-        Routine(lambda signal: signal.assign(tag=signal["variable_name"].str.lower()), {"tag": "string"}),
-        Routine(lambda signal: signal[signal["position"] % 5 != 0]),
+        Routine(lambda signal: signal.assign(tag=signal["variable_name"].str.lower()), {"tag": "string"}, before=0),
+        Routine(lambda signal: signal[signal["position"] % 5 != 0], before=0),
     ]
     signals = {
         name: pd.DataFrame({"variable_name": name, "ts_ns": T + 1000 * np.arange(n), "reading": np.arange(n) ** 2.0})
@@ -48,9 +51,62 @@ def test_pandas_routines_see_each_signal_as_if_whole(spark, any_size, chunk_rows
     assert rows_of(result.drop("system_name")) == expected
 
 
-@pytest.mark.parametrize("max_open_records", [2, 10_000])
-def test_deadband_compression_equals_a_single_walk(spark, any_size, monkeypatch, max_open_records):
-    monkeypatch.setattr(deadband, "MAX_OPEN_RECORDS", max_open_records)
+def test_a_routine_without_a_reach_gets_all_of_a_signal_longer_than_a_chunk(spark, any_size):
+    rows = log(spark, [logged(name, T + 1000 * step, 1.0) for step, name in enumerate("A" * 90 + "BB")])
+    routines = [
+        Routine(lambda signal: signal.assign(step=signal["reading"].diff()), {"step": "double"}, before=1),
+        Routine(lambda signal: signal.assign(total=signal["reading"].cumsum()), {"total": "double"}),
+    ]
+    result = apply_routines(Series.of_samples(rows), routines, chunk_rows=7)
+    assert [total for _, total in rows_of(result, "ts_ns", "total")] == [*range(1, 91), 1, 2]
+
+
+def test_cumulative_routines_are_spread_over_chunks_and_agree_with_pandas(spark, any_size):
+    values = pd.Series(np.random.default_rng(1).normal(5, 2, 120))
+    rows = log(spark, [logged("B", T, 3.0), *(logged("A", T + 1000 * step, value) for step, value in values.items())])
+    highest = Cumulative(
+        lambda chunk, before, whole: chunk.assign(below_top=whole[0] - chunk["smooth"], n_seen=len(chunk)),
+        {"below_top": "double", "n_seen": "long"},
+        summarise=lambda chunk: [chunk["smooth"].max()],
+        combine=np.maximum,
+    )
+    steps = [running_total("reading", "total"), without_mean("total", "centred")]
+    steps += [exponential_smoothing("centred", "smooth", 0.1), highest]
+    series = Series.of_samples(rows)
+    found = apply_routines(series, steps, chunk_rows=7).toArrow().to_pandas().sort_values("ts_ns")
+
+    smooth = (values.cumsum() - values.cumsum().mean()).ewm(alpha=0.1, adjust=False).mean()
+    long = found[found["variable_name"] == "A"]
+    assert long["total"].tolist() == pytest.approx(values.cumsum().tolist())
+    assert long["below_top"].tolist() == pytest.approx((smooth.max() - smooth).tolist(), abs=1e-9)
+    assert long["n_seen"].max() == (7 if series.is_sliced else 120)
+    assert found[found["variable_name"] == "B"][["total", "centred", "smooth"]].to_numpy().tolist() == [[3, 0, 0]]
+
+
+def test_dropping_rows_before_a_routine_with_a_reach_is_refused_at_any_size(spark, any_size):
+    rows = log(spark, [logged("A", T + 1000 * step, 1.0) for step in range(30)])
+    routines = [Routine(lambda signal: signal[signal["position"] % 2 == 0], before=0), Routine(pd.DataFrame, before=1)]
+    with pytest.raises(PythonException, match="apply the two separately"):
+        apply_routines(Series.of_samples(rows), routines).collect()
+
+
+@pytest.mark.parametrize("decay", [0.9999, 0.99999])
+def test_no_task_walks_much_of_a_smooth_hot_signal(spark, as_if_huge, monkeypatch, decay):
+    values, group_sizes = 100 * decay ** np.arange(6000), []
+
+    def measured(rows, keys, *arguments):
+        group_sizes.append(rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0)
+        return map_groups(rows, keys, *arguments)
+
+    monkeypatch.setattr(deadband, "map_groups", measured)
+    with settings(spark, {"spark.sql.shuffle.partitions": "8", "spark.sql.execution.arrow.maxRecordsPerBatch": "99"}):
+        rows = log(spark, [logged("A", T + 1000 * step, value) for step, value in enumerate(values)])
+        kept = rows_of(deadband.compress(Series.of_samples(rows), 0.01), "ts_ns", "n_covered")
+    assert kept == [(T + 1000 * step, n_covered) for step, n_covered in deadband_kept(values, 0.01)]
+    assert max(group_sizes) < len(values) / 8
+
+
+def test_deadband_compression_equals_a_single_walk(spark, any_size):
     chance = np.random.default_rng(5)
     noise, decay = 100 + chance.normal(0, 0.4, 500).cumsum(), 100 * 0.9997 ** np.arange(500)
     signals = {
