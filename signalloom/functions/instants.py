@@ -60,13 +60,18 @@ class TimeWindow:
     last_ns: int
 
     @classmethod
-    def between(cls, start: Instant, end: Instant, *, end_included: bool = True) -> TimeWindow:
-        """The window between two bounds in any form. Refuses a start that is not before the end."""
-        first, last = to_ns(start), to_ns(end)
+    def between(cls, start: Instant | None, end: Instant | None, *, end_included: bool = True) -> TimeWindow:
+        """The window between two bounds in any form, None for none. Refuses a start that is not before the end."""
+        first, last = BEGINNING + 1 if start is None else to_ns(start), FOREVER if end is None else to_ns(end)
         if first >= last:
             raise ValueError(f"the window's start {start!r} is not before its end {end!r}")
         return cls(first, last if end_included else last - 1)
 
+    @property
+    def origin_ns(self) -> int:
+        """The instant from which bins are counted: the start, or 1970 if there is none."""
+        return 0 if self.first_ns <= BEGINNING + 1 else self.first_ns
+
     def holds(self, column: str = "ts_ns") -> Column:
         """A condition on literal bounds, which reaches the Parquet scan."""
         return F.col(column).between(self.first_ns, self.last_ns)

@@ -35,8 +35,8 @@ def decimate_instants(rows: DataFrame, fraction: float = 0.1) -> DataFrame:
 
 def subsample(
     rows: DataFrame,
-    start: Instant,
-    end: Instant,
+    start: Instant | None = None,
+    end: Instant | None = None,
     width: Duration = "5min",
     *,
     keys: Sequence[str] = SIGNAL,
@@ -44,6 +44,7 @@ def subsample(
 ) -> DataFrame:
     """Reduce signals to one ``reading`` per time bin, counted from ``start``; both bounds are included.
 
+    Without bounds all rows count, in bins from 1970. Rows with a null key form a signal of their own.
     ``ts_id`` numbers the bin and ``ts_ns`` is its centre. Numbers give the mean of their finite
     readings and ``n_readings``. Text is refused. For ``vectors`` there are three choices: their
     element-wise ``mean``, the same as one row per position (``elements``), or the bin's ``first``
@@ -52,7 +53,7 @@ def subsample(
     if vectors not in ("mean", "elements", "first"):
         raise ValueError(f"vectors must be 'mean', 'elements' or 'first', not {vectors!r}")
     window, width_ns = TimeWindow.between(start, end), duration_ns(width)
-    binned = rows.where(window.holds()).withColumn("ts_id", bin_index(F.col("ts_ns"), width_ns, window.first_ns))
+    binned = rows.where(window.holds()).withColumn("ts_id", bin_index(F.col("ts_ns"), width_ns, window.origin_ns))
     data_type, bins = rows.schema["reading"].dataType, [*keys, "ts_id"]
 
     if isinstance(data_type, NumericType):
@@ -67,7 +68,7 @@ def subsample(
     else:
         chosen = aggregate_by(usable(binned), bins, first=earliest(F.col("reading")))
         reduced = chosen.select(*bins, F.col("first.ts_ns").alias("source_ns"), F.col("first.value").alias("reading"))
-    centre = F.col("ts_id") * width_ns + (window.first_ns + width_ns // 2)
+    centre = F.col("ts_id") * width_ns + (window.origin_ns + width_ns // 2)
     return reduced.select(*bins, centre.alias("ts_ns"), *reduced.columns[len(bins) :])
 
 

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from signalloom.functions.instants import utc_timestamp
-from signalloom.functions.names import device_of, named
+from signalloom.functions.names import device_of, free_name, named, quoted
 from signalloom.functions.readings import SIGNAL, first_logged_cells, unwrap
-from signalloom.session import small_table
+from signalloom.session import column_limit, small_table
 from signalloom.sources.archive import Signal, as_cells, stack
 
-MAX_COLUMNS = 10_000
 FEW_COLUMNS = 32
 
 
@@ -47,14 +46,14 @@ def side_by_side(
     ``readings`` holds the signals' rows by value type. The keys and instants of ``events`` get a row
     even if no signal has a reading there, and are marked in a further column ``event_flag``.
     """
-    require_few_columns(len(layout))
     index = ["ts_ns", *keys]
     if len(layout) <= FEW_COLUMNS:
-        parts, aggregates, columns = [as_cells(readings, layout)], first_logged_cells(layout), list(map(named, layout))
+        parts = [as_cells(readings, layout)] if layout else []
+        aggregates, columns = first_logged_cells(layout), list(map(named, layout))
     else:
         # With many columns, testing each row against all of them is the main cost. Label the rows instead.
-        labels = {signal: label for label, signal in enumerate(dict.fromkeys(layout.values()))}
-        parts = [_labelled_samples(rows, value_type, labels, index) for value_type, rows in readings.items()]
+        labels = labels_of(layout)
+        parts = [labelled_samples(rows, value_type, labels, index) for value_type, rows in readings.items()]
         aggregates = {value_type: _by_label(F.col("_label"), F.col(value_type)) for value_type in readings}
         columns = [F.expr(f"`{signal.value_type}`[{labels[signal]}]").alias(name) for name, signal in layout.items()]
     if events is not None:
@@ -78,37 +77,64 @@ def pivot(
 
     Two rows for one cell make the job fail, unless ``on_duplicate='first'`` asks for the one with
     the smallest ``logged_at``. Passing ``names`` fixes the schema and saves a pass over the data.
+    A name that differs from an earlier column only in case gets a number, as in ``D:temp#2``.
     """
     if on_duplicate not in ("error", "first"):
         raise ValueError(f"on_duplicate must be 'error' or 'first', not {on_duplicate!r}")
     label = named(columns)
     if names is None:
-        names = [row[0] for row in rows.select(label).dropna().distinct().take(MAX_COLUMNS + 1)]
-    names = sorted(set(names))
-    require_few_columns(len(names))
+        names = [name for (name,) in column_sources(rows.select(label).dropna().distinct())]
+    taken = {name.lower() for name in index}
+    titles = {name: free_name(taken, name) for name in sorted(set(names))}
     value = unwrap(named(values), rows.schema[values].dataType)
-    chosen = rows.where(label.isin(names))
-    if not names:
+    chosen = rows.where(label.isin(list(titles)))
+    if not titles:
         return chosen.select(*index)
 
-    def cell(name: Column) -> Column:
+    def cell(is_own: Column) -> Column:
         if on_duplicate == "first":
-            return F.min_by(value, F.when(label == name, F.col("logged_at")))
-        problem = F.concat_ws(" ", F.lit("more than one row for"), name, F.lit("at"), *index)
-        only = F.first(F.when(label == name, value), ignorenulls=True)
-        return F.when(F.count_if(label == name) > 1, F.raise_error(problem)).otherwise(only)
-
-    if len(names) <= FEW_COLUMNS:
-        return chosen.groupBy(*index).agg(*(cell(F.lit(name)).alias(name) for name in names))
-    unique = chosen.groupBy(*index, label).agg(cell(label).alias("_value"))
+            return F.min_by(value, F.when(is_own, F.col("logged_at")))
+        return F.first(F.when(is_own, value), ignorenulls=True)
+
+    def cells(grouping: Sequence[str | Column], filled: Mapping[str, Column]) -> DataFrame:
+        aggregates = [cell(label == name).alias(title) for title, name in filled.items()]
+        if on_duplicate == "first":
+            return chosen.groupBy(*grouping).agg(*aggregates)
+        repeated = F.coalesce(*(F.when(F.count_if(label == name) > 1, name) for name in filled.values()))
+        problem = F.concat_ws(" ", F.lit("more than one row for"), "_repeated", F.lit("at"), *index)
+        # A check in a filter stays in the plan whichever columns are used later.
+        is_sound = F.when(F.col("_repeated").isNull(), True).otherwise(F.raise_error(problem))
+        return chosen.groupBy(*grouping).agg(*aggregates, repeated.alias("_repeated")).where(is_sound).drop("_repeated")
+
+    if len(titles) <= FEW_COLUMNS:
+        return cells(index, {title: F.lit(name) for name, title in titles.items()})
+    unique = cells([*index, label], {"_value": label})
     packed = unique.groupBy(*index).agg(_by_label(label, F.col("_value")).alias("_cells"))
-    return packed.select(*index, *(F.col("_cells")[name].alias(name) for name in names))
+    return packed.select(*index, *(F.col("_cells")[name].alias(title) for name, title in titles.items()))
+
+
+def filled_cells(table: DataFrame, layout: Mapping[str, Signal], keys: Sequence[str]) -> DataFrame:
+    """A wide table in long form: the ``keys``, ``variable_name`` and ``<value type>_reading`` of each non-null cell."""
+    parts = []
+    for value_type in dict.fromkeys(signal.value_type for signal in layout.values()):
+        names = {column: signal.name for column, signal in layout.items() if signal.value_type == value_type}
+        reading, readings = f"{value_type}_reading", F.expr(f"array({', '.join(map(quoted, names))})")
+        spread = table.select(*keys, F.posexplode(readings).alias("_label", reading)).dropna(subset=reading)
+        parts.append(spread.select(*keys, F.lit(list(names.values()))[F.col("_label")].alias("variable_name"), reading))
+    typed = "variable_name STRING, scalar_reading DOUBLE, long_reading BIGINT, string_reading STRING"
+    blank = small_table(table.sparkSession, [], f"{typed}, vector_reading ARRAY<DOUBLE>")
+    return stack([table.select(*keys).limit(0), blank, *parts])
 
 
-def require_few_columns(count: int) -> None:
-    """Refuse a wide table with more columns than Spark handles well."""
-    if count > MAX_COLUMNS:
-        raise ValueError(f"a wide table holds at most {MAX_COLUMNS} signals; keep this selection in long form")
+def column_sources(entries: DataFrame) -> list[Row]:
+    """Collect rows that are each to become a column. Refuses more than the session's limit, if it has one."""
+    limit = column_limit(entries.sparkSession)
+    if limit is None:
+        return entries.collect()
+    found = entries.take(limit + 1)
+    if len(found) > limit:
+        raise ValueError(f"a wide table is set to hold at most {limit} signals; keep this selection in long form")
+    return found
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str] = SIGNAL) -> DataFrame:
@@ -124,10 +150,13 @@ def value_counts(rows: DataFrame, keys: Sequence[str] = SIGNAL) -> DataFrame:
     )
 
 
-def _labelled_samples(
-    rows: DataFrame, value_type: str, labels: Mapping[Signal, int], index: Sequence[str]
-) -> DataFrame:
-    """The first-logged reading per index and ``_label``. The broadcast has at most ``MAX_COLUMNS`` rows."""
+def labels_of(layout: Mapping[str, Signal]) -> dict[Signal, int]:
+    """A number for each signal of a layout, from 0."""
+    return {signal: label for label, signal in enumerate(dict.fromkeys(layout.values()))}
+
+
+def labelled_samples(rows: DataFrame, value_type: str, labels: Mapping[Signal, int], index: Sequence[str]) -> DataFrame:
+    """The first-logged reading per index and ``_label``. The broadcast is no larger than the table's schema."""
     entries = [(signal.system, signal.name, labels[signal]) for signal in labels if signal.value_type == value_type]
     lookup = small_table(rows.sparkSession, entries, "system_name STRING, variable_name STRING, _label INT")
     cells = rows.join(F.broadcast(lookup), list(SIGNAL)).groupBy(*index, "_label")

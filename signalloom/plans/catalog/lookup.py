@@ -2,19 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import replace
-from itertools import chain, count
+import logging
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalloom.functions.names import matches_any, pattern_list
+from signalloom.functions.names import free_name, matches_any, pattern_list
 from signalloom.operators.ranking import number_rows
-from signalloom.operators.reshape import MAX_COLUMNS, require_few_columns
-from signalloom.sources.archive import Archive, Layout, Signal
+from signalloom.operators.reshape import column_sources
+from signalloom.sources.archive import VALUE_TYPES, Archive, Layout, Signal
 
-Selection = str | Sequence[str] | Layout
+logger = logging.getLogger(__name__)
+
+# The columns that wide tables have beside their signals.
+RESERVED_COLUMNS = ("ts_ns", "ts_utc", "system_name", "variable_name", "logged_at", "run_no", "event_flag")
+
+
+@dataclass(frozen=True)
+class Matching:
+    """The catalogued signals that match any pattern, of some value types and, if one is given, of one system."""
+
+    patterns: Sequence[str]
+    value_types: Sequence[str] = VALUE_TYPES
+    system: str | None = None
+
+
+Selection = str | Sequence[str] | Matching | Layout
 """Signals for a wide table: patterns to look up in the catalog, or a layout that names them exactly."""
 
 
@@ -30,28 +45,32 @@ def search_catalog(archive: Archive, patterns: str | Sequence[str]) -> DataFrame
     return number_rows(found, ["variable_name", "system_name"], "sort_no")
 
 
-def resolve(archive: Archive, selection: Selection) -> Layout:
-    """The layout that a selection stands for."""
+def resolve(archive: Archive, selection: Selection, beside: Layout | None = None) -> Layout:
+    """The layout that a selection stands for. Patterns leave out the signals of a layout that it is put ``beside``."""
     if isinstance(selection, Mapping):
         return selection
-    return layout_of(matching_entries(archive, selection))
+    wanted = selection if isinstance(selection, Matching) else Matching(selection)
+    entries = matching_entries(archive, wanted.patterns).where(F.col("value_type").isin(list(wanted.value_types)))
+    if wanted.system is not None:
+        entries = entries.where(F.col("system_name") == wanted.system)
+    return layout_of(entries, beside)
 
 
-def layout_of(entries: DataFrame) -> dict[str, Signal]:
-    """A column for each catalog entry, named after its signal and sorted by name.
+def layout_of(entries: DataFrame, beside: Layout | None = None) -> dict[str, Signal]:
+    """A column for each catalog entry that isn't in the layout ``beside``, named after its signal and sorted by name.
 
-    The entries become a schema, so they are collected, and too many are refused. A name that is
-    taken already, by another system or in another case, gets ``@<system>`` appended.
+    The entries become a schema, so they are collected. A name that is taken already, by another system
+    or in another case, gets ``@<system>`` appended.
     """
-    found = entries.select("variable_name", "system_name", "value_type").take(MAX_COLUMNS + 1)
-    require_few_columns(len(found))
-    layout, taken = {}, {"ts_ns", "ts_utc", "system_name", "variable_name", "logged_at", "run_no", "event_flag"}
-    for name, system, value_type in sorted(found):
-        choices = chain([name, f"{name}@{system}"], (f"{name}@{system}#{number}" for number in count(2)))
-        column = next(choice for choice in choices if choice.lower() not in taken)
-        taken.add(column.lower())
-        layout[column] = Signal(name, value_type, system)
-    return layout
+    beside = beside or {}
+    taken, placed = {name.lower() for name in (*RESERVED_COLUMNS, *beside)}, set(beside.values())
+    found = sorted(column_sources(entries.select("variable_name", "system_name", "value_type")))
+    signals = (Signal(name, value_type, system) for name, system, value_type in found)
+    return {
+        free_name(taken, signal.name, f"{signal.name}@{signal.system}"): signal
+        for signal in signals
+        if signal not in placed
+    }
 
 
 def in_catalog_systems(archive: Archive, layout: Mapping[str, Signal]) -> dict[str, Signal]:
@@ -88,11 +107,17 @@ def find_group(archive: Archive, name: str) -> DataFrame:
     return group_entries(archive, group)
 
 
-def group_signals(archive: Archive, names: Sequence[str] | None = None) -> DataFrame:
-    """Each group, or each of the named ones, with every catalog entry that its member names stand for."""
+def group_signals(archive: Archive, names: Iterable[str] | None = None) -> DataFrame:
+    """Each group, or each of the named ones, with every catalog entry that its member names stand for.
+
+    Names that no group has are logged as a warning.
+    """
     groups = archive.table("signal_groups").select("group_id", "group_name")
     if names is not None:
-        groups = groups.where(F.col("group_name").isin([names] if isinstance(names, str) else list(names)))
+        wanted = {names} if isinstance(names, str) else set(names)
+        groups = groups.where(F.col("group_name").isin(sorted(wanted)))
+        if unknown := wanted - {name for (name,) in groups.select("group_name").distinct().collect()}:
+            logger.warning("there are no groups named %s", sorted(unknown))
     catalog = archive.table("signal_catalog").select("variable_name", "system_name", "value_type")
     return groups.join(selected_members(archive), "group_id").join(catalog, "variable_name")
 

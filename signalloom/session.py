@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MIN_SPLIT_ROWS = "spark.signalloom.minSplitRows"
 DEFAULT_MIN_SPLIT_ROWS = 5_000
+MAX_COLUMNS = "spark.signalloom.maxColumns"
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -50,6 +51,12 @@ def min_split_rows(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get(MIN_SPLIT_ROWS, str(DEFAULT_MIN_SPLIT_ROWS))))
 
 
+def column_limit(spark: SparkSession) -> int | None:
+    """The most signals that the user wants in one wide table, if they have set a limit."""
+    setting = spark.conf.get(MAX_COLUMNS, None)
+    return None if setting is None else int(setting)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes, negative if broadcasts are switched off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
@@ -101,9 +108,9 @@ def single_row(spark: SparkSession, /, **values: Column) -> DataFrame:
     return spark.range(0, 1, numPartitions=1).select(*(value.alias(name) for name, value in values.items()))
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few Python rows as a table. They go through Arrow, so that reading them starts no Python worker."""
-    columns = StructType.fromDDL(schema)
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
     records = [dict(zip(columns.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 

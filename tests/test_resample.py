@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from signalloom.functions.instants import SECOND
 from signalloom.functions.names import named
 from signalloom.operators.resample import GRID_POINTS_PER_ROW, decimate_instants, onto_grid, subsample
-from signalloom.operators.reshape import FEW_COLUMNS, MAX_COLUMNS, pivot
+from signalloom.operators.reshape import FEW_COLUMNS, pivot
 from signalloom.plans.reduction.pyramid import write_pyramid
-from tests.building import NAN, T, in_order, log, logged, rows_of
+from signalloom.session import MAX_COLUMNS
+from tests.building import NAN, T, in_order, log, logged, rows_of, settings
 
 END = T + 15 * SECOND
 HALF_BIN = 5 * SECOND // 2
@@ -94,11 +95,21 @@ class TestPivot:
     def test_two_rows_for_a_cell_fail_unless_the_first_is_asked_for(self, spark, cells):
         name = cells[0][0]
         rows = log(spark, [*(logged(*cell) for cell in cells), logged(name, T, -1.0, at=-1)])
-        with pytest.raises(SparkRuntimeException, match="more than one row"):
-            pivot(rows).collect()
+        strict = pivot(rows)
+        for action in (strict.collect, strict.count, strict.select("ts_ns", named(cells[-1][0])).collect):
+            with pytest.raises(SparkRuntimeException, match="more than one row"):
+                action()
         assert pivot(rows, on_duplicate="first").where(F.col("ts_ns") == T).select(named(name)).first()[0] == -1.0
 
+    def test_names_that_differ_only_in_case_can_be_selected_and_written(self, spark, cells, tmp_path):
+        twins = [logged("D:TEMP", T, 1.0), logged("D:temp", T, 2.0), logged("TS_NS", T, 3.0)]
+        pivot(log(spark, [*(logged(*cell) for cell in cells), *twins])).write.parquet(str(tmp_path / "wide"))
+        table = spark.read.parquet(str(tmp_path / "wide")).where(F.col("ts_ns") == T)
+        assert rows_of(table.select(*map(named, ["D:TEMP", "D:temp#2", "TS_NS#2"]))) == [(1.0, 2.0, 3.0)]
 
-def test_too_wide_a_table_is_refused_and_not_cut_short(spark):
-    with pytest.raises(ValueError, match="long form"):
-        pivot(log(spark, []), [str(number) for number in range(MAX_COLUMNS + 1)])
+
+def test_a_table_wider_than_the_users_limit_is_refused_and_not_cut_short(spark):
+    rows = log(spark, [logged(name, T, 1.0) for name in "ABC"])
+    with settings(spark, {MAX_COLUMNS: "2"}), pytest.raises(ValueError, match="long form"):
+        pivot(rows)
+    assert pivot(rows).columns == ["ts_ns", "A", "B", "C"]
