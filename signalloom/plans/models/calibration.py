@@ -15,57 +15,77 @@ from signalloom.operators.series import Series
 from signalloom.operators.skew import join_lookup
 from signalloom.session import cut_lineage, written
 
+# Every line's error is within this share of the least possible, give or take rounding.
+MAX_EXCESS = 1e-5
+ROUNDING = 1e-14
+SOLVER_PRECISION = MAX_EXCESS / 10
+MAX_BISECTIONS = 128
 SHARD_POINTS = 200_000
-SHARD_LINE = "n_points BIGINT, min_x DOUBLE, max_x DOUBLE, slope DOUBLE, intercept DOUBLE, least DOUBLE"
-SHARD_PRECISION = 1e-6
-MAX_BISECTIONS = 64
-MAX_EXCESS = 1.02
-MAX_PASSES = 500
+CELLS_PER_E_FOLD = 8
+
+SHARD_FIT = (
+    "n_points BIGINT, slope DOUBLE, intercept DOUBLE, least DOUBLE, "
+    "min_x DOUBLE, max_x DOUBLE, centre DOUBLE, spread DOUBLE"
+)
 
 
 def robust_lines(points: Series, min_points: int, shard_points: int = SHARD_POINTS) -> DataFrame:
-    """Per series a line ``y = intercept + slope * x`` whose mean absolute error is within 2% of the least possible.
+    """Per series the line ``y = intercept + slope * x`` of least mean absolute error, to within ``MAX_EXCESS``.
 
-    Points are dealt into shards of bounded size by their ``ts_ns``, and each shard is solved exactly.
-    Most series have one shard and are done. For the others, the shards' errors add up to a lower
-    bound, and their mean line is refined on all points until it provably comes close enough.
-    Series with too few points, or with a single ``x``, get no line.
+    Points are dealt into shards of bounded size by their ``ts_ns``, and each shard is solved in memory.
+    Most series have one shard and are done. For the others, the shards' median line is refined on all
+    points until it is proven to meet the same standard. Series with too few points, or with a single
+    ``x``, get no line.
     """
     shards = points.apart(partial(_solved_shards, shard_points=shard_points))
     merged = shards.groupBy(*points.keys).agg(
         F.sum("n_points").alias("n_points"),
-        F.avg("slope").alias("slope"),
-        F.avg("intercept").alias("intercept"),
-        F.sum("least").alias("least"),
+        *(F.percentile_approx(name, 0.5).alias(name) for name in ("slope", "intercept", "centre", "spread")),
         F.when(F.count("*") == 1, F.sum("least")).alias("error"),
+        (F.sum("least") / F.sum("n_points")).alias("typical_error"),
         (F.min("min_x") < F.max("max_x")).alias("varies"),
+        (F.count("*") > 1).alias("is_open"),
     )
     lines = cut_lineage(merged.where((F.col("n_points") >= min_points) & F.col("varies")).drop("varies"))
-    mean_error = F.col("error") / F.col("n_points")
-    return _proven(lines, points).withColumn("mean_abs_error", mean_error).drop("least", "error")
+    open_points, fineness = None, CELLS_PER_E_FOLD
+    while not (unproven := lines.where("is_open")).isEmpty():
+        open_points = written(points.join(unproven, "left_semi")) if open_points is None else open_points
+        refined = _refined(open_points, unproven, points.keys, fineness)
+        lines, fineness = cut_lineage(lines.where("NOT is_open").unionByName(refined)), fineness * 1.5
+    mean_error = (F.col("error") / F.col("n_points")).alias("mean_abs_error")
+    return lines.select(*points.keys, "n_points", "slope", "intercept", mean_error)
 
 
-def least_absolute_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
-    """Slope, intercept and total error of the best line through a shard's points.
+def least_absolute_line(x: np.ndarray, y: np.ndarray, weights: np.ndarray | None = None) -> tuple[float, float, float]:
+    """Slope, intercept and total error of the best line through points that fit into memory.
 
     For a given slope the best intercept is the median residual, and the error is convex in the
     slope, so the slope is found by bisection on the sign of the error's derivative.
     """
-    centred, half = x - np.median(x), len(x) // 2
-    sides = np.r_[-np.ones(half), np.zeros(len(x) % 2), np.ones(half)]
-    spread = np.abs(centred).sum()
-    high = 2 * np.abs(y - np.median(y)).sum() / spread if spread else 0.0
+    weights = np.ones(len(x)) if weights is None else weights
+    centred = x - _halved(x, weights)[0]
+    spread = weights @ np.abs(centred)
+    high = 2 * (weights @ np.abs(y - _halved(y, weights)[0])) / spread if spread else 0.0
     low = -high
     for _ in range(MAX_BISECTIONS):
         slope = (low + high) / 2
         residuals = y - slope * centred
-        by_residual = np.argpartition(residuals, half)
-        error, descent = sides @ residuals[by_residual], sides @ centred[by_residual]
-        if abs(descent) * (high - low) <= SHARD_PRECISION * error:
+        median, pulls = _halved(residuals, weights)
+        error, descent = pulls @ (residuals - median), pulls @ centred
+        if abs(descent) * (high - low) <= SOLVER_PRECISION * error or slope in (low, high):
             break
         low, high = (slope, high) if descent > 0 else (low, slope)
-    intercept = np.median(y - slope * x)
-    return float(slope), float(intercept), float(np.abs(y - intercept - slope * x).sum())
+    intercept = _halved(y - slope * x, weights)[0]
+    return float(slope), float(intercept), float(weights @ np.abs(y - intercept - slope * x))
+
+
+def _halved(values: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """The weighted median, and each value's weight in the upper half less that in the lower."""
+    order = values.argsort()
+    past_half = 2 * weights[order].cumsum() - weights.sum()
+    pulls = np.empty(len(values))
+    pulls[order] = past_half
+    return values[order[past_half.searchsorted(0)]], np.minimum(np.maximum(pulls - weights, -weights), weights)
 
 
 def _solved_shards(points: Series, shard_points: int) -> DataFrame:
@@ -78,61 +98,45 @@ def _solved_shards(points: Series, shard_points: int) -> DataFrame:
         counted = points.rows.withColumn("count", F.count("*").over(Window.partitionBy(*spread_by)))
     sharded = counted.withColumn("shard", F.pmod(F.xxhash64("ts_ns"), F.ceil(F.col("count") / shard_points)))
     keys = [*points.keys, "shard"]
-    return map_groups(sharded, keys, _solve_shard, StructType.fromDDL(SHARD_LINE), spread_by=spread_by)
+    return map_groups(sharded, keys, _solve_shard, StructType.fromDDL(SHARD_FIT), spread_by=spread_by)
 
 
 def _solve_shard(shard: Columns) -> dict[str, list]:
-    x = shard["x"]
-    slope, intercept, least = least_absolute_line(x, shard["y"])
-    line = {"slope": [slope], "intercept": [intercept], "least": [least]}
-    return {"n_points": [len(x)], "min_x": [x.min()], "max_x": [x.max()], **line}
-
-
-def _proven(lines: DataFrame, points: Series) -> DataFrame:
-    """Refine the lines that have no ``error`` yet until all have one."""
-    is_open, open_points = F.col("error").isNull(), None
-    for _ in range(MAX_PASSES):
-        unproven = lines.where(is_open)
-        if unproven.isEmpty():
-            return lines
-        if open_points is None:
-            open_points = written(points.join(unproven, "left_semi"))
-        lines = cut_lineage(lines.where(~is_open).unionByName(_refined(open_points, unproven, points.keys)))
-    raise RuntimeError(f"some lines have not settled after {MAX_PASSES} passes")
-
-
-def _refined(points: DataFrame, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Measure each line on all its points. Accept it if a lower bound proves it good, else improve it.
-
-    The improvement is a step of iteratively reweighted least squares. The weighted residuals after
-    that step are a feasible solution of the dual problem, and so give a second lower bound.
+    x = np.sort(shard["x"])
+    centre = x[len(x) // 2]
+    outline = {"min_x": x[0], "max_x": x[-1], "centre": centre, "spread": np.abs(x - centre).mean()}
+    fit = dict(zip(("slope", "intercept", "least"), least_absolute_line(shard["x"], shard["y"]), strict=True))
+    return {name: [value] for name, value in {"n_points": len(x), **fit, **outline}.items()}
+
+
+def _refined(points: DataFrame, lines: DataFrame, keys: Sequence[str], fineness: float) -> DataFrame:
+    """Prove each line good enough or improve it, in one aggregate over its points.
+
+    Points are pooled in cells that grow with their distance from the line and from the centre, so that there are
+    few, and none straddles the line. The cells' centroids thus give the line's exact error. No line fits the
+    points better than it fits the centroids, so the best one for those gives a lower bound and the next candidate.
     """
-    x, residual = F.col("x"), F.col("y") - F.col("intercept") - F.col("slope") * F.col("x")
-    weight = 1 / F.greatest(F.abs(residual), F.col("least") / F.col("n_points") * 1e-4, F.lit(1e-12))
-
-    def mean(value: Column) -> Column:
-        return F.sum(weight * value) / F.sum(weight)
-
-    turn = F.zeroifnull(F.try_divide(mean(x * residual) - mean(x) * mean(residual), mean(x * x) - mean(x) ** 2))
-    line = [*keys, "n_points", "slope", "intercept", "least"]
-    steps = cut_lineage(
-        join_lookup(points, lines, keys)
-        .groupBy(*line)
-        .agg(F.sum(F.abs(residual)).alias("total"), turn.alias("turn"), (mean(residual) - turn * mean(x)).alias("lift"))
-    )
-    is_good = F.col("total") <= MAX_EXCESS * F.col("least") + 1e-10 * F.col("n_points")
-    dual = weight * (residual - F.col("lift") - F.col("turn") * x)
-    bounded = (
-        join_lookup(points, steps.where(~is_good), keys)
-        .groupBy(*steps.columns)
-        .agg(F.try_divide(F.sum(dual * residual), F.max(F.abs(dual))).alias("dual_bound"))
-        .withColumn("least", F.greatest("least", "dual_bound"))
-        .drop("dual_bound")
-        .unionByName(steps.where(is_good))
-    )
-    return bounded.withColumns(
-        {
-            "slope": F.col("slope") + F.when(is_good, 0).otherwise(F.col("turn")),
-            "intercept": F.col("intercept") + F.when(is_good, 0).otherwise(F.col("lift")),
-        }
-    ).select(*line, F.when(is_good, F.col("total")).alias("error"))
+
+    def cell(distance: Column, usual: Column) -> Column:
+        unit = F.greatest(usual / 100, F.lit(1e-300))
+        return F.signum(distance) * (F.rint(F.log1p(F.abs(distance) / unit) * fineness) + 1)
+
+    residual = F.col("y") - F.col("intercept") - F.col("slope") * F.col("x")
+    row = cell(residual, F.col("typical_error")).alias("row")
+    column = cell(F.col("x") - F.col("centre"), F.col("spread")).alias("column")
+    carried = ["slope", "intercept", "centre", "spread"]
+    pooled = join_lookup(points, lines, keys).groupBy(*keys, *carried, row, column)
+    cells = pooled.agg(F.count("*").alias("n"), F.avg("x").alias("x"), F.avg(residual).alias("residual"))
+    return map_groups(cells, keys, _refine_line, lines.drop(*keys).schema)
+
+
+def _refine_line(cells: Columns) -> dict[str, list]:
+    weights, x, residuals = cells["n"], cells["x"], cells["residual"]
+    line = {name: cells[name][0] for name in ("slope", "intercept", "centre", "spread")}
+    error, (turn, lift, least) = weights @ np.abs(residuals), least_absolute_line(x, residuals, weights)
+    rounding = ROUNDING * (weights @ (abs(line["intercept"]) + np.abs(line["slope"] * x)))
+    is_open = error > least * (1 + MAX_EXCESS - SOLVER_PRECISION) + rounding
+    if is_open:
+        line |= {"slope": line["slope"] + turn, "intercept": line["intercept"] + lift}
+    verdict = {"n_points": weights.sum(), "error": error, "typical_error": least / weights.sum(), "is_open": is_open}
+    return {name: [value] for name, value in (line | verdict).items()}

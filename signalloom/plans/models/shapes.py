@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
@@ -14,8 +16,10 @@ from signalloom.functions.vectors import element_sum
 from signalloom.session import cut_lineage, small_table
 
 FINE_CLUSTERS_PER_CLUSTER = 12
-FINE_PASSES = 5
+SEEDING_PASSES = 5
 RESTARTS = 50
+# Means that differ by no more than this share are those of the same vectors, added up in another order.
+ROUNDING = 1e-12
 COMPONENT_SCHEMA = (
     "component_no INT, pos INT, mean DOUBLE, component_variance DOUBLE, variance_share DOUBLE, loading DOUBLE"
 )
@@ -26,7 +30,7 @@ def cluster(rows: DataFrame, column: str, k: int, seed: int = 0) -> DataFrame:
 
     A single k-means run easily ends in a poor local optimum, and restarts would each pass over all
     the data. So Spark fits many fine clusters once. Their few weighted means are then grouped into
-    ``k`` with many restarts, and every vector follows its fine cluster.
+    ``k`` with many restarts. From those centres, k-means passes over all vectors until none moves.
     """
     vectors = cut_lineage(rows).withColumn("_features", array_to_vector(F.col(column)))
     others = rows.drop(column).columns
@@ -37,20 +41,22 @@ def cluster(rows: DataFrame, column: str, k: int, seed: int = 0) -> DataFrame:
         predictionCol="_fine",
         k=k * FINE_CLUSTERS_PER_CLUSTER,
         initSteps=max(k - 1, 2),
-        maxIter=FINE_PASSES,
+        maxIter=SEEDING_PASSES,
         seed=seed,
     )
-    assigned = fine.fit(vectors).transform(vectors)
-    # One row per fine cluster, which also bounds the lookup that is broadcast below.
-    parts = sorted(assigned.groupBy("_fine").agg(F.count("*"), Summarizer.mean(F.col("_features"))).collect())
-    numbers, weights, means = (np.array(values) for values in zip(*((no, n, mean.toArray()) for no, n, mean in parts)))
+    weights, means = _cluster_means(fine.fit(vectors).transform(vectors), F.col("_fine"))
+    labels = _group_means(means, weights, min(k, len(means)), np.random.default_rng(seed))
 
-    labels = _group_means(means, weights, min(k, len(parts)), np.random.default_rng(seed))
     centres = _centres(means, weights, labels)
-    entries = zip(numbers.tolist(), labels.tolist(), centres[labels].tolist())
-    lookup = small_table(rows.sparkSession, entries, "_fine INT, cluster_no INT, _centre ARRAY<DOUBLE>")
-    distance = _distance(F.col(column), F.col("_centre"))
-    return assigned.join(F.broadcast(lookup), "_fine").select(*others, "cluster_no", distance.alias("distance"))
+    _, means = _cluster_means(vectors, _nearest(F.col(column), centres))
+    while not np.allclose(means, centres, rtol=0, atol=ROUNDING * np.abs(centres).max()):
+        _, moved = _cluster_means(vectors, _nearest(F.col(column), means))
+        if len(moved) < len(means):
+            break
+        centres, means = means, moved
+    placed = vectors.withColumn("cluster_no", _nearest(F.col(column), centres))
+    distance = _distance(F.col(column), _literal(means)[F.col("cluster_no")])
+    return placed.select(*others, "cluster_no", distance.alias("distance"))
 
 
 def principal_components(rows: DataFrame, column: str, k: int) -> DataFrame:
@@ -74,6 +80,21 @@ def principal_components(rows: DataFrame, column: str, k: int) -> DataFrame:
     return small_table(rows.sparkSession, entries, COMPONENT_SCHEMA)
 
 
+def _cluster_means(vectors: DataFrame, number: Column) -> tuple[np.ndarray, np.ndarray]:
+    """The size and the mean of each cluster that has vectors, by number."""
+    clusters = sorted(vectors.groupBy(number).agg(F.count("*"), Summarizer.mean(F.col("_features"))).collect())
+    return np.array([size for _, size, _ in clusters]), np.array([mean.toArray() for _, _, mean in clusters])
+
+
+def _nearest(vector: Column, centres: np.ndarray) -> Column:
+    ranked = F.transform(_literal(centres), lambda centre, i: F.struct(_distance(vector, centre), i.alias("number")))
+    return F.array_min(ranked).number
+
+
+def _literal(matrix: np.ndarray) -> Column:
+    return F.from_json(F.lit(json.dumps(matrix.tolist())), "array<array<double>>")
+
+
 def _distance(vector: Column, other: Column) -> Column:
     return F.sqrt(element_sum(F.zip_with(vector, other, lambda a, b: (a - b) * (a - b))))
 

@@ -1,27 +1,33 @@
-"""Scoring the risk that a device trips, from how far it has warmed above its own past."""
+"""Scoring the risk that a device trips, from how it has warmed and how it is being sampled."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalloom.functions.instants import MINUTE
 from signalloom.functions.readings import DEVICE, first_logged
 from signalloom.operators.reshape import with_device
-from signalloom.operators.series import Series, at_or_after, following, running
+from signalloom.operators.series import Series, at_or_after, following, previous, running
 from signalloom.plans.devices.faults import FAULT
+from signalloom.session import small_table
 from signalloom.sources.archive import stack
 
-STEPS_PER_UNIT = 64
-MIN_SLOPE = 0.01
+STEPS_PER_UNIT = 8
+# A feature gets weight only if it goes with faults by this many standard errors.
+MIN_EVIDENCE = 3.5
+TIE_BREAK = 0.01
 
 
 def fault_cases(temperatures: DataFrame, statuses: DataFrame) -> DataFrame:
     """Each temperature sample that has a next one at ``next_ns``, and whether the device ``faulted`` until then.
 
-    ``excess`` is the sample's distance above the mean of all earlier ones, so it never looks ahead.
+    The features never look ahead: ``excess`` is the sample's distance above the mean of all earlier ones,
+    ``rise`` that above the one before, and ``pause_ns`` the time since that one.
     """
     faults = statuses.where(F.col("reading") == FAULT).drop("reading").withColumn("fault_ns", F.col("ts_ns"))
     reading, is_sample = F.col("reading"), F.col("reading").isNotNull()
@@ -30,6 +36,7 @@ def fault_cases(temperatures: DataFrame, statuses: DataFrame) -> DataFrame:
         next_ns=following(F.when(is_sample, F.col("ts_ns"))),
         fault_ns=at_or_after(F.col("fault_ns")),
         sum_before=running("sum", reading, inclusive=False),
+        last=previous("reading", stamp=True),
         n_before=running("sum", is_sample.cast("long"), inclusive=False),
     )
     cases = series.table().where(is_sample & F.col("next_ns").isNotNull())
@@ -39,23 +46,26 @@ def fault_cases(temperatures: DataFrame, statuses: DataFrame) -> DataFrame:
         "next_ns",
         F.coalesce(F.col("fault_ns") < F.col("next_ns"), F.lit(False)).alias("faulted"),
         F.zeroifnull(reading - F.try_divide("sum_before", "n_before")).alias("excess"),
+        F.zeroifnull(reading - F.col("last.value")).alias("rise"),
+        F.zeroifnull(F.col("ts_ns") - F.col("last.ts_ns")).alias("pause_ns"),
     )
 
 
 def risk_model(cases: DataFrame) -> Column:
-    """An expression for the risk of a fault: a logistic regression on ``excess``, learnt from these cases.
+    """An expression for the risk of a fault: a logistic regression on the features, learnt from these cases.
 
-    The excess is damped, so that a sensor spike can't dominate the fit. Cases are counted per small
-    step of it first, which lets the iterations run on those counts instead of the archive. Two prior
-    cases and a floor on the slope keep warmer devices riskier even when there is little to learn from.
+    The features are damped, so that a sensor spike can't dominate the fit. Cases are counted per small
+    step of them first, which lets the iterations run on those counts instead of the archive. A lasso penalty
+    leaves out what could be chance. Where that leaves nothing, warmer devices count as slightly riskier.
     """
-    warmth = F.asinh("excess")
-    steps = (F.round(warmth * STEPS_PER_UNIT) / STEPS_PER_UNIT).alias("warmth")
-    observed = cases.select(steps, F.col("faulted").cast("double").alias("label"))
-    prior = cases.sparkSession.range(2).select(F.col("id") * 2.0 - 1, F.col("id").cast("double"))
-    counts = observed.union(prior).groupBy("warmth", "label").count()
-    regression = LogisticRegression(
-        weightCol="count", regParam=1e-3, tol=1e-4, lowerBoundsOnCoefficients=Matrices.dense(1, 1, [MIN_SLOPE])
-    )
-    model = regression.fit(counts.withColumn("features", array_to_vector(F.array("warmth"))))
-    return 1 / (1 + F.exp(-(model.intercept + float(model.coefficients[0]) * warmth)))
+    features = [F.asinh("excess"), F.asinh("rise"), F.asinh(F.col("pause_ns") / MINUTE)]
+    steps = F.array(*(F.round(feature * STEPS_PER_UNIT) / STEPS_PER_UNIT for feature in features))
+    observed = cases.select(steps.alias("steps"), F.col("faulted").cast("double").alias("label"))
+    prior = small_table(cases.sparkSession, [([0.0] * len(features), label) for label in (0.0, 1.0)], observed.schema)
+    counts = observed.union(prior).groupBy("steps", "label").count()
+    n_cases, n_faults = counts.agg(F.sum("count"), F.sum(F.col("count") * F.col("label"))).first()
+    standard_error = math.sqrt(n_faults * (n_cases - n_faults) / n_cases**3)
+    lasso = LogisticRegression(weightCol="count", regParam=MIN_EVIDENCE * standard_error, elasticNetParam=1, tol=1e-4)
+    model = lasso.fit(counts.withColumn("features", array_to_vector(F.col("steps"))))
+    evidence = (weight * feature for weight, feature in zip(model.coefficients.tolist(), features, strict=True))
+    return 1 / (1 + F.exp(-sum(evidence, model.intercept + TIE_BREAK * features[0])))

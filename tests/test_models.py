@@ -13,8 +13,9 @@ from signalloom.jobs import JOBS
 from signalloom.operators.series import Series
 from signalloom.plain_sql import sql_file
 from signalloom.plans.models import shapes
-from signalloom.plans.models.calibration import least_absolute_line, robust_lines
+from signalloom.plans.models.calibration import MAX_EXCESS, least_absolute_line, robust_lines
 from signalloom.plans.models.regression import power_law
+from signalloom.plans.models.warning import risk_model
 from signalloom.plans.ring import LAST_WEEK_START
 from signalloom.session import small_table
 from tests.brute_force import area_under_roc, least_mean_abs_error, least_spread
@@ -52,7 +53,7 @@ def test_calibration_ignores_spikes_however_a_device_is_sharded(spark, any_size,
     for line in lines:
         y = devices[line.device]
         assert line.mean_abs_error == pytest.approx(np.abs(y - line.intercept - line.slope * x).mean(), abs=1e-9)
-        assert line.mean_abs_error <= 1.05 * least_mean_abs_error(x, y) + 1e-9
+        assert line.mean_abs_error <= (1 + MAX_EXCESS) * least_mean_abs_error(x, y) + 1e-9
 
 
 def test_every_device_with_enough_points_is_calibrated(spark, odd_dir):
@@ -75,6 +76,7 @@ def test_profile_clusters_are_about_as_tight_as_the_best_of_many_restarts(spark,
 
     assert len(placed) == len(profiles) == len(found)
     assert placed["distance"].to_numpy() == pytest.approx(distances)
+    assert (np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1) == placed["cluster_no"]).all()
     assert (placed["distance"] ** 2).sum() <= 1.05 * least_spread(points, 4)
 
 
@@ -138,3 +140,18 @@ def test_held_out_faults_are_ranked_as_well_as_by_excess_temperature(spark, requ
     risk, baseline, faulted = (scored[name].to_numpy() for name in ("risk", "baseline", "faulted"))
     assert 0 <= risk.min() < risk.max() <= 1
     assert area_under_roc(risk, faulted) >= area_under_roc(baseline, faulted) - 0.01
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_the_risk_model_learns_from_its_labels(spark, shuffled):
+    chance = np.random.default_rng(4)
+    excess, rise = chance.normal(size=(2, 4000))
+    faulted = rise - excess + chance.normal(0, 0.3, 4000) > 1.5
+    labels = chance.permutation(faulted) if shuffled else faulted
+    rows = zip(range(4000), excess, rise, chance.integers(10**12, size=4000), labels, strict=True)
+    cases = small_table(spark, rows, "number INT, excess DOUBLE, rise DOUBLE, pause_ns BIGINT, faulted BOOLEAN")
+
+    held_out = cases.where("number >= 3000").orderBy("number").select(risk_model(cases.where("number < 3000")))
+    risk, outcome = held_out.toArrow()[0].to_numpy(), faulted[3000:]
+    has_learnt = area_under_roc(risk, outcome) > 0.95 and risk[outcome].mean() > 5 * risk[~outcome].mean()
+    assert has_learnt != shuffled
