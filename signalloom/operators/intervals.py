@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalloom.functions.instants import BEGINNING, FOREVER, Duration, TimeWindow, duration_ns, floor_div
-from signalloom.functions.names import named
+from signalloom.functions.names import any_of, named
 from signalloom.operators.series import Series, following, running
 from signalloom.operators.skew import column_bytes, fits_broadcast, join_lookup, with_range_index
 from signalloom.session import broadcast_limit, cut_lineage, single_row
@@ -24,34 +24,52 @@ from signalloom.sources.archive import stack
 MAX_CELLS = 1_024
 LEVEL_BITS = 5
 MAX_CELLS_PER_WINDOW = 8
+MAX_SPANS = 32
 
 
 @dataclass(frozen=True)
 class Outline:
     """A table's number of rows, the size that none of them exceeds, and where in time they lie.
 
-    ``cuts`` divide time into cells in each of which about equally many rows begin.
+    ``cuts`` divide time into cells in each of which about equally many rows begin. ``covered_ns`` is the
+    sum of the rows' lengths.
     """
 
     n_rows: int
     row_bytes: int
     extent: TimeWindow
     cuts: Sequence[int]
+    covered_ns: float = 0.0
 
     @classmethod
     def of(cls, table: DataFrame, first: str, last: str) -> Outline:
         """Measure a table whose rows go from the instant ``first`` to ``last``."""
         shares = ", ".join(f"{cell / MAX_CELLS}D" for cell in range(MAX_CELLS))
         quantiles = F.expr(f"percentile_approx({first}, array({shares}))")
-        n_rows, first_ns, last_ns, starts, *widths = table.agg(
-            F.count("*"), F.min(first), F.max(last), quantiles, *map(F.max, column_bytes(table))
+        covered = F.sum(F.col(last).cast("double") - F.col(first))
+        n_rows, first_ns, last_ns, covered_ns, starts, *widths = table.agg(
+            F.count("*"), F.min(first), F.max(last), covered, quantiles, *map(F.max, column_bytes(table))
         ).first()
         if n_rows == 0:
             return cls(0, 0, TimeWindow(0, -1), ())
         # More cells mean fewer candidates for each instant, but more copies of a long interval.
         n_cells = min(4 * math.isqrt(n_rows), MAX_CELLS)
         cuts = starts[:: MAX_CELLS // n_cells]
-        return cls(n_rows, sum(widths) + 24, TimeWindow(first_ns, last_ns), sorted(set(cuts)))
+        return cls(n_rows, sum(widths) + 24, TimeWindow(first_ns, last_ns), sorted(set(cuts)), covered_ns)
+
+    def spans(self, table: DataFrame, first: str, last: str) -> list[TimeWindow]:
+        """A few windows that cover the measured table's rows: the extent, unless most of that lies between them."""
+        length_ns = self.extent.last_ns - self.extent.first_ns
+        if self.n_rows < 2 or 2 * self.covered_ns >= length_ns:
+            return [self.extent]
+        groups = table.groupBy(floor_div(F.col(first), length_ns // MAX_SPANS + 1)).agg(F.min(first), F.max(last))
+        spans: list[TimeWindow] = []
+        for _, first_ns, last_ns in sorted(groups.collect()):
+            if spans and first_ns <= spans[-1].last_ns + 1:
+                spans[-1] = TimeWindow(spans[-1].first_ns, max(spans[-1].last_ns, last_ns))
+            else:
+                spans.append(TimeWindow(first_ns, last_ns))
+        return spans
 
 
 @dataclass(frozen=True)
@@ -59,12 +77,12 @@ class Periods:
     """Intervals that apply to every signal alike, such as runs or modes, ready to be joined.
 
     The cells follow the intervals' own starts, so neither very long nor open intervals blow up.
-    ``extent`` covers them all and is put on the other side as a literal filter, for the scan.
+    The few ``spans`` cover them all and are put on the other side as a literal filter, for the scan.
     """
 
     listed: DataFrame
     cuts: Sequence[int]
-    extent: TimeWindow
+    spans: Sequence[TimeWindow]
     is_small: bool
 
     @classmethod
@@ -77,7 +95,7 @@ class Periods:
         listed = _listed(bounded, outline.cuts)
         most_bytes = outline.n_rows * (len(outline.cuts) + 1) * outline.row_bytes
         is_small = most_bytes <= broadcast_limit(intervals.sparkSession) or fits_broadcast(listed)
-        return cls(listed, outline.cuts, outline.extent, is_small)
+        return cls(listed, outline.cuts, outline.spans(bounded, "_first_ns", "_last_ns"), is_small)
 
     @classmethod
     def between_changes(cls, changes: DataFrame) -> Periods | None:
@@ -94,11 +112,20 @@ class Periods:
             F.col("ts_ns").alias("_first_ns"),
             F.coalesce(F.lead("ts_ns").over(in_time) - 1, F.lit(FOREVER)).alias("_last_ns"),
         )
-        return cls(_listed(bounded, outline.cuts), outline.cuts, TimeWindow(outline.extent.first_ns, FOREVER), True)
+        return cls(_listed(bounded, outline.cuts), outline.cuts, [TimeWindow(outline.extent.first_ns, FOREVER)], True)
+
+    @property
+    def extent(self) -> TimeWindow:
+        """The time from the first start to the last end."""
+        return TimeWindow(self.spans[0].first_ns, self.spans[-1].last_ns)
+
+    def may_hold(self, at: str = "ts_ns") -> Column:
+        """A condition that reaches the scan, and is true at least for the instants that an interval holds."""
+        return any_of(span.holds(at) for span in self.spans)
 
     def holding(self, rows: DataFrame, at: str = "ts_ns") -> DataFrame:
         """One row for each input row and each interval that holds its instant."""
-        located = with_range_index(rows.where(self.extent.holds(at)), self.cuts, _cell=F.col(at))
+        located = with_range_index(rows.where(self.may_hold(at)), self.cuts, _cell=F.col(at))
         return self._meet(located, F.col(at).between(F.col("_first_ns"), F.col("_last_ns")))
 
     def overlapping(self, spans: DataFrame, since: str, until: str) -> DataFrame:

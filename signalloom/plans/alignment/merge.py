@@ -4,8 +4,8 @@ In all merged tables a state column holds its latest reading at or before the ro
 sampled column holds the reading, or bin mean, at exactly that instant and is never carried.
 ``event_flag`` marks the rows at which a state was logged. Signals that share an instant share a row.
 
-Every state is a filled column of every row, so :func:`merge_window` and :func:`merge_runs` suit up to
-about a hundred machine-wide states. For the states of all devices use :func:`merge_devices`.
+States and sampled signals may be chosen by patterns; a signal that matches both lists is a state. Every
+state is a filled column of every row. For the states of all devices, :func:`merge_devices` is far smaller.
 """
 
 from __future__ import annotations
@@ -20,35 +20,41 @@ from signalloom.functions.instants import Duration, Instant, TimeWindow, bin_cen
 from signalloom.functions.names import named
 from signalloom.functions.readings import DEVICE, SIGNAL
 from signalloom.operators.intervals import Periods
+from signalloom.operators.many_states import ManyStates
 from signalloom.operators.resample import vector_means
 from signalloom.operators.reshape import side_by_side, with_device
 from signalloom.operators.states import StateLog, carry_states
 from signalloom.plans.catalog.lookup import Selection, resolve
 from signalloom.plans.runs.records import RunChoice, completed_runs
+from signalloom.session import small_table
 from signalloom.sources.archive import Archive, Layout
 
+FEW_STATES = 8
+
 
 def merge_window(
     archive: Archive,
-    start: Instant,
-    end: Instant,
     states: Selection,
     sampled: Selection,
+    start: Instant | None = None,
+    end: Instant | None = None,
     *,
     bin_width: Duration | None = None,
     end_included: bool = True,
 ) -> DataFrame:
-    """The merged table of a time window; each state starts with its value from before the window.
+    """The merged table of a time window, by default of all time; each state starts with its value from before it.
 
     With ``bin_width`` the sampled signals, vectors too, are averaged in bins counted from ``start``
     and stamped at the bins' centres. States keep their own instants.
     """
     window = TimeWindow.between(start, end, end_included=end_included)
-    states, sampled = _layouts(archive, states, sampled)
+    states, sampled = resolve_merge(archive, states, sampled)
+    if not states or not sampled:
+        raise ValueError("a merge needs at least one state and one sampled signal")
     readings = archive.selected(sampled, window)
     if bin_width is not None:
-        readings = _bin_means(readings, bin_centre(F.col("ts_ns"), duration_ns(bin_width), window.first_ns))
-    log = StateLog.of(archive, states, window)
+        readings = _bin_means(readings, bin_centre(F.col("ts_ns"), duration_ns(bin_width), window.origin_ns))
+    log = _state_log(archive, states, window)
     return log.attach(side_by_side(readings, sampled, events=log.instants)).select(*_columns(states, sampled))
 
 
@@ -58,38 +64,49 @@ def merge_runs(
     """The merged tables of completed runs, all in one job, with the ``run_no`` from the run records.
 
     With ``bin_width`` the bins are counted from each run's start. The centre of a run's last bin
-    may lie past its end; such a row keeps the states that the run ended with.
+    may lie past its end; such a row keeps the states that the run ended with. Patterns that match
+    nothing give no columns.
     """
-    states, sampled = _layouts(archive, states, sampled, reserved=["run_no", "start_ns", "end_ns"])
+    states, sampled = resolve_merge(archive, states, sampled, reserved=["run_no", "start_ns", "end_ns"])
     periods = Periods.of(completed_runs(archive, runs))
-    readings = {value_type: periods.holding(rows) for value_type, rows in archive.selected(sampled).items()}
+    if not states and not sampled:
+        return small_table(archive.spark, [], "run_no BIGINT, ts_ns BIGINT, event_flag BOOLEAN")
+    selected = archive.selected(sampled) if sampled else {}
+    readings = {value_type: periods.holding(rows) for value_type, rows in selected.items()}
     run = ["run_no", "end_ns"]
     if bin_width is not None:
         readings = _bin_means(readings, bin_centre(F.col("ts_ns"), duration_ns(bin_width), F.col("start_ns")), run)
-    log = StateLog.of(archive, states, periods.extent)
+    if not states:
+        rows = side_by_side(readings, sampled, run).withColumn("event_flag", F.lit(False))
+        return rows.select("run_no", *_columns(states, sampled))
+    log = _state_log(archive, states, periods.extent)
     rows = side_by_side(readings, sampled, run, events=periods.holding(log.instants))
     return log.attach(rows, at=F.least("ts_ns", F.col("end_ns") - 1)).select("run_no", *_columns(states, sampled))
 
 
 def merge_devices(archive: Archive, states: Layout, sampled: Layout) -> DataFrame:
     """The merged table of every device, from its own state fields and sampled fields."""
-    states, sampled = _layouts(archive, states, sampled, reserved=DEVICE)
+    states, sampled = resolve_merge(archive, states, sampled, reserved=DEVICE)
     cells = with_device(archive.cells({**states, **sampled}))
     return carry_states(cells, list(states), list(sampled), DEVICE).table()
 
 
-def _layouts(
+def resolve_merge(
     archive: Archive, states: Selection, sampled: Selection, reserved: Sequence[str] = ()
 ) -> tuple[Layout, Layout]:
-    states, sampled = resolve(archive, states), resolve(archive, sampled)
-    if not states or not sampled:
-        raise ValueError("a merge needs at least one state and one sampled signal")
+    """The state columns and the sampled columns of a merge. Refuses names that would clash."""
+    states = resolve(archive, states)
+    sampled = resolve(archive, sampled, beside=states)
     names = Counter(name.lower() for name in (*states, *sampled, *reserved, "ts_ns", "event_flag"))
     if clashes := sorted(name for name, count in names.items() if count > 1):
         raise ValueError(f"these column names would occur twice in the merged table: {clashes}")
     return states, sampled
 
 
+def _state_log(archive: Archive, states: Layout, window: TimeWindow) -> StateLog | ManyStates:
+    return (StateLog if len(states) <= FEW_STATES else ManyStates).of(archive, states, window)
+
+
 def _columns(states: Layout, sampled: Layout) -> list[Column]:
     return [named(name) for name in ("ts_ns", *states, *sampled, "event_flag")]
 

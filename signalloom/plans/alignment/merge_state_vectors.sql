@@ -22,4 +22,3 @@ SELECT ts_ns,
     charges, width_x, width_y, is_event IS NOT NULL AS event_flag
 FROM means FULL JOIN states USING (ts_ns)
 WINDOW w AS (ORDER BY ts_ns)
-QUALIFY ts_ns >= epoch_ns(TIMESTAMP '2025-03-01') AND ts_ns < epoch_ns(TIMESTAMP '2025-03-29')

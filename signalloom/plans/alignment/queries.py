@@ -14,25 +14,25 @@ from signalloom.operators.reshape import pivot, with_device
 from signalloom.operators.series import Series, at_or_after, previous
 from signalloom.operators.states import StateLog, carry_states
 from signalloom.plans.alignment.merge import merge_devices, merge_window
-from signalloom.plans.ring import ARCHIVE_END, ARCHIVE_START, BEAM_SIGNALS, MACHINE_STATES, SECOND_DAY, fields, machine
+from signalloom.plans.ring import ARCHIVE_END, BEAM_SIGNALS, MACHINE_STATES, SECOND_DAY, fields, machine
 from signalloom.sources.archive import DEFAULT_SYSTEM, Archive, Layout
 
 
 def merge_state_samples(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Merge the raw beam signals with the run, mode and focus in force, from the second day on."""
-    return merge_window(Archive(spark, archive_dir), SECOND_DAY, ARCHIVE_END, MACHINE_STATES, BEAM_SIGNALS)
+    return merge_window(Archive(spark, archive_dir), MACHINE_STATES, BEAM_SIGNALS, SECOND_DAY, ARCHIVE_END)
 
 
 def merge_state_subsampled(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Merge five-second means of the beam signals with the run, mode and focus in force."""
     archive, window = Archive(spark, archive_dir), (SECOND_DAY, ARCHIVE_END)
-    return merge_window(archive, *window, MACHINE_STATES, BEAM_SIGNALS, bin_width="5s", end_included=False)
+    return merge_window(archive, MACHINE_STATES, BEAM_SIGNALS, *window, bin_width="5s", end_included=False)
 
 
 def merge_state_vectors(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Merge element-wise five-second means of the per-slot vectors with the run, mode and focus in force."""
     archive, slots = Archive(spark, archive_dir), machine("charges", "width_x", "width_y")
-    return merge_window(archive, ARCHIVE_START, ARCHIVE_END, MACHINE_STATES, slots, bin_width="5s", end_included=False)
+    return merge_window(archive, MACHINE_STATES, slots, bin_width="5s")
 
 
 def device_state_merge(spark: SparkSession, archive_dir: str) -> DataFrame:

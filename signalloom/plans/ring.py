@@ -38,6 +38,7 @@ DEVICE_FIELDS = {
     "status": Field("STATUS", "string"),
     "profile": Field("PROFILE", "vector"),
     "positions": Field("POSITIONS", "vector"),
+    "waveform": Field("WAVEFORM", "vector"),
 }
 
 SLOTS = 48

@@ -26,6 +26,12 @@ def run_intervals_from_signal(spark: SparkSession, archive_dir: str) -> DataFram
     return records.with_durations(records.logged_runs(run_numbers).drop("n_instants"))
 
 
+def recent_run_intervals(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Give the logged runs that began shortly before 21 March, looking further back until one has ended."""
+    recent = records.recent_runs(Archive(spark, archive_dir), MACHINE["run_no"], "2025-03-21 00:00:00.000417331")
+    return recent.select("run_no", "start_ns", "end_ns", "duration_h")
+
+
 def run_time_chunks(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Cut completed runs into chunks of 100 hours and count the scalar rows in each, to size downloads."""
     archive = Archive(spark, archive_dir)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from numbers import Integral
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -14,16 +15,16 @@ from signalloom.operators.states import stretches, values_at
 from signalloom.session import cut_lineage, small_table
 from signalloom.sources.archive import Archive, Signal
 
-RunChoice = Iterable[int] | DataFrame | None
-"""Runs to work on: their numbers, a table with a column ``run_no``, or None for all."""
+RunChoice = int | Iterable[int] | Literal["last"] | DataFrame | None
+"""Runs to work on: one or more numbers, ``'last'`` (completed), a table with ``run_no``, or None for all."""
 
 
 def requested_runs(archive: Archive, runs: RunChoice = None) -> DataFrame:
     """The records of the chosen runs, with a ``reason`` on those that are ``unknown`` or still ``open``."""
-    records = archive.table("runs")
+    records, runs = archive.table("runs"), _chosen(archive, runs)
     if runs is not None:
         if not isinstance(runs, DataFrame):
-            runs = small_table(archive.spark, [[_run_number(run)] for run in runs], "run_no BIGINT")
+            runs = small_table(archive.spark, [[run] for run in runs], "run_no BIGINT")
         records = runs.select("run_no").distinct().join(records, "run_no", "left")
     reason = F.when(F.col("start_ns").isNull(), "unknown").when(F.col("end_ns").isNull(), "open")
     return records.withColumn("reason", reason)
@@ -31,10 +32,10 @@ def requested_runs(archive: Archive, runs: RunChoice = None) -> DataFrame:
 
 def completed_runs(archive: Archive, runs: RunChoice = None) -> DataFrame:
     """The records of those chosen runs that have ended."""
-    records = archive.table("runs").where(F.col("end_ns").isNotNull())
+    records, runs = archive.table("runs").where(F.col("end_ns").isNotNull()), _chosen(archive, runs)
     if isinstance(runs, DataFrame):
         return records.join(runs.select("run_no"), "run_no", "left_semi")
-    return records if runs is None else records.where(F.col("run_no").isin([_run_number(run) for run in runs]))
+    return records if runs is None else records.where(F.col("run_no").isin(runs))
 
 
 def one_run(archive: Archive, run: int | str) -> DataFrame:
@@ -139,6 +140,14 @@ def with_durations(intervals: DataFrame) -> DataFrame:
     return intervals.withColumns({"duration_h": _duration() / HOUR, "is_last_completed": is_last})
 
 
+def _chosen(archive: Archive, runs: RunChoice) -> list[int] | DataFrame | None:
+    if runs is None or isinstance(runs, DataFrame):
+        return runs
+    if isinstance(runs, str):
+        return [record.run_no for record in one_run(archive, runs).collect()]
+    return [_run_number(run) for run in (runs if isinstance(runs, Iterable) else [runs])]
+
+
 def _run_number(run: object) -> int:
     if isinstance(run, bool) or not isinstance(run, Integral):
         raise TypeError(f"{run!r} is not a run number")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 import pytest
 
 import signalloom as sl
@@ -30,7 +32,7 @@ def archive(spark):
 
 
 def test_signals_at_one_instant_share_a_row_and_only_states_are_carried(archive, any_size):
-    assert rows_of(sl.merge_window(archive, T, T + 30, STATES, SAMPLED)) == [
+    assert rows_of(sl.merge_window(archive, STATES, SAMPLED, T, T + 30)) == [
         (T + 5, 2**53 + 1, None, 0.0, None, False),
         (T + 10, 2**53 + 1, "A", None, None, True),
         (T + 15, 2**53 + 1, "A", 1.0, None, False),
@@ -41,9 +43,9 @@ def test_signals_at_one_instant_share_a_row_and_only_states_are_carried(archive,
 
 
 def test_merging_in_chunks_or_by_pattern_changes_nothing(archive):
-    early = sl.merge_window(archive, T, T + 15, STATES, SAMPLED, end_included=False)
-    late = sl.merge_window(archive, T + 15, T + 40, STATES, SAMPLED)
-    whole = sl.merge_window(archive, T, T + 40, "R.%", ["D.%"])
+    early = sl.merge_window(archive, STATES, SAMPLED, T, T + 15, end_included=False)
+    late = sl.merge_window(archive, STATES, SAMPLED, T + 15, T + 40)
+    whole = sl.merge_window(archive, "R.%", ["D.%"], T, T + 40)
     columns = ["ts_ns", "R.1:NUMBER", "R.1:MODE", "D.1:X", "D.1:Y", "event_flag"]
     assert rows_of(early.union(late)) == rows_of(whole, *columns)
 
@@ -65,7 +67,7 @@ def test_a_long_log_of_few_changes_is_still_broadcast(spark):
     states = {"mode": STATES["mode"]}
     with settings(spark, {**AS_IF_HUGE, "spark.sql.autoBroadcastJoinThreshold": "2k"}):
         assert StateLog.of(archive, states).periods is not None
-        merged = sl.merge_window(archive, T, T + DAY, states, SAMPLED)
+        merged = sl.merge_window(archive, states, SAMPLED, T, T + DAY)
         assert rows_of(merged, "ts_ns", "mode", "event_flag") == sorted(
             [*((ts_ns, mode, True) for ts_ns, _, _, mode, _ in modes), (T + 500_001, "B", False)]
         )
@@ -73,16 +75,39 @@ def test_a_long_log_of_few_changes_is_still_broadcast(spark):
 
 def test_many_states_are_merged_like_a_few(archive, any_size):
     silent = {f"silent{number}": sl.Signal(str(number), "string") for number in range(FEW_COLUMNS)}
-    few, many = (sl.merge_window(archive, T, T + 40, states, SAMPLED) for states in (STATES, STATES | silent))
+    few, many = (sl.merge_window(archive, states, SAMPLED, T, T + 40) for states in (STATES, STATES | silent))
     assert rows_of(many, *few.columns) == rows_of(few)
 
 
+def test_the_last_run_is_merged_by_patterns_and_a_signal_on_both_lists_is_a_state(archive):
+    merged = sl.merge_runs(archive, "last", sl.Matching(["R.%"], ["string"], "CTRL"), ["%:MODE", "%:Y"])
+    assert merged.columns == ["run_no", "ts_ns", "R.1:MODE", "D.1:Y", "event_flag"]
+    assert rows_of(merged) == [(1, T + 10, "A", None, True), (1, T + 20, "B", 4.0, True), (1, T + 29, "B", 8.0, False)]
+
+
+def test_patterns_that_match_nothing_give_a_run_no_columns(archive):
+    assert rows_of(sl.merge_runs(archive, 1, "NOTHING", "%:Y")) == [(1, T + 20, 4.0, False), (1, T + 29, 8.0, False)]
+    assert rows_of(sl.merge_runs(archive, 1, "%:MODE", "NOTHING")) == [(1, T + 10, "A", True), (1, T + 20, "B", True)]
+
+
+def test_hundreds_of_states_are_carried_as_by_pandas(spark, any_size):
+    chance = np.random.default_rng(3)
+    names = [f"S{number:03}" for number in range(500)]
+    changes = pd.DataFrame({"name": chance.choice(names, 900), "ts_ns": T + 1000 * chance.integers(-50, 400, 900)})
+    changes = changes.drop_duplicates().assign(reading=lambda rows: chance.random(len(rows)))
+    archive = archive_of(spark, signals_scalar=[logged(*row) for row in changes.itertuples(index=False)])
+
+    merged = sl.merge_window(archive, {name: sl.Signal(name) for name in names}, SAMPLED, T)
+    carried = changes.pivot(index="ts_ns", columns="name", values="reading").reindex(columns=names).ffill().loc[T:]
+    np.testing.assert_array_equal(merged.toArrow().to_pandas().sort_values("ts_ns")[names], carried)
+
+
 def test_merges_refuse_what_they_cannot_build(archive):
     with pytest.raises(ValueError, match="not before"):
-        sl.merge_window(archive, T, T, STATES, SAMPLED)
+        sl.merge_window(archive, STATES, SAMPLED, T, T)
     with pytest.raises(ValueError, match="at least one state"):
-        sl.merge_window(archive, T, T + 1, "NOTHING", SAMPLED)
+        sl.merge_window(archive, "NOTHING", SAMPLED)
     with pytest.raises(ValueError, match="twice"):
-        sl.merge_window(archive, T, T + 1, STATES, {"MODE": SAMPLED["x"]})
+        sl.merge_window(archive, STATES, {"MODE": SAMPLED["x"]})
     with pytest.raises(TypeError, match="text signals"):
-        sl.merge_window(archive, T, T + 1, SAMPLED, STATES, bin_width="5s")
+        sl.merge_window(archive, SAMPLED, STATES, bin_width="5s")
