@@ -6,16 +6,16 @@ from pyspark import cloudpickle
 
 from signalloom.functions.names import exactly
 from signalloom.operators.fill import backward_fill, forward_fill, interpolate, union_forward_fill
-from signalloom.operators.hooks import Routine, apply_routines, apply_transforms
+from signalloom.operators.hooks import Cumulative, Routine, apply_routines, apply_transforms
 from signalloom.operators.resample import decimate, decimate_instants, onto_grid, subsample
 from signalloom.operators.reshape import pivot
 from signalloom.operators.series import Series
 from signalloom.plans.alignment.merge import merge_devices, merge_runs, merge_window
-from signalloom.plans.catalog.lookup import find_group, search_catalog
+from signalloom.plans.catalog.lookup import Matching, find_group, search_catalog
 from signalloom.plans.extraction.periods import groups_between_modes, groups_by_run, rows_by_run
 from signalloom.plans.extraction.requests import serve_requests
 from signalloom.plans.extraction.scans import scan_entities, scan_signals
-from signalloom.plans.extraction.wide import group_layout, last_values, run_table, wide_table
+from signalloom.plans.extraction.wide import group_layout, last_values, mode_window_table, run_table, wide_table
 from signalloom.plans.runs.records import describe_run, recent_runs
 from signalloom.plans.storage.reading_store import ReadingStore
 from signalloom.plans.storage.run_store import RunStore
@@ -27,7 +27,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 __all__ = [
     "Archive",
+    "Cumulative",
     "Field",
+    "Matching",
     "ReadingStore",
     "Routine",
     "RunStore",
@@ -51,6 +53,7 @@ __all__ = [
     "merge_devices",
     "merge_runs",
     "merge_window",
+    "mode_window_table",
     "onto_grid",
     "pivot",
     "recent_runs",

@@ -12,12 +12,12 @@ from signalloom.functions.readings import INSTANT, SIGNAL
 from signalloom.operators.dedup import samples
 from signalloom.operators.intervals import Periods, join_intervals
 from signalloom.operators.series import Series
-from signalloom.operators.skew import fits_broadcast, join_lookup
+from signalloom.operators.skew import fits_broadcast, join_lookup, prefiltered
 from signalloom.plans.catalog.lookup import group_signals, pooled_signals
 from signalloom.plans.outcome import Outcome
 from signalloom.plans.runs.records import RunChoice, completed_runs, mode_windows, requested_runs
 from signalloom.session import cut_lineage
-from signalloom.sources.archive import VALUE_TYPES, Archive, stack
+from signalloom.sources.archive import MAX_LISTED_NAMES, VALUE_TYPES, Archive, stack
 
 _TYPED_COLUMNS = [f"{value_type}_reading" for value_type in VALUE_TYPES]
 
@@ -65,15 +65,18 @@ def _typed_samples(archive: Archive, entries: DataFrame, periods: Periods) -> Da
     """
     entries = cut_lineage(entries)
     small = fits_broadcast(entries)
+    names = entries.select("variable_name", "value_type").distinct().take(MAX_LISTED_NAMES + 1)
 
     def of_type(value_type: str) -> DataFrame:
         wanted = entries.where(F.col("value_type") == value_type).drop("value_type")
-        readings = archive.readings(value_type).where(periods.extent.holds())
+        readings = archive.readings(value_type).where(periods.may_hold())
+        if len(names) <= MAX_LISTED_NAMES:
+            readings = readings.where(F.col("variable_name").isin([name for name, kind in names if kind == value_type]))
         if small:
             needed = join_lookup(readings, wanted, SIGNAL, "left_semi", small=True)
             listed = join_lookup(samples(needed), wanted, SIGNAL, small=True)
         else:
-            listed = Series.of_samples(readings).join(wanted, small=False)
+            listed = Series.of_samples(prefiltered(readings, wanted, SIGNAL)).join(wanted, small=False)
         return listed.withColumnRenamed("reading", f"{value_type}_reading")
 
     return periods.holding(stack(map(of_type, VALUE_TYPES)))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalloom.functions.names import named
 from signalloom.functions.readings import SIGNAL
 from signalloom.functions.vectors import finite_sum
 from signalloom.operators.dedup import samples
@@ -15,8 +18,9 @@ from signalloom.plans.catalog.lookup import in_catalog_systems
 from signalloom.plans.extraction.periods import groups_between_modes, groups_by_run, rows_by_run, vectors_as_sizes
 from signalloom.plans.extraction.requests import check_requests, serve_requests
 from signalloom.plans.extraction.scans import entity_key, name_entities, scan_entities, scan_signals
-from signalloom.plans.extraction.wide import run_table, wide_table
-from signalloom.plans.ring import ARCHIVE_END, ARCHIVE_START, DEVICE_FIELDS, machine
+from signalloom.plans.extraction.wide import group_layout, mode_window_table, run_table, wide_table
+from signalloom.plans.ring import ARCHIVE_END, ARCHIVE_START, DEVICE_FIELDS, MACHINE, machine
+from signalloom.session import fresh_folder, written
 from signalloom.sources.archive import VALUE_TYPES, Archive, stack, usable
 
 ZERO_CELSIUS_IN_KELVIN = 273.15
@@ -66,7 +70,7 @@ def extract_wide(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def extract_wide_by_pattern(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Give every catalogued ring, run and injector signal a column under its own name."""
-    return wide_table(Archive(spark, archive_dir), ["RING.%", "RUN:%", "INJ.%"], ARCHIVE_START, ARCHIVE_END)
+    return wide_table(Archive(spark, archive_dir), ["RING.%", "RUN:%", "INJ.%"])
 
 
 def extract_cycle_table(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -99,6 +103,26 @@ def group_over_mode_window(spark: SparkSession, archive_dir: str) -> DataFrame:
     return vectors_as_sizes(outcome.reported())
 
 
+def mode_window_wide(spark: SparkSession, archive_dir: str, target: str | None = None) -> DataFrame:
+    """Write the overview groups side by side from each run's first RAMP to its last RAMPDOWN, and sum up each row."""
+    archive = Archive(spark, archive_dir)
+    outcome = mode_window_table(archive, None, OVERVIEW_GROUPS, "RAMP", "RAMPDOWN")
+    table = written(outcome.reported(), target or fresh_folder(spark, "mode-windows"))
+    cells = {signal: named(column) for column, signal in group_layout(archive, OVERVIEW_GROUPS).items()}
+    scalars = F.array(*(cell for signal, cell in cells.items() if signal.value_type == "scalar"))
+    filled = F.array(*(F.when(cell.isNotNull(), True) for cell in cells.values()))
+    return table.select(
+        "run_no",
+        "ts_ns",
+        "ts_utc",
+        cells.get(MACHINE["charge_a"], F.lit(None)).cast("double").alias("charge_a"),
+        cells.get(replace(MACHINE["charge_a"], system="TEST"), F.lit(None)).cast("double").alias("test_charge_a"),
+        cells.get(MACHINE["mode_name"], F.lit(None)).cast("string").alias("mode_name"),
+        F.size(F.array_compact(filled)).alias("n_filled"),
+        finite_sum(scalars.cast("array<double>")).alias("scalar_sum"),
+    )
+
+
 def last_value_before(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Find the last known value of every signal of every type on 21 March, however old it is."""
     archive = Archive(spark, archive_dir)

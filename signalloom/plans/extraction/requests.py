@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalloom.functions.instants import parse_instant
+from signalloom.functions.names import any_of
 from signalloom.functions.readings import SIGNAL
-from signalloom.operators.intervals import join_windows
+from signalloom.operators.intervals import Outline, join_windows
 from signalloom.operators.matching import match_patterns
+from signalloom.operators.skew import join_lookup
 from signalloom.plans.outcome import Outcome
 from signalloom.session import cut_lineage
-from signalloom.sources.archive import DEFAULT_SYSTEM
+from signalloom.sources.archive import DEFAULT_SYSTEM, MAX_LISTED_NAMES
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
@@ -38,7 +40,8 @@ def serve_requests(requests: DataFrame, rows: DataFrame) -> Outcome:
     """The raw rows that each valid request asks for. Invalid requests are set aside with their flaw.
 
     Patterns are matched against the distinct names, not the rows. That leaves one window per
-    request and signal, to which the rows are joined by signal and time cell.
+    request and signal, to which the rows are joined by signal and time cell. Only the systems and
+    times that are asked for are read.
     """
     checked = cut_lineage(check_requests(requests))
     asked = checked.where(F.col("status") == "ok").select(
@@ -48,8 +51,17 @@ def serve_requests(requests: DataFrame, rows: DataFrame) -> Outcome:
         F.col("t1_ns").alias("last_ns"),
         F.explode("patterns").alias("pattern"),
     )
-    names = match_patterns(asked, rows, ["system_name"])
-    windows = cut_lineage(asked.join(names, ["system_name", "pattern"]).drop("pattern").distinct())
+    rows = rows.where(_scope_of(asked))
+    names = cut_lineage(match_patterns(asked, rows, ["system_name"]).repartition("variable_name"))
+    windows = cut_lineage(join_lookup(names, asked, ["system_name", "pattern"]).drop("pattern").distinct())
     served = join_windows(rows.select(*SIGNAL, "ts_ns", "reading"), windows, SIGNAL)
     flawed = checked.where(F.col("status") != "ok").select("request_id", F.col("status").alias("reason"))
     return Outcome(served.select("request_id", *SIGNAL, "ts_ns", "reading"), flawed)
+
+
+def _scope_of(asked: DataFrame) -> Column:
+    """A literal condition, which reaches the scans, on the times and systems that any request is about."""
+    spans = Outline.of(asked, "first_ns", "last_ns").spans(asked, "first_ns", "last_ns")
+    in_time = any_of(span.holds() for span in spans)
+    systems = [system for (system,) in asked.select("system_name").distinct().take(MAX_LISTED_NAMES + 1)]
+    return in_time & F.col("system_name").isin(systems) if len(systems) <= MAX_LISTED_NAMES else in_time

@@ -9,15 +9,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalloom.functions.instants import FOREVER, Instant, TimeWindow
+from signalloom.operators.intervals import Periods
 from signalloom.operators.reshape import side_by_side, with_utc
 from signalloom.operators.states import values_at
 from signalloom.plans.catalog.lookup import Selection, layout_of, pooled_signals, resolve
-from signalloom.plans.runs.records import one_run
-from signalloom.sources.archive import Archive, Signal
-
-
-def wide_table(archive: Archive, selection: Selection, start: Instant, end: Instant, *, utc: bool = True) -> DataFrame:
-    """The selected signals between two bounds, both included.
+from signalloom.plans.outcome import Outcome
+from signalloom.plans.runs.records import RunChoice, mode_windows, one_run, requested_runs
+from signalloom.session import small_table
+from signalloom.sources.archive import Archive, Signal, stack
+
+
+def wide_table(
+    archive: Archive,
+    selection: Selection,
+    start: Instant | None = None,
+    end: Instant | None = None,
+    *,
+    utc: bool = True,
+) -> DataFrame:
+    """The selected signals between two bounds, both included; by default over the whole archive.
 
     Patterns are looked up in the catalog, which gives each signal's system and type. A column keeps
     its signal's type, with vectors as arrays, and is all null if the signal is silent.
@@ -35,6 +45,28 @@ def run_table(archive: Archive, run: int | str, selection: Selection) -> DataFra
     return table.select(F.lit(run_no).cast("long").alias("run_no"), "*")
 
 
+def mode_window_table(
+    archive: Archive, runs: RunChoice, group_names: Sequence[str], first_mode: str, last_mode: str
+) -> Outcome:
+    """The pooled signals of saved groups, from each run's first ``first_mode`` to its last ``last_mode``.
+
+    Both ends are included. Runs that don't exist or have no such window are set aside, and unknown
+    groups are logged.
+    """
+    windows = mode_windows(archive, first_mode, last_mode)
+    if runs is not None:
+        asked = requested_runs(archive, runs).select("run_no")
+        unknown = asked.join(windows, "run_no", "left_anti").withColumn("reason", F.lit("unknown"))
+        windows = stack([windows.join(asked, "run_no", "left_semi"), unknown])
+    periods = Periods.of(windows.where("reason IS NULL").drop("reason"), end_included=True)
+    if layout := group_layout(archive, group_names):
+        readings = {value_type: periods.holding(rows) for value_type, rows in archive.selected(layout).items()}
+        table = side_by_side(readings, layout, ["run_no"])
+    else:
+        table = small_table(archive.spark, [], "run_no BIGINT, ts_ns BIGINT")
+    return Outcome(with_utc(table), windows.where("reason IS NOT NULL").select("run_no", "reason"))
+
+
 def last_values(archive: Archive, selection: Selection, instant: Instant) -> dict[str, Any]:
     """The latest reading of a few signals at or before an instant, by column name; None if there is none.
 

@@ -19,6 +19,8 @@ from signalloom.sources.files import Files
 
 DEFAULT_SYSTEM = "CTRL"
 BATCH_BYTES = 2**40
+# Up to so many names are listed in a filter for the scan; more are matched by a join.
+MAX_LISTED_NAMES = 200
 
 # The Spark type of a reading in each of the four signal tables.
 READING_TYPES = {

@@ -7,9 +7,11 @@ import pytest
 
 import signalloom as sl
 from signalloom.functions.instants import DAY, HOUR
+from signalloom.jobs import JOBS
 from signalloom.operators.reshape import FEW_COLUMNS
 from signalloom.plans.extraction.requests import serve_requests
-from tests.building import NAN, T, archive_of, logged, rows_of
+from signalloom.sources.archive import SCHEMAS
+from tests.building import NAN, T, archive_of, logged, rows_of, write_archive
 
 
 @pytest.fixture(scope="module")
@@ -168,6 +170,27 @@ def test_runs_without_the_mode_window_are_reported(archive):
     assert rows_of(set_aside) == [(2, "without a finished DOWN"), (3, "without UP")]
 
 
+def test_a_mode_window_is_tabulated_and_what_cannot_be_served_is_reported(archive, caplog):
+    table, set_aside = sl.mode_window_table(archive, [1, 2, 9], ["Main", "Mian"], "UP", "DOWN")
+    assert table.columns == ["run_no", "ts_ns", "ts_utc", "D.1:N", "D.1:S"]
+    assert rows_of(table.drop("ts_utc")) == [(1, T, 2**53 + 1, None), (1, T + 10, None, "")]
+    assert rows_of(set_aside) == [(2, "without a finished DOWN"), (9, "unknown")]
+    assert "no groups named ['Mian']" in caplog.text
+
+
+def test_jobs_without_a_window_lose_no_row_however_late_or_nameless(spark, tmp_path):
+    late = T + 900 * DAY
+    tables = dict.fromkeys(SCHEMAS, ()) | {
+        "entity_records": [(late, "CTRL", {"device": "A", **keys}, 1.0, 0) for keys in ({}, {"property": "Read"})],
+        "signals_vector": [logged("RING.SLOT:CHARGES", late, [2.0])],
+        "signal_catalog": [("RING.SLOT:CHARGES", "CTRL", "vector", None, None)],
+    }
+    folder = write_archive(tmp_path, tables)
+    assert rows_of(JOBS["subsample_entities"](spark, folder), "variable_name") == [(None,), ("A:Read",)]
+    assert rows_of(JOBS["merge_state_vectors"](spark, folder), "charges") == [([2.0],)]
+    assert rows_of(JOBS["extract_wide_by_pattern"](spark, folder), "ts_ns") == [(late,)]
+
+
 def test_flawed_requests_are_set_aside_and_the_rest_served(archive):
     rows, set_aside = serve_requests(archive.table("extract_requests"), archive.raw("scalar"))
     assert rows_of(rows, "request_id", "reading") == [(1, None), (1, 2.0), (1, 3.0), (1, 9.0)]

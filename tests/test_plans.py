@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+import signalloom as sl
 from signalloom.jobs import JOBS
 from tests.building import plan_of, settings
 
@@ -24,6 +25,8 @@ def plan(spark, sample_dir, name) -> str:
         ("extract_wide", "In(variable_name"),
         ("last_completed_run_extract", "In(variable_name"),
         ("merge_state_samples", "In(variable_name"),
+        ("group_over_mode_window", "In(variable_name"),
+        ("request_batch_extract", "In(system_name"),
     ],
 )
 def test_names_and_both_time_bounds_reach_the_scan(plan, pushed):
@@ -49,7 +52,9 @@ def test_names_and_both_time_bounds_reach_the_scan(plan, pushed):
         ("logging_gaps", 1),
         ("sigma_clipped_baseline", 1),
         ("run_time_weighted_means", 2),
-        ("deadband_compression", 2),
+        ("deadband_compression", 1),
+        ("apply_whole_signal", 1),
+        ("waveform_spectrum_peak", 1),
     ],
 )
 def test_rows_are_shuffled_no_more_than_needed_and_never_joined_by_loops(plan, n_shuffles):
@@ -65,3 +70,12 @@ def test_nothing_is_broadcast_beyond_the_threshold(as_if_huge, plan):
 @pytest.mark.parametrize("name", ["catalog_coverage", "approx_frame_sizes", "run_time_chunks"])
 def test_counting_rows_reads_no_readings(plan):
     assert not re.search(r"ReadSchema: .*reading", plan)
+
+
+def test_two_distant_runs_reach_the_scan_as_two_ranges(spark, sample_dir):
+    archive = sl.Archive(spark, sample_dir)
+    first, *_, last = archive.table("runs").dropna().orderBy("start_ns").collect()
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        plan = plan_of(sl.rows_by_run(archive, [first.run_no, last.run_no], ["%"]).rows)
+    ranges = (f"And(GreaterThanOrEqual(ts_ns,{run[1]}),LessThanOrEqual(ts_ns,{run[2] - 1}))" for run in (first, last))
+    assert f"Or({','.join(ranges)})" in plan
