@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalloom.functions.instants import HOUR, bin_centre
 from signalloom.functions.readings import DEVICE, SIGNAL
-from signalloom.operators import deadband
+from signalloom.operators import deadband, routines
 from signalloom.operators.batches import Columns
+from signalloom.operators.dedup import keep_first
 from signalloom.operators.hooks import Routine, apply_routines
 from signalloom.operators.resample import decimate, decimate_instants, onto_grid, subsample
 from signalloom.operators.reshape import with_device
 from signalloom.operators.rolling import trailing_statistics
 from signalloom.operators.series import Series
 from signalloom.operators.skew import aggregate_by
+from signalloom.operators.spectra import spectrum_peaks
 from signalloom.plans.extraction.scans import name_entities
 from signalloom.plans.reduction.pyramid import write_pyramid
-from signalloom.plans.ring import ARCHIVE_END, ARCHIVE_START, fields
+from signalloom.plans.ring import ARCHIVE_END, ARCHIVE_START, DEVICE_FIELDS, fields
 from signalloom.session import fresh_folder
 from signalloom.sources.archive import Archive
 
@@ -65,9 +66,12 @@ def subsample_scalar(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def subsample_entities(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """Treat entity records as signals named ``<device>:<property>``, and reduce them to five-minute means."""
+    """Treat entity records as signals named ``<device>:<property>``, and reduce them to five-minute means.
+
+    The records that lack either key are averaged under a null name.
+    """
     records = name_entities(Archive(spark, archive_dir).table("entity_records"), ["device", "property"])
-    return subsample(records.where(F.col("variable_name").isNotNull()), FIRST_TICK, ARCHIVE_END, "5min")
+    return subsample(records, width="5min")
 
 
 def subsample_vector_mean(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -108,11 +112,28 @@ def rolling_statistics(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def apply_per_signal(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Run two routines on every scalar signal: a five-sample median filter, then its residual."""
-    routines = [
-        Routine(_median_filter, adds={"smoothed": "double"}, before=2, after=2, arrays=True),
-        Routine(_residual, adds={"residual": "double"}, arrays=True),
+    residual = Routine(_residual, adds={"residual": "double"}, before=0, arrays=True)
+    steps = [routines.median_filter("reading", "smoothed", reach=2), residual]
+    return apply_routines(Series.of_samples(Archive(spark, archive_dir).readings("scalar")), steps)
+
+
+def apply_whole_signal(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Run routines on every scalar signal's whole history: a running total, removal of the mean, then smoothing."""
+    steps = [
+        routines.running_total("reading", "running_total"),
+        routines.without_mean("reading", "centred"),
+        routines.exponential_smoothing("centred", "smoothed", weight=0.01),
     ]
-    return apply_routines(Series.of_samples(Archive(spark, archive_dir).readings("scalar")), routines)
+    return apply_routines(Series.of_samples(Archive(spark, archive_dir).readings("scalar")), steps)
+
+
+def waveform_spectrum_peak(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Reduce every logged waveform to the frequency and amplitude of its strongest oscillation.
+
+    Waveforms are reduced where they are read, so that only their peaks are shuffled to resolve repeats.
+    """
+    peaks = spectrum_peaks(Archive(spark, archive_dir).readings(DEVICE_FIELDS["waveform"]))
+    return keep_first(peaks).where(F.col("peak_line").isNotNull()).drop("logged_at")
 
 
 def deadband_compression(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -120,13 +141,5 @@ def deadband_compression(spark: SparkSession, archive_dir: str) -> DataFrame:
     return deadband.compress(Series.of_samples(Archive(spark, archive_dir).readings("scalar")), 0.01)
 
 
-def _median_filter(signal: Columns) -> Columns:
-    """Add the median of each sample and up to two on either side. The padding sorts last and is left out."""
-    padded = np.concatenate([[np.inf] * 2, signal["reading"], [np.inf] * 2])
-    spans = np.sort(np.lib.stride_tricks.sliding_window_view(padded, 5))
-    rows, sizes = np.arange(len(spans)), np.isfinite(spans).sum(axis=1)
-    return signal | {"smoothed": spans[rows, (sizes - 1) // 2] / 2 + spans[rows, sizes // 2] / 2}
-
-
 def _residual(signal: Columns) -> Columns:
     return signal | {"residual": signal["reading"] - signal["smoothed"]}

@@ -1,9 +1,8 @@
 WITH binned AS (
     SELECT system_name, entity_keys['device'] || ':' || entity_keys['property'] AS variable_name,
-        (ts_ns - 1740787200000417331) // 300000000000 AS ts_id, reading
+        ts_ns // 300000000000 - (ts_ns % 300000000000 < 0)::BIGINT AS ts_id, reading
     FROM entity_records
-    WHERE ts_ns BETWEEN 1740787200000417331 AND epoch_ns(TIMESTAMP '2025-03-29')
 )
-SELECT system_name, variable_name, ts_id, 1740787200000417331 + ts_id * 300000000000 + 150000000000 AS ts_ns,
+SELECT system_name, variable_name, ts_id, ts_id * 300000000000 + 150000000000 AS ts_ns,
     avg(reading) FILTER (isfinite(reading)) AS reading, count(*) FILTER (isfinite(reading)) AS n_readings
-FROM binned WHERE variable_name IS NOT NULL GROUP BY ALL
+FROM binned GROUP BY ALL

@@ -8,11 +8,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from signalloom.functions.instants import DAY, to_ns
+from signalloom.functions.instants import DAY
 from signalloom.functions.readings import SIGNAL
 from signalloom.jobs import JOBS
 from signalloom.plain_sql import sql_file
-from signalloom.plans.ring import ARCHIVE_END, ARCHIVE_START
 from tests.brute_force import deadband_kept, sigma_clipped
 from tests.building import in_order, rows_of
 from tests.comparing import assert_same_rows, run_sql
@@ -94,6 +93,32 @@ def test_deadband_compression_equals_a_single_walk(spark, archive_dir):
     )
 
 
+def test_whole_signal_routines_equal_pandas_on_each_signal(spark, archive_dir):
+    expected = []
+    for rows in by_signal("SELECT * FROM scalar_samples", archive_dir).values():
+        centred = rows["reading"] - rows["reading"].mean()
+        smoothed = centred.ewm(alpha=0.01, adjust=False).mean()
+        expected.append(rows.assign(running_total=rows["reading"].cumsum(), centred=centred, smoothed=smoothed))
+    found = JOBS["apply_whole_signal"](spark, archive_dir).toArrow().to_pandas()
+    ordered = found.sort_values([*SIGNAL, "ts_ns"], ignore_index=True)
+    pd.testing.assert_frame_equal(ordered, pd.concat(expected, ignore_index=True), rtol=1e-10, atol=1e-7)
+
+
+def test_spectrum_peaks_equal_those_of_a_transform_written_out(spark, archive_dir):
+    expected = []
+    for row in run_sql("FROM vector_samples WHERE variable_name LIKE '%:WAVEFORM'", archive_dir).to_pylist():
+        points = np.array(row.pop("reading"), float)
+        finite, n = np.isfinite(points), len(points)
+        if len(set(points[finite])) > 1:
+            ripple, lines = np.where(finite, points - points[finite].mean(), 0), np.arange(1, n // 2 + 1)
+            coefficients = np.polyval(ripple[::-1], np.exp(-2j * np.pi * lines / n))
+            amplitudes = np.abs(coefficients) * np.where(2 * lines == n, 1, 2) / n
+            line = lines[amplitudes >= 0.999999 * amplitudes.max()][0]
+            level, peak = (pytest.approx(value) for value in (points[finite].mean(), amplitudes[line - 1]))
+            expected.append((*row.values(), n, level, line, line / n, peak))
+    assert expected and rows_of(JOBS["waveform_spectrum_peak"](spark, archive_dir)) == sorted(expected)
+
+
 def test_baselines_equal_clipping_each_signal_in_memory(spark, archive_dir):
     expected = []
     for signal, rows in by_signal("SELECT * FROM scalar_samples", archive_dir).items():
@@ -111,6 +136,5 @@ def test_each_column_of_the_wide_table_holds_exactly_its_signals_samples(spark,
     for column, entry in zip(table.column_names[2:], entries, strict=True):
         assert column in (entry.variable_name, f"{entry.variable_name}@{entry.system_name}")
         statement = f"""SELECT ts_ns, reading AS "{column}" FROM {entry.value_type}_samples
-            WHERE (system_name, variable_name) = ('{entry.system_name}', '{entry.variable_name}')
-                AND ts_ns BETWEEN {to_ns(ARCHIVE_START)} AND {to_ns(ARCHIVE_END)}"""
+            WHERE (system_name, variable_name) = ('{entry.system_name}', '{entry.variable_name}')"""
         assert_same_rows(table.select(["ts_ns", column]).drop_null(), run_sql(statement, archive_dir))
