@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalloom.functions.vectors import finite_sum
-from signalloom.plans.alignment.merge import merge_runs
+from signalloom.operators.reshape import filled_cells
+from signalloom.plans.alignment.merge import merge_runs, resolve_merge
+from signalloom.plans.catalog.lookup import Matching
 from signalloom.plans.ring import BEAM_SIGNALS, WEEK_STARTS, machine
 from signalloom.plans.runs.records import completed_runs, stays_in
 from signalloom.plans.storage.reading_store import ReadingStore, deliveries
 from signalloom.plans.storage.run_store import RunStore
+from signalloom.plans.storage.trends import element_growth
 from signalloom.session import fresh_folder, small_table, written
-from signalloom.sources.archive import Archive, stack
+from signalloom.sources.archive import DEFAULT_SYSTEM, Archive, stack
 
 MODE = machine("mode_name")
 MODE_AND_FOCUS = machine("mode_name", "focus")
 CHARGES = machine("charge_a", "charge_b")
+RING_STATES = Matching(["%RUN:MO%", "RING.OPTICS:%"], ["scalar", "string"], DEFAULT_SYSTEM)
+RING_AND_MAGNET_STATES = replace(RING_STATES, patterns=[*RING_STATES.patterns, "MAG.%:SETPOINT"])
+RING_AND_MAGNET_SAMPLES = Matching(["RING.%", "MAG.%:MEASURED"], ["scalar", "vector"], DEFAULT_SYSTEM)
 
 
 def run_merged_export(spark: SparkSession, archive_dir: str, target: str | None = None) -> DataFrame:
@@ -25,6 +33,37 @@ def run_merged_export(spark: SparkSession, archive_dir: str, target: str | None
     return written(merged, target or fresh_folder(spark, "merged-runs"))
 
 
+def last_run_merge_by_patterns(spark: SparkSession, archive_dir: str, target: str | None = None) -> DataFrame:
+    """Write the last run's ring and magnet signals merged at five-second resolution, and list the values written."""
+    archive = Archive(spark, archive_dir)
+    states, sampled = resolve_merge(archive, RING_AND_MAGNET_STATES, RING_AND_MAGNET_SAMPLES)
+    merged = merge_runs(archive, "last", states, sampled, bin_width="5s")
+    table = written(merged, target or fresh_folder(spark, "last-run"))
+    cells = filled_cells(table, {**states, **sampled}, ["run_no", "ts_ns", "event_flag"])
+    numbers = F.posexplode(F.coalesce("vector_reading", F.array("scalar_reading"))).alias("pos", "reading")
+    values = cells.select("run_no", "ts_ns", "variable_name", numbers, "string_reading", "event_flag")
+    return values.dropna("all", subset=["reading", "string_reading"])
+
+
+def run_store_by_patterns(spark: SparkSession, archive_dir: str, target: str | None = None) -> DataFrame:
+    """Store each completed run with the ring and magnet signals that patterns select, and list the values stored."""
+    archive, store = Archive(spark, archive_dir), RunStore(spark, target or fresh_folder(spark, "run-store"))
+    store.store(archive, None, RING_STATES, RING_AND_MAGNET_SAMPLES)
+    stored, layout = spark.read.schema(store.table.schema()).parquet(store.table.path), store.signals()
+    with_mode = stored.withColumn("mode_name", store.mode())
+    cells = filled_cells(with_mode, layout, ["run_no", "ts_ns", "mode_name", "event_flag"])
+    reading = F.coalesce("scalar_reading", finite_sum(F.col("vector_reading"))).alias("reading")
+    return cells.select("run_no", "ts_ns", "variable_name", reading, "string_reading", "mode_name", "event_flag")
+
+
+def stored_slot_width_growth(spark: SparkSession, archive_dir: str, target: str | None = None) -> DataFrame:
+    """Store the slots' beam widths by run, and measure from the store how fast each grew while STABLE."""
+    path = target or fresh_folder(spark, "run-store")
+    widths = {signal.name: signal for signal in machine("width_x", "width_y").values()}
+    RunStore(spark, path).store(Archive(spark, archive_dir), None, MODE, widths)
+    return element_growth(spark, path, "STABLE", list(widths)).withColumnRenamed("mean", "mean_width")
+
+
 def run_store_build(spark: SparkSession, archive_dir: str, target: str | None = None) -> DataFrame:
     """Store each completed run's raw merged table, slot charges included, in folders by run and mode."""
     store = RunStore(spark, target or fresh_folder(spark, "run-store"))
@@ -46,7 +85,7 @@ def run_store_add_signals(spark: SparkSession, archive_dir: str, target: str | N
     """Store all runs with the first beam's charge, then widen those that reached STABLE by two more signals."""
     archive, store = Archive(spark, archive_dir), RunStore(spark, target or fresh_folder(spark, "run-store"))
     store.store(archive, None, MODE, machine("charge_a"))
-    store.add_signals(archive, stays_in(archive, "STABLE"), MODE, machine("charge_b", "rate"))
+    store.add_signals(archive, stays_in(archive, "STABLE"), machine("charge_b", "rate"))
     return store.read().select("run_no", "ts_ns", *MODE, *CHARGES, "rate", "event_flag", "creation_ns")
 
 

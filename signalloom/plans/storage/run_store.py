@@ -5,20 +5,23 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import astuple
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalloom.functions.names import named
-from signalloom.plans.alignment.merge import merge_runs
-from signalloom.plans.catalog.lookup import Selection, resolve
+from signalloom.plans.alignment.merge import merge_runs, resolve_merge
+from signalloom.plans.catalog.lookup import Selection
 from signalloom.plans.runs.records import RunChoice, requested_runs
-from signalloom.sources.archive import Archive, Layout
+from signalloom.sources.archive import Archive, Layout, Signal
 from signalloom.sources.table import PartitionedTable
 
 logger = logging.getLogger(__name__)
 
 MODE_FOLDER = "mode"
+MODE_COLUMNS = ("mode_name", "RUN:MODE")
 RUNS_PER_WRITE = 100
 WRITTEN = "written"
 KEY = ["run_no", "ts_ns"]
@@ -28,19 +31,29 @@ class RunStore:
     """A store of merged tables, one per completed run.
 
     A run appears in the store whole or not at all, so a stopped job can simply be started again.
-    Every row has ``creation_ns``, the time at which its run was last written.
+    Every row has ``creation_ns``, the time at which its run was last written. The folder can also
+    be read as plain Parquet, with ``mergeSchema`` once some runs have more signals than others.
 
     Args:
         spark: The session.
         path: The store's folder; it need not exist yet.
-        mode_column: The state column that decides a row's mode folder.
+        mode_column: The state column that decides a row's mode folder. By default it is the one that the
+            store was written with, or else ``mode_name`` or ``RUN:MODE``.
         runs_per_write: How many runs are committed together, and so the most work that a stop can cost.
+        keep_history: Keep the old version of a replaced run even if this object wrote it.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, mode_column: str = "mode_name", runs_per_write: int = RUNS_PER_WRITE
+        self,
+        spark: SparkSession,
+        path: str,
+        mode_column: str | None = None,
+        runs_per_write: int = RUNS_PER_WRITE,
+        *,
+        keep_history: bool = False,
     ):
-        self.table = PartitionedTable(spark, path, ["run_no", MODE_FOLDER], "run_no BIGINT, ts_ns BIGINT", ["ts_ns"])
+        folders, schema = ["run_no", MODE_FOLDER], "run_no BIGINT, ts_ns BIGINT"
+        self.table = PartitionedTable(spark, path, folders, schema, ["ts_ns"], keep_history=keep_history)
         self.mode_column = mode_column
         self.runs_per_write = runs_per_write
 
@@ -57,17 +70,34 @@ class RunStore:
         Signals that were added to other runs only are null.
         """
         stored = self.table.read(run_nos)
-        if mode is not None:
-            stored = stored.where(F.col(MODE_FOLDER) == mode_folder(F.lit(mode))).where(named(self.mode_column) == mode)
+        if mode is not None and MODE_FOLDER in stored.columns:
+            stored = stored.where((F.col(MODE_FOLDER) == mode_folder(F.lit(mode))) & (self.mode() == mode))
         return stored.drop(MODE_FOLDER)
 
+    def mode(self) -> Column:
+        """The mode of a stored row."""
+        return _mode(self.table.notes().get("mode_column"))
+
+    def signals(self, *roles: str) -> dict[str, Signal]:
+        """The store's signal columns: all, or just the ``states`` or the ``sampled`` ones."""
+        layouts = (self.table.notes().get(role, {}) for role in roles or ("states", "sampled"))
+        return {column: Signal(*saved) for layout in layouts for column, saved in layout.items()}
+
     def store(self, archive: Archive, runs: RunChoice, states: Selection, sampled: Selection) -> dict[int, str]:
         """Store those of the runs that the store lacks, and return the status of each run asked for.
 
         A run is ``written`` unless it is ``unknown``, still ``open``, has ``few_modes`` (under two),
-        is ``present`` already or turns out ``empty``. Skipped runs are logged too.
+        is ``present`` already or turns out ``empty``. Skipped runs are logged too. The states must include
+        the mode. Only if patterns find none for a store that has none either are all rows filed under a null mode.
         """
-        states, sampled = self._layouts(archive, states, sampled)
+        self.table.settle()
+        is_exact, (states, sampled) = isinstance(states, Mapping), resolve_merge(archive, states, sampled)
+        notes = self._notes(states, sampled)
+        if notes["mode_column"] is None:
+            problem = f"the states lack the column by which runs are filed: {' or '.join(self._mode_columns())}"
+            if is_exact or self.table.notes().get("mode_column"):
+                raise ValueError(problem)
+            logger.warning(problem)
         n_modes = archive.table("run_modes").groupBy("run_no").agg(F.count("*").alias("n_modes"))
         flaw = F.coalesce("reason", F.when(F.zeroifnull("n_modes") < 2, "few_modes"))
         asked = requested_runs(archive, runs).join(n_modes, "run_no", "left").select("run_no", flaw)
@@ -75,45 +105,55 @@ class RunStore:
         statuses = {run_no: flaw or ("present" if run_no in stored else WRITTEN) for run_no, flaw in asked.collect()}
 
         for batch in self._batches(statuses, sampled):
-            filled = self._write(merge_runs(archive, batch, states, sampled))
+            filled = self._write(merge_runs(archive, batch, states, sampled), notes)
             statuses |= {run_no: "empty" for run_no in batch if run_no not in filled}
         return _reported(statuses)
 
-    def add_signals(self, archive: Archive, runs: RunChoice, states: Selection, sampled: Selection) -> dict[int, str]:
+    def add_signals(self, archive: Archive, runs: RunChoice, sampled: Selection) -> dict[int, str]:
         """Merge further ``sampled`` signals into stored runs; each run's status is ``written`` or ``not_stored``.
 
-        Stored instants gain the new values and keep all they have. New instants become rows, and
-        ``states``, the signals that the runs were stored with, fill their state columns. Each run is
-        replaced whole, once its new version is complete.
+        Stored instants gain the new values and keep all they have. New instants become rows, with all the
+        states that the store was written with. Each run is replaced whole, once its new version is complete.
         """
-        states, sampled = self._layouts(archive, states, sampled)
+        self.table.settle()
+        states, sampled = resolve_merge(archive, self.signals("states"), sampled)
+        notes = self._notes(states, sampled)
         stored, asked = self.stored_runs(), requested_runs(archive, runs).select("run_no")
         statuses = {run_no: WRITTEN if run_no in stored else "not_stored" for (run_no,) in asked.collect()}
 
-        for batch in self._batches(statuses, sampled):
-            old = self.read(batch).drop("creation_ns")
-            self._write(_merge_by_instant(old, merge_runs(archive, batch, states, sampled)), replace=batch)
+        for batch in self._batches(statuses, sampled) if self.table.notes() else ():
+            old, added = self.read(batch).drop("creation_ns"), merge_runs(archive, batch, states, sampled)
+            self._write(_merge_by_instant(old, added), notes, replace=batch)
         return _reported(statuses)
 
-    def _layouts(self, archive: Archive, states: Selection, sampled: Selection) -> tuple[Layout, Layout]:
-        states = resolve(archive, states)
-        if self.mode_column not in states:
-            raise ValueError(f"the states must include the column {self.mode_column!r}, by which runs are filed")
-        return states, resolve(archive, sampled)
+    def _mode_columns(self) -> Sequence[str]:
+        chosen = self.table.notes().get("mode_column") or self.mode_column
+        return [chosen] if chosen else MODE_COLUMNS
+
+    def _notes(self, states: Layout, sampled: Layout) -> dict[str, Any]:
+        """What the store has to remember after a write with these columns. Refuses to change what one holds."""
+        known, offered = self.signals(), {**states, **sampled}
+        if changed := sorted(column for column, signal in offered.items() if known.get(column, signal) != signal):
+            raise ValueError(f"the store holds other signals in the columns {changed}")
+        layouts = {
+            role: {column: astuple(signal) for column, signal in {**self.signals(role), **layout}.items()}
+            for role, layout in (("states", states), ("sampled", sampled))
+        }
+        return {**layouts, "mode_column": next((column for column in self._mode_columns() if column in states), None)}
 
     def _batches(self, statuses: Mapping[int, str], columns: Iterable[str]) -> list[list[int]]:
         """The runs to write, a commit's worth at a time."""
         run_nos = sorted(run_no for run_no, status in statuses.items() if status == WRITTEN)
-        if not run_nos and not set(columns) <= set(self.table.columns()):
+        if not run_nos and not {"event_flag", *columns} <= set(self.table.schema().names):
             # An empty write still gives the store the columns, so that readers can rely on them.
             return [[]]
         return [run_nos[first : first + self.runs_per_write] for first in range(0, len(run_nos), self.runs_per_write)]
 
-    def _write(self, frames: DataFrame, replace: Sequence[int] = ()) -> set[int]:
+    def _write(self, frames: DataFrame, notes: Mapping[str, Any], replace: Sequence[int] = ()) -> set[int]:
         if MODE_FOLDER in map(str.lower, frames.columns):
             raise ValueError(f"no column may be named {MODE_FOLDER!r}, which is the name of the mode folders")
-        stamps = {"creation_ns": F.lit(time.time_ns()), MODE_FOLDER: mode_folder(named(self.mode_column))}
-        return self.table.write(frames.withColumns(stamps), replace)
+        stamps = {"creation_ns": F.lit(time.time_ns()), MODE_FOLDER: mode_folder(_mode(notes["mode_column"]))}
+        return self.table.write(frames.withColumns(stamps), replace, notes=notes)
 
 
 def mode_folder(mode: Column) -> Column:
@@ -124,6 +164,10 @@ def mode_folder(mode: Column) -> Column:
     return F.when(mode.rlike(r"\A[\w-]{1,64}\z"), mode).otherwise(F.md5(mode))
 
 
+def _mode(column: str | None) -> Column:
+    return named(column) if column else F.lit(None).cast("string")
+
+
 def _merge_by_instant(stored: DataFrame, added: DataFrame) -> DataFrame:
     """One row per run and instant of either table. Where both have a value, the stored one stays."""
     shared = {name: f"_added{index}" for index, name in enumerate(added.drop(*KEY).columns) if name in stored.columns}

@@ -1,4 +1,4 @@
-"""Small metadata files on whatever file system Spark itself reads and writes."""
+"""Folders and small metadata files on whatever file system Spark itself reads and writes."""
 
 from __future__ import annotations
 
@@ -46,3 +46,24 @@ class Files:
             stream.close()
         if self._system.exists(final) or not self._system.rename(draft, final):
             raise FileExistsError(f"{file} was created by another writer")
+
+    def mark(self, file: str) -> None:
+        """Create an empty file."""
+        self._system.create(self._path(file), False).close()
+
+    def merge(self, source: str, target: str) -> None:
+        """Move a folder, or its content if the target exists. Nothing is overwritten, and a stopped move can go on."""
+        if self.is_file(target):
+            raise FileExistsError(f"{target} is in the way of {source}")
+        if self.exists(target):
+            for name in self.names(source):
+                self.merge(f"{source}/{name}", f"{target}/{name}")
+        elif self.exists(source):
+            destination = self._path(target)
+            self._system.mkdirs(destination.getParent())
+            if not self._system.rename(self._path(source), destination):
+                raise OSError(f"{source} could not be moved to {target}")
+
+    def remove(self, folder: str) -> None:
+        """Delete a folder. Only for one that the caller has made and filled itself."""
+        self._system.delete(self._path(folder), True)

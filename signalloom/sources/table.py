@@ -1,50 +1,62 @@
 """A partitioned Parquet table whose partitions can be added or replaced safely.
 
 Spark's overwrite modes delete before they commit, keep sub-partitions that the new data lacks, and
-can't tell a half-written folder from a whole one. Here every write is a plain ``partitionBy`` write
-to a new folder, and counts only once a small manifest names it::
+can't tell a half-written folder from a whole one. Here a write goes to a hidden folder, counts once a
+small manifest names it, and only then moves into place::
 
-    <path>/write_id=<version>-<random>/run_no=3101/mode=RAMP/part-....parquet
+    <path>/run_no=3101/mode=RAMP/part-....parquet
+    <path>/_staging/<write>/    writes that are under way or have failed
+    <path>/_history/<write>/    what a write replaced
     <path>/_manifests/000000000007.json
 
-Readers thus see the table before or after a write and never in between, on object stores too.
-No file is ever changed or deleted; :meth:`PartitionedTable.unused_folders` lists what a retention
-job may clear away. A table takes one writer at a time.
+Between writes the folder is thus a plain Parquet table. If a job stops during the move, this class reads
+the committed rows from where they lie, and the next writer finishes it. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from signalloom.functions.names import named
-from signalloom.session import single_row
+from signalloom.functions.names import quoted
+from signalloom.session import small_table
 from signalloom.sources.files import Files
 
-MANIFESTS = "_manifests"
-WRITE_ID = "write_id"
+MANIFESTS, STAGING, HISTORY = "_manifests", "_staging", "_history"
+MIN_APPENDS_TO_COMPACT = 16
+
+
+class _Partition(NamedTuple):
+    """How many writes a partition's last compaction merged, how many came since, and who made all of them."""
+
+    merged: int = 0
+    appended: int = 0
+    sole_writer: str | None = None
 
 
 @dataclass(frozen=True)
 class _Manifest:
-    """The state of a table after a write: which writes make up each partition."""
+    """The state of a table after the ``write`` that ``replaced`` some partitions."""
 
     version: int = 0
     schema: StructType = field(default_factory=StructType)
-    writes: dict[int, list[str]] = field(default_factory=dict)
+    partitions: dict[int, _Partition] = field(default_factory=dict)
+    write: str = ""
+    replaced: Sequence[int] = ()
     batch_id: int = -1
+    notes: dict[str, Any] = field(default_factory=dict)
 
     @classmethod
     def parse(cls, text: str) -> _Manifest:
         saved = json.loads(text)
-        writes = {int(partition): ids for partition, ids in saved["writes"].items()}
-        return cls(saved["version"], StructType.fromJson(saved["schema"]), writes, saved["batch_id"])
+        partitions = {int(number): _Partition(*state) for number, state in saved["partitions"].items()}
+        return cls(**saved | {"schema": StructType.fromJson(saved["schema"]), "partitions": partitions})
 
     def text(self) -> str:
         return json.dumps({**vars(self), "schema": self.schema.jsonValue()})
@@ -53,31 +65,48 @@ class _Manifest:
 class PartitionedTable:
     """A table that is read and changed by whole partitions.
 
+    A replaced partition is deleted only if this very object wrote all of it. What others wrote, an earlier
+    job included, is never deleted, but kept as history.
+
     Args:
         spark: The session.
         path: The table's folder; it need not exist yet.
         partition_by: The folder columns. The first, a non-null integer, is the unit of change.
         schema: The columns that the table has before its first write. Writes may add more.
         sort_by: The order of the rows within a file, by which readers can skip row groups.
+        keep_history: Keep this object's own replaced partitions too.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: Sequence[str], schema: str, sort_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str],
+        schema: str,
+        sort_by: Sequence[str] = (),
+        *,
+        keep_history: bool = False,
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.partition_by = list(partition_by)
         self.sort_by = list(sort_by)
+        self.keep_history = keep_history
         self._files = Files(spark, self.path)
+        self._writer = uuid.uuid4().hex
         self._seen = _Manifest(schema=StructType.fromDDL(schema))
 
-    def columns(self) -> list[str]:
-        """The names of all columns that any write has brought."""
-        return self._manifest().schema.names
+    def schema(self) -> StructType:
+        """All columns that any write has brought."""
+        return self._manifest().schema
+
+    def notes(self) -> dict[str, Any]:
+        """What writers have noted about the table."""
+        return self._manifest().notes
 
     def partitions(self) -> set[int]:
-        """The partitions that hold rows. Folders of unfinished writes don't count."""
-        return set(self._manifest().writes)
+        """The partitions that hold rows. Unfinished writes don't count."""
+        return set(self._manifest().partitions)
 
     def partitions_hit_by(self, rows: DataFrame) -> set[int]:
         """Those of the partitions into which any of these rows would go."""
@@ -86,69 +115,126 @@ class PartitionedTable:
             return set()
         return stored & {row[0] for row in rows.select(self.partition_by[0]).distinct().collect()}
 
+    def fragmented(self) -> set[int]:
+        """The partitions with more appends than their last compaction merged.
+
+        Compacting just these at most doubles, over time, what is written.
+        """
+        states = self._manifest().partitions.items()
+        return {number for number, state in states if state.appended >= max(MIN_APPENDS_TO_COMPACT, state.merged)}
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether a write with this batch id, or a later one, has been committed."""
         return batch_id <= self._manifest().batch_id
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
-        """The table as it is now, or some partitions of it. Later writes don't affect the result.
+        """The table as it is now, or some partitions of it. Columns that a partition was written without are null.
 
-        Columns that a partition was written without are null.
+        Later appends don't affect the result. Once one of its partitions is replaced, it fails and must be read anew.
         """
         manifest = self._manifest()
-        wanted = manifest.writes.keys() if partitions is None else manifest.writes.keys() & set(partitions)
-        folders = [self._folder(write, partition) for partition in wanted for write in manifest.writes[partition]]
-        if not folders:
-            nulls = {column.name: F.lit(None).cast(column.dataType) for column in manifest.schema}
-            return single_row(self.spark, **nulls).limit(0)
-        stored = self.spark.read.schema(manifest.schema).option("basePath", self.path).parquet(*folders)
-        return stored.select(*map(named, manifest.schema.names))
-
-    def write(self, rows: DataFrame, replace: Iterable[int] = (), batch_id: int | None = None) -> set[int]:
-        """Add the rows and, in the same step, retire the old content of the partitions in ``replace``.
+        wanted = manifest.partitions.keys() & (manifest.partitions if partitions is None else set(partitions))
+        folders = [self._folder(self.path, number) for number in wanted]
+        if self._is_unsettled(manifest):
+            staging = self._staging(manifest)
+            places = [self._folder(self.path, number) for number in wanted.difference(self._in_the_way(manifest))]
+            folders = list(filter(self._files.exists, places + [self._folder(staging, number) for number in wanted]))
+        tables = [
+            self.spark.read.schema(manifest.schema).option("basePath", root).parquet(*inside)
+            for root in (self.path, self._staging(manifest))
+            if (inside := [folder for folder in folders if folder.rpartition("/")[0] == root])
+        ] or [small_table(self.spark, [], manifest.schema)]
+        stored = tables[0] if len(tables) == 1 else tables[0].unionByName(tables[1])
+        return stored.selectExpr(*map(quoted, manifest.schema.names))
+
+    def write(
+        self,
+        rows: DataFrame,
+        replace: Iterable[int] = (),
+        batch_id: int | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> set[int]:
+        """Add the rows and, in the same step, take out the old content of the partitions in ``replace``.
 
         Spark spreads a large folder over many tasks and gives a small one a single file. Returns the
-        partitions that got rows. A ``batch_id`` is saved with them for :meth:`has_batch`.
+        partitions that got rows. A ``batch_id`` and ``notes`` are saved with them.
         """
         before = self._manifest()
-        schema = _widened(before.schema, rows.schema)
-        write = f"{before.version + 1:06d}-{uuid.uuid4().hex[:12]}"
-        target = f"{self.path}/{WRITE_ID}={write}"
+        batch_id = before.batch_id if batch_id is None else batch_id
+        return self._commit(rows, dict.fromkeys(replace, 0), batch_id=batch_id, notes={**before.notes, **(notes or {})})
+
+    def compact(self, partitions: Iterable[int], merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Rewrite partitions that many appends have left in small files, on request through a ``merge``."""
+        states = self._manifest().partitions
+        merged = {number: states[number].merged + states[number].appended for number in states.keys() & set(partitions)}
+        if merged:
+            rows = self.read(merged)
+            self._commit(merge(rows) if merge else rows, merged)
+
+    def settle(self) -> None:
+        """Move the last committed write into place, if it isn't yet. Only the table's writer may call this."""
+        manifest = self._manifest()
+        staging = self._staging(manifest)
+        if in_the_way := self._in_the_way(manifest):
+            for number in in_the_way:
+                self._files.merge(self._folder(self.path, number), self._folder(self._history(manifest), number))
+            self._files.mark(self._cleared_mark(manifest))
+        for number in self._partitions_in(staging):
+            self._files.merge(self._folder(staging, number), self._folder(self.path, number))
+
+    def _commit(self, rows: DataFrame, replaced: Mapping[int, int], **saved: Any) -> set[int]:
+        """Write, publish and settle. ``replaced`` gives for each such partition how many writes its rows merge."""
+        self.settle()
+        before = self._manifest()
+        after = replace(
+            before,
+            version=before.version + 1,
+            schema=_widened(before.schema, rows.schema),
+            write=f"{before.version + 1:06d}-{uuid.uuid4().hex[:12]}",
+            replaced=sorted(before.partitions.keys() & replaced.keys()),
+            partitions={number: state for number, state in before.partitions.items() if number not in replaced},
+            **saved,
+        )
         arranged = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.sort_by)
-        arranged.write.partitionBy(*self.partition_by).parquet(target)
+        arranged.write.partitionBy(*self.partition_by).parquet(self._staging(after))
 
-        written, retired = self._partitions_in(target), set(replace)
-        writes = {partition: ids for partition, ids in before.writes.items() if partition not in retired}
-        writes |= {partition: [*writes.get(partition, []), write] for partition in written}
-        after = _Manifest(before.version + 1, schema, writes, before.batch_id if batch_id is None else batch_id)
+        written = self._partitions_in(self._staging(after))
+        for number in written:
+            state = after.partitions.get(number, _Partition(replaced.get(number, 0), 0, self._writer))
+            sole_writer = self._writer if state.sole_writer == self._writer else None
+            after.partitions[number] = _Partition(state.merged, state.appended + 1, sole_writer)
         self._files.publish(self._manifest_file(after.version), after.text())
+        self.settle()
+        self._discard_own(before, after)
         return written
 
-    def compact(self, partitions: Iterable[int]) -> None:
-        """Rewrite partitions that many appends have left in small files."""
-        partitions = set(partitions)
-        self.write(self.read(partitions), replace=partitions)
+    def _discard_own(self, before: _Manifest, after: _Manifest) -> None:
+        """Remove the emptied staging folder of this object's write, and what it replaced of this object's own."""
+        self._files.remove(self._staging(after))
+        own = [number for number in after.replaced if before.partitions[number].sole_writer == self._writer]
+        if own and not self.keep_history:
+            history = self._history(after)
+            for folder in [history] if own == after.replaced else [self._folder(history, number) for number in own]:
+                self._files.remove(folder)
 
-    def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """The folders of replaced partitions and failed writes, which a retention job may clear at any time.
+    def _is_unsettled(self, manifest: _Manifest) -> bool:
+        return bool(self._in_the_way(manifest) or self._partitions_in(self._staging(manifest)))
 
-        Those of the last ``keep_versions`` versions are spared, for readers that are still at work.
-        """
-        version = self._manifest().version - max(keep_versions, 1) + 1
-        if version < 1:
-            return []
-        live = _Manifest.parse(self._files.read(self._manifest_file(version))).writes
-        writes = [name.partition("=")[2] for name in self._files.names(self.path) if name.startswith(WRITE_ID)]
-        return sorted(
-            self._folder(write, partition)
-            for write in writes
-            if int(write.partition("-")[0]) <= version
-            for partition in self._partitions_in(f"{self.path}/{WRITE_ID}={write}")
-            if write not in live.get(partition, ())
-        )
+    def _in_the_way(self, manifest: _Manifest) -> Sequence[int]:
+        """The replaced partitions, until a mark says that all of them have made way."""
+        return manifest.replaced if manifest.replaced and not self._files.exists(self._cleared_mark(manifest)) else ()
+
+    def _cleared_mark(self, manifest: _Manifest) -> str:
+        return f"{self.path}/{MANIFESTS}/{manifest.version:012d}.cleared"
+
+    def _staging(self, manifest: _Manifest) -> str:
+        return f"{self.path}/{STAGING}/{manifest.write}"
+
+    def _history(self, manifest: _Manifest) -> str:
+        return f"{self.path}/{HISTORY}/{manifest.write}"
 
-    def _folder(self, write: str, partition: int) -> str:
-        return f"{self.path}/{WRITE_ID}={write}/{self.partition_by[0]}={partition}"
+    def _folder(self, root: str, partition: int) -> str:
+        return f"{root}/{self.partition_by[0]}={partition}"
 
     def _partitions_in(self, folder: str) -> set[int]:
         prefix = f"{self.partition_by[0]}="

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalloom import RunStore, Signal
@@ -19,6 +21,7 @@ from tests.building import T, archive_of, log, logged, rows_of
 MODE = {"mode_name": Signal("RUN:MODE", "string")}
 FIRST, ADDED = {"D.1:X": Signal("D.1:X")}, {"D.1:Y": Signal("D.1:Y"), "w": Signal("D.1:W", "vector")}
 COLUMNS = ["run_no", "ts_ns", "mode_name", "D.1:X", "event_flag"]
+SMALL = "run BIGINT, mode STRING, x BIGINT"
 STORED = [
     (1, T + 1, None, 1.0, False),
     (1, T + 2, "RAMP", None, True),
@@ -59,21 +62,24 @@ def stop_before_commit(monkeypatch, manifest: str) -> None:
     monkeypatch.setattr(Files, "publish", failing)
 
 
-def test_replacing_a_partition_leaves_none_of_its_old_folders_in_the_table(spark, tmp_path):
-    schema = "run BIGINT, mode STRING, x BIGINT"
-    table = PartitionedTable(spark, tmp_path, ["run", "mode"], schema)
+def plain_read(spark, folder: Path) -> DataFrame:
+    return spark.read.option("mergeSchema", True).parquet(str(folder))
+
+
+def test_replacing_a_partition_leaves_none_of_its_old_folders(spark, tmp_path):
+    table = PartitionedTable(spark, tmp_path, ["run", "mode"], SMALL)
     assert (table.read().columns, table.read().count()) == (["run", "mode", "x"], 0)
 
-    table.write(small_table(spark, [(1, "A", 1), (1, "B", 2), (2, "A", 3)], schema))
-    snapshot = table.read()
-    table.write(small_table(spark, [(1, "A", 4)], schema), replace=[1])
-    table.write(small_table(spark, [(2, "A", 5)], schema))
+    table.write(small_table(spark, [(1, "A", 1), (1, "B", 2), (2, "A", 3)], SMALL))
+    table.write(small_table(spark, [(1, "A", 4)], SMALL), replace=[1])
+    before_append = table.read()
+    table.write(small_table(spark, [(2, "A", 5)], SMALL))
 
-    reopened = PartitionedTable(spark, tmp_path, ["run", "mode"], schema)
+    reopened = PartitionedTable(spark, tmp_path, ["run", "mode"], SMALL)
     assert rows_of(reopened.read()) == [(1, "A", 4), (2, "A", 3), (2, "A", 5)]
-    assert rows_of(snapshot) == [(1, "A", 1), (1, "B", 2), (2, "A", 3)]
-    assert [Path(folder).name for folder in table.unused_folders()] == ["run=1"]
-    assert table.unused_folders(keep_versions=3) == []
+    assert rows_of(plain_read(spark, tmp_path), "run", "mode", "x") == rows_of(reopened.read())
+    assert rows_of(before_append) == [(1, "A", 4), (2, "A", 3)]
+    assert not list(tmp_path.rglob("mode=B"))
     with pytest.raises(TypeError, match="stored as bigint"):
         table.write(table.read().withColumn("x", F.lit("text")))
 
@@ -82,6 +88,40 @@ def test_replacing_a_partition_leaves_none_of_its_old_folders_in_the_table(spark
     assert len(table.read([2]).inputFiles()) == 1
 
 
+@pytest.mark.parametrize("keep_history", [False, True])
+def test_what_another_job_wrote_is_kept_as_history_and_never_deleted(spark, tmp_path, keep_history):
+    PartitionedTable(spark, tmp_path, ["run", "mode"], SMALL).write(small_table(spark, [(1, "A", 1)], SMALL))
+    table = PartitionedTable(spark, tmp_path, ["run", "mode"], SMALL, keep_history=keep_history)
+    table.write(small_table(spark, [(1, "B", 2), (2, "B", 3)], SMALL))
+    table.write(small_table(spark, [(1, "C", 4)], SMALL), replace=[1, 2])
+
+    assert rows_of(plain_read(spark, tmp_path), "x") == [(4,)]
+    (history,) = tmp_path.glob("_history/*")
+    assert rows_of(plain_read(spark, history), "x") == [(1,), (2,), (3,)][: 2 + keep_history]
+
+
+@pytest.mark.parametrize("n_moves", range(4))
+def test_a_write_that_stops_while_moving_is_read_whole_and_finished_by_the_next_writer(
+    spark, tmp_path, monkeypatch, n_moves
+):
+    table, merge, moves = PartitionedTable(spark, tmp_path, ["run", "mode"], SMALL), Files.merge, count()
+    table.write(small_table(spark, [(1, "A", 1), (2, "A", 2), (3, "A", 3)], SMALL))
+
+    def failing(files: Files, source: str, target: str) -> None:
+        if next(moves) == n_moves:
+            raise OSError("stopped")
+        merge(files, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Files, "merge", failing)
+        table.write(small_table(spark, [(1, "B", 4), (2, "A", 5)], SMALL), replace=[1, 2])
+
+    reopened, expected = PartitionedTable(spark, tmp_path, ["run", "mode"], SMALL), [(3,), (4,), (5,)]
+    assert rows_of(reopened.read(), "x") == expected
+    reopened.settle()
+    assert rows_of(plain_read(spark, tmp_path), "x") == rows_of(reopened.read(), "x") == expected
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     files, file = Files(spark, str(tmp_path)), f"{tmp_path}/1.json"
     files.publish(file, "é")
@@ -98,7 +138,7 @@ def test_runs_are_stored_once_in_folders_by_run_and_mode(spark, archive, tmp_pat
     assert (1 in store, 4 in store) == (True, False)
     assert rows_of(store.read(), *COLUMNS) == STORED
     assert rows_of(store.read([2], mode=""), *COLUMNS) == [STORED[3]]
-    assert list(tmp_path.glob("*/run_no=1/mode=RAMP/*.parquet"))
+    assert list(tmp_path.glob("run_no=1/mode=RAMP/*.parquet"))
 
     files = files_in(tmp_path)
     assert store.store(archive, [1, 2], MODE, FIRST) == {1: "present", 2: "present"}
@@ -111,13 +151,13 @@ def test_a_half_written_run_is_not_taken_for_present(spark, archive, tmp_path, m
         RunStore(spark, tmp_path, runs_per_write=1).store(archive, [1, 2], MODE, FIRST)
     monkeypatch.undo()
     files, store = files_in(tmp_path), RunStore(spark, tmp_path)
-    assert list(tmp_path.glob("*/run_no=2")) and store.stored_runs() == {1}
-    assert store.table.unused_folders() == []
+    assert list(tmp_path.rglob("run_no=2")) and store.stored_runs() == {1}
+    assert rows_of(plain_read(spark, tmp_path), *COLUMNS) == STORED[:3]
 
     assert store.store(archive, [1, 2], MODE, FIRST) == {1: "present", 2: "written"}
     assert rows_of(store.read(), *COLUMNS) == STORED
     assert files.items() <= files_in(tmp_path).items()
-    assert [Path(folder).name for folder in store.table.unused_folders()] == ["run_no=2"]
+    assert rows_of(plain_read(spark, tmp_path), *COLUMNS) == STORED
 
 
 def test_adding_signals_loses_nothing_and_touches_only_the_chosen_runs(spark, archive, tmp_path, monkeypatch):
@@ -127,12 +167,12 @@ def test_adding_signals_loses_nothing_and_touches_only_the_chosen_runs(spark, ar
 
     stop_before_commit(monkeypatch, "2.json")
     with pytest.raises(OSError, match="stopped"):
-        store.add_signals(archive, [1], MODE, ADDED)
+        store.add_signals(archive, [1], ADDED)
     monkeypatch.undo()
     assert rows_of(store.read(), *COLUMNS) == STORED
 
     for _ in range(2):
-        assert store.add_signals(archive, [1, 3], MODE, ADDED) == {1: "written", 3: "not_stored"}
+        assert store.add_signals(archive, [1, 3], ADDED) == {1: "written", 3: "not_stored"}
         assert rows_of(store.read(), *COLUMNS, *ADDED) == [
             (*STORED[0], None, [1.0, None]),
             (*STORED[1], None, None),
@@ -140,10 +180,30 @@ def test_adding_signals_loses_nothing_and_touches_only_the_chosen_runs(spark, ar
             (*STORED[2], 8.0, None),
             *((*row, None, None) for row in STORED[3:]),
         ]
+    assert rows_of(plain_read(spark, tmp_path), *store.read().columns) == rows_of(store.read())
+    assert not list(tmp_path.glob("_history/*"))
     stamps = dict(store.read().select("run_no", "creation_ns").collect())
     assert stamps[1] > created[1] and stamps[2] == created[2]
 
 
+def test_added_rows_get_every_state_that_the_store_was_written_with(spark, archive, tmp_path):
+    RunStore(spark, tmp_path).store(archive, [1], MODE | FIRST, {"w": ADDED["w"]})
+    store = RunStore(spark, tmp_path)
+    store.add_signals(archive, [1], {"y": Signal("D.1:Y")})
+    assert rows_of(store.read().where("y = 7"), "ts_ns", "mode_name", "D.1:X") == [(T + 3, "RAMP", 1.0)]
+    with pytest.raises(ValueError, match="other signals"):
+        store.add_signals(archive, [1], {"y": Signal("D.1:X")})
+
+
+def test_the_last_run_is_stored_by_patterns(spark, archive, tmp_path):
+    catalog = [(signal.name, "CTRL", signal.value_type, None, None) for signal in (MODE | FIRST).values()]
+    tables = {name: archive.table(name) for name in ("signals_string", "signals_scalar", "run_modes")}
+    tables["runs"] = archive.table("runs").where("run_no <= 2")
+    tables["signal_catalog"] = archive_of(spark, signal_catalog=catalog).table("signal_catalog")
+    assert RunStore(spark, tmp_path).store(Archive(spark, tables=tables), "last", ["RUN:%"], ["%"]) == {2: "written"}
+    assert rows_of(RunStore(spark, tmp_path).read(mode=""), "ts_ns", "RUN:MODE", "D.1:X") == [(T + 10, "", 3.0)]
+
+
 def test_a_store_needs_the_mode_among_its_states(spark, archive, tmp_path):
     with pytest.raises(ValueError, match="mode_name"):
         RunStore(spark, tmp_path).store(archive, None, ADDED, FIRST)
@@ -161,7 +221,7 @@ def test_a_delivery_inserts_only_new_keys_also_after_a_stop(spark, archive, tmp_
     monkeypatch.undo()
     assert rows_of(store.merge(late)) == [(1, 2, 1, 2, 9.0), (2, 1, 0, 1, 4.0)]
     assert rows_of(store.merge(late)) == [(1, 2, 0, 2, 9.0), (2, 1, 0, 1, 4.0)]
-    assert len(list(tmp_path.glob("*/run_no=2"))) == 1
+    assert len(list(tmp_path.glob("run_no=2/*.parquet"))) == 1
 
 
 def test_validation_writes_every_row_to_the_clean_table_or_the_quarantine(spark, odd_dir, tmp_path):
