@@ -1,6 +1,7 @@
 """Tables that stay current as rows arrive, in any order and however late.
 
 A watermark would drop late rows, and Spark's state store without one grows for ever. These jobs
-keep their state in the written tables instead. Each micro-batch rewrites only the partitions that
-it touches, and commits them with its batch id, so a batch replayed after a stop changes nothing.
+keep their state in the written tables instead. A micro-batch appends only what it adds or
+corrects, and commits that with its batch id, so a batch replayed after a stop changes nothing.
+Reading merges the parts, and a partition is compacted once many have piled up.
 """

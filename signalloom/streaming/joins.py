@@ -5,67 +5,73 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalloom.functions.instants import DAY, Duration, TimeWindow, duration_ns
-from signalloom.functions.names import any_of
-from signalloom.functions.readings import DEVICE, newest, stamped
+from signalloom.functions.instants import Duration, duration_ns
+from signalloom.functions.readings import DEVICE, newest
 from signalloom.operators.dedup import keep_first
 from signalloom.operators.intervals import join_nearby
 from signalloom.operators.reshape import with_device
-from signalloom.operators.skew import aggregate_by
+from signalloom.operators.skew import aggregate_by, join_lookup
 from signalloom.operators.states import carry_states
 from signalloom.sources.archive import SCHEMAS, Signal, stack, usable
-from signalloom.streaming.live import LiveTable, cached, day_of, distinct_days, upsert
+from signalloom.streaming.live import LiveTable, append, cached, day_of, distinct_days, stored_near
 
 _DEVICE_INSTANT = [*DEVICE, "ts_ns"]
 _DEVICE_ROW = "day BIGINT, system_name STRING, device STRING, ts_ns BIGINT, logged_at TIMESTAMP"
+# Of two such values, the smaller was logged first.
+_SAMPLE = "STRUCT<logged_at: TIMESTAMP, reading: DOUBLE>"
+# Of two such values, the greater is the later status, or the first-logged of one instant.
+_STATE = "STRUCT<status_ns: BIGINT, earliness: BIGINT, status: STRING>"
 
 
 class NearbyPairs(LiveTable):
-    """Every pair of a sample of scalar signal ``a`` and one of ``b`` that are at most ``reach`` apart."""
+    """Every pair of a sample of scalar signal ``a`` and one of ``b`` that are at most ``reach`` apart.
+
+    A batch appends the pairs that one of its own rows is in.
+    """
 
     def __init__(self, spark: SparkSession, path: str, a: Signal, b: Signal, reach: Duration):
         super().__init__(spark, path)
         self.a, self.b, self.reach_ns = a, b, duration_ns(reach)
-        self.log = self.table("log", f"day BIGINT, {SCHEMAS['signals_scalar']}")
-        self.result = self.table("pairs", "day BIGINT, a_ns BIGINT, b_ns BIGINT, a DOUBLE, b DOUBLE")
+        self.log = self.table("log", f"day BIGINT, {SCHEMAS['signals_scalar']}, batch_id BIGINT")
+        self.result = self.table("pairs", f"day BIGINT, a_ns BIGINT, b_ns BIGINT, a {_SAMPLE}, b {_SAMPLE}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable(stream).where(self.a.selects() | self.b.selects()).select("*", day_of("ts_ns"))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        # Pairs are filed under the day of a, so a new b near midnight changes two days.
-        days_reached = F.sequence(day_of(F.col("ts_ns") - self.reach_ns), day_of(F.col("ts_ns") + self.reach_ns))
-        upsert(self.log, batch, keep_first, batch_id)
-        days = distinct_days(batch, F.explode(days_reached))
-        self.result.write(self._pairs_of(days), days, batch_id)
+        with cached(keep_first(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))) as new:
+            append(self.log, new, None, batch_id)
+            near = stored_near(self.log, new, self.reach_ns)
+            older = near.where(F.col("batch_id") < batch_id)
+            append(self.result, self._pairs(new, near).union(self._pairs(older, new)), self._merged, batch_id)
 
     def read(self) -> DataFrame:
-        return self.result.read().drop("day")
-
-    def _pairs_of(self, days: set[int]) -> DataFrame:
-        firsts = self.log.read(days).where(self.a.selects()).select("day", "ts_ns", F.col("reading").alias("a"))
-        # One window for each unbroken range of days, widened by the reach.
-        ranges = zip(sorted(days - {day + 1 for day in days}), sorted(days - {day - 1 for day in days}))
-        spans = [TimeWindow(first * DAY - self.reach_ns, (last + 1) * DAY + self.reach_ns) for first, last in ranges]
-        partner_days = {day for span in spans for day in range(span.first_ns // DAY, span.last_ns // DAY + 1)}
-        seconds = self.log.read(partner_days).where(self.b.selects() & any_of(span.holds() for span in spans))
-        partners = seconds.select(F.col("ts_ns").alias("b_ns"), F.col("reading").alias("b"))
+        return self._merged(self.result.read()).selectExpr("a_ns", "b_ns", "a.reading AS a", "b.reading AS b")
+
+    def _pairs(self, with_a: DataFrame, with_b: DataFrame) -> DataFrame:
+        sample = F.struct("logged_at", "reading")
+        firsts = with_a.where(self.a.selects()).select("day", "ts_ns", sample.alias("a"))
+        partners = with_b.where(self.b.selects()).select(F.col("ts_ns").alias("b_ns"), sample.alias("b"))
         return join_nearby(firsts, partners, "b_ns", self.reach_ns).withColumnRenamed("ts_ns", "a_ns")
 
+    @staticmethod
+    def _merged(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("a_ns", "b_ns", "day").agg(F.min("a").alias("a"), F.min("b").alias("b"))
+
 
 class MeasurementsWithStatus(LiveTable):
     """Each measurement with the status that its device had at that instant.
 
-    The stream's rows fill either ``measured`` or ``status``. A late status reaches forward only to the
-    device's next status, so just the days in between are stamped again, with those of new measurements.
-    Of all other days only ``closing`` is read, which holds each device's last status of the day.
+    The stream's rows fill either ``measured`` or ``status``. A batch appends its measurements, and once more those
+    stored ones whose status it changes. To stamp them it reads the statuses of their days, and of earlier days
+    only ``closing``, which holds each device's last status of the day.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.statuses = self.table("statuses", f"{_DEVICE_ROW}, status STRING")
         self.closing = self.table("closing", f"{_DEVICE_ROW}, status STRING")
-        self.result = self.table("enriched", f"{_DEVICE_ROW}, measured DOUBLE, status STRING, status_ns BIGINT")
+        self.result = self.table("enriched", f"{_DEVICE_ROW}, measured DOUBLE, state {_STATE}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_device(stream).select(day_of("ts_ns"), *_DEVICE_INSTANT, "logged_at", "measured", "status")
@@ -73,47 +79,44 @@ class MeasurementsWithStatus(LiveTable):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             statuses = batch.where(F.col("status").isNotNull()).drop("measured")
-            measurements = batch.where(F.col("measured").isNotNull()).drop("status")
-            upsert(self.statuses, statuses, lambda rows: keep_first(rows, _DEVICE_INSTANT), batch_id)
-            upsert(self.closing, statuses, _last_of_day, batch_id)
-            days = distinct_days(measurements) | self._days_reached_by(statuses)
-            self.result.write(self._stamped(measurements, days), days, batch_id)
+            append(self.statuses, statuses, lambda rows: keep_first(rows, _DEVICE_INSTANT), batch_id)
+            append(self.closing, statuses, _last_of_day, batch_id)
+            arrived = batch.where(F.col("measured").isNotNull()).drop("status").withColumn("is_new", F.lit(True))
+            with cached(stack([arrived, self._reached_by(statuses)])) as measurements:
+                append(self.result, self._stamped(measurements), self._merged, batch_id)
 
     def read(self) -> DataFrame:
-        return self.result.read().drop("logged_at", "day")
+        return self._merged(self.result.read()).select(*_DEVICE_INSTANT, "measured", "state.status", "state.status_ns")
 
-    def _days_reached_by(self, arrived: DataFrame) -> set[int]:
-        """The stored days that hold a measurement for which one of these statuses is the latest, or may be."""
+    def _reached_by(self, arrived: DataFrame) -> DataFrame:
+        """The stored measurements for which one of these statuses is the latest, or may be."""
         stored_days = self.result.partitions()
         first_day = arrived.agg(F.min("day")).first()[0] if stored_days else None
         if first_day is None:
-            return set()
+            return self.result.read(())
         news = arrived.groupBy(*DEVICE).agg(F.min("ts_ns").alias("first_ns"), F.max("ts_ns").alias("last_ns"))
-        stored = self.result.read(day for day in stored_days if day >= first_day)
-        per_day = stored.groupBy(*DEVICE, "day").agg(
-            F.max("ts_ns").alias("until_ns"), F.min_by("status_ns", "ts_ns").alias("since_ns")
-        )
-        is_reached = (F.col("first_ns") <= F.col("until_ns")) & (F.col("last_ns") >= F.coalesce("since_ns", "last_ns"))
-        return distinct_days(per_day.join(news, list(DEVICE)).where(is_reached))
+        stored = join_lookup(self.result.read(day for day in stored_days if day >= first_day), news, DEVICE)
+        reached = stored.where("ts_ns >= first_ns AND (state IS NULL OR state.status_ns <= last_ns)")
+        return self._merged(reached)
 
-    def _stamped(self, arrived: DataFrame, days: set[int]) -> DataFrame:
-        """All measurements of these days, stored or new, with the statuses known by now."""
-        measurements = arrived.unionByName(self.result.read(days).select(*arrived.columns))
+    def _stamped(self, measurements: DataFrame) -> DataFrame:
+        """The measurements with the statuses known by now, but for the stored ones that this leaves as they are."""
+        days = distinct_days(measurements)
         other_days = [day for day in self.closing.partitions() - days if days and day < max(days)]
         statuses = self.statuses.read(days).unionByName(self.closing.read(other_days))
-        cells = stack(
-            [
-                measurements.withColumn("measurement", F.struct("measured", "logged_at")),
-                statuses.withColumn("state", stamped(F.col("status"))),
-            ]
-        )
-        merged = carry_states(cells, ["state"], ["measurement"], DEVICE).table()
-        return merged.where(F.col("measurement").isNotNull()).select(
-            day_of("ts_ns"),
-            *_DEVICE_INSTANT,
-            "measurement.*",
-            F.col("state.value").alias("status"),
-            F.col("state.ts_ns").alias("status_ns"),
+        state = F.expr("struct(ts_ns AS status_ns, -unix_micros(logged_at) AS earliness, status)")
+        measurement = F.struct("measured", "logged_at", F.col("state").alias("stored_state"))
+        cells = [measurements.withColumn("measurement", measurement).drop("state"), statuses.withColumn("state", state)]
+        merged = carry_states(stack(cells), ["state"], ["measurement", "is_new"], DEVICE).table()
+        changed = merged.where("measurement IS NOT NULL AND (is_new OR NOT state <=> measurement.stored_state)")
+        return changed.select(day_of("ts_ns"), *_DEVICE_INSTANT, "measurement.*", "state").drop("stored_state")
+
+    @staticmethod
+    def _merged(versions: DataFrame) -> DataFrame:
+        return versions.groupBy(*reversed(_DEVICE_INSTANT), "day").agg(
+            F.min("logged_at").alias("logged_at"),
+            F.min_by("measured", "logged_at").alias("measured"),
+            F.max("state").alias("state"),
         )
 
 

@@ -1,4 +1,4 @@
-"""What all live tables share: following a stream, and merging a batch into partitions."""
+"""What all live tables share: following a stream, and adding a batch to partitioned tables."""
 
 from __future__ import annotations
 
@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from signalloom.functions.instants import DAY, floor_div
+from signalloom.functions.instants import DAY, TimeWindow, floor_div
+from signalloom.functions.names import any_of
 from signalloom.sources.table import PartitionedTable
 
+Merge = Callable[[DataFrame], DataFrame]
+
 
 class LiveTable(ABC):
     """A result at ``path`` that a stream keeps current. The stream's progress is saved there too.
@@ -25,6 +28,7 @@ class LiveTable(ABC):
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._tables: list[PartitionedTable] = []
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Filter and project the stream. Done here and not per batch, this reaches the scan of the files."""
@@ -40,6 +44,8 @@ class LiveTable(ABC):
 
     def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start from the saved progress. Runs until caught up or, with ``every='1 minute'``, for good."""
+        for table in self._tables:
+            table.settle()
         writer = self.prepare(stream).writeStream.foreachBatch(self._absorb_once)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.path}/progress").start()
@@ -51,7 +57,8 @@ class LiveTable(ABC):
 
     def table(self, name: str, schema: str, partition_by: Sequence[str] = ("day",)) -> PartitionedTable:
         """One of the tables under this path."""
-        return PartitionedTable(self.spark, f"{self.path}/{name}", partition_by, schema)
+        self._tables.append(PartitionedTable(self.spark, f"{self.path}/{name}", partition_by, schema))
+        return self._tables[-1]
 
     def _absorb_once(self, batch: DataFrame, batch_id: int) -> None:
         if not self.result.has_batch(batch_id):
@@ -68,6 +75,19 @@ def distinct_days(rows: DataFrame, day: Column | str = "day") -> set[int]:
     return {row[0] for row in rows.select(day).distinct().collect()}
 
 
+def stored_near(table: PartitionedTable, rows: DataFrame, reach_ns: int = 0) -> DataFrame:
+    """What a table holds in the partitions of these rows, between their first and last instant in each.
+
+    With a reach, the table must be partitioned by day, and the neighbouring days count too.
+    """
+    per_partition = rows.groupBy(table.partition_by[0]).agg(F.min("ts_ns") - reach_ns, F.max("ts_ns") + reach_ns)
+    spans = per_partition.collect() if table.partitions() else []
+    partitions = {partition for partition, _, _ in spans}
+    if reach_ns:
+        partitions = {day for _, first_ns, last_ns in spans for day in range(first_ns // DAY, last_ns // DAY + 1)}
+    return table.read(partitions).where(any_of(TimeWindow(*bounds).holds() for _, *bounds in spans))
+
+
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch at hand while it is used several times. Lost blocks are read again from the source."""
@@ -77,7 +97,17 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
-def upsert(table: PartitionedTable, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
+def append(table: PartitionedTable, changes: DataFrame, merge: Merge | None, batch_id: int) -> None:
+    """Append changes, unless this batch is in the table already. Readers put the parts through the same ``merge``.
+
+    ``merge`` combines rows into fewer that mean the same, and gives the same result in any grouping.
+    """
+    if not table.has_batch(batch_id):
+        table.write(merge(changes) if merge else changes, batch_id=batch_id)
+        table.compact(table.fragmented(), merge)
+
+
+def upsert(table: PartitionedTable, changes: DataFrame, merge: Merge, batch_id: int) -> None:
     """Merge changes into the partitions that they touch, unless this batch is in the table already.
 
     ``merge`` gets the stored and the new rows together, and returns one row per key.

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from signalloom.functions.instants import DAY, FOREVER, TimeWindow
+from signalloom.functions.instants import DAY, FOREVER
 from signalloom.functions.readings import INSTANT
 from signalloom.operators.dedup import keep_first
 from signalloom.operators.intervals import Periods, owners
@@ -14,7 +14,7 @@ from signalloom.plans.storage.run_store import MODE_FOLDER, mode_folder
 from signalloom.session import cut_lineage
 from signalloom.sources.archive import SCHEMAS, Archive, usable
 from signalloom.sources.table import PartitionedTable
-from signalloom.streaming.live import LiveTable, cached, day_of, upsert
+from signalloom.streaming.live import LiveTable, append, cached, day_of, stored_near, upsert
 
 # Rows that agree in these columns are copies of one write.
 WRITE = [*INSTANT, "logged_at"]
@@ -57,8 +57,8 @@ class RunIntervals(LiveTable):
 class FiledRows(LiveTable):
     """Arriving scalar rows, each stored once, in folders by run and mode. Rows outside all modes go to ``unfiled``.
 
-    Where the mode records overlap, the latest start wins. They are read anew for every batch and must
-    be final for the instants that arrive: a row stays where it was filed, and is only sought there.
+    Where the mode records overlap, the latest start wins. Each batch follows their latest state, and they
+    must be final for the instants that arrive: a row stays where it was filed, and is only sought there.
     """
 
     def __init__(self, spark: SparkSession, path: str, archive: Archive):
@@ -67,27 +67,28 @@ class FiledRows(LiveTable):
         self.unfiled = self.table("unfiled", f"day BIGINT, {SCHEMAS['signals_scalar']}")
         filed = f"run_no BIGINT, mode_name STRING, {SCHEMAS['signals_scalar']}"
         self.result = self.table("filed", filed, ["run_no", MODE_FOLDER])
+        self._modes: Periods | None = None
+        self._modes_digest: Row | None = None
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        pieces = owners(self.archive.table("run_modes"), ["run_no", "mode_name"])
-        modes = Periods.of(cut_lineage(pieces.withColumn(MODE_FOLDER, mode_folder(F.col("mode_name")))))
-        placed, in_mode = modes.holding(batch).drop("start_ns", "end_ns"), F.col("run_no").isNotNull()
-        _append_new(self.unfiled, placed.where(~in_mode).select(*batch.columns, day_of("ts_ns")), batch_id)
-        _append_new(self.result, placed.where(in_mode), batch_id)
+        in_mode = F.col("run_no").isNotNull()
+        with cached(self._current_modes().holding(batch).drop("start_ns", "end_ns")) as placed:
+            _append_new(self.unfiled, placed.where(~in_mode).select(*batch.columns, day_of("ts_ns")), batch_id)
+            _append_new(self.result, placed.where(in_mode), batch_id)
 
     def read(self) -> DataFrame:
         return self.result.read().drop(MODE_FOLDER)
 
+    def _current_modes(self) -> Periods:
+        """Which run and mode owns each instant. That is worked out again only when the records have changed."""
+        stays = self.archive.table("run_modes")
+        digest = stays.agg(F.count("*"), F.bit_xor(F.xxhash64(*stays.columns))).first()
+        if digest != self._modes_digest:
+            pieces = owners(stays, ["run_no", "mode_name"]).withColumn(MODE_FOLDER, mode_folder(F.col("mode_name")))
+            self._modes, self._modes_digest = Periods.of(cut_lineage(pieces)), digest
+        return self._modes
+
 
 def _append_new(table: PartitionedTable, rows: DataFrame, batch_id: int) -> None:
     """Append one copy of each row that the table lacks, looking only where the rows would lie."""
-    if table.has_batch(batch_id):
-        return
-    fresh = rows.distinct()
-    per_partition = rows.groupBy(table.partition_by[0]).agg(F.min("ts_ns"), F.max("ts_ns"))
-    spans = per_partition.collect() if table.partitions() else []
-    if spans:
-        partitions, firsts, lasts = zip(*spans)
-        known = table.read(partitions).where(TimeWindow(min(firsts), max(lasts)).holds())
-        fresh = fresh.join(known, WRITE, "left_anti")
-    table.write(fresh, batch_id=batch_id)
+    append(table, rows.distinct().join(stored_near(table, rows), WRITE, "left_anti"), None, batch_id)

@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from signalloom.functions.instants import DAY, Duration, bin_centre, duration_ns, floor_div
+from signalloom.functions.instants import Duration, bin_centre, duration_ns, floor_div
 from signalloom.functions.readings import ARRIVAL, SIGNAL, finite_or_null
 from signalloom.operators.skew import KEY_HASH, aggregate_by, key_hash
 from signalloom.sources.archive import SCHEMAS, usable
-from signalloom.streaming.live import LiveTable, day_of, upsert
+from signalloom.streaming.live import LiveTable, append, day_of, upsert
 
 _SIGNAL_SCHEMA = "system_name STRING, variable_name STRING"
 
 
 class BinMeans(LiveTable):
-    """Each signal's mean per time bin. Sums and counts are stored, so a late row corrects its bin exactly."""
+    """Each signal's mean per time bin. Each batch appends its sums and counts, so late rows count in full."""
 
     def __init__(self, spark: SparkSession, path: str, width: Duration):
         super().__init__(spark, path)
@@ -28,11 +28,11 @@ class BinMeans(LiveTable):
         return centred.select(day_of("ts_ns"), *SIGNAL, "ts_ns", F.col("reading").alias("total"), one)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        upsert(self.result, batch, self._merged, batch_id)
+        append(self.result, batch, self._merged, batch_id)
 
     def read(self) -> DataFrame:
         mean = F.col("total") / F.col("n_readings")
-        return self.result.read().select(*SIGNAL, "ts_ns", mean.alias("reading"), "n_readings")
+        return self._merged(self.result.read()).select(*SIGNAL, "ts_ns", mean.alias("reading"), "n_readings")
 
     @staticmethod
     def _merged(parts: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ class LoggingSessions(LiveTable):
 
     Rows within one cell of time as long as the gap always share a session. They are aggregated per
     cell first, so the window that joins the pieces sees one row per cell, however busy a signal is.
-    Sessions are filed under the day on which they end, so a batch never reads those long over.
+    Each batch appends its own sessions, under the day on which they end, and reading joins those that meet.
     """
 
     def __init__(self, spark: SparkSession, path: str, gap: Duration):
@@ -88,17 +88,10 @@ class LoggingSessions(LiveTable):
             F.count("*").alias("n_rows"),
             F.count_if("is_missing").alias("n_missing"),
         )
-        days = self._days_in_reach(batch)
-        pieces = cells.drop("cell").unionByName(self.result.read(days).drop("day"))
-        self.result.write(self._joined(pieces), days, batch_id)
+        append(self.result, cells.drop("cell"), self._joined, batch_id)
 
     def read(self) -> DataFrame:
-        return self.result.read().drop("day")
-
-    def _days_in_reach(self, batch: DataFrame) -> set[int]:
-        stored = self.result.partitions()
-        earliest_ns = batch.agg(F.min("ts_ns")).first()[0] if stored else None
-        return set() if earliest_ns is None else {day for day in stored if day >= (earliest_ns - self.gap_ns) // DAY}
+        return self._joined(self.result.read()).drop("day")
 
     def _joined(self, pieces: DataFrame) -> DataFrame:
         in_time = Window.partitionBy(KEY_HASH, *SIGNAL).orderBy("first_ns")

@@ -4,21 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from signalloom.functions.instants import DAY, SECOND
+from signalloom.functions.instants import DAY, HOUR, SECOND
 from signalloom.jobs import JOBS
+from signalloom.sources import table as table_module
 from signalloom.sources.archive import Archive
 from signalloom.sources.files import Files
 from signalloom.streaming.live import day_of
 from signalloom.streaming.summaries import LastValues, LoggingSessions
 from tests.building import log, logged, rows_of, write_archive
 from tests.comparing import assert_matches_sql
-from tests.odd_archive import START, odd_tables
+from tests.odd_archive import RUN_MODES, START, odd_tables
 
 STREAMING_JOBS = [name for name in JOBS if name.startswith("stream_")]
+APPENDING_JOBS = [name for name in STREAMING_JOBS if name not in ("stream_last_values", "stream_run_intervals")]
 STREAMED_TABLES = ["signals_scalar", "signals_long", "signals_string"]
 MOST_TABLES_PER_JOB = 3
 
@@ -80,7 +83,55 @@ def test_a_late_status_corrects_later_days_up_to_the_next_status(spark, tmp_path
         {"signals_scalar": [logged("D:MEASURED", START + 9 * DAY, 9.0)]},
     )
     assert rows_of(enriched, "measured", "status") == [(0.0, None), (3.0, "ON"), (6.0, "OFF"), (9.0, "OFF")]
-    assert len(list(tmp_path.glob(f"live/enriched/*/day={START // DAY + 6}"))) == 1
+    assert len(list(tmp_path.glob(f"live/enriched/day={START // DAY + 6}/*.parquet"))) == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "n_written"),
+    [
+        ("stream_subsample_scalar", 3),
+        ("stream_logging_sessions", 3),
+        ("stream_run_store", 3),
+        # Two logged readings, and the pair of the late one.
+        ("stream_pair_alignment", 3),
+        # A status in two tables, a new measurement, and the two that the status corrects.
+        ("stream_state_enrich", 5),
+    ],
+)
+def test_a_small_batch_with_late_rows_writes_only_what_it_affects(spark, tmp_path, name, n_written):
+    hours, names = range(4 * 24), ["D:MEASURED", "E:MEASURED", "RING.DC:CHARGE_A", "RING.DC:CHARGE_B"]
+    backlog = {
+        "signals_scalar": [logged(signal, START + hour * HOUR, 1.0) for signal in names for hour in hours],
+        "signals_string": [logged(f"{device}:STATUS", START + at * HOUR, "ON") for device in "DE" for at in (0, 30)],
+        "run_modes": [(1, "STABLE", START, None)],
+        **dict.fromkeys(["signals_long", "signals_vector"], ()),
+    }
+    now, late = START + 100 * HOUR, START + 28 * HOUR - 1
+    batch = {
+        "signals_scalar": [logged(names[0], now, 2.0), logged(names[2], now, 2.0), logged(names[2], late, 2.0)],
+        "signals_string": [logged("D:STATUS", late, "WARN")],
+    }
+    deliver(spark, tmp_path, name, backlog)
+    before = set((tmp_path / "live").rglob("*.parquet"))
+    result = JOBS[name](spark, write_archive(tmp_path / "archive", batch, part=1), str(tmp_path / "live"))
+    after = set((tmp_path / "live").rglob("*.parquet"))
+
+    assert before < after
+    assert sum(pq.read_metadata(file).num_rows for file in after - before) == n_written
+    assert_matches_sql(result.toArrow(), JOBS[name], str(tmp_path / "archive"))
+
+
+@pytest.mark.parametrize("name", APPENDING_JOBS)
+def test_compaction_bounds_the_files_and_changes_no_result(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(table_module, "MIN_APPENDS_TO_COMPACT", 2)
+    tables = odd_tables()
+    halves = [{table: tables[table][half::2] for table in STREAMED_TABLES} for half in (0, 1)]
+    result = deliver(spark, tmp_path, name, {**halves[0], "run_modes": RUN_MODES, "signals_vector": ()}, halves[1])
+    assert_matches_sql(result.toArrow(), JOBS[name], str(tmp_path / "archive"))
+    files = [file for file in (tmp_path / "live").rglob("*.parquet") if "_history" not in file.parts]
+    assert len(files) == len({file.parent for file in files})
+    if name == "stream_run_store":
+        assert spark.read.parquet(str(tmp_path / "live/filed")).count() == sum(row.n_rows for row in result.collect())
 
 
 def test_a_late_partner_is_paired_across_midnight(spark, tmp_path):
