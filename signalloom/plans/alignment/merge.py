@@ -112,14 +112,14 @@ def _columns(states: Layout, sampled: Layout) -> list[Column]:
 
 
 def _bin_means(readings: Mapping[str, DataFrame], centre: Column, keys: Sequence[str] = ()) -> dict[str, DataFrame]:
-    """Per value type, each signal's mean in each bin, shaped like a reading that was logged at its centre."""
+    """Per value type, each signal's mean in each bin that has a finite value, shaped like a reading at its centre."""
     if "string" in readings:
         raise TypeError("text signals can't be averaged; list them as states")
     bins, means = ["ts_ns", *keys, *SIGNAL], {}
     for value_type, rows in readings.items():
         binned = rows.withColumn("ts_ns", centre)
         if value_type == "vector":
-            averaged = vector_means(binned, bins, F.col("reading"))
+            averaged = vector_means(binned, bins, F.col("reading")).where(F.exists("reading", F.isnotnull))
         else:
             averaged = binned.groupBy(*bins).agg(F.avg("reading").alias("reading"))
         means[value_type] = averaged.withColumn("logged_at", F.timestamp_micros(F.lit(0)))

@@ -4,7 +4,8 @@ WITH elements AS (
     FROM signals_vector
     WHERE system_name = 'CTRL' AND variable_name IN ('RING.SLOT:CHARGES', 'RING.SLOT:WIDTH_X', 'RING.SLOT:WIDTH_Y')
 ), element_means AS (
-    SELECT variable_name, ts_ns, pos, avg(element) FILTER (isfinite(element)) AS mean FROM elements GROUP BY ALL
+    SELECT variable_name, ts_ns, pos, avg(element) FILTER (isfinite(element)) AS mean FROM elements
+    GROUP BY variable_name, ts_ns, pos QUALIFY count(mean) OVER (PARTITION BY variable_name, ts_ns) > 0
 ), means AS (
     SELECT ts_ns,
         list(mean ORDER BY pos) FILTER (variable_name = 'RING.SLOT:CHARGES') AS charges,

@@ -89,6 +89,9 @@ def odd_tables() -> dict[str, list[tuple]]:
     scalars += _readings(chance, [("CTRL", "RING.DET:RATE")], draw["scalar"], 200)
     scalars += _readings(chance, [("CTRL", "RING.DC:CHARGE_A")], draw["scalar"], len(scalars) // 2)
     texts += [logged("MAG.S1.000001:STATUS", START + DAY, "FAULT")] * (len(texts) // 2)
+    texts.append(logged("RUN:MODE", START + 3 * HOUR, "STABLE"))
+    steady = [START + 3 * HOUR + step * MINUTE for step in range(9)]
+    tables["signals_vector"] += [logged("RING.SLOT:WIDTH_X", ts_ns, _vector(chance)) for ts_ns in steady]
     for rows in tables.values():
         chance.shuffle(rows)
     return tables | _lookup_tables(chance, signals) | {"entity_records": _entity_records(chance)}
