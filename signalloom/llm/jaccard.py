@@ -22,7 +22,7 @@ from signalloom.llm.batches import chunks, owners_of, run_offsets, texts_of, unp
 from signalloom.llm.chosen_path import SKETCH_SIZE, SKETCHES, ChosenPaths
 from signalloom.llm.words import shingles, split_words
 from signalloom.operators.components import component_roots
-from signalloom.operators.skew import join_lookup, may_be_among
+from signalloom.operators.skew import join_lookup, may_be_among, prefiltered
 from signalloom.session import written
 
 # Sketches rule a pair out only if they agree so many standard deviations less than they would at the threshold.
@@ -51,7 +51,7 @@ def similar_documents(docs: DataFrame, search: ChosenPaths | None = None) -> Dat
 
     tiles = _by_tile(_tile_members(search.final_buckets(sets), sets))
     candidates = written(tiles.mapInArrow(partial(_screened, search), MEMBERS))
-    with_texts = _by_tile(candidates.join(texts, ["doc_id", "text_hash"]))
+    with_texts = _by_tile(candidates.join(prefiltered(texts, candidates, ["doc_id"]), ["doc_id", "text_hash"]))
     linked = written(with_texts.mapInArrow(partial(_verified, search), "doc_id long, n_links long, centre long"))
 
     roots = component_roots(linked.selectExpr("doc_id AS a", "centre AS b")).withColumnRenamed("node", "doc_id")
