@@ -23,7 +23,7 @@ from signalloom.llm.batches import (
     texts_of,
     whole_groups,
 )
-from signalloom.llm.tokens import TOKEN_TYPE, Encoder, shared_tokenizer
+from signalloom.llm.tokens import ENCODE_BYTES, TOKEN_TYPE, Encoder, shared_tokenizer
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 SEQUENCES_PER_BATCH = 256
@@ -163,7 +163,7 @@ def _topped_up(windows: Iterable[list[Piece]], capacity: int) -> Iterator[list[P
 
 def _packed_shard(shard: pa.RecordBatch, encoder: Encoder, capacity: int, top_up: bool) -> Iterator[pa.RecordBatch]:
     documents: list[np.ndarray] = []
-    for chunk in chunks([shard]):
+    for chunk in chunks([shard], size=ENCODE_BYTES):
         ids, counts = encoder.encode(chunk["text"])
         documents += np.split(ids, np.cumsum(counts[:-1]))
     doc_tokens = np.array([len(ids) for ids in documents])

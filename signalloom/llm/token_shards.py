@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from signalloom.llm.batches import chunks, first_of_each_id, offsets_of, packed, task_count, text_bytes, texts_of
 from signalloom.llm.task_files import created, make_folder, opened
-from signalloom.llm.tokens import TOKEN_TYPE, Encoder, shared_tokenizer
+from signalloom.llm.tokens import ENCODE_BYTES, TOKEN_TYPE, Encoder, shared_tokenizer
 from signalloom.llm.wavelet import BitPlane, WaveletMatrix, plane_bytes
 from signalloom.session import shuffle_tasks, written
 
@@ -170,7 +170,7 @@ def _shards(batches: Iterator[pa.RecordBatch], encoder: Encoder, shard_tokens: i
         held.clear()
         return Shard(doc_ids, lengths, WaveletMatrix.of(ids))
 
-    for chunk in chunks(first_of_each_id(batches), size=max(1, shard_tokens // 4)):
+    for chunk in chunks(first_of_each_id(batches), size=min(shard_tokens, ENCODE_BYTES)):
         held.append((chunk["doc_id"].to_numpy().copy(), *encoder.encode(chunk["text"])))
         if sum(len(ids) for _, ids, _ in held) >= shard_tokens:
             yield closed()

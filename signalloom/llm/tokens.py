@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import string
 from array import array
+from collections.abc import Iterator
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,12 +20,14 @@ from signalloom.llm.batches import packed, unpacked
 from signalloom.llm.words import WHITESPACE, byte_mask
 
 TOKEN_TYPE = "<u4"
-CACHED_PIECES = 400_000
-CACHED_PIECE_CHARS = 64
-PIECES_PER_CALL = 4_096
+# The amount of text to encode at a time.
+ENCODE_BYTES = 4 << 20
+CACHE_BYTES = 40 << 20
 
 # Every white-space character starts with one of these bytes in UTF-8.
 MAYBE_SPACE = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
+# What a byte-level tokenizer takes for one word under any version of Unicode: Latin, Greek or Cyrillic letters.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -50,7 +54,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._known: dict[str, bytes] = {}
+        self._pieces, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         splitter = self._tokenizer.pre_tokenizer
         self._splits_words = (
@@ -58,7 +62,12 @@ class Encoder:
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
+            and not any(token.strip().isalpha() for token in self._added)
         )
+        # Its model writes a printable byte as itself, and the others as the characters from U+0100 on.
+        unprintable = sorted(set(range(256)) - set(map(ord, pre_tokenizers.ByteLevel.alphabet())))
+        self._byte_chars = np.arange(256, dtype="<u2")
+        self._byte_chars[unprintable] = 256 + np.arange(len(unprintable))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and how many each text has with that id."""
@@ -70,10 +79,11 @@ class Encoder:
         return np.insert(ids, text_offsets[1:], self._end_id), np.diff(text_offsets) + 1
 
     def _cuts(self, texts: pa.Array, raw: bytes, bounds: np.ndarray) -> np.ndarray:
-        """Cut before the last character of white space, and between a letter and punctuation."""
+        """Cut before the last character of white space, after it if it ends a line, and before a word's punctuation."""
         is_cut = np.zeros(len(raw) + 1, bool)
         if self._splits_words:
             is_cut[:-2] = byte_mask(raw, WHITESPACE.encode())[:-1] & ~byte_mask(raw, MAYBE_SPACE)[1:]
+            is_cut[1:] |= is_cut[:-1] & byte_mask(raw, b"\n")
             after_letter = byte_mask(raw, string.ascii_letters.encode())[:-1]
             is_cut[1:-1] |= after_letter & byte_mask(raw, string.punctuation.encode())[1:]
             for token in (token for token in self._added if token.encode() in raw):
@@ -83,18 +93,31 @@ class Encoder:
         return np.flatnonzero(is_cut)
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        if len(self._known) > CACHED_PIECES:
+        while len(self._pieces) and self._pieces.nbytes + self._ids.nbytes > CACHE_BYTES:
             # Frequent pieces are met early, so the latest are the ones to forget.
-            for _ in range(len(self._known) - CACHED_PIECES * 3 // 4):
-                self._known.popitem()
-        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, pieces))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), PIECES_PER_CALL):
-            indexes = missing[start : start + PIECES_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast([pieces[i] for i in indexes], add_special_tokens=False)
-            for index, encoding in zip(indexes, encodings, strict=True):
-                found[index] = array("I", encoding.ids).tobytes()
-                if len(pieces[index]) <= CACHED_PIECE_CHARS:
-                    self._known[pieces[index]] = found[index]
-        return pa.array(found, pa.large_binary())
+            kept = slice(len(self._pieces) * 3 // 4)
+            self._pieces, self._ids = self._pieces[kept], self._ids[kept]
+        wanted = pc.index_in(self._pieces, value_set=distinct)
+        places = np.full(len(distinct), -1)
+        places[wanted.drop_null()] = np.flatnonzero(wanted.is_valid())
+
+        new = np.flatnonzero(places < 0)
+        is_word = np.asarray(pc.match_substring_regex(distinct.take(new), PLAIN_WORD)) & self._splits_words
+        words, others = distinct.take(new[is_word]), distinct.take(new[~is_word])
+        places[np.append(new[is_word], new[~is_word])] = len(self._pieces) + np.arange(len(new))
+        ids, offsets = array("I"), array("q", [0])
+        for found in chain(self._word_ids(words), map(self._text_ids, others.to_pylist())):
+            ids.fromlist(found)
+            offsets.append(len(ids))
+        self._pieces = pa.concat_arrays([self._pieces, words, others])
+        self._ids = pa.concat_arrays([self._ids, packed(np.asarray(ids, TOKEN_TYPE), np.asarray(offsets))])
+        return self._ids.take(places)
+
+    def _word_ids(self, words: pa.Array) -> Iterator[list[int]]:
+        """Single words go straight to the tokenizer's model, which is several times cheaper."""
+        data, offsets = unpacked(words)
+        spelt, tokenize = self._byte_chars[data].tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
+        return ([token.id for token in tokenize(spelt[start:end])] for start, end in pairwise(offsets.tolist()))
+
+    def _text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids

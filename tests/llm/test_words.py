@@ -18,8 +18,8 @@ from signalloom.llm.batches import chunks, first_of_each_id, whole_groups
 from signalloom.llm.tokens import Encoder
 from signalloom.llm.words import shingles, split_terms, split_words
 
-FRAGMENTS = ["a", "Th", "é", "😀", "7", "'", "'s", "'ll", ".", "!", " ", " ", "\n", "\t", "\r", "\x0b", "\x1c", "\0"]
-FRAGMENTS += ["\x85", "\xa0", " ", "　", "—", "<|endoftext|>"]
+FRAGMENTS = ["a", "Th", "é", "ж", "×", "😀", "7", "'", "'s", "'ll", ".", "!", " ", " ", "\n", "\t", "\r", "\x0b"]
+FRAGMENTS += ["\x1c", "\0", "\x85", "\xa0", " ", "　", "—", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=6)
 EXAMPLES = settings(deadline=None, derandomize=True, database=None, max_examples=300)
 
@@ -46,7 +46,7 @@ def test_shingles_depend_on_order_and_never_cross_texts():
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembered_pieces_give_the_ids_of_whole_texts(name, monkeypatch):
-    monkeypatch.setattr("signalloom.llm.tokens.CACHED_PIECES", 50)
+    monkeypatch.setattr("signalloom.llm.tokens.CACHE_BYTES", 2000)
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
     encoder, tokenizer = Encoder(definition, end_id=9), Tokenizer.from_str(definition)
 
