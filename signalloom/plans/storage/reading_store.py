@@ -38,6 +38,7 @@ class ReadingStore:
         per_run = offered.groupBy("run_no").agg(F.count("*"), F.min("ts_ns"), F.max("ts_ns")).collect()
         run_nos, counts, firsts, lasts = zip(*per_run) if per_run else ((), (), (), ())
 
+        self.table.settle()
         before = self.table.read(run_nos)
         if run_nos:
             known = before.where(TimeWindow(min(firsts), max(lasts)).holds())

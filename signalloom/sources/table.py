@@ -168,11 +168,15 @@ class PartitionedTable:
         states = self._manifest().partitions
         merged = {number: states[number].merged + states[number].appended for number in states.keys() & set(partitions)}
         if merged:
+            self.settle()
             rows = self.read(merged)
             self._commit(merge(rows) if merge else rows, merged)
 
     def settle(self) -> None:
-        """Move the last committed write into place, if it isn't yet. Only the table's writer may call this."""
+        """Move the last committed write into place, if it isn't yet.
+
+        Only the table's writer may call this, and must do so before it reads what it is going to write back.
+        """
         manifest = self._manifest()
         staging = self._staging(manifest)
         if in_the_way := self._in_the_way(manifest):

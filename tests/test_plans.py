@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 
 import signalloom as sl
 from signalloom.jobs import JOBS
+from signalloom.operators.series import SLICE
+from signalloom.session import MIN_SPLIT_ROWS
 from tests.building import plan_of, settings
 
 
@@ -62,6 +65,30 @@ def test_rows_are_shuffled_no_more_than_needed_and_never_joined_by_loops(plan, n
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "is_sliced", "n_scans", "n_shuffles", "n_helper_jobs"),
+    [
+        ("subsample_scalar", False, 2, 1, 0),
+        ("merge_state_samples", False, 1, 1, 6),
+        ("interpolate_scalar", True, 2, 3, 2),
+        ("device_state_merge", True, 4, 3, 2),
+        ("apply_per_signal", True, 3, 5, 2),
+        ("logging_gaps", True, 2, 1, 18),
+    ],
+)
+def test_the_plans_of_a_cluster_take_few_passes(spark, sample_dir, name, is_sliced, n_scans, n_shuffles, n_helper_jobs):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", f"plan-{name}")
+    try:
+        with settings(spark, {"spark.sql.shuffle.partitions": "200", MIN_SPLIT_ROWS: "1000"}):
+            plan = plan_of(JOBS[name](spark, sample_dir))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    steps = Counter(re.findall(r"^\(\d+\) (Scan parquet|Exchange)", plan, re.MULTILINE))
+    assert (SLICE in plan, steps["Scan parquet"], steps["Exchange"]) == (is_sliced, n_scans, n_shuffles)
+    assert len(context.statusTracker().getJobIdsForGroup(f"plan-{name}")) <= n_helper_jobs
+
+
 @pytest.mark.parametrize("name", ["run_raw_extract", "merge_state_samples", "group_over_runs", "fault_context_extract"])
 def test_nothing_is_broadcast_beyond_the_threshold(as_if_huge, plan):
     assert not re.search("Broadcast|CartesianProduct", plan)
