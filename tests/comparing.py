@@ -11,17 +11,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from signalloom.plain_sql import sql_file, with_samples
-from signalloom.sources.archive import SCHEMAS
 
 
 def run_sql(statement: str, archive_dir: str) -> pa.Table:
     """The result of a statement over the archive's tables and the shared sample tables."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(archive_dir, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(archive_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(with_samples(statement)).to_arrow_table()
 
 
