@@ -42,9 +42,16 @@ def start_intervals(windows: np.ndarray, length: int) -> tuple[np.ndarray, np.nd
     return np.maximum(left, centre - length + 1), np.minimum(centre, right - length)
 
 
+def common_intervals(first: np.ndarray, last: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last points of the stretches that at least ``depth`` of some closed intervals share, in order."""
+    starts, ends = np.sort(first), np.sort(last + 1)
+    borders = np.sort(np.concatenate([starts, ends]))
+    is_deep = starts.searchsorted(borders, side="right") - ends.searchsorted(borders, side="right") >= depth
+    changes = borders[np.diff(is_deep, prepend=False)]
+    return changes[::2], changes[1::2] - 1
+
+
 def overlapped(first: np.ndarray, last: np.ndarray, depth: int) -> np.ndarray:
     """Which of some closed intervals have a point that at least ``depth`` of them share."""
-    starts = np.sort(first)
-    covering = np.searchsorted(starts, starts, side="right") - np.searchsorted(np.sort(last), starts)
-    shared = starts[covering >= depth]
-    return np.searchsorted(shared, last, side="right") > np.searchsorted(shared, first)
+    common_first, common_last = common_intervals(first, last, depth)
+    return common_first.searchsorted(last, side="right") > common_last.searchsorted(first)

@@ -5,6 +5,8 @@
    documents gives a million links and not their square.
 3. An interval join keeps the links of subsequences that are linked under enough hash functions.
 4. Each document gets the shingles around the other ends of its links, and exact Jaccard similarity decides.
+5. A verbatim repeat gets past that only if all its min-hashes first occur somewhere else. What remains of
+   such subsequences is therefore joined on its whole content.
 """
 
 from __future__ import annotations
@@ -33,10 +35,11 @@ from signalloom.llm.batches import (
     unpacked,
     whole_groups,
 )
-from signalloom.llm.compact_windows import compact_windows, overlapped, start_intervals
-from signalloom.llm.words import permutations, shingles, split_words
-from signalloom.operators.skew import join_lookup, measure_load
+from signalloom.llm.compact_windows import common_intervals, compact_windows, overlapped, start_intervals
+from signalloom.llm.words import GOLDEN, permutations, shingles, split_words
+from signalloom.operators.skew import join_lookup, may_be_among, measure_load, prefiltered
 from signalloom.session import written
+from signalloom.sources.archive import stack
 
 # The shingles of a source travel in blocks of this many.
 BLOCK = 64
@@ -46,7 +49,11 @@ LOAD_SHARE = 0.02
 # A place is one number, to keep the largest shuffle narrow: a window's centre in the upper half, and in
 # 16 bits each how far before it the first and the last of its subsequences start.
 WINDOWS = "min_hash long, doc_id long, place long"
-REQUESTS = "doc_id long, source_id long, block long, centre_min long, centre_max long"
+# A document wants a block for its windows with centres from ``low`` to ``high``. Without a source, the row says
+# that no min-hash is new in the subsequences that start there.
+REQUESTS = "doc_id long, source_id long, block long, low long, high long"
+# Words that repeat a source, or without one, a subsequence that remains to be joined on its ``content``.
+FINDINGS = "doc_id long, text_hash long, start long, end long, source_id long, similarity double, content long"
 PASSAGE = pa.struct({"start": pa.int64(), "end": pa.int64(), "source_id": pa.int64(), "similarity": pa.float64()})
 RESULT = pa.schema(
     {"doc_id": pa.int64(), "n_removed_words": pa.int64(), "passages": pa.list_(PASSAGE), "text": pa.string()}
@@ -74,8 +81,8 @@ def dedup_passages(
     """Remove the passages whose word shingles resemble those of a passage in a document with a smaller id.
 
     Words are what lies between ASCII white space, and case is ignored. Repeats within one document stay.
-    Nothing is removed unverified. A repeat is missed if too few of its min-hashes agree, which with the defaults
-    befalls under 0.2% at the threshold, or if all of them occur still earlier in unrelated passages.
+    Nothing is removed unverified, and no passage survives word for word in two documents. A near repeat is missed if
+    too few of its min-hashes lead to its source; at the threshold, under 0.2% have too few in common with it.
 
     A null text counts as empty, and rows with a null id are left out; every other row gives one row. Rows that
     share an id aren't compared with each other, and only the one whose text sorts first can be a source.
@@ -99,27 +106,63 @@ def dedup_passages(
 
     by_document = _links_to_first(texts, search).repartition("doc_id").sortWithinPartitions("doc_id")
     requests = written(by_document.mapInArrow(search.requests, REQUESTS))
+    findings = written(_with_evidence(texts, requests, search).mapInArrow(search.findings, FINDINGS))
+    return _cleaned(texts, findings.where("content IS NULL").unionByName(_verbatim_repeats(findings)))
 
+
+def _with_evidence(texts: DataFrame, requests: DataFrame, search: _Search) -> DataFrame:
+    """The texts that have requests, each with those and the blocks that they ask for as its ``evidence``."""
+    asking = requests.where("source_id IS NOT NULL")
+    involved = requests.select("doc_id").union(asking.select("source_id"))
     # Both joins below read this one shuffle of the texts. However many ask for a block, it is cut out once.
-    dealt = texts.repartition("doc_id")
-    wanted = requests.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_set("block").alias("blocks"))
+    dealt = prefiltered(texts, involved, ["doc_id"]).repartition("doc_id")
+    wanted = asking.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_set("block").alias("blocks"))
     sources = dealt.join(wanted, "doc_id").sortWithinPartitions("doc_id", "text")
     blocks = sources.mapInArrow(search.blocks, "source_id long, block long, shingles binary")
-    answered = join_lookup(requests, blocks, ["source_id", "block"], small=False)
-    evidence = F.collect_list(F.struct("source_id", "block", "centre_min", "centre_max", "shingles"))
-    suspects = answered.groupBy("doc_id").agg(F.sort_array(evidence).alias("evidence"))
-    return dealt.join(suspects, "doc_id", "left").mapInArrow(search.cleaned, from_arrow_schema(RESULT))
+    answered = join_lookup(asking, blocks, ["source_id", "block"], small=False)
+    evidence = F.sort_array(F.collect_list(F.struct("source_id", "block", "low", "high", "shingles")))
+    suspects = stack([answered, requests.where("source_id IS NULL")]).groupBy("doc_id").agg(evidence.alias("evidence"))
+    return dealt.join(suspects, "doc_id").withColumn("text_hash", F.xxhash64("text"))
+
+
+def _verbatim_repeats(findings: DataFrame) -> DataFrame:
+    """The remaining subsequences whose content also remains in an earlier document."""
+    remaining = findings.where("content IS NOT NULL").drop("source_id")
+    holders = remaining.groupBy("content").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
+    shared = written(holders.where("source_id < last_id").drop("last_id"))
+    repeats = join_lookup(prefiltered(remaining, shared, ["content"]), shared, ["content"])
+    return repeats.where("source_id < doc_id").withColumn("similarity", F.lit(1.0))
+
+
+def _cleaned(texts: DataFrame, repeats: DataFrame) -> DataFrame:
+    """The result for every text. Only those that may have a repeat are shuffled."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            words, (data, bounds), rows = split_words(chunk["text"]), unpacked(chunk["text"]), []
+            for i, row in enumerate(chunk.select(["doc_id", "passages"]).to_pylist()):
+                starts = np.append(words.starts[words.offsets[i] : words.offsets[i + 1]], bounds[i + 1]) - bounds[i]
+                passages = [Passage(**passage) for passage in row["passages"] or ()]
+                rows.append(row | _without(passages, data[bounds[i] : bounds[i + 1]], starts))
+            yield pa.RecordBatch.from_pylist(rows, RESULT)
+
+    found = F.sort_array(F.collect_set(F.struct(*Passage._fields))).alias("passages")
+    removals, schema = written(repeats.groupBy("doc_id", "text_hash").agg(found)), from_arrow_schema(RESULT)
+    flagged = may_be_among(texts, removals, ["doc_id"], "in_doubt").withColumn("text_hash", F.xxhash64("text"))
+    changed = flagged.where("in_doubt").join(removals, ["doc_id", "text_hash"], "left").mapInArrow(cut, schema)
+    no_passages = F.array().cast(schema["passages"].dataType)
+    return changed.union(flagged.where("NOT in_doubt").select("doc_id", F.lit(0), no_passages, "text"))
 
 
 def _links_to_first(texts: DataFrame, search: _Search) -> DataFrame:
-    """The windows whose min-hash first occurs in another document, with that ``source_id`` and ``source_centre``."""
+    """All windows but the first of each min-hash, with the ``source_id`` and ``source_centre`` of that."""
     some_windows = texts.sample(LOAD_SHARE, seed=0).mapInArrow(search.windows, WINDOWS)
     load = measure_load(some_windows, ["min_hash"], share=LOAD_SHARE)
     is_hot = load.is_hot() if load.hot_hashes else F.lit(False)
     salt = F.when(is_hot, F.pmod(F.xxhash64("doc_id"), F.lit(max(1, load.n_slices)))).otherwise(0)
     so_far = Window.partitionBy("min_hash", salt).orderBy("doc_id", "place").rowsBetween(Window.unboundedPreceding, 0)
     first = F.struct(*(F.first(name).over(so_far).alias(name) for name in ("doc_id", "place")))
-    is_later = F.col("doc_id") != F.col("first.doc_id")
+    is_later = F.struct("doc_id", "place") != F.col("first")
     links = written(texts.mapInArrow(search.windows, WINDOWS).withColumn("first", first).where(is_later | is_hot))
     if load.hot_hashes:
         # One row for each hot min-hash, of which there are at most a few per task.
@@ -161,14 +204,21 @@ class _Search:
             place = links["place"].to_numpy()
             # Each document gets a stretch of its own on one axis.
             centre = owners_of(offsets) << 32 | place >> 32
-            agreed = overlapped(centre - (place >> 16 & 0xFFFF), centre - (place & 0xFFFF), self.min_agreeing)
-            kept = pa.table(links).append_column("centre", [place >> 32]).filter(agreed)
+            first, last = centre - (place >> 16 & 0xFFFF), centre - (place & 0xFFFF)
+            low, high = common_intervals(first, last, self.n_hashes)
+            nothing, owners = pa.nulls(len(low), pa.int64()), links["doc_id"].take(offsets[low >> 32])
+            yield pa.record_batch([owners, nothing, nothing, low & 0xFFFFFFFF, high & 0xFFFFFFFF], _names(REQUESTS))
+
+            foreign = np.flatnonzero(pc.not_equal(links["doc_id"], links["source_id"]))
+            agreed = foreign[overlapped(first[foreign], last[foreign], self.min_agreeing)]
+            kept = pa.table(links).append_column("centre", [place >> 32]).take(agreed)
             source_centre = kept["source_centre"].to_numpy()
             first_block = np.maximum(source_centre - self.length, 0) // BLOCK
             n_blocks = (source_centre + self.length) // BLOCK - first_block + 1
             asked = kept.take(owners_of(offsets_of(n_blocks))).append_column("block", [ranges(first_block, n_blocks)])
             groups = asked.group_by(["doc_id", "source_id", "block"], use_threads=False)
-            yield from groups.aggregate([("centre", "min"), ("centre", "max")]).to_batches()
+            wanted = groups.aggregate([("centre", "min"), ("centre", "max")])
+            yield from wanted.rename_columns(_names(REQUESTS)).to_batches()
 
     def blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The wanted blocks of source texts. Within a passage, 32 bits tell shingles apart."""
@@ -181,19 +231,35 @@ class _Search:
             content = packed(tokens[ranges(starts, lengths)].astype(np.uint32), offsets_of(lengths))
             yield pa.record_batch({"source_id": chunk["doc_id"].take(rows), "block": numbers, "shingles": content})
 
-    def cleaned(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Verify each text against its evidence, and cut out what is confirmed."""
+    def findings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Verify each text against its evidence, and list its other subsequences that have no new min-hash."""
+        min_words = self.length + self.shingle_words - 1
         for chunk in chunks(batches):
-            rows = chunk.to_pylist()
-            suspects = chunk["text"].filter(chunk["evidence"].is_valid())
-            words, (data, bounds) = split_words(suspects), unpacked(suspects)
-            tokens, offsets = shingles(words, self.shingle_words)
-            for i, row in enumerate(row for row in rows if row["evidence"]):
-                own = tokens[offsets[i] : offsets[i + 1]].astype(np.uint32)
-                if passages := sorted(self._passages(own, row["evidence"])):
-                    starts = np.append(words.starts[words.offsets[i] : words.offsets[i + 1]], bounds[i + 1]) - bounds[i]
-                    row.update(_without(passages, data[bounds[i] : bounds[i + 1]], starts))
-            yield pa.RecordBatch.from_pylist([{"n_removed_words": 0, "passages": [], **row} for row in rows], RESULT)
+            tokens, offsets = shingles(split_words(chunk["text"]), self.shingle_words)
+            remains, rows, passages = np.zeros(len(tokens), bool), [], []
+            for row, evidence in enumerate(chunk["evidence"].to_pylist()):
+                own = slice(offsets[row], offsets[row + 1])
+                starts, blocks = remains[own][: max(0, own.stop - own.start - self.length + 1)], []
+                for item in evidence:
+                    if item["source_id"] is None:
+                        starts[item["low"] : item["high"] + 1] = True
+                    else:
+                        blocks.append(item)
+                for passage in self._passages(tokens[own].astype(np.uint32), blocks):
+                    starts[passage.start : passage.end - min_words + 1] = False
+                    rows.append(row)
+                    passages.append(passage)
+
+            keys = chunk.select(["doc_id", "text_hash"])
+            verified = [*pa.array(passages, PASSAGE).flatten(), pa.nulls(len(rows), pa.int64())]
+            yield pa.record_batch([*keys.take(np.array(rows, int)).columns, *verified], _names(FINDINGS))
+            places = np.flatnonzero(remains)
+            owners, content = offsets.searchsorted(places, side="right") - 1, np.zeros(len(places), np.uint64)
+            for shift in (*range(0, self.length, self.shingle_words), self.length - 1):
+                content = content * GOLDEN + tokens[places + shift]
+            span = places - offsets[owners], places - offsets[owners] + min_words
+            unverified = [*span, pa.nulls(len(places), pa.int64()), np.zeros(len(places)), content.view(np.int64)]
+            yield pa.record_batch([*keys.take(owners).columns, *unverified], _names(FINDINGS))
 
     def _passages(self, own: np.ndarray, evidence: list[dict[str, Any]]) -> Iterator[Passage]:
         """Compare a text with each stretch of consecutive blocks of a source."""
@@ -201,8 +267,8 @@ class _Search:
         for (source_id, _), stretch in stretches:
             blocks = [block for _, block in stretch]
             source = np.frombuffer(b"".join(block["shingles"] for block in blocks), np.uint32)
-            low = max(0, min(block["centre_min"] for block in blocks) - self.length)
-            high = max(block["centre_max"] for block in blocks) + self.length
+            low = max(0, min(block["low"] for block in blocks) - self.length)
+            high = max(block["high"] for block in blocks) + self.length
             for start, end, similarity in similar_spans(own[low:high], source, self.length, self.threshold):
                 yield Passage(low + start, low + end + self.shingle_words - 1, source_id, similarity)
 
@@ -223,18 +289,28 @@ def similar_spans(
         start, end = _trimmed(found, starts[0], starts[-1] + length)
         if end - start < length:
             continue
-        span = tokens[start:end]
-        echoed, size = _among(source, span), min(len(span), len(source))
-        best = _window_sums(echoed, size).argmax()
-        ours, theirs = set(span.tolist()), set(source[slice(*_trimmed(echoed, best, best + size))].tolist())
-        shared = len(ours & theirs)
-        similarity = shared / (len(ours) + len(theirs) - shared)
+        similarity = _best_similarity(tokens[start:end], source)
         if similarity >= threshold:
             yield start, end, similarity
         elif len(starts) > 1:
             pending += np.array_split(starts, 2)
 
 
+def _best_similarity(span: np.ndarray, source: np.ndarray) -> float:
+    """The Jaccard similarity of a span to the equally long one of the source that has most of its tokens."""
+    if span.tobytes() in source.tobytes():
+        return 1.0
+    echoed, size = _among(source, span), min(len(span), len(source))
+    best = _window_sums(echoed, size).argmax()
+    ours, theirs = set(span.tolist()), set(source[slice(*_trimmed(echoed, best, best + size))].tolist())
+    shared = len(ours & theirs)
+    return shared / (len(ours) + len(theirs) - shared)
+
+
+def _names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(",")]
+
+
 def _among(values: np.ndarray, members: np.ndarray) -> np.ndarray:
     if not len(members):
         return np.zeros(len(values), bool)

@@ -79,6 +79,14 @@ def test_the_sample_corpus_loses_what_brute_force_finds_and_nothing_unshared(spa
     assert repeating[50] and repeating[50] <= flagged <= repeating[15]
 
 
+def test_a_repeat_is_found_though_every_one_of_its_shingles_first_occurs_elsewhere(spark):
+    words = prose(1, 60).split()
+    scraps = [f"{prose(at + 10, 50)} {' '.join(words[at : at + 12])} {prose(at + 90, 50)}" for at in range(50)]
+    texts = [*scraps, f"first {' '.join(words)}", f"second {' '.join(words)}"]
+    found = rows_of(dedup_passages(documents(spark, enumerate(texts))), "doc_id", "text")
+    assert found == list(enumerate([*texts[:-1], "second "]))
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long, echo = prose(1, 60_000), "la " * 5000
     rows = [(1, long), (1, long), (2, edited(long, 1, 20)), (None, long), (3, None), (4, ""), (5, echo), (6, echo)]
