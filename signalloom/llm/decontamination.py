@@ -19,9 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from signalloom.llm.batches import chunks, offsets_of, owners_of, ranges, whole_text
+from signalloom.llm.batches import chunks, offsets_of, owners_of, ranges, whole_row, whole_text
 from signalloom.llm.bm25 import Bm25Index
 from signalloom.llm.words import shingles, split_terms
+from signalloom.operators.skew import join_lookup, may_be_among
+from signalloom.session import written
+from signalloom.sources.archive import stack
 
 TERM_WORDS = 2
 # Passages are twice this many terms long and start at every multiple, so any entry of up to this length lies
@@ -46,7 +49,8 @@ class LeakRule:
         enough_words: This many matched words are a leak, and so is half of an item that has under twice as many.
         min_words: Fewer matched words are never a leak, since they could be chance.
         min_score: The retrieval threshold. A verbatim leak of the least size scores about 0.5.
-        index_bytes: The most item text in one broadcast index. A larger benchmark gets several.
+        index_bytes: The item text in one broadcast index. A larger benchmark is dealt into parts of about this
+            size, each with its own term weights and its own pass over the documents.
     """
 
     run_words: int = 5
@@ -57,7 +61,9 @@ class LeakRule:
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule | None = None) -> DataFrame:
-    """Search all documents for all items, ignoring case and punctuation. No document is shuffled.
+    """Search all documents for all items, ignoring case and punctuation.
+
+    No document is shuffled for a benchmark that fits into one index, and otherwise only those that may hold a leak.
 
     Every input row gives one output row, also if its id is null or repeated; a null or empty text is clean.
     A null question or answer is empty and has a null overlap. Repeated items count once, and without items
@@ -72,13 +78,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule | None = None)
         ``doc_id``, ``contaminated`` and ``leaks``: for each item found, ``item_id``, its best retrieval ``score``,
         and as ``question_overlap`` and ``answer_overlap`` the shares of their words that are matched.
     """
-    found = docs.select("doc_id", _leaks(items, rule or LeakRule()).alias("leaks"))
-    return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
+    found = _with_leaks(docs.select("doc_id", "text"), items, rule or LeakRule())
+    return found.select("row.doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule | None = None) -> DataFrame:
     """The rows in which :func:`find_leaks` finds nothing, with all their columns."""
-    return docs.where(F.size(_leaks(items, rule or LeakRule())) == 0)
+    return _with_leaks(docs, items, rule or LeakRule()).where(F.size("leaks") == 0).select("row.*")
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
@@ -89,17 +95,34 @@ def split_items(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
-def _leaks(items: DataFrame, rule: LeakRule) -> Column:
-    """The leaks in the column ``text``."""
+def _with_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
+    """Each ``row`` of the documents with its ``leaks``."""
     texts = [whole_text(name).alias(name) for name in ("question", "answer")]
     distinct = items.select(F.col("item_id").cast("long"), *texts).distinct()
-    n_bytes = distinct.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0] or 1
-    n_parts = math.ceil(n_bytes / rule.index_bytes)
-    searches = []
+    n_bytes = distinct.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0] or 0
+    if n_bytes <= rule.index_bytes:
+        return docs.select(whole_row(docs), F.sort_array(_search(_shared_index(distinct, rule))).alias("leaks"))
+
+    keyed = docs.select(whole_row(docs), "text", F.unhex(F.sha2(whole_text(), 256)).alias("content"))
+    leaks = _leaks_by_content(keyed, written(distinct), math.ceil(n_bytes / rule.index_bytes), rule)
+    flagged = may_be_among(keyed.drop("text"), leaks, ["content"], "in_doubt")
+    joined = stack([join_lookup(flagged.where("in_doubt"), leaks, ["content"], "left"), flagged.where("NOT in_doubt")])
+    return joined.select("row", F.coalesce("leaks", F.array()).alias("leaks"))
+
+
+def _leaks_by_content(keyed: DataFrame, items: DataFrame, n_parts: int, rule: LeakRule) -> DataFrame:
+    """Each ``content`` that has ``leaks``. Each index is released before the next one is built."""
+    part, passes = F.pmod(F.xxhash64(*items.columns), F.lit(n_parts)), []
     for number in range(n_parts):
-        part = distinct.where(F.pmod(F.xxhash64(*distinct.columns), F.lit(n_parts)) == number).toArrow()
-        searches.append(_search(items.sparkSession.sparkContext.broadcast(ItemIndex(part, rule))))
-    return F.sort_array(F.concat(*searches))
+        index = _shared_index(items.where(part == number), rule)
+        found = keyed.select("content", F.posexplode(_search(index)).alias("position", "leak"))
+        passes.append(written(found.distinct()))
+        index.destroy()
+    return written(stack(passes).groupBy("content").agg(F.sort_array(F.collect_list("leak")).alias("leaks")))
+
+
+def _shared_index(items: DataFrame, rule: LeakRule) -> Broadcast[ItemIndex]:
+    return items.sparkSession.sparkContext.broadcast(ItemIndex(items.toArrow(), rule))
 
 
 def _search(index: Broadcast[ItemIndex]) -> Column:

@@ -81,6 +81,16 @@ def test_filtering_keeps_odd_rows_and_all_columns_without_a_shuffle(spark):
     assert "Exchange" not in plan_of(kept)
 
 
+def test_a_benchmark_beyond_one_index_filters_alike_and_the_result_needs_no_index(spark, any_size):
+    leaks = [prose(seed, 20) for seed in range(6)]
+    clean = [(None, "a"), (1, None), (2, ""), (3, "b"), (3, "b")]
+    docs = documents(spark, [*clean, *enumerate(leaks), *[(None, " ".join(leaks))] * 30])
+    benchmark = items(spark, [(number, leak, None) for number, leak in enumerate(leaks)])
+    kept = drop_contaminated(docs, benchmark, LeakRule(index_bytes=600))
+    assert sorted(kept.collect(), key=repr) == sorted(documents(spark, clean).collect(), key=repr)
+    assert "Python" not in plan_of(kept)
+
+
 def test_empty_tables_give_no_leaks(spark):
     assert find_leaks(documents(spark, []), items(spark, [(1, "a b", "c")])).collect() == []
     assert rows_of(find_leaks(documents(spark, [(1, "a b c")]), items(spark, []))) == [(1, False, [])]
