@@ -44,7 +44,7 @@ def correlate_within_groups(
 def _tiles(members: DataFrame, names_per_tile: int) -> DataFrame:
     """Deal each group's names into bands, and list each name under every tile that its band crosses."""
     sizes = members.groupBy("group_id").agg(F.ceil(F.count("*") / names_per_tile).alias("n_bands"))
-    crossed = members.join(sizes, "group_id").select(
+    crossed = join_lookup(members, sizes, ["group_id"]).select(
         "group_id",
         "variable_name",
         F.pmod(F.xxhash64("variable_name"), "n_bands").alias("band"),

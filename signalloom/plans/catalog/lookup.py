@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from signalloom.functions.names import free_name, matches_any, pattern_list
 from signalloom.operators.ranking import number_rows
 from signalloom.operators.reshape import column_sources
+from signalloom.operators.skew import join_lookup
 from signalloom.sources.archive import VALUE_TYPES, Archive, Layout, Signal
 
 logger = logging.getLogger(__name__)
@@ -95,7 +96,7 @@ def group_entries(archive: Archive, groups: DataFrame | None = None) -> DataFram
     groups = archive.table("signal_groups") if groups is None else groups
     entry = F.explode("group_props").alias("entry_name", "entry_value")
     settings = groups.select("group_id", "group_name", F.lit("setting").alias("kind"), entry)
-    members = groups.join(selected_members(archive), "group_id")
+    members = _members_of(archive, groups)
     return settings.union(members.select("group_id", "group_name", F.lit("member"), "variable_name", F.lit(None)))
 
 
@@ -112,16 +113,21 @@ def group_signals(archive: Archive, names: Iterable[str] | None = None) -> DataF
 
     Names that no group has are logged as a warning.
     """
-    groups = archive.table("signal_groups").select("group_id", "group_name")
+    groups = archive.table("signal_groups")
     if names is not None:
         wanted = {names} if isinstance(names, str) else set(names)
         groups = groups.where(F.col("group_name").isin(sorted(wanted)))
         if unknown := wanted - {name for (name,) in groups.select("group_name").distinct().collect()}:
             logger.warning("there are no groups named %s", sorted(unknown))
     catalog = archive.table("signal_catalog").select("variable_name", "system_name", "value_type")
-    return groups.join(selected_members(archive), "group_id").join(catalog, "variable_name")
+    return join_lookup(_members_of(archive, groups), catalog, ["variable_name"])
 
 
 def pooled_signals(archive: Archive, names: Sequence[str]) -> DataFrame:
     """The catalog entries that any of the named groups selects, each once."""
     return group_signals(archive, names).drop("group_id", "group_name").distinct()
+
+
+def _members_of(archive: Archive, groups: DataFrame) -> DataFrame:
+    """The selected members of these groups, with ``group_name``. One group may hold most of all listings."""
+    return join_lookup(selected_members(archive), groups.select("group_id", "group_name"), ["group_id"])
