@@ -13,8 +13,9 @@ from signalloom.operators.components import component_roots
 from signalloom.operators.dedup import conflicts, keep_first, mark_first
 from signalloom.operators.series import Series
 from signalloom.operators.skew import SLICES_PER_TASK, fits_broadcast, join_lookup, measure_load, prefiltered
+from signalloom.plans.catalog.lookup import group_signals
 from signalloom.session import small_table
-from tests.building import NAN, T, log, logged, plan_of, rows_of, settings
+from tests.building import NAN, T, archive_of, log, logged, plan_of, rows_of, settings
 
 N_ROWS = 300_000
 TASKS = 16
@@ -98,3 +99,16 @@ def test_components_are_found_through_long_chains_and_large_stars(spark):
     edges = [*zip(chain, chain[1:]), *((leaf, 50) for leaf in range(10, 50)), (7, 7), (3, 2), (2, 3)]
     expected = [(3, 2), *((node, 10) for node in range(11, 51)), *((node, 100) for node in range(101, 160))]
     assert rows_of(component_roots(small_table(spark, edges, "a BIGINT, b BIGINT"))) == expected
+
+
+def test_a_huge_group_and_a_name_in_many_groups_are_salted_and_lose_no_member(spark, as_if_huge):
+    listings = [(0, f"D:{number}") for number in range(40)] + [(group, "D:0") for group in range(1, 41)]
+    archive = archive_of(
+        spark,
+        signal_groups=[(group, f"group {group}", None) for group in range(41)],
+        group_members=[(group, "selected", name) for group, name in listings],
+        signal_catalog=[(f"D:{number}", "CTRL", "scalar", None, None) for number in range(40)],
+    )
+    members = group_signals(archive)
+    assert rows_of(members, "group_id", "variable_name") == sorted(listings)
+    assert set(re.findall(r"hashpartitioning\((\w+)#\w+, _salt", plan_of(members))) == {"group_id", "variable_name"}
