@@ -5,8 +5,9 @@
    documents gives a million links and not their square.
 3. An interval join keeps the links of subsequences that are linked under enough hash functions.
 4. Each document gets the shingles around the other ends of its links, and exact Jaccard similarity decides.
-5. A verbatim repeat gets past that only if all its min-hashes first occur somewhere else. What remains of
-   such subsequences is therefore joined on its whole content.
+5. The first holder of a min-hash may be a mere quote or a loose variant. Subsequences that still have a word
+   therefore meet all other distinct windows that share enough min-hashes with them. This happens in *tiles*, pairs
+   of a block of asking and a block of offered windows, which give out passages and never pairs.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -31,6 +32,7 @@ from signalloom.llm.batches import (
     owners_of,
     packed,
     ranges,
+    run_offsets,
     texts_of,
     unpacked,
     whole_groups,
@@ -39,21 +41,26 @@ from signalloom.llm.compact_windows import common_intervals, compact_windows, ov
 from signalloom.llm.words import GOLDEN, permutations, shingles, split_words
 from signalloom.operators.skew import join_lookup, may_be_among, measure_load, prefiltered
 from signalloom.session import written
-from signalloom.sources.archive import stack
 
 # The shingles of a source travel in blocks of this many.
 BLOCK = 64
 # The share of documents from which the most common min-hashes are estimated. It affects no result.
 LOAD_SHARE = 0.02
+# A min-hash with more asking or offered windows than this is spread over several tiles.
+TILE_SIDE = 4096
 
 # A place is one number, to keep the largest shuffle narrow: a window's centre in the upper half, and in
 # 16 bits each how far before it the first and the last of its subsequences start.
 WINDOWS = "min_hash long, doc_id long, place long"
-# A document wants a block for its windows with centres from ``low`` to ``high``. Without a source, the row says
-# that no min-hash is new in the subsequences that start there.
+# A document wants a block for its windows with centres from ``low`` to ``high``.
 REQUESTS = "doc_id long, source_id long, block long, low long, high long"
-# Words that repeat a source, or without one, a subsequence that remains to be joined on its ``content``.
-FINDINGS = "doc_id long, text_hash long, start long, end long, source_id long, similarity double, content long"
+# Words that repeat a source, or without one, the starts of subsequences that still have a word.
+FINDINGS = "doc_id long, text_hash long, start long, end long, source_id long, similarity double"
+# A window, and the min-hash of a ``partner`` with which it has a subsequence in common.
+COUPLES = f"{WINDOWS}, partner long, asks boolean"
+# The shingles around a window's centre, from ``origin`` on. It asks for a source if it says which of them are
+# ``fresh``, that is, have a word that no passage holds yet. Otherwise it is offered as one.
+CONTEXTS = "min_hash long, doc_id long, text_hash long, origin long, shingles binary, fresh binary"
 PASSAGE = pa.struct({"start": pa.int64(), "end": pa.int64(), "source_id": pa.int64(), "similarity": pa.float64()})
 RESULT = pa.schema(
     {"doc_id": pa.int64(), "n_removed_words": pa.int64(), "passages": pa.list_(PASSAGE), "text": pa.string()}
@@ -82,7 +89,7 @@ def dedup_passages(
 
     Words are what lies between ASCII white space, and case is ignored. Repeats within one document stay.
     Nothing is removed unverified, and no passage survives word for word in two documents. A near repeat is missed if
-    too few of its min-hashes lead to its source; at the threshold, under 0.2% have too few in common with it.
+    it has too few min-hashes in common with every source; at the threshold, under 0.2% have too few with a given one.
 
     A null text counts as empty, and rows with a null id are left out; every other row gives one row. Rows that
     share an id aren't compared with each other, and only the one whose text sorts first can be a source.
@@ -104,34 +111,91 @@ def dedup_passages(
     search = _Search(shingle_words, min_words - shingle_words + 1, threshold, n_hashes, min_agreeing)
     texts = texts_of(docs).where(F.col("doc_id").isNotNull())
 
-    by_document = _links_to_first(texts, search).repartition("doc_id").sortWithinPartitions("doc_id")
-    requests = written(by_document.mapInArrow(search.requests, REQUESTS))
+    links = _links_to_first(texts, search)
+    to_first = links.selectExpr(
+        "doc_id", "place", "first.doc_id AS source_id", "shiftright(first.place, 32) AS source_centre"
+    )
+    requests = written(_by_document(to_first).mapInArrow(search.requests, REQUESTS))
     findings = written(_with_evidence(texts, requests, search).mapInArrow(search.findings, FINDINGS))
-    return _cleaned(texts, findings.where("content IS NULL").unionByName(_verbatim_repeats(findings)))
+    repeats = findings.where("source_id IS NOT NULL")
+    windows = _windows_in_doubt(links, findings.where("source_id IS NULL"), search)
+    further = _tiles(_contexts(texts, windows, repeats, search)).mapInArrow(search.further_findings, FINDINGS)
+    return _cleaned(texts, repeats.unionByName(_outermost(further)))
+
+
+def _by_document(rows: DataFrame) -> DataFrame:
+    return rows.repartition("doc_id").sortWithinPartitions("doc_id")
 
 
 def _with_evidence(texts: DataFrame, requests: DataFrame, search: _Search) -> DataFrame:
     """The texts that have requests, each with those and the blocks that they ask for as its ``evidence``."""
-    asking = requests.where("source_id IS NOT NULL")
-    involved = requests.select("doc_id").union(asking.select("source_id"))
+    involved = requests.select("doc_id").union(requests.select("source_id"))
     # Both joins below read this one shuffle of the texts. However many ask for a block, it is cut out once.
     dealt = prefiltered(texts, involved, ["doc_id"]).repartition("doc_id")
-    wanted = asking.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_set("block").alias("blocks"))
+    wanted = requests.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_set("block").alias("blocks"))
     sources = dealt.join(wanted, "doc_id").sortWithinPartitions("doc_id", "text")
     blocks = sources.mapInArrow(search.blocks, "source_id long, block long, shingles binary")
-    answered = join_lookup(asking, blocks, ["source_id", "block"], small=False)
+    answered = join_lookup(requests, blocks, ["source_id", "block"], small=False)
     evidence = F.sort_array(F.collect_list(F.struct("source_id", "block", "low", "high", "shingles")))
-    suspects = stack([answered, requests.where("source_id IS NULL")]).groupBy("doc_id").agg(evidence.alias("evidence"))
+    suspects = answered.groupBy("doc_id").agg(evidence.alias("evidence"))
     return dealt.join(suspects, "doc_id").withColumn("text_hash", F.xxhash64("text"))
 
 
-def _verbatim_repeats(findings: DataFrame) -> DataFrame:
-    """The remaining subsequences whose content also remains in an earlier document."""
-    remaining = findings.where("content IS NOT NULL").drop("source_id")
-    holders = remaining.groupBy("content").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
-    shared = written(holders.where("source_id < last_id").drop("last_id"))
-    repeats = join_lookup(prefiltered(remaining, shared, ["content"]), shared, ["content"])
-    return repeats.where("source_id < doc_id").withColumn("similarity", F.lit(1.0))
+def _windows_in_doubt(links: DataFrame, remaining: DataFrame, search: _Search) -> DataFrame:
+    """By document, the ``windows`` on either side of a match in min-hashes of a remaining and an earlier passage.
+
+    The first window of a min-hash takes no part, since all others have been compared with it.
+    """
+    first, last = (F.expr(f"shiftright(place, 32) - (shiftright(place, {bits}) & 65535)") for bits in (16, 0))
+    starts = remaining.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("starts"))
+    asks = F.exists("starts", lambda span: (span.start <= last) & (first < span.end)).eqNullSafe(True)
+    later = links.drop("first").join(starts, "doc_id", "left").select(*_names(WINDOWS), asks.alias("asks"))
+    holders = prefiltered(later, later.where("asks"), ["min_hash"])
+    couples, key = written(_by_document(holders).mapInArrow(search.couples, COUPLES)), ["min_hash", "partner"]
+
+    last_asking = F.max(F.when(F.col("asks"), F.col("doc_id")))
+    ends = couples.groupBy(key).agg(F.min("doc_id").alias("first_id"), last_asking.alias("last_id"))
+    shared = written(ends.where("first_id < last_id"))
+    matched = join_lookup(couples, shared, key).where("doc_id <= last_id")
+    roles = F.expr("bool_or(asks AND doc_id > first_id) AS asks"), F.expr("bool_or(doc_id < last_id) AS offers")
+    windows = F.collect_list(F.struct("min_hash", "place", "asks", "offers")).alias("windows")
+    return written(matched.groupBy(_names(WINDOWS)).agg(*roles).groupBy("doc_id").agg(windows))
+
+
+def _contexts(texts: DataFrame, windows: DataFrame, repeats: DataFrame, search: _Search) -> DataFrame:
+    """The windows with their shingles. Of equal offers, only that of the first document stays."""
+    removed = repeats.groupBy("doc_id").agg(F.collect_set(F.struct("text_hash", "start", "end")).alias("removed"))
+    involved = prefiltered(texts, windows, ["doc_id"]).repartition("doc_id")
+    dealt = involved.join(windows, "doc_id").join(removed, "doc_id", "left").sortWithinPartitions("doc_id", "text")
+    contexts = dealt.withColumn("text_hash", F.xxhash64("text")).mapInArrow(search.contexts, CONTEXTS)
+    asker = F.when(F.col("fresh").isNotNull(), F.col("doc_id")).alias("asker")
+    equal = contexts.groupBy("min_hash", asker, "text_hash", "origin", "shingles", "fresh")
+    return written(equal.agg(F.min("doc_id").alias("doc_id")).drop("asker"))
+
+
+def _tiles(contexts: DataFrame) -> DataFrame:
+    """The windows by ``tile``, so that each asking one meets every offer of its min-hash once."""
+    asks = F.col("fresh").isNotNull()
+    sides = {"n_rows": asks, "n_columns": ~asks}
+    n_blocks = (F.ceil(F.count_if(side) / TILE_SIDE).alias(name) for name, side in sides.items())
+    large = written(contexts.groupBy("min_hash").agg(*n_blocks).where("n_rows * n_columns > 1"))
+
+    def blocks(name: str) -> Column:
+        count = F.coalesce(name, F.lit(1))
+        own = F.array(F.pmod(F.xxhash64("doc_id", "origin", "shingles"), count))
+        return F.explode(F.when(sides[name], own).otherwise(F.sequence(F.lit(0), count - 1)))
+
+    sized = join_lookup(contexts, large, ["min_hash"], "left")
+    placed = sized.withColumn("row", blocks("n_rows")).withColumn("column", blocks("n_columns"))
+    members = placed.select(F.xxhash64("min_hash", "row", "column").alias("tile"), *_names(CONTEXTS)[1:])
+    return members.repartition("tile").sortWithinPartitions("tile", "doc_id", "shingles")
+
+
+def _outermost(passages: DataFrame) -> DataFrame:
+    """The passages that lie within no other of their text."""
+    order = Window.partitionBy("doc_id", "text_hash").orderBy("start", F.desc("end"), "source_id", F.desc("similarity"))
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return passages.withColumn("reached", reached).where("reached IS NULL OR reached < end").drop("reached")
 
 
 def _cleaned(texts: DataFrame, repeats: DataFrame) -> DataFrame:
@@ -155,7 +219,7 @@ def _cleaned(texts: DataFrame, repeats: DataFrame) -> DataFrame:
 
 
 def _links_to_first(texts: DataFrame, search: _Search) -> DataFrame:
-    """All windows but the first of each min-hash, with the ``source_id`` and ``source_centre`` of that."""
+    """All windows but the first of each min-hash, with the ``doc_id`` and ``place`` of that ``first``."""
     some_windows = texts.sample(LOAD_SHARE, seed=0).mapInArrow(search.windows, WINDOWS)
     load = measure_load(some_windows, ["min_hash"], share=LOAD_SHARE)
     is_hot = load.is_hot() if load.hot_hashes else F.lit(False)
@@ -169,9 +233,7 @@ def _links_to_first(texts: DataFrame, search: _Search) -> DataFrame:
         across_salts = links.where(is_hot).groupBy("min_hash").agg(F.min("first").alias("very_first"))
         links = links.join(F.broadcast(across_salts), "min_hash", "left")
         links = links.withColumn("first", F.coalesce("very_first", "first"))
-    return links.where(is_later).selectExpr(
-        "doc_id", "place", "first.doc_id AS source_id", "shiftright(first.place, 32) AS source_centre"
-    )
+    return links.where(is_later).select(*_names(WINDOWS), "first")
 
 
 @dataclass(frozen=True)
@@ -202,13 +264,7 @@ class _Search:
         """Join each document's links on their intervals, and ask for the source blocks around those that remain."""
         for links, offsets in whole_groups(batches, "doc_id"):
             place = links["place"].to_numpy()
-            # Each document gets a stretch of its own on one axis.
-            centre = owners_of(offsets) << 32 | place >> 32
-            first, last = centre - (place >> 16 & 0xFFFF), centre - (place & 0xFFFF)
-            low, high = common_intervals(first, last, self.n_hashes)
-            nothing, owners = pa.nulls(len(low), pa.int64()), links["doc_id"].take(offsets[low >> 32])
-            yield pa.record_batch([owners, nothing, nothing, low & 0xFFFFFFFF, high & 0xFFFFFFFF], _names(REQUESTS))
-
+            first, last = _starts_on_one_axis(place, offsets)
             foreign = np.flatnonzero(pc.not_equal(links["doc_id"], links["source_id"]))
             agreed = foreign[overlapped(first[foreign], last[foreign], self.min_agreeing)]
             kept = pa.table(links).append_column("centre", [place >> 32]).take(agreed)
@@ -232,34 +288,76 @@ class _Search:
             yield pa.record_batch({"source_id": chunk["doc_id"].take(rows), "block": numbers, "shingles": content})
 
     def findings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Verify each text against its evidence, and list its other subsequences that have no new min-hash."""
-        min_words = self.length + self.shingle_words - 1
+        """Verify each text against its evidence, and list the starts of its subsequences that still have a word."""
         for chunk in chunks(batches):
             tokens, offsets = shingles(split_words(chunk["text"]), self.shingle_words)
-            remains, rows, passages = np.zeros(len(tokens), bool), [], []
+            found = []
             for row, evidence in enumerate(chunk["evidence"].to_pylist()):
-                own = slice(offsets[row], offsets[row + 1])
-                starts, blocks = remains[own][: max(0, own.stop - own.start - self.length + 1)], []
-                for item in evidence:
-                    if item["source_id"] is None:
-                        starts[item["low"] : item["high"] + 1] = True
-                    else:
-                        blocks.append(item)
-                for passage in self._passages(tokens[own].astype(np.uint32), blocks):
-                    starts[passage.start : passage.end - min_words + 1] = False
-                    rows.append(row)
-                    passages.append(passage)
-
-            keys = chunk.select(["doc_id", "text_hash"])
-            verified = [*pa.array(passages, PASSAGE).flatten(), pa.nulls(len(rows), pa.int64())]
-            yield pa.record_batch([*keys.take(np.array(rows, int)).columns, *verified], _names(FINDINGS))
-            places = np.flatnonzero(remains)
-            owners, content = offsets.searchsorted(places, side="right") - 1, np.zeros(len(places), np.uint64)
-            for shift in (*range(0, self.length, self.shingle_words), self.length - 1):
-                content = content * GOLDEN + tokens[places + shift]
-            span = places - offsets[owners], places - offsets[owners] + min_words
-            unverified = [*span, pa.nulls(len(places), pa.int64()), np.zeros(len(places)), content.view(np.int64)]
-            yield pa.record_batch([*keys.take(owners).columns, *unverified], _names(FINDINGS))
+                own = tokens[offsets[row] : offsets[row + 1]].astype(np.uint32)
+                passages = list(self._passages(own, evidence))
+                remains = _window_sums(self._fresh(len(own), passages), self.length) > 0
+                borders = np.flatnonzero(np.diff(remains, prepend=False, append=False)).reshape(-1, 2).tolist()
+                found += [(row, item) for item in (*passages, *((start, end, None, None) for start, end in borders))]
+            yield _as_findings(chunk, found)
+
+    def couples(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Of every two windows with a common subsequence, that with the smaller min-hash.
+
+        If one agreeing hash function is enough, each window is its own partner.
+        """
+        for windows, offsets in whole_groups(batches, "doc_id"):
+            first, last = _starts_on_one_axis(windows["place"].to_numpy(), offsets)
+            one = other = order = np.argsort(first)
+            if self.min_agreeing > 1:
+                following = np.arange(1, len(order) + 1)
+                n_partners = first[order].searchsorted(last[order], side="right") - following
+                one, other = order.repeat(n_partners), order[ranges(following, n_partners)]
+            hashes, asks = windows["min_hash"].to_numpy(), windows["asks"].to_numpy(zero_copy_only=False)
+            kept = windows.select(_names(WINDOWS)).take(np.where(hashes[one] < hashes[other], one, other))
+            partners = np.maximum(hashes[one], hashes[other])
+            yield pa.record_batch([*kept.columns, partners, asks[one] & asks[other]], _names(COUPLES))
+
+    def contexts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The shingles around the ``windows`` of texts, once for each of their roles."""
+        previous = None
+        for chunk in chunks(batches):
+            tokens, offsets = shingles(split_words(chunk["text"]), self.shingle_words)
+            ids, sizes, masks = chunk["doc_id"].to_numpy(), np.diff(offsets), []
+            is_source, previous = np.append(ids[0] != previous, ids[1:] != ids[:-1]), ids[-1]
+            for size, row in zip(sizes, chunk.select(["text_hash", "removed"]).to_pylist(), strict=True):
+                own = [span for span in row["removed"] or () if span["text_hash"] == row["text_hash"]]
+                masks.append(self._fresh(size, [(span["start"], span["end"]) for span in own]))
+            fresh, rows = np.concatenate(masks), owners_of(chunk["windows"].offsets.to_numpy())
+            columns = chunk["windows"].flatten().flatten()
+            min_hash, place, asks, offers = (column.to_numpy(zero_copy_only=False) for column in columns)
+            origin = np.maximum((place >> 32) - self.length, 0)
+            lengths = np.minimum((place >> 32) + self.length + 1, sizes[rows]) - origin
+            for is_asking, role in ((True, asks), (False, offers & is_source[rows])):
+                # A window may stem from a longer text with the same id.
+                at = np.flatnonzero(role & (lengths >= self.length))
+                around, bounds = ranges(offsets[rows[at]] + origin[at], lengths[at]), offsets_of(lengths[at])
+                nothing = pa.nulls(len(at), pa.int64())
+                where = (chunk["text_hash"].take(rows[at]), origin[at]) if is_asking else (nothing, nothing)
+                mask = packed(fresh[around].view(np.uint8), bounds) if is_asking else pa.nulls(len(at), pa.binary())
+                content = packed(tokens[around].astype(np.uint32), bounds)
+                yield pa.record_batch([min_hash[at], ids[rows[at]], *where, content, mask], _names(CONTEXTS))
+
+    def further_findings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Verify the asking windows of tiles against the offers of earlier documents there."""
+        for members, tiles in whole_groups(batches, "tile"):
+            offers, found = _Offers(members, tiles), []
+            for row in offers.promising(self.length, _needed(self.length, self.threshold)).tolist():
+                origin, fresh = members["origin"][row].as_py(), np.frombuffer(members["fresh"][row].as_py(), bool)
+                for start, end, *match in offers.matches(row, fresh, self.length, self.threshold):
+                    found.append((row, Passage(origin + start, origin + end + self.shingle_words - 1, *match)))
+            yield _as_findings(members, found)
+
+    def _fresh(self, n_shingles: int, passages: list[tuple]) -> np.ndarray:
+        """Which shingles of a text have a word outside all these passages."""
+        stays = np.ones(n_shingles + self.shingle_words - 1, bool)
+        for start, end, *_ in passages:
+            stays[start:end] = False
+        return _window_sums(stays, self.shingle_words) > 0
 
     def _passages(self, own: np.ndarray, evidence: list[dict[str, Any]]) -> Iterator[Passage]:
         """Compare a text with each stretch of consecutive blocks of a source."""
@@ -273,6 +371,57 @@ class _Search:
                 yield Passage(low + start, low + end + self.shingle_words - 1, source_id, similarity)
 
 
+class _Offers:
+    """An inverted index of the offered windows among the members of some tiles, each sorted by document."""
+
+    def __init__(self, members: pa.RecordBatch, tiles: np.ndarray):
+        self._tokens, self._offsets = unpacked(members["shingles"], np.uint32)
+        self._ids, self._owners = members["doc_id"].to_numpy(), owners_of(self._offsets)
+        tile = owners_of(tiles)
+        keys = tile[self._owners] << 32 | self._tokens
+        order = np.argsort(keys, kind="stable")
+        # A posting is a token's base, which is the same throughout a tile, plus the number of a member that offers it.
+        bases, owners = owners_of(run_offsets(keys[order])) * len(members), self._owners[order]
+        self._postings = (bases + owners)[members["fresh"].is_null().to_numpy(zero_copy_only=False)[owners]]
+        documents = np.union1d(tiles, run_offsets(self._ids))
+        n_before = documents[owners_of(documents)]
+        self._bases, self._first, self._n_earlier = np.empty((3, len(keys)), np.int64)
+        first = self._postings.searchsorted(bases)
+        self._bases[order], self._first[order] = bases, first
+        self._n_earlier[order] = self._postings.searchsorted(bases + n_before[owners]) - first
+
+    def promising(self, length: int, needed: int) -> np.ndarray:
+        """The asking members with a subsequence of which earlier documents, taken together, offer enough tokens."""
+        starts = np.flatnonzero(_window_sums(self._n_earlier > 0, length) >= needed)
+        rows = np.unique(self._owners[starts[self._owners[starts] == self._owners[starts + length - 1]]])
+        return rows[~_among_sorted(self._bases[self._offsets[rows]] + rows, self._postings)]
+
+    def matches(self, row: int, fresh: np.ndarray, length: int, threshold: float) -> Iterator[Passage]:
+        """A member's similar spans, in tokens. An offer is passed over only if it can't add a ``fresh`` one."""
+        own, fresh = self._extent(row), fresh.copy()
+        # A span starts and ends with tokens of its source. To add anything, it has a fresh one or bridges some.
+        past_a_gap = np.logical_or.accumulate(fresh & np.logical_or.accumulate(~fresh))
+        counts = self._n_earlier[own] * (fresh | past_a_gap)
+        if not counts.any():
+            return
+        sources = np.unique(self._postings[ranges(self._first[own], counts)] % len(self._ids))
+        found = _among_sorted(self._bases[own, None] + sources, self._postings)
+        before = np.vstack([np.zeros(len(sources), np.int64), found.cumsum(axis=0)])
+        is_close = (before[length:] - before[:-length]).max(axis=0) >= _needed(length, threshold)
+        sources, found = sources[is_close], found[:, is_close]
+        low, high = found.argmax(axis=0), len(found) - found[::-1].argmax(axis=0)
+        while (gains := (n_fresh := offsets_of(fresh))[high] - n_fresh[low]).any():
+            best = gains.argmax()
+            high[best], source = low[best], self._tokens[self._extent(sources[best])]
+            for start, end, similarity in similar_spans(self._tokens[own], source, length, threshold):
+                if fresh[start:end].any():
+                    fresh[start:end] = False
+                    yield Passage(start, end, int(self._ids[sources[best]]), similarity)
+
+    def _extent(self, row: int) -> slice:
+        return slice(self._offsets[row], self._offsets[row + 1])
+
+
 def similar_spans(
     tokens: np.ndarray, source: np.ndarray, length: int, threshold: float
 ) -> Iterator[tuple[int, int, float]]:
@@ -281,8 +430,7 @@ def similar_spans(
     A span starts and ends with a token of the source, so that nothing around a repeat is taken for part of it.
     """
     found = _among(tokens, source)
-    needed = math.ceil(length * 2 * threshold / (1 + threshold) - 1e-9)
-    promising = np.flatnonzero(_window_sums(found, length) >= needed)
+    promising = np.flatnonzero(_window_sums(found, length) >= _needed(length, threshold))
     pending = np.split(promising, np.flatnonzero(np.diff(promising) > length) + 1) if len(promising) else []
     while pending:
         starts = pending.pop()
@@ -311,10 +459,31 @@ def _names(schema: str) -> list[str]:
     return [column.split()[0] for column in schema.split(",")]
 
 
+def _needed(length: int, threshold: float) -> int:
+    """How many tokens two spans of this length must share to reach the threshold."""
+    return math.ceil(length * 2 * threshold / (1 + threshold) - 1e-9)
+
+
+def _starts_on_one_axis(place: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last start of each window's subsequences. Each document gets a stretch of its own."""
+    centre = owners_of(offsets) << 32 | place >> 32
+    return centre - (place >> 16 & 0xFFFF), centre - (place & 0xFFFF)
+
+
+def _as_findings(rows: pa.RecordBatch, found: list[tuple[int, tuple]]) -> pa.RecordBatch:
+    """Passages, each given with the number of the row that names its text."""
+    keys = rows.select(["doc_id", "text_hash"]).take(np.array([row for row, _ in found], int))
+    passages = pa.array([passage for _, passage in found], PASSAGE)
+    return pa.record_batch([*keys.columns, *passages.flatten()], _names(FINDINGS))
+
+
 def _among(values: np.ndarray, members: np.ndarray) -> np.ndarray:
-    if not len(members):
-        return np.zeros(len(values), bool)
-    ordered = np.sort(members)
+    return _among_sorted(values, np.sort(members))
+
+
+def _among_sorted(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    if not len(ordered):
+        return np.zeros(values.shape, bool)
     return ordered.take(ordered.searchsorted(values), mode="clip") == values
 
 

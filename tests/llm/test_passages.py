@@ -5,6 +5,7 @@ from __future__ import annotations
 from itertools import pairwise
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -87,6 +88,41 @@ def test_a_repeat_is_found_though_every_one_of_its_shingles_first_occurs_elsewhe
     assert found == list(enumerate([*texts[:-1], "second "]))
 
 
+def edited_families(n_families: int) -> list[str]:
+    """For each passage three loose variants, then the passage itself, then a close variant."""
+    texts = []
+    for seed in range(0, 10 * n_families, 10):
+        passage = prose(seed, 60)
+        texts += [*(edited(passage, seed + number, 3) for number in (1, 2, 3)), passage, edited(passage, seed + 4, 1)]
+    return texts
+
+
+def plainly_similar(texts: list[str], threshold: float) -> set[int]:
+    """The texts that have 50 words in a row, with shared runs at both ends, like as many of an earlier text."""
+    runs = [list(zip(*(text.split()[shift:] for shift in range(5)), strict=False)) for text in texts]
+    sets, similar = list(map(set, runs)), set()
+    for later, ours in enumerate(runs):
+        for earlier in (number for number in range(later) if sets[number] & sets[later]):
+            theirs = [set(runs[earlier][at : at + 46]) for at in range(len(runs[earlier]) - 45)]
+            starts = [at for at in range(len(ours) - 45) if {ours[at], ours[at + 45]} <= sets[earlier]]
+            spans = [set(ours[at : at + 46]) for at in starts]
+            if any(len(span & other) / len(span | other) >= threshold for span in spans for other in theirs):
+                similar.add(later)
+    return similar
+
+
+@pytest.mark.parametrize("tile_side", [2, 4096])
+def test_near_repeats_are_found_though_looser_variants_come_first(spark, monkeypatch, tile_side):
+    monkeypatch.setattr("signalloom.llm.passages.TILE_SIDE", tile_side)
+    texts = edited_families(60)
+    found = dedup_passages(documents(spark, enumerate(texts))).where("n_removed_words > 0").collect()
+    assert set(range(4, len(texts), 5)) <= plainly_similar(texts, 0.8) <= {row.doc_id for row in found}
+    for row in found:
+        for start, end, source_id, similarity in row.passages:
+            runs = runs_of(texts[row.doc_id][start:end], 5)
+            assert source_id < row.doc_id and len(runs & runs_of(texts[source_id], 5)) / len(runs) >= similarity >= 0.8
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long, echo = prose(1, 60_000), "la " * 5000
     rows = [(1, long), (1, long), (2, edited(long, 1, 20)), (None, long), (3, None), (4, ""), (5, echo), (6, echo)]
