@@ -3,11 +3,13 @@
 The smallest line hash in each window of ``min_run`` lines is a fingerprint, so two equal runs of that
 length are certain to share one. Each fingerprint is joined to its first position in the corpus, and
 the match is extended in both directions. Neighbouring fingerprints are never more than a window apart,
-so their matches add up to runs of any length.
+so their matches add up to runs of any length. Lines that count on their own are joined on their hash.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +27,27 @@ PLACE = (*DOCUMENT, "line")
 PLACES_PER_SALT = 100
 
 
-def dedup_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
-    """Delete every line in a run of ``min_run`` or more lines that also starts at an earlier place.
+@dataclass(frozen=True)
+class RunRule:
+    """What counts as a run of lines. A short and rare line among new ones doesn't, since it may recur by chance.
+
+    Attributes:
+        min_run: This many lines in a row are a run, however short they are.
+        single_lines: Whether a line is a run by itself if it is long, frequent or its document's only one.
+        long_chars: A line of this many characters is long.
+        frequent_documents: A line that this many documents have is frequent.
+    """
+
+    min_run: int = 2
+    single_lines: bool = True
+    long_chars: int = 40
+    frequent_documents: int = 5
+
+
+def dedup_lines(docs: DataFrame, rule: RunRule | int | None = None) -> DataFrame:
+    """Delete every line in a run that also starts at an earlier place.
+
+    The ``rule`` says what a run is; a plain number stands for that many lines in a row and nothing else.
 
     Earlier means in a document with a smaller id, or higher up in the same one. Lines are compared without
     the white space around them. Blank lines don't count, and share the fate of the line above them.
@@ -38,21 +59,25 @@ def dedup_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
     Returns:
         ``doc_id``, ``n_lines`` before deletion, ``n_removed_lines``, and the remaining ``text``.
     """
-    return _deduplicated(docs.select("doc_id", "text"), min_run).select("doc_id", "n_lines", "n_removed_lines", "text")
+    return _deduplicated(docs.select("doc_id", "text"), rule).select("doc_id", "n_lines", "n_removed_lines", "text")
 
 
-def drop_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, rule: RunRule | int | None = None) -> DataFrame:
     """The rows with all their columns and the texts that :func:`dedup_lines` leaves, but for those it empties."""
-    remaining = _deduplicated(docs, min_run).where("n_removed_lines = 0 OR n_removed_lines < n_lines")
+    remaining = _deduplicated(docs, rule).where("n_removed_lines = 0 OR n_removed_lines < n_lines")
     return remaining.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _deduplicated(docs: DataFrame, min_run: int) -> DataFrame:
-    if min_run < 1:
+def _deduplicated(docs: DataFrame, rule: RunRule | int | None) -> DataFrame:
+    rule = RunRule(rule, single_lines=False) if isinstance(rule, int) else rule or RunRule()
+    if rule.min_run < 1:
         raise ValueError("min_run must be at least 1")
     keyed = docs.select(whole_row(docs), "doc_id", F.xxhash64("text").alias("text_hash"))
-    runs = _repeated_runs(keyed.where(F.col("doc_id").isNotNull()), min_run)
+    known = keyed.where(F.col("doc_id").isNotNull())
+    runs = _repeated_runs(known, rule.min_run)
     numbers = runs.select(*DOCUMENT, F.explode(F.sequence("first_line", "last_line")).alias("line"))
+    if rule.single_lines:
+        numbers = numbers.union(_repeated_single_lines(known, rule))
     removals = written(numbers.groupBy(*DOCUMENT).agg(F.collect_set("line").alias("removed")))
     # Only the texts that may lose a line are shuffled.
     flagged = may_be_among(keyed, removals, ["doc_id"], "in_doubt")
@@ -99,6 +124,18 @@ def _repeated_runs(keyed: DataFrame, min_run: int) -> DataFrame:
     return like_first.union(like_another).toDF(*DOCUMENT, "first_line", "last_line")
 
 
+def _repeated_single_lines(keyed: DataFrame, rule: RunRule) -> DataFrame:
+    """Each ``line`` that came earlier and is long, frequent or its document's only one."""
+    contents, content = F.col("contents"), F.col("content")
+    split = keyed.select(*DOCUMENT, F.transform(F.split("row.text", LINE_BREAK), _content).alias("contents"))
+    counted = split.withColumn("n_lines", F.size(contents) - (contents[0] == "").cast("int"))
+    lines = counted.select(*DOCUMENT, "n_lines", F.posexplode_outer(contents).alias("line", "content"))
+    is_run = ((F.length(content) >= rule.long_chars) | (F.col("n_lines") == 1)).alias("is_run")
+    places = written(lines.where(content != "").select(*PLACE, F.xxhash64(content).alias("hash"), is_run))
+    later = _later_places(places, "hash", is_frequent=F.count_distinct(*DOCUMENT) >= rule.frequent_documents)
+    return later.where("is_run OR is_frequent").select(*PLACE)
+
+
 def _fingerprints(keyed: DataFrame, min_run: int) -> DataFrame:
     """The window minima, each with its ``line`` and the ``context`` of hashes that its windows can reach."""
     hashes = F.col("hashes")
@@ -121,16 +158,17 @@ def _fingerprints(keyed: DataFrame, min_run: int) -> DataFrame:
     return hashed.select(*DOCUMENT, F.inline(F.transform(chosen, fingerprint)))
 
 
-def _later_places(places: DataFrame, key: str, *carried: str) -> DataFrame:
-    """All places of each key but the first, each with that ``first`` place and its ``carried`` columns."""
-    groups = places.groupBy(key).agg(F.min(F.struct(*PLACE, *carried)).alias("first"), F.count("*").alias("n"))
+def _later_places(places: DataFrame, key: str, *carried: str, **totals: Column) -> DataFrame:
+    """All places of each key but the first, with that ``first`` place, its ``carried`` columns and the key's totals."""
+    aggregates = {"first": F.min(F.struct(*PLACE, *carried)), "n": F.count("*"), **totals}
+    groups = places.groupBy(key).agg(*(value.alias(name) for name, value in aggregates.items()))
     repeated, spark = written(groups.where("n > 1")), places.sparkSession
     n_places = repeated.agg(F.sum("n")).first()[0] or 0
     salted = repeated.withColumn("n_salts", F.ceil(F.col("n") / max(n_places / shuffle_tasks(spark), PLACES_PER_SALT)))
     # There can't be more keys that outweigh an average task than there are tasks.
     hot = F.broadcast(salted.where("n_salts > 1").select(key, "n_salts"))
     salt = F.pmod(F.xxhash64(*PLACE), F.coalesce("n_salts", F.lit(1)))
-    firsts = salted.select(key, "first", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt"))
+    firsts = salted.select(key, "first", *totals, F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt"))
     joined = places.join(hot, key, "left").withColumn("salt", salt).join(firsts, [key, "salt"])
     return joined.where(F.struct(*PLACE) != F.struct(*(f"first.{name}" for name in PLACE)))
 

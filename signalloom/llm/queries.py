@@ -62,7 +62,7 @@ def quality_ratings(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Every document without the runs of three or more lines that came earlier in the corpus."""
+    """Every document without the runs of lines, and the long, frequent or only lines, that came earlier."""
     return dedup_lines(read_table(spark, corpus_dir))
 
 

@@ -44,6 +44,20 @@ def test_the_sample_corpus_matches_its_sql(spark, sample_dir):
     assert_same_rows(deduplicated_lines(spark, sample_dir).toArrow(), expected)
 
 
+def test_two_lines_are_a_run_and_so_is_a_long_frequent_or_only_line(spark, any_size):
+    long = paragraphs(1, 1, 60)
+    texts = [f"a\nb\n{long}\nrare\nmenu", "c\na\nb", f"d\n{long}\ne", "\n rare\n", "f\nrare"]
+    texts += [f"menu\n{number}" for number in range(4)]
+    expected = list(enumerate([texts[0], "c", "d\ne", "", "f\nrare", *"0123"]))
+    docs = documents(spark, enumerate(texts))
+    with duckdb.connect() as connection:
+        connection.register("documents", docs.select("doc_id", "text").toArrow())
+        by_sql = connection.sql(sql_file(deduplicated_lines).read_text()).select("doc_id, text").fetchall()
+    assert rows_of(dedup_lines(docs), "doc_id", "text") == sorted(by_sql) == expected
+    with_copies = documents(spark, [*enumerate(texts), *[(4, texts[4])] * 5])
+    assert set(rows_of(drop_repeated_lines(with_copies), "doc_id", "text")) == {row for row in expected if row[1]}
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long, spaced = paragraphs(1, 20_000, 2), "\n \nnew\n\n a\r\n\nb\nc \n\nend\n"
     rows = [(1, "a\nb\nc"), (1, "a\nb\nc"), (None, "a\nb\nc"), (2, spaced), (3, None), (4, ""), (5, "\n\n\n\n")]
