@@ -53,9 +53,18 @@ DROPPED_SPACER_COST = 0.0
 KEPT_SPACER_COST = 4.0
 DOUBLING_COST = 2.0
 STRETCHING_COST = 0.5
+# Plain words have doubled letters too. A pair is in doubt if it leads to a symbol this costly, about one in 150.
+UNLIKELY_COST = 5.0
 
 _LETTER = rf"(?:[^\W_]|[{re.escape(''.join(LOOKALIKES))}])"
-_SPACED_OUT = re.compile(rf"{_LETTER}([{re.escape(SPACERS)}])(?:{_LETTER}\1)+{_LETTER}(?![^\W_]|[@$'])")
+_SPACER = f"[{re.escape(SPACERS)}]"
+_WORD_END = r"(?![^\W_]|[@$'])"
+# Gaps that start alike are preferred to mixed ones, so that a word of one letter beside them stays apart.
+_SPACED_OUT = re.compile(
+    rf"{_LETTER}(?=({_SPACER}))(?:\1{_SPACER}*+{_LETTER}){{2,}}{_WORD_END}"
+    rf"|{_LETTER}(?! +{_LETTER}(?! )(?=({_SPACER}))(?:\2{_SPACER}*+{_LETTER}){{2}})"
+    rf"(?:{_SPACER}++{_LETTER}){{2,}}{_WORD_END}"
+)
 _WORD = re.compile(rf"{_LETTER}+")
 
 
@@ -151,18 +160,35 @@ class Restorer:
         return self._costs[gram] if gram else 0.0, gram % HISTORIES if symbol else 0
 
     def _suspicious_words(self, text: str) -> np.ndarray:
-        """The starts of words that mix letters with look-alikes, have a letter thrice, or begin spaced-out letters."""
+        """The starts of words with look-alikes among letters, a letter thrice or oddly twice, or spaced-out letters."""
         points = _code_points(f"\n{text}\n\n\n\n\n")
-        letter = self._symbols.take(points, mode="clip") > 0
+        symbols = self._symbols.take(points, mode="clip")
+        letter = symbols > 0
         lookalike, spacer = self._is_lookalike.take(points, mode="clip"), self._is_spacer.take(points, mode="clip")
         inside = letter | lookalike
         alone = inside[1:-1] & ~inside[:-2] & ~inside[2:]
         suspicious = letter[1:-1] & (lookalike[:-2] | lookalike[2:])
-        suspicious |= letter[1:-1] & (points[1:-1] == points[:-2]) & (points[1:-1] == points[2:])
-        suspicious[:-4] |= alone[:-4] & spacer[2:-4] & alone[2:-2] & spacer[4:-2] & inside[5:-1]
+        doubled = np.flatnonzero(letter[1:] & (points[1:] == points[:-1])) + 1
+        suspicious[doubled[(points[doubled] == points[doubled + 1]) | self._is_unlikely(symbols, doubled)] - 1] = True
+        singles = np.flatnonzero(alone & spacer[2:])
+        gap_ends = np.flatnonzero(spacer[:-1] & ~spacer[1:])
+        following = gap_ends[gap_ends.searchsorted(singles, side="right")]
+        suspicious[singles[:-1][(following[:-1] == singles[1:]) & inside[following[1:] + 1]]] = True
         starts = np.flatnonzero(inside[1:] & ~inside[:-1])
         return starts[np.searchsorted(starts, np.flatnonzero(suspicious), side="right") - 1]
 
+    def _is_unlikely(self, symbols: np.ndarray, doubled: np.ndarray) -> np.ndarray:
+        """For the second letter of each pair, whether the model finds any gram unlikely that holds the pair."""
+        grams, unlikely, in_word = np.zeros(len(doubled), np.int64), np.zeros(len(doubled), bool), True
+        for shift in range(1 - ORDER, ORDER - 1):
+            symbol = symbols.take(doubled + shift, mode="clip")
+            grams = grams % HISTORIES << SYMBOL_BITS | symbol
+            if shift >= 0:
+                unlikely |= in_word & (self._costs.obj[grams] > UNLIKELY_COST)
+                in_word &= symbol > 0
+            grams *= symbol > 0
+        return unlikely
+
 
 def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
     """For each character, its readings with the channel's cost of each."""

@@ -26,7 +26,11 @@ DISGUISES = {
     "c.l.0.w.n": "clown",
     "stuuuuupid": "stupid",
     "worthlesssss": "worthless",
+    "i. d. i. o. t": "idiot",
+    "c  l  o   w  n": "clown",
+    "s.t-u_p * i.d": "stupid",
 }
+DOUBLINGS = {"stuupid": "stupid", "iiddiioott": "idiot", "wortthless": "worthless"}
 
 
 def labels(spark, rows):
@@ -38,7 +42,7 @@ def restorer(spark) -> Restorer:
     return Restorer(character_model(documents(spark, CORPUS)))
 
 
-@pytest.mark.parametrize(("disguise", "word"), [*DISGUISES.items(), ("goooood", "good")])
+@pytest.mark.parametrize(("disguise", "word"), [*DISGUISES.items(), *DOUBLINGS.items(), ("goooood", "good")])
 def test_disguises_are_undone_in_their_context(restorer, disguise, word):
     assert restorer.restore(f"You {disguise}!! Yes,\n{disguise}") == f"you {word}!! yes,\n{word}"
 
@@ -49,6 +53,10 @@ def test_plain_text_is_left_alone(restorer, text):
     assert restorer.restore(f"{prose(1, 50)}\n{text}") == f"{prose(1, 50)}\n{text}"
 
 
+def test_usual_double_letters_and_a_word_of_one_letter_stay_beside_a_disguise(restorer):
+    assert restorer.restore("good, a c. l. o. w. n, worthless") == "good, a clown, worthless"
+
+
 @pytest.mark.parametrize("stretch", ["1d10t", "a l 1 y", "sst000p", "c|0wnnn", "é3ß"])
 def test_decoding_finds_the_cheapest_of_all_paths(restorer, stretch):
     def cost(path: tuple[tuple[str, float], ...]) -> float:
