@@ -9,6 +9,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -23,21 +24,38 @@ CELLS_PER_STEP = 1 << 20
 Cursor = tuple[int, int, int, float]
 
 
+class Collection(NamedTuple):
+    """The size of a collection of entries, their mean length, and how many ``holders`` some ``terms`` have in it."""
+
+    n_entries: int
+    mean_length: float
+    terms: np.ndarray
+    holders: np.ndarray
+
+    def rarity(self, terms: np.ndarray) -> np.ndarray:
+        """The inverse document frequency of each of some listed terms."""
+        order = np.argsort(self.terms)
+        holders = self.holders[order[self.terms.searchsorted(terms, sorter=order)]]
+        return np.log1p((self.n_entries - holders + 0.5) / (holders + 0.5))
+
+
 class Bm25Index:
     """An index of entries, which are non-empty lists of 64-bit terms laid end to end.
 
     Scores are scaled for each entry, so that one threshold suits short and long ones: 1 is what the entry scores
     on all its own terms, or on ``full_terms`` average ones if it has more.
+
+    Entries that are part of a larger ``collection`` score as they would in an index of all of it.
     """
 
-    def __init__(self, terms: np.ndarray, offsets: np.ndarray, full_terms: int):
+    def __init__(self, terms: np.ndarray, offsets: np.ndarray, full_terms: int, collection: Collection | None = None):
         lengths, n_entries = np.diff(offsets), len(offsets) - 1
         self.vocabulary, codes = np.unique(terms, return_inverse=True)
         pairs, frequency = np.unique(codes * n_entries + owners_of(offsets), return_counts=True)
         term, self.entries = np.divmod(pairs, n_entries)
-        holders = np.bincount(term)[term]
-        rarity = np.log1p((n_entries - holders + 0.5) / (holders + 0.5))
-        raw = rarity * frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * lengths[self.entries] / lengths.mean()))
+        whole = collection or Collection(n_entries, lengths.mean(), self.vocabulary, np.bincount(term))
+        damping = K1 * (1 - B + B * lengths[self.entries] / whole.mean_length)
+        raw = whole.rarity(self.vocabulary)[term] * frequency * (K1 + 1) / (frequency + damping)
         self.weights = raw * (np.maximum(1, lengths / full_terms) / np.bincount(self.entries, raw))[self.entries]
 
         # A slice is the part of one term's postings that lies in one block.

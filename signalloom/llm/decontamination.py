@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from signalloom.llm.batches import chunks, offsets_of, owners_of, ranges, whole_row, whole_text
-from signalloom.llm.bm25 import Bm25Index
-from signalloom.llm.words import shingles, split_terms
+from signalloom.llm.bm25 import Bm25Index, Collection
+from signalloom.llm.words import Words, shingles, split_terms
 from signalloom.operators.skew import join_lookup, may_be_among
 from signalloom.session import written
 from signalloom.sources.archive import stack
@@ -50,7 +50,8 @@ class LeakRule:
         min_words: Fewer matched words are never a leak, since they could be chance.
         min_score: The retrieval threshold. A verbatim leak of the least size scores about 0.5.
         index_bytes: The item text in one broadcast index. A larger benchmark is dealt into parts of about this
-            size, each with its own term weights and its own pass over the documents.
+            size, each with its own pass over the documents. Term weights are those of the whole benchmark, so
+            that no result depends on this size.
     """
 
     run_words: int = 5
@@ -112,17 +113,51 @@ def _with_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
 
 def _leaks_by_content(keyed: DataFrame, items: DataFrame, n_parts: int, rule: LeakRule) -> DataFrame:
     """Each ``content`` that has ``leaks``. Each index is released before the next one is built."""
-    part, passes = F.pmod(F.xxhash64(*items.columns), F.lit(n_parts)), []
-    for number in range(n_parts):
-        index = _shared_index(items.where(part == number), rule)
+    dealt, passes = items.withColumn("part", F.pmod(F.xxhash64(*items.columns), F.lit(n_parts))), []
+    for number, collection in enumerate(_collections(dealt, n_parts)):
+        index = _shared_index(dealt.where(F.col("part") == number), rule, collection)
         found = keyed.select("content", F.posexplode(_search(index)).alias("position", "leak"))
         passes.append(written(found.distinct()))
         index.destroy()
     return written(stack(passes).groupBy("content").agg(F.sort_array(F.collect_list("leak")).alias("leaks")))
 
 
-def _shared_index(items: DataFrame, rule: LeakRule) -> Broadcast[ItemIndex]:
-    return items.sparkSession.sparkContext.broadcast(ItemIndex(items.toArrow(), rule))
+def _collections(items: DataFrame, n_parts: int) -> Iterator[Collection]:
+    """For each ``part`` in turn, the statistics of all items, with just the terms of that part."""
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            terms, offsets, owners = _entries(_item_words(batch))
+            lists = pa.ListArray.from_arrays(offsets, terms.view(np.int64))
+            yield pa.record_batch({"part": batch["part"].take(owners), "terms": lists})
+
+    listed = written(items.mapInArrow(entries, "part long, terms array<long>"))
+    n_entries, mean_length = listed.agg(F.count("*"), F.avg(F.size("terms"))).first()
+    postings = listed.select("part", F.explode(F.array_distinct("terms")).alias("term"))
+    totals = postings.groupBy("term").agg(F.count("*").alias("holders"), F.collect_set("part").alias("parts"))
+    by_part = written(totals.select("term", "holders", F.explode("parts").alias("part")))
+    for number in range(n_parts):
+        own = by_part.where(F.col("part") == number).toArrow()
+        yield Collection(n_entries, mean_length, own["term"].to_numpy().view(np.uint64), own["holders"].to_numpy())
+
+
+def _shared_index(items: DataFrame, rule: LeakRule, collection: Collection | None = None) -> Broadcast[ItemIndex]:
+    return items.sparkSession.sparkContext.broadcast(ItemIndex(items.toArrow(), rule, collection))
+
+
+def _item_words(items: pa.Table | pa.RecordBatch) -> Words:
+    pairs = zip(items["question"].to_pylist(), items["answer"].to_pylist(), strict=True)
+    return split_terms(pa.array(map(" ".join, pairs), pa.string()))
+
+
+def _entries(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The terms of some items, the offsets of the index entries in them, and the item of each entry."""
+    terms, offsets = shingles(words, TERM_WORDS)
+    n_terms = np.diff(offsets)
+    n_parts = -(-n_terms // STRIDE)
+    item = owners_of(offsets_of(n_parts))
+    starts = offsets[item] + ranges(np.zeros(1, np.int64), n_parts) * n_terms[item] // n_parts[item]
+    return terms, np.append(starts, len(terms)), item
 
 
 def _search(index: Broadcast[ItemIndex]) -> Column:
@@ -136,19 +171,14 @@ def _search(index: Broadcast[ItemIndex]) -> Column:
 class ItemIndex:
     """Benchmark items, ready to be searched for in texts."""
 
-    def __init__(self, items: pa.Table, rule: LeakRule):
+    def __init__(self, items: pa.Table, rule: LeakRule, collection: Collection | None = None):
         self._rule, self._ids = rule, items["item_id"].to_pylist()
-        questions, answers = items["question"].to_pylist(), items["answer"].to_pylist()
-        words = split_terms(pa.array(map(" ".join, zip(questions, answers, strict=True)), pa.string()))
+        words = _item_words(items)
         self._words, self._word_offsets = shingles(words, 1)
-        self._question_lengths = split_terms(pa.array(questions, pa.string())).counts
-
-        terms, offsets = shingles(words, TERM_WORDS)
-        n_terms = np.diff(offsets)
-        n_parts = -(-n_terms // STRIDE)
-        self._entry_items = item = owners_of(offsets_of(n_parts))
-        starts = offsets[item] + ranges(np.zeros(1, np.int64), n_parts) * n_terms[item] // n_parts[item]
-        self._index = Bm25Index(terms, np.append(starts, len(terms)), 2 * rule.enough_words) if len(terms) else None
+        self._question_lengths = split_terms(pa.array(items["question"].to_pylist(), pa.string())).counts
+
+        terms, offsets, self._entry_items = _entries(words)
+        self._index = Bm25Index(terms, offsets, 2 * rule.enough_words, collection) if len(terms) else None
 
     def leaks(self, texts: pa.Array) -> list[list[Leak]]:
         """The leaks in each text."""

@@ -91,6 +91,15 @@ def test_a_benchmark_beyond_one_index_filters_alike_and_the_result_needs_no_inde
     assert "Python" not in plan_of(kept)
 
 
+def test_scores_do_not_depend_on_the_number_of_indexes(spark):
+    questions = [f"{prose(seed % 3, 9)} {prose(seed + 10, 4 + 7 * seed)}" for seed in range(12)]
+    benchmark = items(spark, [(number, question, None) for number, question in enumerate([*questions, None])])
+    docs = documents(spark, enumerate(" ".join(text.split()[:n]) for text in questions for n in (10, 13, 20)))
+    in_one = rows_of(find_leaks(docs, benchmark))
+    assert any(contaminated for _, contaminated, _ in in_one)
+    assert rows_of(find_leaks(docs, benchmark, LeakRule(index_bytes=1000))) == in_one
+
+
 def test_empty_tables_give_no_leaks(spark):
     assert find_leaks(documents(spark, []), items(spark, [(1, "a b", "c")])).collect() == []
     assert rows_of(find_leaks(documents(spark, [(1, "a b c")]), items(spark, []))) == [(1, False, [])]
