@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -40,14 +40,23 @@ def side_by_side(
     layout: Mapping[str, Signal],
     keys: Sequence[str] = (),
     events: DataFrame | None = None,
+    *,
+    packed: bool = False,
 ) -> DataFrame:
     """One row per key and instant, and one column per signal with its first-logged reading there.
 
     ``readings`` holds the signals' rows by value type. The keys and instants of ``events`` get a row
     even if no signal has a reading there, and are marked in a further column ``event_flag``.
+
+    If ``packed``, the signals of a value type share one column ``<value type>_samples``: a map from the names
+    of those that have a reading to that reading. The table then grows with the readings, not with rows times signals.
     """
     index = ["ts_ns", *keys]
-    if len(layout) <= FEW_COLUMNS:
+    if packed:
+        parts = [_first_by_label(rows, kind, layout.items(), "STRING", index) for kind, rows in readings.items()]
+        aggregates = {f"{kind}_samples": _by_label(F.col("_label"), F.col(kind), ordered=True) for kind in readings}
+        columns = list(map(F.col, aggregates))
+    elif len(layout) <= FEW_COLUMNS:
         parts = [as_cells(readings, layout)] if layout else []
         aggregates, columns = first_logged_cells(layout), list(map(named, layout))
     else:
@@ -126,6 +135,20 @@ def filled_cells(table: DataFrame, layout: Mapping[str, Signal], keys: Sequence[
     return stack([table.select(*keys).limit(0), blank, *parts])
 
 
+def packed_cells(table: DataFrame, layout: Mapping[str, Signal], keys: Sequence[str], role: str) -> DataFrame:
+    """:func:`filled_cells` for signals that are packed into the maps ``<value type>_<role>``."""
+    parts = [
+        table.select(*keys, F.explode(f"{value_type}_{role}").alias("variable_name", f"{value_type}_reading"))
+        for value_type in dict.fromkeys(signal.value_type for signal in layout.values())
+    ]
+    cells = stack([filled_cells(table, {}, keys), *parts])
+    if aliases := [(name, signal.name) for name, signal in layout.items() if name != signal.name]:
+        lookup = small_table(table.sparkSession, aliases, "variable_name STRING, _signal STRING")
+        joined = cells.join(F.broadcast(lookup), "variable_name", "left")
+        return joined.withColumn("variable_name", F.coalesce("_signal", "variable_name")).select(cells.columns)
+    return cells
+
+
 def column_sources(entries: DataFrame) -> list[Row]:
     """Collect rows that are each to become a column. Refuses more than the session's limit, if it has one."""
     limit = column_limit(entries.sparkSession)
@@ -157,15 +180,22 @@ def labels_of(layout: Mapping[str, Signal]) -> dict[Signal, int]:
 
 def labelled_samples(rows: DataFrame, value_type: str, labels: Mapping[Signal, int], index: Sequence[str]) -> DataFrame:
     """The first-logged reading per index and ``_label``. The broadcast is no larger than the table's schema."""
-    entries = [(signal.system, signal.name, labels[signal]) for signal in labels if signal.value_type == value_type]
-    lookup = small_table(rows.sparkSession, entries, "system_name STRING, variable_name STRING, _label INT")
+    return _first_by_label(rows, value_type, ((label, signal) for signal, label in labels.items()), "INT", index)
+
+
+def _first_by_label(
+    rows: DataFrame, value_type: str, labels: Iterable[tuple[int | str, Signal]], label_type: str, index: Sequence[str]
+) -> DataFrame:
+    entries = [(signal.system, signal.name, label) for label, signal in labels if signal.value_type == value_type]
+    lookup = small_table(rows.sparkSession, entries, f"system_name STRING, variable_name STRING, _label {label_type}")
     cells = rows.join(F.broadcast(lookup), list(SIGNAL)).groupBy(*index, "_label")
     return cells.agg(F.min_by("reading", "logged_at").alias(value_type))
 
 
-def _by_label(label: Column, value: Column) -> Column:
+def _by_label(label: Column, value: Column, *, ordered: bool = False) -> Column:
     """Aggregate: the non-null values as a map by their labels, which must be unique in the group.
 
     A group thus has at most one entry per column, and wide rows travel without their empty cells.
     """
-    return F.map_from_entries(F.collect_list(F.when(value.isNotNull(), F.struct(label, value))))
+    entries = F.collect_list(F.when(value.isNotNull(), F.struct(label, value)))
+    return F.map_from_entries(F.sort_array(entries) if ordered else entries)

@@ -11,7 +11,7 @@ state is a filled column of every row. For the states of all devices, :func:`mer
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from signalloom.operators.states import StateLog, carry_states
 from signalloom.plans.catalog.lookup import Selection, resolve
 from signalloom.plans.runs.records import RunChoice, completed_runs
 from signalloom.session import small_table
-from signalloom.sources.archive import Archive, Layout
+from signalloom.sources.archive import VALUE_TYPES, Archive, Layout
 
 FEW_STATES = 8
 
@@ -59,15 +59,25 @@ def merge_window(
 
 
 def merge_runs(
-    archive: Archive, runs: RunChoice, states: Selection, sampled: Selection, *, bin_width: Duration | None = None
+    archive: Archive,
+    runs: RunChoice,
+    states: Selection,
+    sampled: Selection,
+    *,
+    bin_width: Duration | None = None,
+    pack_sampled: bool = False,
 ) -> DataFrame:
     """The merged tables of completed runs, all in one job, with the ``run_no`` from the run records.
 
     With ``bin_width`` the bins are counted from each run's start. The centre of a run's last bin
     may lie past its end; such a row keeps the states that the run ended with. Patterns that match
     nothing give no columns.
+
+    For thousands of signals, ``pack_sampled`` puts the sampled ones under their names into one map per value type,
+    such as ``scalar_samples``, in which a signal without a value takes no room.
     """
-    states, sampled = resolve_merge(archive, states, sampled, reserved=["run_no", "start_ns", "end_ns"])
+    maps = [f"{value_type}_samples" for value_type in VALUE_TYPES if pack_sampled]
+    states, sampled = resolve_merge(archive, states, sampled, reserved=["run_no", "start_ns", "end_ns", *maps])
     periods = Periods.of(completed_runs(archive, runs))
     if not states and not sampled:
         return small_table(archive.spark, [], "run_no BIGINT, ts_ns BIGINT, event_flag BOOLEAN")
@@ -76,12 +86,13 @@ def merge_runs(
     run = ["run_no", "end_ns"]
     if bin_width is not None:
         readings = _bin_means(readings, bin_centre(F.col("ts_ns"), duration_ns(bin_width), F.col("start_ns")), run)
+    columns = _columns(states, _maps(sampled, "samples") if pack_sampled else sampled)
     if not states:
-        rows = side_by_side(readings, sampled, run).withColumn("event_flag", F.lit(False))
-        return rows.select("run_no", *_columns(states, sampled))
+        rows = side_by_side(readings, sampled, run, packed=pack_sampled).withColumn("event_flag", F.lit(False))
+        return rows.select("run_no", *columns)
     log = _state_log(archive, states, periods.extent)
-    rows = side_by_side(readings, sampled, run, events=periods.holding(log.instants))
-    return log.attach(rows, at=F.least("ts_ns", F.col("end_ns") - 1)).select("run_no", *_columns(states, sampled))
+    rows = side_by_side(readings, sampled, run, events=periods.holding(log.instants), packed=pack_sampled)
+    return log.attach(rows, at=F.least("ts_ns", F.col("end_ns") - 1)).select("run_no", *columns)
 
 
 def merge_devices(archive: Archive, states: Layout, sampled: Layout) -> DataFrame:
@@ -107,7 +118,11 @@ def _state_log(archive: Archive, states: Layout, window: TimeWindow) -> StateLog
     return (StateLog if len(states) <= FEW_STATES else ManyStates).of(archive, states, window)
 
 
-def _columns(states: Layout, sampled: Layout) -> list[Column]:
+def _maps(layout: Layout, role: str) -> list[str]:
+    return list(dict.fromkeys(f"{signal.value_type}_{role}" for signal in layout.values()))
+
+
+def _columns(states: Iterable[str], sampled: Iterable[str]) -> list[Column]:
     return [named(name) for name in ("ts_ns", *states, *sampled, "event_flag")]
 
 

@@ -47,11 +47,10 @@ def last_run_merge_by_patterns(spark: SparkSession, archive_dir: str, target: st
 
 def run_store_by_patterns(spark: SparkSession, archive_dir: str, target: str | None = None) -> DataFrame:
     """Store each completed run with the ring and magnet signals that patterns select, and list the values stored."""
-    archive, store = Archive(spark, archive_dir), RunStore(spark, target or fresh_folder(spark, "run-store"))
-    store.store(archive, None, RING_STATES, RING_AND_MAGNET_SAMPLES)
-    stored, layout = spark.read.schema(store.table.schema()).parquet(store.table.path), store.signals()
-    with_mode = stored.withColumn("mode_name", store.mode())
-    cells = filled_cells(with_mode, layout, ["run_no", "ts_ns", "mode_name", "event_flag"])
+    store = RunStore(spark, target or fresh_folder(spark, "run-store"), pack_sampled=True)
+    store.store(Archive(spark, archive_dir), None, RING_STATES, RING_AND_MAGNET_SAMPLES)
+    stored = spark.read.schema(store.table.schema()).parquet(store.table.path)
+    cells = store.cells(stored.withColumn("mode_name", store.mode()), ["run_no", "ts_ns", "mode_name", "event_flag"])
     reading = F.coalesce("scalar_reading", finite_sum(F.col("vector_reading"))).alias("reading")
     return cells.select("run_no", "ts_ns", "variable_name", reading, "string_reading", "mode_name", "event_flag")
 

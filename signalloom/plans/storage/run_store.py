@@ -10,8 +10,10 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from signalloom.functions.names import named
+from signalloom.operators.reshape import filled_cells, packed_cells
 from signalloom.plans.alignment.merge import merge_runs, resolve_merge
 from signalloom.plans.catalog.lookup import Selection
 from signalloom.plans.runs.records import RunChoice, requested_runs
@@ -41,6 +43,8 @@ class RunStore:
             store was written with, or else ``mode_name`` or ``RUN:MODE``.
         runs_per_write: How many runs are committed together, and so the most work that a stop can cost.
         keep_history: Keep the old version of a replaced run even if this object wrote it.
+        pack_sampled: Keep the sampled signals in maps by name, as :func:`merge_runs` describes, instead of a column
+            each. A store that has been written to keeps the form that it has.
     """
 
     def __init__(
@@ -51,11 +55,13 @@ class RunStore:
         runs_per_write: int = RUNS_PER_WRITE,
         *,
         keep_history: bool = False,
+        pack_sampled: bool = False,
     ):
         folders, schema = ["run_no", MODE_FOLDER], "run_no BIGINT, ts_ns BIGINT"
         self.table = PartitionedTable(spark, path, folders, schema, ["ts_ns"], keep_history=keep_history)
         self.mode_column = mode_column
         self.runs_per_write = runs_per_write
+        self.pack_sampled = pack_sampled
 
     def __contains__(self, run_no: int) -> bool:
         return run_no in self.stored_runs()
@@ -83,6 +89,18 @@ class RunStore:
         layouts = (self.table.notes().get(role, {}) for role in roles or ("states", "sampled"))
         return {column: Signal(*saved) for layout in layouts for column, saved in layout.items()}
 
+    def is_packed(self) -> bool:
+        """Whether the sampled signals lie in maps."""
+        notes = self.table.notes()
+        return notes.get("packed", False) if notes else self.pack_sampled
+
+    def cells(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Rows that were read from the store, packed or not, in the long form of :func:`filled_cells`."""
+        if not self.is_packed():
+            return filled_cells(rows, self.signals(), keys)
+        samples = packed_cells(rows, self.signals("sampled"), keys, "samples")
+        return filled_cells(rows, self.signals("states"), keys).unionByName(samples)
+
     def store(self, archive: Archive, runs: RunChoice, states: Selection, sampled: Selection) -> dict[int, str]:
         """Store those of the runs that the store lacks, and return the status of each run asked for.
 
@@ -105,7 +123,7 @@ class RunStore:
         statuses = {run_no: flaw or ("present" if run_no in stored else WRITTEN) for run_no, flaw in asked.collect()}
 
         for batch in self._batches(statuses, sampled):
-            filled = self._write(merge_runs(archive, batch, states, sampled), notes)
+            filled = self._write(merge_runs(archive, batch, states, sampled, pack_sampled=self.is_packed()), notes)
             statuses |= {run_no: "empty" for run_no in batch if run_no not in filled}
         return _reported(statuses)
 
@@ -122,8 +140,8 @@ class RunStore:
         statuses = {run_no: WRITTEN if run_no in stored else "not_stored" for (run_no,) in asked.collect()}
 
         for batch in self._batches(statuses, sampled) if self.table.notes() else ():
-            old, added = self.read(batch).drop("creation_ns"), merge_runs(archive, batch, states, sampled)
-            self._write(_merge_by_instant(old, added), notes, replace=batch)
+            added = merge_runs(archive, batch, states, sampled, pack_sampled=self.is_packed())
+            self._write(_merge_by_instant(self.read(batch).drop("creation_ns"), added), notes, replace=batch)
         return _reported(statuses)
 
     def _mode_columns(self) -> Sequence[str]:
@@ -139,12 +157,13 @@ class RunStore:
             role: {column: astuple(signal) for column, signal in {**self.signals(role), **layout}.items()}
             for role, layout in (("states", states), ("sampled", sampled))
         }
-        return {**layouts, "mode_column": next((column for column in self._mode_columns() if column in states), None)}
+        mode_column = next((column for column in self._mode_columns() if column in states), None)
+        return {**layouts, "mode_column": mode_column, "packed": self.is_packed()}
 
     def _batches(self, statuses: Mapping[int, str], columns: Iterable[str]) -> list[list[int]]:
         """The runs to write, a commit's worth at a time."""
         run_nos = sorted(run_no for run_no, status in statuses.items() if status == WRITTEN)
-        if not run_nos and not {"event_flag", *columns} <= set(self.table.schema().names):
+        if not run_nos and not {"event_flag", *columns} <= {*self.table.schema().names, *self.signals()}:
             # An empty write still gives the store the columns, so that readers can rely on them.
             return [[]]
         return [run_nos[first : first + self.runs_per_write] for first in range(0, len(run_nos), self.runs_per_write)]
@@ -172,6 +191,10 @@ def _merge_by_instant(stored: DataFrame, added: DataFrame) -> DataFrame:
     """One row per run and instant of either table. Where both have a value, the stored one stays."""
     shared = {name: f"_added{index}" for index, name in enumerate(added.drop(*KEY).columns) if name in stored.columns}
     merged = {name: F.coalesce(named(name), other) for name, other in shared.items()}
+    for name, other in shared.items():
+        if isinstance(added.schema[name].dataType, MapType):
+            both = F.map_zip_with(name, other, lambda _, old, new: F.coalesce(old, new))
+            merged[name] = F.coalesce(both, name, other)
     merged["event_flag"] = F.greatest("event_flag", shared["event_flag"])
     return stored.join(added.withColumnsRenamed(shared), KEY, "full").withColumns(merged).drop(*shared.values())
 
