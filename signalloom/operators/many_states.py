@@ -6,26 +6,34 @@ time is cut into slices, and each slice fills all state columns at once in Arrow
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from signalloom.functions.instants import BEGINNING, TimeWindow
 from signalloom.functions.names import quoted
-from signalloom.operators.batches import sorted_groups
 from signalloom.operators.reshape import labelled_samples, labels_of
-from signalloom.operators.skew import measure_load, with_range_index
+from signalloom.operators.skew import with_range_index
 from signalloom.operators.states import values_at
 from signalloom.session import small_table, written
 from signalloom.sources.archive import Archive, Signal, stack
 
-CELLS_PER_BATCH = 1 << 21
+CELLS_PER_BATCH = 1 << 20
+CELLS_PER_SLICE = 1 << 20
+# Every slice is handed all states, which is worth it only if it has many rows.
+MIN_SLICE_ROWS = 256
+MAX_SLICES = 1_024
+
+Sources = Mapping[str, tuple[str, int]]
+"""The value type and the label of each state, by its name."""
 
 
 @dataclass(frozen=True)
@@ -58,19 +66,35 @@ class ManyStates:
         """The instants ``ts_ns`` at which a state was logged, once for each."""
         return self.changes.select("ts_ns").where(F.col("ts_ns") > BEGINNING)
 
-    def attach(self, rows: DataFrame, at: Column | None = None) -> DataFrame:
-        """Add the states in force at each row's ``ts_ns``, or at another instant."""
-        instant = (F.col("ts_ns") if at is None else at).alias("ts_ns")
-        (cuts,) = measure_load(rows.select(instant), (), "ts_ns").cuts or [()]
+    def attach(self, rows: DataFrame, at: Column | None = None, *, packed: bool = False) -> DataFrame:
+        """Add the states in force at each row's ``ts_ns``, or at another instant.
+
+        If ``packed``, the states that have a value go under their names into the maps ``<value type>_states``.
+        """
+        instant, labels = (F.col("ts_ns") if at is None else at).alias("ts_ns"), labels_of(self.states)
+        cuts = _cuts(rows.select(instant), len(labels))
         boxed = rows.select(instant, F.expr(f"struct({', '.join(map(quoted, rows.columns))})").alias("_row"))
         targets, changes = (with_range_index(table, cuts, _slice=F.col("ts_ns")) for table in (boxed, self.changes))
-        together = stack([targets, changes, _handed_on(changes, len(cuts) + 1)])
-        ordered = sorted_groups(together, ["_slice"], ["ts_ns", F.col("_label").isNull()])
+        together = stack([targets, changes, _handed_on(changes, len(cuts))])
+        # What is shuffled here is far smaller than what comes of it, so Spark would choose too few tasks.
+        dealt = together.repartitionById(len(cuts) + 1, "_slice")
+        ordered = dealt.sortWithinPartitions("_slice", "ts_ns", F.col("_label").isNull())
 
-        labels = labels_of(self.states)
         sources = {name: (signal.value_type, labels[signal]) for name, signal in self.states.items()}
-        added = [StructField(name, self.changes.schema[kind].dataType) for name, (kind, _) in sources.items()]
-        return ordered.mapInArrow(partial(_filled, sources), StructType([*rows.schema, *added]).toNullable())
+        types = {kind: self.changes.schema[kind].dataType for kind in _by_type(sources)}
+        if packed:
+            added = [StructField(f"{kind}_states", MapType(StringType(), types[kind])) for kind in types]
+        else:
+            added = [StructField(name, types[kind]) for name, (kind, _) in sources.items()]
+        return ordered.mapInArrow(partial(_filled, sources, packed), StructType([*rows.schema, *added]).toNullable())
+
+
+def _cuts(instants: DataFrame, n_states: int) -> list[int]:
+    """Where to cut time so that the slices fill about equally many cells."""
+    shares = ", ".join(f"{number / MAX_SLICES}D" for number in range(MAX_SLICES))
+    n_rows, quantiles = instants.agg(F.count("*"), F.expr(f"percentile_approx(ts_ns, array({shares}))")).first()
+    n_slices = min(n_rows * n_states // CELLS_PER_SLICE, n_rows // MIN_SLICE_ROWS, MAX_SLICES)
+    return sorted({quantiles[number * MAX_SLICES // n_slices] for number in range(1, n_slices)})
 
 
 def _handed_on(changes: DataFrame, last_slice: int) -> DataFrame:
@@ -82,11 +106,10 @@ def _handed_on(changes: DataFrame, last_slice: int) -> DataFrame:
     return later.select("_label", "change.*", F.explode(F.sequence(F.col("_slice") + 1, "until")).alias("_slice"))
 
 
-def _filled(sources: Mapping[str, tuple[str, int]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _filled(sources: Sources, packed: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Walk changes and rows in time order, and give each row the latest change of every label."""
-    n_labels = len({label for _, label in sources.values()})
-    step, in_force = max(1, CELLS_PER_BATCH // n_labels), None
-    for part in (batch[start : start + step] for batch in batches for start in range(0, len(batch), step)):
+    n_labels, typed, in_force = len({label for _, label in sources.values()}), _by_type(sources), None
+    for part in _parts(batches, max(1, CELLS_PER_BATCH // n_labels)):
         is_row = part["_label"].is_null().to_numpy(zero_copy_only=False)
         changes = part.drop_columns("_row").filter(~is_row)
         # The first rows of ``known`` are the changes in force before this part, by label.
@@ -98,7 +121,38 @@ def _filled(sources: Mapping[str, tuple[str, int]], batches: Iterator[pa.RecordB
         np.maximum.at(latest, cells, n_labels + np.arange(len(changes)))
         np.maximum.accumulate(latest, axis=1, out=latest)
         in_force = known.take(latest[:, -1])
+        if not is_row.any():
+            continue
 
         rows = pa.RecordBatch.from_struct_array(part["_row"].filter(is_row))
-        states = [known[kind].take(latest[label, :-1]) for kind, label in sources.values()]
-        yield pa.record_batch([*rows.columns, *states], names=[*rows.schema.names, *sources])
+        if packed:
+            states = {
+                f"{kind}_states": _as_maps(names, known[kind], latest[labels, :-1].T)
+                for kind, (names, labels) in typed.items()
+            }
+        else:
+            states = {name: known[kind].take(latest[label, :-1]) for name, (kind, label) in sources.items()}
+        yield pa.record_batch([*rows.columns, *states.values()], names=[*rows.schema.names, *states])
+
+
+def _parts(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each part has at most so many rows to fill, beside its changes."""
+    for batch in batches:
+        places = np.flatnonzero(batch["_label"].is_null().to_numpy(zero_copy_only=False))
+        for start, end in pairwise([0, *places[n_rows::n_rows].tolist(), len(batch)]):
+            yield batch[start:end]
+
+
+def _by_type(sources: Sources) -> dict[str, tuple[pa.Array, np.ndarray]]:
+    """The names and the labels of each value type's states."""
+    typed = defaultdict(dict)
+    for name, (kind, label) in sources.items():
+        typed[kind][name] = label
+    return {kind: (pa.array(list(labels)), np.array(list(labels.values()))) for kind, labels in typed.items()}
+
+
+def _as_maps(names: pa.Array, readings: pa.Array, chosen: np.ndarray) -> pa.MapArray:
+    """A map for each row of ``chosen``, which picks one of the readings for each name. Nulls are left out."""
+    has_value = readings.is_valid().to_numpy(zero_copy_only=False)[chosen]
+    offsets = np.append(0, has_value.sum(axis=1).cumsum()).astype(np.int32)
+    return pa.MapArray.from_arrays(offsets, names.take(has_value.nonzero()[1]), readings.take(chosen[has_value]))

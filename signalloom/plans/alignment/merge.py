@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,6 +67,7 @@ def merge_runs(
     *,
     bin_width: Duration | None = None,
     pack_sampled: bool = False,
+    pack_states: bool = False,
 ) -> DataFrame:
     """The merged tables of completed runs, all in one job, with the ``run_no`` from the run records.
 
@@ -74,9 +76,11 @@ def merge_runs(
     nothing give no columns.
 
     For thousands of signals, ``pack_sampled`` puts the sampled ones under their names into one map per value type,
-    such as ``scalar_samples``, in which a signal without a value takes no room.
+    such as ``scalar_samples``, in which a signal without a value takes no room. ``pack_states`` does the same
+    for the states, as in ``string_states``.
     """
-    maps = [f"{value_type}_samples" for value_type in VALUE_TYPES if pack_sampled]
+    roles = [role for role, is_packed in (("samples", pack_sampled), ("states", pack_states)) if is_packed]
+    maps = [f"{value_type}_{role}" for value_type in VALUE_TYPES for role in roles]
     states, sampled = resolve_merge(archive, states, sampled, reserved=["run_no", "start_ns", "end_ns", *maps])
     periods = Periods.of(completed_runs(archive, runs))
     if not states and not sampled:
@@ -86,13 +90,15 @@ def merge_runs(
     run = ["run_no", "end_ns"]
     if bin_width is not None:
         readings = _bin_means(readings, bin_centre(F.col("ts_ns"), duration_ns(bin_width), F.col("start_ns")), run)
-    columns = _columns(states, _maps(sampled, "samples") if pack_sampled else sampled)
+    state_columns = _maps(states, "states") if pack_states else states
+    columns = _columns(state_columns, _maps(sampled, "samples") if pack_sampled else sampled)
     if not states:
         rows = side_by_side(readings, sampled, run, packed=pack_sampled).withColumn("event_flag", F.lit(False))
         return rows.select("run_no", *columns)
-    log = _state_log(archive, states, periods.extent)
+    log = (ManyStates.of if pack_states else _state_log)(archive, states, periods.extent)
+    attach = partial(log.attach, packed=True) if pack_states else log.attach
     rows = side_by_side(readings, sampled, run, events=periods.holding(log.instants), packed=pack_sampled)
-    return log.attach(rows, at=F.least("ts_ns", F.col("end_ns") - 1)).select("run_no", *columns)
+    return attach(rows, at=F.least("ts_ns", F.col("end_ns") - 1)).select("run_no", *columns)
 
 
 def merge_devices(archive: Archive, states: Layout, sampled: Layout) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalloom.functions.vectors import finite_sum
-from signalloom.operators.reshape import filled_cells
+from signalloom.operators.reshape import packed_cells
 from signalloom.plans.alignment.merge import merge_runs, resolve_merge
 from signalloom.plans.catalog.lookup import Matching
 from signalloom.plans.ring import BEAM_SIGNALS, WEEK_STARTS, machine
@@ -25,6 +25,7 @@ CHARGES = machine("charge_a", "charge_b")
 RING_STATES = Matching(["%RUN:MO%", "RING.OPTICS:%"], ["scalar", "string"], DEFAULT_SYSTEM)
 RING_AND_MAGNET_STATES = replace(RING_STATES, patterns=[*RING_STATES.patterns, "MAG.%:SETPOINT"])
 RING_AND_MAGNET_SAMPLES = Matching(["RING.%", "MAG.%:MEASURED"], ["scalar", "vector"], DEFAULT_SYSTEM)
+STATE_VALUES_PER_FILE = 1 << 20
 
 
 def run_merged_export(spark: SparkSession, archive_dir: str, target: str | None = None) -> DataFrame:
@@ -37,9 +38,10 @@ def last_run_merge_by_patterns(spark: SparkSession, archive_dir: str, target: st
     """Write the last run's ring and magnet signals merged at five-second resolution, and list the values written."""
     archive = Archive(spark, archive_dir)
     states, sampled = resolve_merge(archive, RING_AND_MAGNET_STATES, RING_AND_MAGNET_SAMPLES)
-    merged = merge_runs(archive, "last", states, sampled, bin_width="5s")
-    table = written(merged, target or fresh_folder(spark, "last-run"))
-    cells = filled_cells(table, {**states, **sampled}, ["run_no", "ts_ns", "event_flag"])
+    merged = merge_runs(archive, "last", states, sampled, bin_width="5s", pack_sampled=True, pack_states=True)
+    rows_per_file, keys = 1 + STATE_VALUES_PER_FILE // max(1, len(states)), ["run_no", "ts_ns", "event_flag"]
+    table = written(merged, target or fresh_folder(spark, "last-run"), rows_per_file=rows_per_file)
+    cells = stack([packed_cells(table, states, keys, "states"), packed_cells(table, sampled, keys, "samples")])
     numbers = F.posexplode(F.coalesce("vector_reading", F.array("scalar_reading"))).alias("pos", "reading")
     values = cells.select("run_no", "ts_ns", "variable_name", numbers, "string_reading", "event_flag")
     return values.dropna("all", subset=["reading", "string_reading"])

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 import signalloom as sl
-from signalloom.plans.storage.queries import run_store_by_patterns
+from signalloom.plans.storage.queries import last_run_merge_by_patterns, run_store_by_patterns
 from tests.building import T, logged, rows_of, write_archive
 
 MAGNETS = [f"MAG.{number:03}" for number in range(250)]
@@ -51,3 +52,29 @@ def test_signals_added_to_a_packed_store_join_its_maps(spark, magnets_dir, tmp_p
         (T + 1, "RAMP", {"MAG.001:MEASURED": 1.0}),
         (T + 2, "RAMP", {"MAG.002:MEASURED": 2.0}),
     ]
+
+
+def test_the_last_run_is_written_with_its_states_in_maps_and_in_files_of_bounded_size(
+    spark, magnets_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("signalloom.plans.storage.queries.STATE_VALUES_PER_FILE", 100)
+    values = last_run_merge_by_patterns(spark, magnets_dir, str(tmp_path / "run"))
+    assert rows_of(values.where("variable_name LIKE '%:SETPOINT'"), "variable_name", "ts_ns", "reading") == [
+        (f"{name}:SETPOINT", ts_ns, 0.5) for name in MAGNETS for ts_ns in (T + 7, T + 2_500_000_000)
+    ]
+    stored = spark.read.parquet(str(tmp_path / "run"))
+    assert len(stored.columns) < 10 and len(stored.inputFiles()) == 2
+    assert [row.string_states for row in stored.collect()] == [{"RUN:MODE": "RAMP"}] * 2
+
+
+def test_few_rows_with_many_states_are_filled_in_many_tasks(spark, magnets_dir, monkeypatch):
+    monkeypatch.setattr("signalloom.operators.many_states.CELLS_PER_SLICE", 10_000)
+    monkeypatch.setattr("signalloom.operators.many_states.MIN_SLICE_ROWS", 1)
+    archive = sl.Archive(spark, magnets_dir)
+    slower = archive.raw("scalar").withColumn("ts_ns", (F.col("ts_ns") - T) * 1000 + T)
+    runs = archive.table("runs").withColumn("end_ns", F.lit(T + 10**6))
+    archive = sl.Archive(spark, magnets_dir, {"signals_scalar": slower, "runs": runs})
+    merged = sl.merge_runs(archive, 1, "%:SETPOINT", "%:MEASURED", pack_sampled=True, pack_states=True)
+    found = rows_of(merged.select("ts_ns", F.size("scalar_states"), F.spark_partition_id()))
+    assert [n_states for _, n_states, _ in found] == [249] * 7 + [250] * 243
+    assert len({task for *_, task in found}) == 6
