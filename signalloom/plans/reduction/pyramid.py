@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -13,9 +14,13 @@ from signalloom.functions.readings import SIGNAL
 from signalloom.operators.dedup import keep_first
 from signalloom.operators.resample import as_summaries, roll_up
 from signalloom.operators.skew import measure_load
-from signalloom.session import written
+from signalloom.session import min_split_rows, written
 from signalloom.sources.archive import stack
 
+BIN = (*SIGNAL, "bin")
+# Most bins hold few rows, so a task's aggregates keep an entry for nearly every row that it gets.
+ROWS_PER_TASK = 500_000
+
 
 def write_pyramid(readings: DataFrame, path: str, widths_s: Sequence[int]) -> DataFrame:
     """Write one table of bin summaries per width, at ``<path>/width_s=<width>``, and read them all back.
@@ -28,19 +33,32 @@ def write_pyramid(readings: DataFrame, path: str, widths_s: Sequence[int]) -> Da
     finest_s, *coarser_s = widths_s
     levels = [written(_finest(readings, finest_s, widths_s[-1]), f"{path}/width_s={finest_s}")]
     for width_s in coarser_s:
-        levels.append(written(roll_up(levels[-1], width_s * SECOND), f"{path}/width_s={width_s}"))
+        levels.append(written(_coarser(levels[-1], width_s), f"{path}/width_s={width_s}"))
     return stack(level.select(F.lit(width_s).alias("width_s"), "*") for width_s, level in zip(widths_s, levels))
 
 
 def _finest(readings: DataFrame, width_s: int, widest_s: int) -> DataFrame:
     """The summaries of the narrowest bins.
 
-    Unless a signal's widest bin is too much for a task, each is gathered in one. A single shuffle then
-    serves to drop repeats and to summarise, and the coarser levels find their rows side by side.
+    A signal's widest bin, or else its narrowest, is gathered in one task unless it is too much for one.
+    A single shuffle then serves to drop repeats and to summarise.
     """
-    keys = [*SIGNAL, "widest_bin"]
-    placed = readings.withColumn("widest_bin", bin_index(F.col("ts_ns"), widest_s * SECOND))
-    if not measure_load(placed, keys).hot_hashes:
-        placed = placed.repartition(*keys)
-    samples = keep_first(placed, [*keys, "ts_ns"])
-    return roll_up(as_summaries(samples, keys), width_s * SECOND, keys).drop("widest_bin")
+    for gathered_s in (widest_s, width_s):
+        placed = readings.withColumn("bin", bin_index(F.col("ts_ns"), gathered_s * SECOND))
+        if not measure_load(placed, BIN).hot_hashes:
+            placed = _dealt(placed)
+            break
+    samples = keep_first(placed, [*BIN, "ts_ns"])
+    return roll_up(as_summaries(samples, BIN), width_s * SECOND, BIN).drop("bin")
+
+
+def _coarser(summaries: DataFrame, width_s: int) -> DataFrame:
+    placed = summaries.withColumn("bin", bin_index(F.col("bin_start_ns"), width_s * SECOND))
+    return roll_up(_dealt(placed), width_s * SECOND, BIN).drop("bin")
+
+
+def _dealt(placed: DataFrame) -> DataFrame:
+    """The rows by signal and ``bin``, in so many tasks that the memory of each doesn't grow with the table."""
+    n_rows, spark = placed.count(), placed.sparkSession
+    n_busy = min(spark.sparkContext.defaultParallelism, n_rows // min_split_rows(spark))
+    return placed.repartition(max(1, n_busy, math.ceil(n_rows / ROWS_PER_TASK)), *BIN)

@@ -113,3 +113,12 @@ def test_a_table_wider_than_the_users_limit_is_refused_and_not_cut_short(spark):
     with settings(spark, {MAX_COLUMNS: "2"}), pytest.raises(ValueError, match="long form"):
         pivot(rows)
     assert pivot(rows).columns == ["ts_ns", "A", "B", "C"]
+
+
+def test_every_level_of_a_pyramid_is_made_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("signalloom.plans.reduction.pyramid.ROWS_PER_TASK", 50)
+    readings = log(spark, [logged("D.1:X", hour * 3600 * 10**9, 1.0) for hour in range(600)])
+    levels = write_pyramid(readings, str(tmp_path), [5, 300])
+    assert rows_of(levels.groupBy("width_s").sum("n_samples")) == [(5, 600), (300, 600)]
+    files = spark.read.parquet(str(tmp_path)).groupBy("_metadata.file_path").count()
+    assert max(n_rows for _, n_rows in files.collect()) <= 100
