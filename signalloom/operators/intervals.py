@@ -22,6 +22,7 @@ from signalloom.session import broadcast_limit, cut_lineage, single_row
 from signalloom.sources.archive import stack
 
 MAX_CELLS = 1_024
+CHANGES_PER_CELL = 8
 LEVEL_BITS = 5
 MAX_CELLS_PER_WINDOW = 8
 MAX_SPANS = 32
@@ -101,10 +102,12 @@ class Periods:
     def between_changes(cls, changes: DataFrame) -> Periods | None:
         """The periods from each row's ``ts_ns`` to the next row's, with the other columns carried forward.
 
-        None unless they measure small enough to be broadcast, and so to be made in one task.
+        None unless they measure small enough to be broadcast, and so to be made in one task. They don't overlap, so
+        the cells can be so fine that an instant meets only a few periods, however many there are.
         """
         outline = Outline.of(changes, "ts_ns", "ts_ns")
-        if (outline.n_rows + len(outline.cuts)) * outline.row_bytes > broadcast_limit(changes.sparkSession):
+        n_listed = outline.n_rows + outline.n_rows // CHANGES_PER_CELL
+        if n_listed * outline.row_bytes > broadcast_limit(changes.sparkSession):
             return None
         in_time = Window.orderBy("ts_ns")
         bounded = changes.coalesce(1).select(
@@ -112,7 +115,9 @@ class Periods:
             F.col("ts_ns").alias("_first_ns"),
             F.coalesce(F.lead("ts_ns").over(in_time) - 1, F.lit(FOREVER)).alias("_last_ns"),
         )
-        return cls(_listed(bounded, outline.cuts), outline.cuts, [TimeWindow(outline.extent.first_ns, FOREVER)], True)
+        numbered = changes.coalesce(1).select("ts_ns", F.row_number().over(in_time).alias("number"))
+        cuts = numbered.where(F.col("number") % CHANGES_PER_CELL == 0).toArrow()["ts_ns"].to_pylist()
+        return cls(_listed(bounded, cuts), cuts, [TimeWindow(outline.extent.first_ns, FOREVER)], True)
 
     @property
     def extent(self) -> TimeWindow:

@@ -87,3 +87,11 @@ def test_an_exact_multiple_of_the_chunk_length_gives_no_empty_chunk(spark):
     intervals = small_table(spark, [(1, 0, 200), (2, 5, 106), (3, 9, 9), (4, 0, None)], INTERVAL)
     chunks = cut_into_chunks(intervals, 100)
     assert rows_of(chunks) == [(1, 0, 100, 0), (1, 100, 200, 1), (2, 5, 105, 0), (2, 105, 106, 1)]
+
+
+def test_an_instant_meets_few_periods_however_many_changes_there_are(spark):
+    changes = spark.range(50_000).selectExpr("id * 1000 AS ts_ns", "id AS state")
+    periods = Periods.between_changes(changes)
+    assert max(n_periods for _, n_periods in periods.listed.groupBy("_cell").count().collect()) <= 10
+    held = periods.holding(spark.range(0, 50_000_000, 9_999).toDF("ts_ns"))
+    assert rows_of(held, "ts_ns", "state") == [(ts_ns, ts_ns // 1000) for ts_ns in range(0, 50_000_000, 9_999)]
