@@ -106,7 +106,7 @@ class Periods:
         the cells can be so fine that an instant meets only a few periods, however many there are.
         """
         outline = Outline.of(changes, "ts_ns", "ts_ns")
-        n_listed = outline.n_rows + outline.n_rows // CHANGES_PER_CELL
+        n_listed = outline.n_rows + max(len(outline.cuts), outline.n_rows // CHANGES_PER_CELL)
         if n_listed * outline.row_bytes > broadcast_limit(changes.sparkSession):
             return None
         in_time = Window.orderBy("ts_ns")
@@ -115,8 +115,10 @@ class Periods:
             F.col("ts_ns").alias("_first_ns"),
             F.coalesce(F.lead("ts_ns").over(in_time) - 1, F.lit(FOREVER)).alias("_last_ns"),
         )
-        numbered = changes.coalesce(1).select("ts_ns", F.row_number().over(in_time).alias("number"))
-        cuts = numbered.where(F.col("number") % CHANGES_PER_CELL == 0).toArrow()["ts_ns"].to_pylist()
+        cuts = outline.cuts
+        if len(cuts) < outline.n_rows // CHANGES_PER_CELL:
+            numbered = changes.coalesce(1).select("ts_ns", F.row_number().over(in_time).alias("number"))
+            cuts = numbered.where(F.col("number") % CHANGES_PER_CELL == 0).toArrow()["ts_ns"].to_pylist()
         return cls(_listed(bounded, cuts), cuts, [TimeWindow(outline.extent.first_ns, FOREVER)], True)
 
     @property
