@@ -5,10 +5,12 @@ from __future__ import annotations
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from signalloom.llm import passages
 from signalloom.llm.batches import offsets_of
 from signalloom.llm.compact_windows import compact_windows, overlapped, start_intervals
 from signalloom.llm.passages import dedup_passages, similar_spans
@@ -123,6 +125,43 @@ def test_near_repeats_are_found_though_looser_variants_come_first(spark, monkeyp
             assert source_id < row.doc_id and len(runs & runs_of(texts[source_id], 5)) / len(runs) >= similarity >= 0.8
 
 
+def found_in_one_tile(windows: list[np.ndarray]) -> set[tuple[int, int]]:
+    """The number and position of every token that repeats, when all these windows ask and are offered."""
+    shared = {"tile": 0, "text_hash": 0, "origin": 0, "offers": True}
+    members = [
+        shared | {"doc_id": number, "shingles": tokens.astype(np.uint32).tobytes(), "fresh": b"\1" * len(tokens)}
+        for number, tokens in enumerate(windows)
+    ]
+    (found,) = passages._Search(1, 46, 0.8, 6, 2).further_findings([pa.RecordBatch.from_pylist(members)])
+    return {(row["doc_id"], at) for row in found.to_pylist() for at in range(row["start"], row["end"])}
+
+
+def test_windows_that_share_only_one_repeated_shingle_are_not_compared_in_pairs(monkeypatch):
+    compared, compare = [], passages._best_similarity
+    monkeypatch.setattr(passages, "_best_similarity", lambda *pair: compared.append(pair) or compare(*pair))
+    windows = [np.r_[np.zeros(40), 4 * number + np.arange(1, 5), np.zeros(40)] for number in range(40)]
+    assert found_in_one_tile([*windows, windows[7]]) == {(40, at) for at in range(84)}
+    assert len(compared) <= len(windows)
+
+
+@pytest.mark.parametrize("passage", [np.arange(93), np.arange(93) % 20, np.arange(93) // 9])
+def test_a_tile_finds_what_comparing_all_its_pairs_finds(monkeypatch, passage):
+    monkeypatch.setattr(passages, "FIRST_LOOK", 2)
+    monkeypatch.setattr(passages, "COMMON", 4)
+    chance, windows = np.random.default_rng(1), [passage.copy() for _ in range(50)]
+    for tokens in windows:
+        for at in chance.integers(0, 88, 4):
+            tokens[at : at + 5] = 100 * chance.integers(1, 4) + np.arange(at, at + 5)
+    expected = {
+        (later, at)
+        for later, tokens in enumerate(windows)
+        for source in windows[:later]
+        for start, end, _ in similar_spans(tokens, source, 46, 0.8)
+        for at in range(start, end)
+    }
+    assert expected and found_in_one_tile(windows) == expected
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long, echo = prose(1, 60_000), "la " * 5000
     rows = [(1, long), (1, long), (2, edited(long, 1, 20)), (None, long), (3, None), (4, ""), (5, echo), (6, echo)]
