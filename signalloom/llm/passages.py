@@ -153,19 +153,29 @@ def _windows_in_doubt(links: DataFrame, remaining: DataFrame, search: _Search) -
     first, last = (F.expr(f"shiftright(place, 32) - (shiftright(place, {bits}) & 65535)") for bits in (16, 0))
     starts = remaining.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("starts"))
     asks = F.exists("starts", lambda span: (span.start <= last) & (first < span.end)).eqNullSafe(True)
-    later = links.drop("first").join(starts, "doc_id", "left").select(*_names(WINDOWS), asks.alias("asks"))
-    holders = prefiltered(later, later.where("asks"), ["min_hash"])
-    couples, key = written(_by_document(holders).mapInArrow(search.couples, COUPLES)), ["min_hash", "partner"]
 
-    last_asking = F.max(F.when(F.col("asks"), F.col("doc_id")))
-    ends = couples.groupBy(key).agg(F.min("doc_id").alias("first_id"), last_asking.alias("last_id"))
-    shared = written(ends.where("first_id < last_id"))
-    matched = join_lookup(couples, shared, key).where("doc_id <= last_id")
+    def with_asks(windows: DataFrame) -> DataFrame:
+        return windows.join(starts, "doc_id", "left").select(*_names(WINDOWS), asks.alias("asks"))
+
+    # A window is in several couples, so windows are sifted first, and exactly: a Bloom filter would fill up.
+    holders = with_asks(_contested(links, with_asks(links), ["min_hash"]))
+    couples = written(_by_document(holders).mapInArrow(search.couples, COUPLES))
+    matched = _contested(couples, couples, ["min_hash", "partner"])
     roles = F.expr("bool_or(asks AND doc_id > first_id) AS asks"), F.expr("bool_or(doc_id < last_id) AS offers")
     windows = F.collect_list(F.struct("min_hash", "place", "asks", "offers")).alias("windows")
     return written(matched.groupBy(_names(WINDOWS)).agg(*roles).groupBy("doc_id").agg(windows))
 
 
+def _contested(rows: DataFrame, marked: DataFrame, key: list[str]) -> DataFrame:
+    """The rows of keys that one document has and a later one asks for, from ``first_id`` to the asking ``last_id``.
+
+    ``marked`` has the same rows, and says whether each ``asks``. It is read only once.
+    """
+    last_asking = F.max(F.when(F.col("asks"), F.col("doc_id")))
+    ends = marked.groupBy(key).agg(F.min("doc_id").alias("first_id"), last_asking.alias("last_id"))
+    return join_lookup(rows, written(ends.where("first_id < last_id")), key).where("doc_id <= last_id")
+
+
 def _contexts(texts: DataFrame, windows: DataFrame, repeats: DataFrame, search: _Search) -> DataFrame:
     """The windows with their shingles."""
     removed = repeats.groupBy("doc_id").agg(F.collect_set(F.struct("text_hash", "start", "end")).alias("removed"))

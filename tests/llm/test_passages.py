@@ -125,6 +125,20 @@ def test_near_repeats_are_found_though_looser_variants_come_first(spark, monkeyp
             assert source_id < row.doc_id and len(runs & runs_of(texts[source_id], 5)) / len(runs) >= similarity >= 0.8
 
 
+def test_windows_that_can_neither_find_nor_be_a_source_are_not_coupled(spark, as_if_huge, monkeypatch):
+    staged, write = [], passages.written
+    monkeypatch.setattr(passages, "written", lambda table: staged.append(write(table)) or staged[-1])
+    families, originals = edited_families(8), [prose(seed, 200) for seed in range(100, 105)]
+    kept, copies = [*originals, f"{prose(200, 60)} " * 3], [*originals, *originals]
+    cleaned = dedup_passages(documents(spark, enumerate([*families, *kept, *copies])))
+    texts = [text for _, text in rows_of(cleaned, "doc_id", "text")]
+
+    assert all(texts[number] != families[number] for number in plainly_similar(families, 0.8))
+    assert texts[len(families) :] == kept + [""] * len(copies)
+    (couples,) = (table for table in staged if {"doc_id", "partner"} <= set(table.columns))
+    assert max(row.doc_id for row in couples.collect()) < len(families)
+
+
 def found_in_one_tile(windows: list[np.ndarray]) -> set[tuple[int, int]]:
     """The number and position of every token that repeats, when all these windows ask and are offered."""
     shared = {"tile": 0, "text_hash": 0, "origin": 0, "offers": True}
