@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from signalloom.functions.instants import SECOND, bin_index
@@ -14,7 +15,7 @@ from signalloom.functions.readings import SIGNAL
 from signalloom.operators.dedup import keep_first
 from signalloom.operators.resample import as_summaries, roll_up
 from signalloom.operators.skew import measure_load
-from signalloom.session import min_split_rows, written
+from signalloom.session import Result, min_split_rows, written
 from signalloom.sources.archive import stack
 
 BIN = (*SIGNAL, "bin")
@@ -31,9 +32,11 @@ def write_pyramid(readings: DataFrame, path: str, widths_s: Sequence[int]) -> Da
     if not widths_s or any(coarse <= fine or coarse % fine for fine, coarse in pairwise(widths_s)):
         raise ValueError(f"each width must be a multiple of the one before, unlike in {widths_s!r}")
     finest_s, *coarser_s = widths_s
-    levels = [written(_finest(readings, finest_s, widths_s[-1]), f"{path}/width_s={finest_s}")]
+    finest, n_rows = _with_count(written, _finest(readings, finest_s, widths_s[-1]), f"{path}/width_s={finest_s}")
+    levels = [finest]
     for width_s in coarser_s:
-        levels.append(written(_coarser(levels[-1], width_s), f"{path}/width_s={width_s}"))
+        coarser, n_rows = _with_count(written, _coarser(levels[-1], n_rows, width_s), f"{path}/width_s={width_s}")
+        levels.append(coarser)
     return stack(level.select(F.lit(width_s).alias("width_s"), "*") for width_s, level in zip(widths_s, levels))
 
 
@@ -45,20 +48,32 @@ def _finest(readings: DataFrame, width_s: int, widest_s: int) -> DataFrame:
     """
     for gathered_s in (widest_s, width_s):
         placed = readings.withColumn("bin", bin_index(F.col("ts_ns"), gathered_s * SECOND))
-        if not measure_load(placed, BIN).hot_hashes:
-            placed = _dealt(placed)
+        load, n_rows = _with_count(measure_load, placed, BIN)
+        if not load.hot_hashes:
+            placed = _dealt(placed, n_rows)
             break
     samples = keep_first(placed, [*BIN, "ts_ns"])
     return roll_up(as_summaries(samples, BIN), width_s * SECOND, BIN).drop("bin")
 
 
-def _coarser(summaries: DataFrame, width_s: int) -> DataFrame:
+def _coarser(summaries: DataFrame, n_rows: int, width_s: int) -> DataFrame:
     placed = summaries.withColumn("bin", bin_index(F.col("bin_start_ns"), width_s * SECOND))
-    return roll_up(_dealt(placed), width_s * SECOND, BIN).drop("bin")
+    return roll_up(_dealt(placed, n_rows), width_s * SECOND, BIN).drop("bin")
 
 
-def _dealt(placed: DataFrame) -> DataFrame:
+def _dealt(placed: DataFrame, n_rows: int) -> DataFrame:
     """The rows by signal and ``bin``, in so many tasks that the memory of each doesn't grow with the table."""
-    n_rows, spark = placed.count(), placed.sparkSession
+    spark = placed.sparkSession
     n_busy = min(spark.sparkContext.defaultParallelism, n_rows // min_split_rows(spark))
     return placed.repartition(max(1, n_busy, math.ceil(n_rows / ROWS_PER_TASK)), *BIN)
+
+
+def _with_count(work: Callable[..., Result], rows: DataFrame, *arguments: object) -> tuple[Result, int]:
+    """The result of ``work``, which passes once over all the rows, and their number as counted on that pass."""
+    counter = Observation()
+    result = work(rows.observe(counter, F.count("*").alias("n_rows")), *arguments)
+    try:
+        return result, counter.get["n_rows"]
+    except (KeyError, Py4JJavaError):
+        # Spark takes a stage that gave no rows out of the plan, and the counter with it.
+        return result, rows.count()

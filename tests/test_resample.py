@@ -12,7 +12,8 @@ from signalloom.operators.resample import GRID_POINTS_PER_ROW, decimate_instants
 from signalloom.operators.reshape import FEW_COLUMNS, pivot
 from signalloom.plans.reduction.pyramid import write_pyramid
 from signalloom.session import MAX_COLUMNS
-from tests.building import NAN, T, in_order, log, logged, rows_of, settings
+from signalloom.sources.archive import Archive
+from tests.building import NAN, T, in_order, log, logged, rows_of, settings, write_archive
 
 END = T + 15 * SECOND
 HALF_BIN = 5 * SECOND // 2
@@ -122,3 +123,34 @@ def test_every_level_of_a_pyramid_is_made_in_tasks_of_bounded_size(spark, tmp_pa
     assert rows_of(levels.groupBy("width_s").sum("n_samples")) == [(5, 600), (300, 600)]
     files = spark.read.parquet(str(tmp_path)).groupBy("_metadata.file_path").count()
     assert max(n_rows for _, n_rows in files.collect()) <= 100
+
+
+def test_a_pyramid_takes_no_pass_just_to_count_rows(spark, tmp_path):
+    readings, context = log(spark, [logged("A", second * SECOND, 1.0) for second in range(20)]), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "pyramid")
+    try:
+        write_pyramid(readings, str(tmp_path), [5, 300, 3600])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    # The search for hot bins and the three levels each take a job before their shuffle, and one after it.
+    assert len(context.statusTracker().getJobIdsForGroup("pyramid")) == 8
+
+
+def test_a_pyramid_keeps_null_keys_and_counts_a_repeated_instant_once(spark, tmp_path, any_size):
+    repeats = [logged("A", -1, 1.0)] * 40 + [logged("A", -1, 9.0, at=1)]
+    nameless = [logged(None, 0, 2.0, system=None), logged(None, 7 * SECOND, 4.0, system=None)]
+    levels = write_pyramid(log(spark, repeats + nameless), str(tmp_path), [5, 10])
+    assert rows_of(levels, "width_s", "variable_name", "bin_start_ns", "n_samples", "mean_reading") == [
+        (5, None, 0, 1, 2.0),
+        (5, None, 5 * SECOND, 1, 4.0),
+        (5, "A", -5 * SECOND, 1, 1.0),
+        (10, None, 0, 2, 3.0),
+        (10, "A", -10 * SECOND, 1, 1.0),
+    ]
+
+
+@pytest.mark.parametrize("rows", [[], [logged("A", T, NAN), logged("A", T, None)]])
+def test_without_usable_readings_every_level_of_a_pyramid_is_written_empty(spark, tmp_path, rows):
+    archive = Archive(spark, write_archive(tmp_path, {"signals_scalar": rows}))
+    assert write_pyramid(archive.readings("scalar"), str(tmp_path / "levels"), [5, 10]).isEmpty()
+    assert all(spark.read.parquet(str(tmp_path / f"levels/width_s={width_s}")).isEmpty() for width_s in (5, 10))
