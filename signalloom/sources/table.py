stream_state_enrich: stop reworking rows that are already at hand

Symptom: Each measurement was cached twice and shuffled four times, and a batch read back the statuses it had just written.
Evidence: Two scans re-read 302,490 new statuses each, one stage only copied the cached batch into a second cache, and the merges on write and on read each shuffled 1,686,135 rows without removing any.
Fix: Stamp straight from the cached batch and merge only days that got several writes. Statuses are stored after stamping, so a batch now counts as done once all its tables have it.
Effect: at 1 GB of input CPU 712 -> 524 s, shuffle 3.47 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 4.61 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 570 -> 302 MB; at 6 GB of input CPU 2663 -> 1739 s, shuffle 21.17 -> 8.05 GB, spill 1.81 -> 0.00 GB, read 33.36 -> 27.64 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 638 -> 503 MB; with hot keys, at 1 GB of input CPU 680 -> 530 s, shuffle 3.56 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 4.61 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 570 -> 302 MB.

@@ -115,6 +115,10 @@ class PartitionedTable:
             return set()
         return stored & {row[0] for row in rows.select(self.partition_by[0]).distinct().collect()}
 
+    def written_repeatedly(self) -> set[int]:
+        """The partitions whose rows came in more than one write."""
+        return {number for number, state in self._manifest().partitions.items() if state.merged + state.appended > 1}
+
     def fragmented(self) -> set[int]:
         """The partitions with more appends than their last compaction merged.
 

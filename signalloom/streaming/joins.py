@@ -13,7 +13,7 @@ from signalloom.operators.reshape import with_device
 from signalloom.operators.skew import aggregate_by, join_lookup
 from signalloom.operators.states import carry_states
 from signalloom.sources.archive import SCHEMAS, Signal, stack, usable
-from signalloom.streaming.live import LiveTable, append, cached, day_of, distinct_days, stored_near
+from signalloom.streaming.live import LiveTable, append, cached, day_of, distinct_days, read_merged, stored_near
 
 _DEVICE_INSTANT = [*DEVICE, "ts_ns"]
 _DEVICE_ROW = "day BIGINT, system_name STRING, device STRING, ts_ns BIGINT, logged_at TIMESTAMP"
@@ -79,14 +79,16 @@ class MeasurementsWithStatus(LiveTable):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             statuses = batch.where(F.col("status").isNotNull()).drop("measured")
-            append(self.statuses, statuses, lambda rows: keep_first(rows, _DEVICE_INSTANT), batch_id)
             append(self.closing, statuses, _last_of_day, batch_id)
-            arrived = batch.where(F.col("measured").isNotNull()).drop("status").withColumn("is_new", F.lit(True))
-            with cached(stack([arrived, self._reached_by(statuses)])) as measurements:
-                append(self.result, self._stamped(measurements), self._merged, batch_id)
+            arrived = batch.withColumn("is_new", F.when(F.col("measured").isNotNull(), True))
+            with cached(self._reached_by(statuses)) as reached:
+                append(self.result, self._stamped(stack([arrived, reached])), self._merged, batch_id, is_merged=True)
+            # Stored last, so that stamping doesn't read back the statuses that it has from the batch.
+            append(self.statuses, statuses, lambda rows: keep_first(rows, _DEVICE_INSTANT), batch_id)
 
     def read(self) -> DataFrame:
-        return self._merged(self.result.read()).select(*_DEVICE_INSTANT, "measured", "state.status", "state.status_ns")
+        merged = read_merged(self.result, self._merged)
+        return merged.select(*_DEVICE_INSTANT, "measured", "state.status", "state.status_ns")
 
     def _reached_by(self, arrived: DataFrame) -> DataFrame:
         """The stored measurements for which one of these statuses is the latest, or may be."""
@@ -99,15 +101,21 @@ class MeasurementsWithStatus(LiveTable):
         reached = stored.where("ts_ns >= first_ns AND (state IS NULL OR state.status_ns <= last_ns)")
         return self._merged(reached)
 
-    def _stamped(self, measurements: DataFrame) -> DataFrame:
-        """The measurements with the statuses known by now, but for the stored ones that this leaves as they are."""
-        days = distinct_days(measurements)
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        """Each measurement among the rows once, with its latest status among them or in the tables.
+
+        Stored measurements that this leaves as they are don't come back.
+        """
+        is_measurement, is_status = F.col("measured").isNotNull(), F.col("status").isNotNull()
+        days = distinct_days(rows.where(is_measurement))
         other_days = [day for day in self.closing.partitions() - days if days and day < max(days)]
-        statuses = self.statuses.read(days).unionByName(self.closing.read(other_days))
+        known = stack([rows.where(F.col("day").isin(days)), self.statuses.read(days), self.closing.read(other_days)])
         state = F.expr("struct(ts_ns AS status_ns, -unix_micros(logged_at) AS earliness, status)")
         measurement = F.struct("measured", "logged_at", F.col("state").alias("stored_state"))
-        cells = [measurements.withColumn("measurement", measurement).drop("state"), statuses.withColumn("state", state)]
-        merged = carry_states(stack(cells), ["state"], ["measurement", "is_new"], DEVICE).table()
+        cells = known.withColumns(
+            {"measurement": F.when(is_measurement, measurement), "state": F.when(is_status, state)}
+        )
+        merged = carry_states(cells, ["state"], ["measurement", "is_new"], DEVICE).table()
         changed = merged.where("measurement IS NOT NULL AND (is_new OR NOT state <=> measurement.stored_state)")
         return changed.select(day_of("ts_ns"), *_DEVICE_INSTANT, "measurement.*", "state").drop("stored_state")
 

@@ -20,7 +20,7 @@ Merge = Callable[[DataFrame], DataFrame]
 class LiveTable(ABC):
     """A result at ``path`` that a stream keeps current. The stream's progress is saved there too.
 
-    A subclass sets ``result`` to the table that it writes last for each batch.
+    A subclass sets ``result`` to one of its tables. A batch counts as worked in once all of them have it.
     """
 
     result: PartitionedTable
@@ -61,7 +61,7 @@ class LiveTable(ABC):
         return self._tables[-1]
 
     def _absorb_once(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.result.has_batch(batch_id):
+        if not all(table.has_batch(batch_id) for table in {self.result, *self._tables}):
             self.absorb(batch, batch_id)
 
 
@@ -97,16 +97,27 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
-def append(table: PartitionedTable, changes: DataFrame, merge: Merge | None, batch_id: int) -> None:
+def append(
+    table: PartitionedTable, changes: DataFrame, merge: Merge | None, batch_id: int, *, is_merged: bool = False
+) -> None:
     """Append changes, unless this batch is in the table already. Readers put the parts through the same ``merge``.
 
     ``merge`` combines rows into fewer that mean the same, and gives the same result in any grouping.
+    ``is_merged`` says that it would leave these changes as they are.
     """
     if not table.has_batch(batch_id):
-        table.write(merge(changes) if merge else changes, batch_id=batch_id)
+        table.write(merge(changes) if merge and not is_merged else changes, batch_id=batch_id)
         table.compact(table.fragmented(), merge)
 
 
+def read_merged(table: PartitionedTable, merge: Merge) -> DataFrame:
+    """What was appended with a ``merge`` that keeps partitions apart. Only those with several parts need it again."""
+    stored = table.read()
+    # Asked after the files are listed, so that no part which is appended meanwhile goes unmerged.
+    has_parts = F.col(table.partition_by[0]).isin(table.written_repeatedly())
+    return stored.where(~has_parts).unionByName(merge(stored.where(has_parts)))
+
+
 def upsert(table: PartitionedTable, changes: DataFrame, merge: Merge, batch_id: int) -> None:
     """Merge changes into the partitions that they touch, unless this batch is in the table already.
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,9 +16,10 @@ from signalloom.jobs import JOBS
 from signalloom.sources import table as table_module
 from signalloom.sources.archive import Archive
 from signalloom.sources.files import Files
+from signalloom.sources.table import PartitionedTable
 from signalloom.streaming.live import day_of
 from signalloom.streaming.summaries import LastValues, LoggingSessions
-from tests.building import log, logged, rows_of, write_archive
+from tests.building import NAN, log, logged, plan_of, rows_of, write_archive
 from tests.comparing import assert_matches_sql
 from tests.odd_archive import RUN_MODES, START, odd_tables
 
@@ -86,6 +89,56 @@ def test_a_late_status_corrects_later_days_up_to_the_next_status(spark, tmp_path
     assert len(list(tmp_path.glob(f"live/enriched/day={START // DAY + 6}/*.parquet"))) == 1
 
 
+def test_a_batch_is_stamped_in_one_shuffle_and_neither_read_back_nor_merged_again(spark, tmp_path, monkeypatch):
+    plans, write = {}, PartitionedTable.write
+
+    def recording(table: PartitionedTable, rows: DataFrame, **options) -> set[int]:
+        plans[table.path] = plan_of(rows)
+        return write(table, rows, **options)
+
+    monkeypatch.setattr(PartitionedTable, "write", recording)
+    batch = {
+        "signals_scalar": [logged("D:MEASURED", START + 1, 1.0)],
+        "signals_string": [logged("D:STATUS", START, "ON")],
+    }
+    enriched = deliver(spark, tmp_path, "stream_state_enrich", batch)
+    stamping = plans[str(tmp_path / "live/enriched")]
+    assert re.findall(r"^\(\d+\) (Scan parquet|Exchange)", stamping, re.MULTILINE) == ["Exchange"]
+    assert "Exchange" not in plan_of(enriched)
+    assert rows_of(enriched, "measured", "status") == [(1.0, "ON")]
+
+
+def test_odd_measurements_count_once_in_days_of_one_part_and_of_several(spark, tmp_path, any_size):
+    repeated = [logged("D:MEASURED", START + day * DAY, float(at), at) for day in (0, 1) for at in (5, 5, 7)]
+    unusable = [logged("D:MEASURED", START + 1, NAN), logged("D:MEASURED", START + 2, None)]
+    statuses = [logged("D:STATUS", START, text, at) for text, at in [(None, 0), ("", 1), ("", 1), ("OFF", 2)]]
+    enriched = deliver(
+        spark,
+        tmp_path,
+        "stream_state_enrich",
+        {"signals_scalar": [], "signals_string": []},
+        {"signals_scalar": repeated + unusable, "signals_string": statuses},
+        {"signals_scalar": [logged("D:MEASURED", START, 3.0, 3), *[logged("D:MEASURED", START, 4.0, system=None)] * 2]},
+    )
+    assert rows_of(enriched) == [
+        (None, "D", START, 4.0, None, None),
+        ("CTRL", "D", START, 3.0, "", START),
+        ("CTRL", "D", START + DAY, 5.0, "", START),
+    ]
+
+
+def test_the_statuses_of_a_stopped_batch_reach_later_measurements(spark, tmp_path, monkeypatch):
+    batch = {
+        "signals_scalar": [logged("D:MEASURED", START + 3, 3.0)],
+        "signals_string": [logged("D:STATUS", START, "ON"), logged("D:STATUS", START + 2, "OFF")],
+    }
+    archive_dir = write_archive(tmp_path / "archive", batch)
+    run = partial(JOBS["stream_state_enrich"], spark, archive_dir, str(tmp_path / "live"))
+    stop_after_every_commit(monkeypatch, run)
+    write_archive(tmp_path / "archive", {"signals_scalar": [logged("D:MEASURED", START + 1, 1.0)]}, part=1)
+    assert rows_of(run(), "measured", "status") == [(1.0, "ON"), (3.0, "OFF")]
+
+
 @pytest.mark.parametrize(
     ("name", "n_written"),
     [
