@@ -183,8 +183,10 @@ def owners(intervals: DataFrame, labels: Sequence[str]) -> DataFrame:
     dawn = single_row(intervals.sparkSession, ts_ns=F.lit(BEGINNING))
     borders = dawn.union(intervals.select(F.explode(F.array("start_ns", "end_ns")))).dropna()
     pieces = Series.collapse(borders, (), {}).scan(until_ns=following("ts_ns")).table()
-    claims = join_intervals(pieces, intervals).select("ts_ns", "until_ns", F.struct("start_ns", *labels).alias("claim"))
-    decided = stack([pieces, claims]).groupBy("ts_ns", "until_ns").agg(F.max("claim").alias("claim"))
+    claims = intervals.select("start_ns", "end_ns", F.struct("start_ns", *labels).alias("claim"))
+    # A null claim on all of time lets the pieces that nothing covers through the join.
+    claimed = join_intervals(pieces, stack([claims, dawn.withColumnRenamed("ts_ns", "start_ns")]))
+    decided = claimed.groupBy("ts_ns").agg(F.max("until_ns").alias("until_ns"), F.max("claim").alias("claim"))
     return decided.select(
         F.col("ts_ns").alias("start_ns"), F.col("until_ns").alias("end_ns"), *(f"claim.{label}" for label in labels)
     )

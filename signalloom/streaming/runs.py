@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from signalloom.functions.instants import DAY, FOREVER
@@ -11,7 +11,7 @@ from signalloom.operators.dedup import keep_first
 from signalloom.operators.intervals import Periods, owners
 from signalloom.plans.runs.records import logged_runs
 from signalloom.plans.storage.run_store import MODE_FOLDER, mode_folder
-from signalloom.session import cut_lineage
+from signalloom.session import cut_lineage, min_split_rows
 from signalloom.sources.archive import SCHEMAS, Archive, usable
 from signalloom.sources.table import PartitionedTable
 from signalloom.streaming.live import LiveTable, append, cached, day_of, stored_near, upsert
@@ -68,7 +68,7 @@ class FiledRows(LiveTable):
         filed = f"run_no BIGINT, mode_name STRING, {SCHEMAS['signals_scalar']}"
         self.result = self.table("filed", filed, ["run_no", MODE_FOLDER])
         self._modes: Periods | None = None
-        self._modes_digest: Row | None = None
+        self._modes_digest: dict[str, int | None] = {}
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         in_mode = F.col("run_no").isNotNull()
@@ -82,13 +82,27 @@ class FiledRows(LiveTable):
     def _current_modes(self) -> Periods:
         """Which run and mode owns each instant. That is worked out again only when the records have changed."""
         stays = self.archive.table("run_modes")
-        digest = stays.agg(F.count("*"), F.bit_xor(F.xxhash64(*stays.columns))).first()
-        if digest != self._modes_digest:
-            pieces = owners(stays, ["run_no", "mode_name"]).withColumn(MODE_FOLDER, mode_folder(F.col("mode_name")))
-            self._modes, self._modes_digest = Periods.of(cut_lineage(pieces)), digest
+        digest = F.count("*").alias("n_stays"), F.bit_xor(F.xxhash64(*stays.columns)).alias("checksum")
+        if self._modes is None or stays.agg(*digest).first().asDict() != self._modes_digest:
+            observed = Observation()
+            snapshot = cut_lineage(stays.observe(observed, *digest))
+            self._modes, self._modes_digest = _mode_periods(snapshot, observed.get["n_stays"]), observed.get
         return self._modes
 
 
+def _mode_periods(stays: DataFrame, n_stays: int) -> Periods:
+    """All of time in pieces, each with the run, mode and folder that it belongs to, if any.
+
+    That takes several passes. Few records are kept in one partition, where none of the passes needs a shuffle.
+    """
+
+    def gathered(table: DataFrame) -> DataFrame:
+        return table.coalesce(1) if n_stays <= min_split_rows(stays.sparkSession) else table
+
+    pieces = owners(gathered(stays), ["run_no", "mode_name"]).withColumn(MODE_FOLDER, mode_folder(F.col("mode_name")))
+    return Periods.of(gathered(cut_lineage(pieces)))
+
+
 def _append_new(table: PartitionedTable, rows: DataFrame, batch_id: int) -> None:
     """Append one copy of each row that the table lacks, looking only where the rows would lie."""
     append(table, rows.distinct().join(stored_near(table, rows), WRITE, "left_anti"), None, batch_id)

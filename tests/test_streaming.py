@@ -18,8 +18,9 @@ from signalloom.sources.archive import Archive
 from signalloom.sources.files import Files
 from signalloom.sources.table import PartitionedTable
 from signalloom.streaming.live import day_of
+from signalloom.streaming.runs import FiledRows
 from signalloom.streaming.summaries import LastValues, LoggingSessions
-from tests.building import NAN, log, logged, plan_of, rows_of, write_archive
+from tests.building import NAN, archive_of, log, logged, plan_of, rows_of, write_archive
 from tests.comparing import assert_matches_sql
 from tests.odd_archive import RUN_MODES, START, odd_tables
 
@@ -187,6 +188,45 @@ def test_compaction_bounds_the_files_and_changes_no_result(spark, tmp_path, monk
         assert spark.read.parquet(str(tmp_path / "live/filed")).count() == sum(row.n_rows for row in result.collect())
 
 
+def test_mode_records_are_read_once_a_batch_and_followed_when_they_change(spark, tmp_path):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    def archive_with(*stays: tuple) -> Archive:
+        records = archive_of(spark, run_modes=stays).table("run_modes")
+        return Archive(spark, tables={"run_modes": records.mapInArrow(counting, records.schema)})
+
+    ramp, stable = (1, "RAMP", 0, 2), (1, "STABLE", 2, None)
+    store = FiledRows(spark, tmp_path, archive_with(ramp))
+    for batch_id in range(2):
+        store.absorb(log(spark, [logged("A", batch_id, 1.0)]), batch_id)
+        assert n_read.value == batch_id + 1
+    store.archive = archive_with(ramp, stable)
+    store.absorb(log(spark, [logged("A", 2, 1.0)]), 2)
+    assert rows_of(store.read(), "ts_ns", "mode_name") == [(0, "RAMP"), (1, "RAMP"), (2, "STABLE")]
+
+
+@pytest.mark.parametrize(
+    ("stays", "filed"),
+    [
+        ([], {}),
+        (
+            [*[(1, "RAMP", 1, 4)] * 2, (2, None, 2, 3), (3, "TUNE", None, 9), (4, "IDLE", 5, 4), (5, "EJECT", 5, None)],
+            {1: (1, "RAMP"), 2: (2, None), 3: (1, "RAMP"), 5: (5, "EJECT")},
+        ),
+    ],
+)
+def test_each_row_is_filed_or_set_aside_once_whatever_the_mode_records(spark, tmp_path, any_size, stays, filed):
+    store = FiledRows(spark, tmp_path / "live", Archive(spark, write_archive(tmp_path, {"run_modes": stays})))
+    store.absorb(log(spark, [logged(None, ts_ns, None) for ts_ns in range(6)] * 2), 0)
+    assert rows_of(store.read(), "ts_ns", "run_no", "mode_name") == [(ts_ns, *filed[ts_ns]) for ts_ns in filed]
+    assert rows_of(store.unfiled.read(), "ts_ns") == [(ts_ns,) for ts_ns in range(6) if ts_ns not in filed]
+
+
 def test_a_late_partner_is_paired_across_midnight(spark, tmp_path):
     pairs = deliver(
         spark,
